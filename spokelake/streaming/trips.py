@@ -183,7 +183,8 @@ def stream_error_rate_alerts(
     replay(
         job, _deliveries(spark, source, "trip_lines"), _deliveries(spark, source, "trip_json_lines")
     )
-    return job.rates.read()
+    rates = job.rates.read()
+    return rates.select("channel", *rates.drop("channel").columns)
 
 
 def stream_station_departures(
