@@ -106,6 +106,7 @@ STATION_POLLS = Feed(
     reshape=flatten_stations,
 )
 PRODUCT_FEEDS = (TRIP_FILES, STATION_POLLS)
+ALL_FEEDS = (STATION_POLLS, TRIP_FILES, APP_TRIPS)
 TRIP_CHANNELS = {"csv": TRIP_FILES, "json": APP_TRIPS}
 
 
@@ -161,11 +162,15 @@ def trip_ends(trips: DataFrame) -> DataFrame:
     return trips.select(F.inline(F.array(*ends)))
 
 
+def is_reading() -> Column:
+    """True for a feed row with a station, a time and two counts that aren't negative."""
+    return all_present(*POLL) & (F.col("free_bikes") >= 0) & (F.col("empty_slots") >= 0)
+
+
 def readings(status: DataFrame) -> DataFrame:
-    """One row per station and poll, with the largest counts among its rows that aren't negative."""
-    usable = all_present(*POLL) & (F.col("free_bikes") >= 0) & (F.col("empty_slots") >= 0)
+    """One row per station and poll, with the largest counts among its usable rows."""
     return (
-        status.where(usable)
+        status.where(is_reading())
         .groupBy(*POLL)
         .agg(F.max("free_bikes").alias("free_bikes"), F.max("empty_slots").alias("empty_slots"))
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ def quoted(name: str) -> str:
 
 def column(name: str) -> Column:
     """The column with exactly this name. For names that come from a schema file."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
 
 
 def as_column(value: Column | str) -> Column:
@@ -22,10 +24,12 @@ def as_column(value: Column | str) -> Column:
 
 def all_present(*names: str) -> Column:
     """True where none of the columns is null."""
-    present = F.lit(True)
-    for name in names:
-        present &= F.col(name).isNotNull()
-    return present
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+
+
+def constant(value: object, kind: str) -> Column:
+    """A list or a dict as one literal of the given type, however many entries it has."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
 
 
 def sum_or_zero(value: Column | str) -> Column:

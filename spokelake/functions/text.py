@@ -21,7 +21,8 @@ def trim_blanks(text: Column | str) -> Column:
 
 
 def is_blank(text: Column | str) -> Column:
-    return trim_blanks(text) == ""
+    # The comparison settles nearly every line at its first byte; trimming would walk all of it.
+    return (as_column(text) < "!") & (trim_blanks(text) == "")
 
 
 def lower_ascii(text: Column | str) -> Column:

@@ -26,7 +26,7 @@ def wall_clock(text: str) -> Column:
 
 
 def _epoch() -> Column:
-    return wall_clock("1970-01-01")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

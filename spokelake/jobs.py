@@ -20,6 +20,9 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
                 is_own = function.__module__ == found.name and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
+                if is_own and list(inspect.signature(function).parameters)[:2] == [
+                    "spark",
+                    "source",
+                ]:
                     jobs[name] = function
     return dict(sorted(jobs.items()))

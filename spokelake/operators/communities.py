@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from spokelake.functions.columns import sum_or_zero
 from spokelake.operators.components import both_directions, final_labels, name_by_smallest, relabel
-from spokelake.operators.frames import union_all
 from spokelake.operators.lookup import Lookup
 from spokelake.workspace import materialize
 
@@ -66,47 +65,38 @@ def _settle(
 ) -> tuple[Lookup, int]:
     """Sweep until the moves still wanted would gain little. Also returns the number of sweeps."""
     for sweeps in range(1, _MAX_SWEEPS + 1):
-        seed = F.lit(next(seeds))
+        seed = next(seeds)
         if from_singletons and sweeps == 1:
             # Two lone nodes that want each other must not trade places.
-            may_move = F.xxhash64(seed, "best") < F.xxhash64(seed, "node")
+            may_move = f"xxhash64({seed}, best) < xxhash64({seed}, node)"
         else:
-            may_move = F.pmod(F.xxhash64(seed, "node"), F.lit(100)) < _MOVING_PERCENT
-        moved = _best_moves(graph, labels, total).withColumn(
-            "label", F.when((F.col("gain") > 0) & may_move, F.col("best")).otherwise(F.col("label"))
+            may_move = f"pmod(xxhash64({seed}, node), 100) < {_MOVING_PERCENT}"
+        moved = _best_moves(graph, labels, total).selectExpr(
+            "node", f"if(gain > 0 AND {may_move}, best, home) AS label", "strength", "gain"
         )
-        labels = Lookup.of(moved.drop("best"), gain=sum_or_zero("gain"))
+        labels = Lookup.of(moved, gain=sum_or_zero("gain"))
         if 2 * labels.metrics["gain"] / total < _SMALLEST_GAIN:
             break
     return labels, sweeps
 
 
 def _best_moves(graph: DataFrame, labels: Lookup, total: int) -> DataFrame:
-    """Each node with its ``label``, the ``best`` label for it, and the ``gain`` of taking that."""
-    by_neighbour = labels.derive(lambda rows: rows.select(F.col("node").alias("dst"), "label"))
-    ties = by_neighbour.join(graph, "dst", "inner").select(
-        F.col("src").alias("node"), "label", "weight"
-    )
-    home = labels.rows.select("node", "label", F.lit(0).cast("long").alias("weight"))
-    options = union_all([ties, home]).groupBy("node", "label").agg(F.sum("weight").alias("weight"))
-
+    """Each node with its ``home`` label, the ``best`` one for it, and the ``gain`` of moving."""
+    members = labels.derive(lambda rows: rows.selectExpr("node", "label AS home", "strength"))
+    neighbours = labels.derive(lambda rows: rows.selectExpr("node AS dst", "label"))
     volumes = labels.derive(
         lambda rows: rows.groupBy("label").agg(F.sum("strength").alias("volume"))
     )
-    own = labels.derive(lambda rows: rows.select("node", F.col("label").alias("home"), "strength"))
-    is_home = F.col("label") == F.col("home")
-    others = F.col("volume") - F.when(is_home, F.col("strength")).otherwise(0)
-    scored = own.join(volumes.join(options, "label", "inner"), "node", "inner").withColumn(
-        "score", F.col("weight") - F.col("strength") / total * others
-    )
-    choices = scored.groupBy("node", "home", "strength").agg(
-        F.max(F.struct("score", "label")).alias("choice"),
-        F.max(F.when(is_home, F.col("score"))).alias("staying"),
-    )
-    return choices.select(
-        "node",
-        F.col("home").alias("label"),
-        "strength",
-        F.col("choice.label").alias("best"),
-        (F.col("choice.score") - F.col("staying")).alias("gain"),
+
+    ties = neighbours.join(graph, "dst", "inner").selectExpr("src AS node", "label", "weight")
+    staying = labels.rows.selectExpr("node", "label", "0L AS weight")
+    options = ties.union(staying).groupBy("node", "label").agg(F.sum("weight").alias("weight"))
+    score = f"weight - strength / {total}D * (volume - if(label = home, strength, 0))"
+    return (
+        members.join(volumes.join(options, "label", "inner"), "node", "inner")
+        .groupBy("node", "home", "strength")
+        .agg(
+            F.expr(f"max(struct({score}, label)).label AS best"),
+            F.expr(f"max({score}) - max(if(label = home, {score}, NULL)) AS gain"),
+        )
     )

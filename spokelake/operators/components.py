@@ -11,10 +11,8 @@ from spokelake.workspace import materialize_measuring
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge from ``src`` to ``dst``, and once more the other way."""
-    ways = F.array(
-        F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    )
-    return edges.select(F.inline(ways), *edges.drop("src", "dst").columns)
+    ways = "stack(2, src, dst, dst, src) AS (src, dst)"
+    return edges.selectExpr(ways, *[name for name in edges.columns if name not in ("src", "dst")])
 
 
 def relabel(edges: DataFrame, labels: Lookup) -> DataFrame:

@@ -16,8 +16,7 @@ from spokelake.functions.columns import sum_or_zero
 def empty_frame(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     """A frame without rows, which the optimizer knows to be empty."""
     fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -25,6 +24,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt out to all cores, ahead of work that costs much more than their size shows."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def distinct_values(rows: DataFrame, name: str) -> list[Any]:
     """The values of a column that the calendar keeps few, such as months or days, in order."""
     values = [row[0] for row in rows.select(name).distinct().collect()]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spokelake.functions.columns import column, sum_or_zero
+from spokelake.functions.columns import quoted, sum_or_zero
 from spokelake.workspace import materialize_measuring
 
 BROADCAST_BYTES_SETTING = "spark.spokelake.broadcastBytes"
@@ -54,13 +54,13 @@ class Lookup:
 
 
 def _row_bytes(schema: T.StructType) -> Column:
-    size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(schema)).cast("long")
+    sizes = [f"{_ROW_OVERHEAD_BYTES + 8 * len(schema)}L"]
     for item in schema:
         if isinstance(item.dataType, (T.StringType, T.BinaryType)):
-            size += F.coalesce(F.octet_length(column(item.name)), F.lit(0))
+            sizes.append(f"coalesce(octet_length({quoted(item.name)}), 0)")
         elif isinstance(item.dataType, (T.StructType, T.ArrayType, T.MapType)):
-            size += 4 * F.coalesce(F.octet_length(F.to_json(column(item.name))), F.lit(0))
-    return size
+            sizes.append(f"4 * coalesce(octet_length(to_json({quoted(item.name)})), 0)")
+    return F.expr(" + ".join(sizes))
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -11,7 +11,7 @@ there in a third of that. Only the few inner products behind that mix leave the
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement, count
+from itertools import combinations_with_replacement, count, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -37,12 +37,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, relative_error: float = 1e
     times. A node without outgoing edges jumps to any node with equal chance.
     """
     nodes = Lookup.of(_nodes(edges))
-    changes = [F.col(after) - F.col(before) for before, after in zip(_TRAIL, _TRAIL[1:])]
+    changes = [f"({after} - {before})" for before, after in pairwise(_TRAIL)]
     pairs = list(combinations_with_replacement(range(_STEPS), 2))
+    products = ", ".join(f"sum({changes[row]} * {changes[column]})" for row, column in pairs)
     metrics = {
         "total": sum_or_zero(_TRAIL[-1]),
-        "change": F.coalesce(F.max(F.abs(changes[-1])), F.lit(0.0)),
-        "products": F.array(*[F.sum(changes[row] * changes[column]) for row, column in pairs]),
+        "change": F.expr(f"coalesce(max(abs{changes[-1]}), 0D)"),
+        "products": F.expr(f"array({products})"),
     }
 
     state, start = nodes.rows, F.lit(1 / (1 - damping))
@@ -91,19 +92,14 @@ def _links(edges: DataFrame, nodes: Lookup) -> DataFrame:
 
 
 def _step(state: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    sent = links.join(
-        state.select(F.col("node").alias("src"), shard, "shards", *_TRAIL).hint("shuffle_hash"),
-        ["src", "shard"],
-    )
-    carried = {"shards": "shards", **dict(zip(_TRAIL, _TRAIL[1:]))}
-    return sent.groupBy(F.col("dst").alias("node")).agg(
-        *[
-            F.max(F.when(F.col("share").isNull(), F.col(old))).alias(new)
-            for new, old in carried.items()
-        ],
-        (1 + damping * sum_or_zero(F.col("share") * F.col(_TRAIL[-1]))).alias(_TRAIL[-1]),
-    )
+    """Append the next values to each node's trail. The cached links stay where they are."""
+    shard = "explode(sequence(0, shards - 1)) AS shard"
+    senders = state.selectExpr("node AS src", shard, "shards", *_TRAIL).hint("shuffle_hash")
+    carried = [("shards", "shards"), *pairwise(_TRAIL)]
+    columns = [f"max(if(share IS NULL, {old}, NULL)) AS {new}" for new, old in carried]
+    columns.append(f"1 + {damping!r}D * coalesce(sum(share * {_TRAIL[-1]}), 0D) AS {_TRAIL[-1]}")
+    received = links.join(senders, ["src", "shard"]).groupBy(F.expr("dst AS node"))
+    return received.agg(*map(F.expr, columns))
 
 
 def _best_mix(products: dict[tuple[int, int], float]) -> list[float]:

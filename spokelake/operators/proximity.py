@@ -63,7 +63,7 @@ def linked_clusters(points: DataFrame, radius_metres: float) -> DataFrame:
     """Groups of points that reach each other in steps no longer than the radius.
 
     ``points`` has a unique ``id``, ``latitude`` and ``longitude``. The result has ``id``,
-    ``cluster`` (its smallest id), ``size``, and ``links``: the number of other points within one step.
+    ``cluster`` (its smallest id), ``size``, and ``links``: the other points within one step.
     """
     sites = _sites(points)
     # The sites of such a cell are all linked to the visitor and to each other: one edge will do.

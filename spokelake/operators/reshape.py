@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spokelake.functions.columns import column
+from spokelake.functions.columns import column, quoted
 from spokelake.functions.times import utc_wall_clock
 
 
@@ -20,8 +19,8 @@ def hoist_struct(rows: DataFrame, name: str, prefix: str = "") -> DataFrame:
     clashes = [field for field in fields if f"{prefix}{field}".lower() in taken]
     if clashes:
         raise ValueError(f"fields {clashes} of {name} clash with other columns; give a prefix")
-    hoisted = [column(name)[field].alias(f"{prefix}{field}") for field in fields]
-    return rows.select(*hoisted, *map(column, others))
+    hoisted = [f"{quoted(name)}.{quoted(field)} AS {quoted(prefix + field)}" for field in fields]
+    return rows.selectExpr(*hoisted, *map(quoted, others))
 
 
 def replace_column(rows: DataFrame, name: str, derive: Callable[[Column], Column]) -> DataFrame:
@@ -34,32 +33,3 @@ def instants_in_utc(rows: DataFrame) -> DataFrame:
     """Turn every zoned timestamp column into the zoneless time in UTC."""
     zoned = [field.name for field in rows.schema if field.dataType == T.TimestampType()]
     return rows.withColumns({name: utc_wall_clock(column(name)) for name in zoned})
-
-
-def unpivot_typed(
-    rows: DataFrame, keys: list[str], label: str, values: dict[str, Column]
-) -> DataFrame:
-    """One row per input row and named value, for values of different types.
-
-    The name goes to ``label``. The value goes to ``whole``, ``fraction``, ``moment`` or ``text``,
-    by its type, and the other three are null. So nothing is lost in a cast to a common type.
-    """
-    slots = {"whole": "bigint", "fraction": "double", "moment": "timestamp_ntz", "text": "string"}
-    kinds = [field.dataType for field in rows.select(*values.values()).schema]
-    absent = {slot: F.lit(None).cast(kind).alias(slot) for slot, kind in slots.items()}
-    entries = []
-    for (name, value), kind in zip(values.items(), kinds):
-        slot = _slot_for(kind)
-        filled = {**absent, slot: value.cast(slots[slot]).alias(slot)}
-        entries.append(F.struct(F.lit(name).alias(label), *filled.values()))
-    return rows.select(*keys, F.inline(F.array(*entries)))
-
-
-def _slot_for(kind: T.DataType) -> str:
-    if isinstance(kind, T.IntegralType):
-        return "whole"
-    if isinstance(kind, (T.FloatType, T.DoubleType)):
-        return "fraction"
-    if isinstance(kind, (T.TimestampNTZType, T.DateType)):
-        return "moment"
-    return "text"

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokelake.operators.frames import spread
 from spokelake.operators.lookup import Lookup
 from spokelake.operators.ranks import BAND_BITS, divide_up, locate_place
 from spokelake.workspace import materialize
@@ -63,11 +64,8 @@ def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     is_many = F.col("_copies") > _COPIES_PER_CHUNK
     chunk_starts = F.sequence(F.lit(1), F.col("_copies"), F.lit(_COPIES_PER_CHUNK))
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    many = (
-        counted.where(is_many)
-        .withColumn("_from", F.explode(chunk_starts))
-        .repartition(tasks, "_from", "_copies")
+    many = spread(
+        counted.where(is_many).withColumn("_from", F.explode(chunk_starts)), "_from", "_copies"
     )
     chunks = counted.where(~is_many).withColumn("_from", F.lit(1).cast("long")).union(many)
     copy_numbers = F.sequence("_from", F.least("_copies", F.col("_from") + (_COPIES_PER_CHUNK - 1)))

@@ -12,6 +12,8 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokelake.functions.columns import constant
+from spokelake.operators.frames import spread
 from spokelake.operators.lookup import Lookup
 
 
@@ -28,10 +30,7 @@ def closest_texts(queries: DataFrame, known: DataFrame, max_edits: int) -> DataF
     pieces = max_edits + 2
     piece_pairs = [(0, first, 0, second, 0) for first, second in combinations(range(pieces), 2)]
     index = Lookup.of(_signatures(known, "known", piece_pairs, pieces))
-    tasks = queries.sparkSession.sparkContext.defaultParallelism
-    probes = _signatures(
-        inexact.repartition(tasks, "query"), "query", _placements(max_edits), pieces
-    )
+    probes = _signatures(spread(inexact, "query"), "query", _placements(max_edits), pieces)
     near = (
         index.join(probes, "signature", "inner")
         .select("query", "known", F.levenshtein("query", "known", max_edits).alias("edits"))
@@ -70,7 +69,7 @@ def _signatures(
     texts: DataFrame, name: str, placements: list[tuple[int, ...]], pieces: int
 ) -> DataFrame:
     """Each text with a hash of the two pieces at each placement, and of the length they assume."""
-    table = F.from_json(F.lit(str([list(entry) for entry in placements])), "array<array<int>>")
+    table = constant(placements, "array<array<int>>")
     gain, first, first_shift, second, second_shift = (
         F.col("placement")[place] for place in range(5)
     )

@@ -79,15 +79,15 @@ def heavy_routes(trips: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
             F.count("*").alias("trips"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no trips, where there would be no sketch to read.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("trips").alias("total_trips"),
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * heavy_at_most))
     ends = F.split("item", " ").cast("array<bigint>")
     return (
-        merged.where(F.col("total_trips") > 0)
-        .select(F.inline(top), "total_trips")
+        merged.select(F.inline(top), "total_trips")
         .where(F.col("count") * heavy_at_most >= F.col("total_trips"))
         .select(
             *[ends[place].alias(name) for place, name in enumerate(ROUTE)],

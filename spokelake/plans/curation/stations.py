@@ -13,7 +13,7 @@ from spokelake.operators.sequences import runs
 from spokelake.operators.split import split
 from spokelake.sinks.lake import CANONICAL, Lake, as_segment
 from spokelake.sinks.partitioned import PartitionedTable, hash_bucket
-from spokelake.sources.tables import RawTables, read_table
+from spokelake.sources.tables import RawTables, of_period, read_table
 from spokelake.workspace import cached
 
 # Of a station's states, the one that is greatest in these is current.
@@ -66,8 +66,9 @@ def station_current_upsert(spark: SparkSession, source: str, root: str | None =
     raw, lake = RawTables(spark, source), open_lake(spark, root)
     table = current_station_table(lake)
     upsert_current(table, read_table(spark, source, "station_status"))
+    polls = polled_stations(raw.deliveries(STATION_POLLS), ["load_period", "doc_id"])
     for period in raw.periods(STATION_POLLS):
-        with cached(polled_stations(raw.deliveries(STATION_POLLS, period), ["doc_id"])) as records:
+        with cached(of_period(polls, period)) as records:
             good, bad = split(records)
             upsert_current(table, good.withColumnRenamed("timestamp", "polled_at"))
             lake.quarantine(bad, f"{STATION_POLLS.dataset}{as_segment(period)}")

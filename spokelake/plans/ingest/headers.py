@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokelake.bikeshare import TRIP_COLUMNS, TRIP_FILES, TRIP_SCHEMA, open_lake
+from spokelake.functions.columns import constant
 from spokelake.functions.text import header_names, split_fields
 from spokelake.operators.frames import union_all
 from spokelake.operators.lookup import Lookup
@@ -15,7 +16,7 @@ from spokelake.sources.tables import read_table
 
 
 def _expected() -> Column:
-    return F.lit(list(TRIP_COLUMNS))
+    return constant(TRIP_COLUMNS, "array<string>")
 
 
 def _names_a_column(names: Column | str) -> Column:
@@ -35,7 +36,7 @@ def header_verdicts(lines: DataFrame) -> DataFrame:
         .when(_names_a_column(names), "different")
         .otherwise("no_header")
     )
-    extra = F.filter(names, lambda name: ~name.isin(*TRIP_COLUMNS))
+    extra = F.filter(names, lambda name: ~F.array_contains(_expected(), name))
     return _headers(lines).select(
         "file_id",
         verdict.alias("verdict"),

@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokelake.bikeshare import (
-    APP_TRIPS,
-    STATION_POLLS,
-    TRIP_FILES,
-    csv_trips,
-    open_lake,
-    polled_stations,
-)
+from spokelake.bikeshare import ALL_FEEDS, csv_trips, open_lake, polled_stations
 from spokelake.functions.columns import column
 from spokelake.operators.frames import union_all
 from spokelake.operators.split import split
@@ -92,6 +85,6 @@ def lake_inventory(spark: SparkSession, source: str, root: str | None = None) ->
     """Land all deliveries as files in the raw zone, and list what the lake then stores."""
     lake = open_lake(spark, root)
     land_deliveries(
-        RawTables(spark, source), RawFiles(lake), [STATION_POLLS, TRIP_FILES, APP_TRIPS]
+        RawTables(spark, source), RawFiles(lake), ALL_FEEDS
     )
     return inventory(spark, lake.root)

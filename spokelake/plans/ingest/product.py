@@ -14,9 +14,10 @@ from spokelake.functions.columns import sum_or_zero
 from spokelake.operators.frames import empty_frame, union_all
 from spokelake.sinks.lake import CANONICAL, ERROR, Lake, as_segment, error_name
 from spokelake.sources.feeds import Feed
-from spokelake.sources.files import RawFiles, top_folders
+from spokelake.sources.files import RawFiles
 from spokelake.sources.schemas import MARKER, SchemaError
-from spokelake.sources.tables import RawTables
+from spokelake.sources.tables import RawTables, of_period
+from spokelake.storage import subfolders
 from spokelake.workspace import map_concurrently, materialize, run_concurrently
 
 # The column of each feed that is added up as a control total.
@@ -43,10 +44,11 @@ def ingest_feed(raw: RawTables | RawFiles, lake: Lake, feed: Feed) -> list[Publi
     schema, periods = run_concurrently(
         lake.spark, lambda: raw.schema(feed.schema_name), lambda: raw.periods(feed)
     )
+    records = feed.records(raw.deliveries(feed), schema, ["load_period"])
 
     def ingest_month(period: str) -> list[Published]:
         name = f"{feed.dataset}{as_segment(period)}"
-        good, bad = lake.publish(feed.records(raw.deliveries(feed, period), schema), name)
+        good, bad = lake.publish(of_period(records, period).drop("load_period"), name)
         return [
             Published(feed, period, CANONICAL, name, good),
             Published(feed, period, ERROR, error_name(name), bad),
@@ -69,14 +71,17 @@ def run_product(
 
 def stored_records(raw: RawTables | RawFiles, lake: Lake, feed: Feed) -> DataFrame:
     """Ingest one feed, and read all its datasets back with their ``load_period`` and ``zone``."""
-
-    def labelled(rows: DataFrame, period: str, zone: str) -> DataFrame:
-        return rows.select(F.lit(period).alias("load_period"), F.lit(zone).alias("zone"), "*")
-
     published = ingest_feed(raw, lake, feed)
     if not published:
-        return labelled(feed.no_records(lake.spark, raw.schema(feed.schema_name)), "", "")
-    return union_all(labelled(item.rows, item.load_period, item.zone) for item in published)
+        labels = "load_period string, zone string"
+        columns = feed.stored_type(lake.spark, raw.schema(feed.schema_name), labels)
+        return empty_frame(lake.spark, columns)
+    return union_all(
+        dataset.rows.select(
+            F.lit(dataset.load_period).alias("load_period"), F.lit(dataset.zone).alias("zone"), "*"
+        )
+        for dataset in published
+    )
 
 
 def control_totals(lake: Lake, published: Sequence[Published]) -> DataFrame:
@@ -129,7 +134,7 @@ def stored_row_counts(lake: Lake) -> DataFrame:
             F.lit(folder.removesuffix(".parquet")).alias("dataset"), F.count("*").alias("row_count")
         )
         for zone in (CANONICAL, ERROR)
-        for folder in top_folders(lake.spark, lake.folder(zone))
+        for folder in subfolders(lake.spark, lake.folder(zone))
     ]
     return materialize(
         union_all([empty_frame(lake.spark, "dataset string, row_count bigint"), *counts])

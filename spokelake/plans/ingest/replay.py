@@ -7,12 +7,12 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from spokelake.bikeshare import TRIP_COLUMNS, TRIP_FILES, TRIP_SCHEMA, csv_trips, open_lake
+from spokelake.functions.columns import constant
 from spokelake.functions.text import field_text, split_fields
 from spokelake.functions.times import parse_timestamp
-from spokelake.operators.frames import union_all
+from spokelake.operators.frames import spread, union_all
 from spokelake.operators.split import good_records
 from spokelake.sinks.lake import Lake, PartitionedSplit
 from spokelake.sources.csv_lines import parse_csv
@@ -21,7 +21,7 @@ from spokelake.sources.tables import read_table
 from spokelake.workspace import materialize
 
 # Other spellings of times and of null that senders have used.
-WIDER_TIMESTAMPS = ("M/d/yy H:mm", "M/d/yyyy H:mm", "M/d/yyyy H:mm:ss", "yyyy-MM-dd HH:mm:ss")
+WIDER_TIMESTAMPS = ("M/d/yy H:mm", "M/d/yyyy H:mm[:ss]", "yyyy-MM-dd HH:mm:ss")
 WIDER_NULLS = ("null", "\\N")
 
 FIRST_READING, REPLAY = "first", "replay"
@@ -34,27 +34,24 @@ def read_leniently(lines: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
 
     Such fields are respelled, and the line is then parsed like any other.
     """
-    fields = F.col("fields")
-    respelled = [_respell(fields[place], field.dataType) for place, field in enumerate(TRIP_SCHEMA)]
-    text = F.when(
-        F.size(fields) == len(TRIP_SCHEMA), F.concat_ws(",", *respelled)
-    ).otherwise(F.col("line"))
+    kinds = constant([field.dataType.typeName() for field in TRIP_SCHEMA], "array<string>")
+    respelled = F.array_join(F.zip_with("fields", kinds, _respell), ",")
+    text = F.when(F.size("fields") == len(TRIP_SCHEMA), respelled).otherwise(F.col("line"))
+    split = lines.withColumn("fields", split_fields("line")).withColumn("text", text)
     formats = replace(TRIP_FILES.formats, timestamp="yyyy-MM-dd HH:mm:ss")
-    return parse_csv(
-        lines.withColumn("fields", split_fields("line")), TRIP_SCHEMA, formats, keep, text
-    )
+    return parse_csv(split, TRIP_SCHEMA, formats, keep, F.col("text"))
 
 
-def _respell(field: Column, kind: T.DataType) -> Column:
-    if kind == T.StringType():
-        return field
+def _respell(field: Column, kind: Column) -> Column:
     text = field_text(field)
-    spelling = F.when(text.isin(*WIDER_NULLS), "")
-    if isinstance(kind, T.IntegralType):
-        spelling = spelling.when(text.rlike(r"^[+-]?\d+\.0\z"), F.substring_index(text, ".", 1))
-    elif kind == T.TimestampType():
-        return F.coalesce(spelling, parse_timestamp(text, *WIDER_TIMESTAMPS).cast("string"), field)
-    return spelling.otherwise(field)
+    time = parse_timestamp(text, *WIDER_TIMESTAMPS).cast("string")
+    return (
+        F.when(kind == "string", field)
+        .when(text.isin(*WIDER_NULLS), "")
+        .when(kind == "timestamp", F.coalesce(time, field))
+        .when(kind == "integer", F.regexp_replace(field, r'(?<=\d)\.0(?="?[ \t]*\z)', ""))
+        .otherwise(field)
+    )
 
 
 def ingest_for_replay(lines: DataFrame, lake: Lake, name: str = "tripdata") -> PartitionedSplit:
@@ -72,10 +69,10 @@ def replay_quarantine(datasets: PartitionedSplit) -> None:
     replay that stops half way loses nothing, and can simply be run again.
     """
     quarantined = datasets.error.read()
-    lines = quarantined.select(*_LINE, "load_period", F.col(MARKER).alias("line"))
-    recovered = materialize(
-        good_records(read_leniently(lines, [*_LINE, "load_period", F.lit(REPLAY).alias("reading")]))
-    )
+    # The quarantine is compact, and reading it leniently costs far more than spreading it out.
+    lines = spread(quarantined.select(*_LINE, "load_period", F.col(MARKER).alias("line")), *_LINE)
+    records = read_leniently(lines, [*_LINE, "load_period", F.lit(REPLAY).alias("reading")])
+    recovered = materialize(good_records(records))
     datasets.canonical.append(recovered.join(datasets.canonical.read([REPLAY]), _LINE, "left_anti"))
     datasets.error.replace(quarantined.join(recovered, _LINE, "left_anti"), [FIRST_READING])
 

@@ -1,17 +1,4 @@
-WITH parsed AS (
-    SELECT schema_name, if(json_valid(body), body, NULL)::JSON AS declared FROM schema_files
-),
-usable AS (
-    SELECT schema_name, [f ->> 'name' FOR f IN data] AS keys, [f ->> 'type' FOR f IN data] AS kinds
-    FROM (
-        SELECT schema_name,
-               [f FOR f IN json_extract(declared, '$.fields[*]') IF (f ->> 'name') <> 'Corrupted']
-                   AS data
-        FROM parsed
-        WHERE (declared ->> 'type') = 'struct'
-    )
-    WHERE list_bool_and([json_type(f, '$.type') = 'VARCHAR' FOR f IN data])
-),
+WITH usable AS {{flat_schemas}},
 converted AS (
     (WITH bound AS (SELECT * FROM {{csv_fields}} JOIN usable USING (schema_name)
                     WHERE line_no <> 1 AND NOT is_blank)
@@ -22,16 +9,8 @@ converted AS (
 ),
 records AS (
     SELECT channel, file_id, schema_name, len(keys) - list_count(fields) AS nulls,
-           is_broken OR list_bool_or(list_transform(kinds, lambda kind, place:
-               fields[place] IS NOT NULL AND CASE kind
-                   WHEN 'integer' THEN try_cast(wholes[place] AS INTEGER) IS NULL
-                   WHEN 'long' THEN wholes[place] IS NULL
-                   WHEN 'double' THEN fractions[place] IS NULL
-                   WHEN 'timestamp' THEN moments[place] IS NULL
-                   WHEN 'date' THEN dates[place] IS NULL
-                   ELSE false
-               END)) AS is_bad
-    FROM converted
+           is_broken OR has_failure AS is_bad
+    FROM {{conversion_failures}}
 ),
 files AS (
     SELECT 'csv' AS channel, file_id, schema_name FROM trip_lines

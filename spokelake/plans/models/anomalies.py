@@ -1,182 +1,170 @@
 """Scoring trips by how unusual they are, to find faults that parse well and break no rule.
 
-Each aspect of a trip is scored by its surprise, in nats: the negative logarithm of how likely it
-is, relative to an ordinary trip. Surprises add up, and the largest one names the reason.
+Each aspect of a trip is scored by its surprise, in nats: the logarithm of how much less likely it
+is than in an ordinary trip. Surprises add up, and the largest one names the reason.
+
+``duration``  the time taken, against the route's usual time for such a rider, and against the clock
+``route``     the distance between the trip's positions, against the route's usual distance
+``hour``      the hour and kind of day for this user type, and the month for this load
+``rider``     the combination of user type, gender and age
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokelake.bikeshare import ROUTE, TRIP_KEY, rider_age, riding_seconds, trip_metres
-from spokelake.functions.times import is_weekend, seconds_between
+from spokelake.functions.times import is_weekend
 from spokelake.operators.lookup import Lookup
 from spokelake.plans.models.learning import fit_linear
 from spokelake.sources.tables import read_table
-from spokelake.workspace import run_concurrently
+from spokelake.workspace import materialize
 
-# How many trips of its own a route needs to count as much as what distance alone predicts.
+ASPECTS = ("duration", "route", "hour", "rider")
+
+# A route's own times count as much as what its distance predicts after this many trips.
 _PRIOR_TRIPS = 5
-# Residuals are clipped to this when averaged, so that faults don't shift what counts as usual.
+# What is usual is learned from rides within these bounds, with errors clipped, so that the faults
+# themselves don't shift it.
+_ORDINARY_SECONDS = (30, 6 * 3600)
+_ORDINARY_METRES = 100_000
 _CLIP = 1.0
-# The tails of a Student distribution with few degrees of freedom fit real rides' dawdling.
+# Errors are taken to follow a Student distribution, whose long tails allow for dawdling.
 _DEGREES_OF_FREEDOM = 4
-# The standard deviation of a normal distribution, in mean absolute deviations.
-_DEVIATIONS = 1.2533
 _SMALLEST_SPREAD = 0.05
+_REACH_SPREAD = 0.25
+_CLOCK_SPREAD_SECONDS = 120
 
 
 def score_anomalies(trips: DataFrame) -> DataFrame:
-    """``trips`` with ``expected_seconds``, a score per aspect, their ``score`` and the ``reason``.
-
-    ``duration``: the time taken, against the route's usual time for such a rider.
-    ``route``: the distance, and how far the positions lie from those usual for the route.
-    ``hour``: the hour of the week for this user type, and the month for this load.
-    ``rider``: the combination of user type, gender and age.
-    """
-    is_loop = F.coalesce(F.col("startstationid") == F.col("endstationid"), F.lit(False))
-    reach = F.log1p(trip_metres() / 100)
-    described = trips.withColumns(
-        {"log_seconds": F.log(riding_seconds()), "reach": reach, "is_loop": is_loop}
-    )
-    usertype = F.coalesce("usertype", F.lit(""))
-    age_band = F.least(F.greatest(F.floor(rider_age() / 5), F.lit(-1)), F.lit(25))
-    contexts = {
-        "hour": (usertype, F.struct(is_weekend("starttime"), F.hour("starttime"))),
-        "month": (F.col("load_period"), F.trunc(F.to_date("starttime"), "month")),
-        "rider": (
-            F.lit(0),
-            F.struct(usertype, "gender", F.when(rider_age().isNotNull(), age_band)),
-        ),
-    }
-    (timed, spreads), *rarities = run_concurrently(
-        trips.sparkSession,
-        lambda: _with_expected_time(described),
-        *[lambda name=name: _rarity(trips, name, *contexts[name]) for name in contexts],
+    """``trips`` with ``expected_seconds``, a score per aspect, their sum and the ``reason``."""
+    described = _describe(trips)
+    by_distance = fit_linear(
+        described.where(F.col("tripduration").between(*_ORDINARY_SECONDS)),
+        [
+            F.expr("if(is_loop, 0, ordinary_reach)"),
+            F.expr("ordinary_reach IS NULL"),
+            F.col("is_loop"),
+            F.expr("usertype = 'Customer'"),
+        ],
+        F.col("log_seconds"),
+        default=math.log(600),
     )
+    described = described.withColumn("by_distance", by_distance)
+    routes = _route_norms(described)
+    norms = routes.metrics
 
-    scored = timed
-    for (name, (context, value)), rarity in zip(contexts.items(), rarities):
-        scored = rarity.join(scored.withColumn("case", _case(context, value)), "case").drop("case")
-    residual = (
-        (F.col("log_seconds") - F.col("expected"))
-        / F.when(F.col("is_loop"), spreads["loop"]).otherwise(spreads["ride"])
-    )
-    clock_gap = (
-        F.abs(F.col("tripduration") - seconds_between("starttime", "stoptime").cast("double")) / 120
+    scored = routes.join(described, ["route", "is_loop"])
+    cases = materialize(
+        described.groupBy("load_period", "usertype", "hour", "month", "rider").count()
     )
+    for value, context in (("hour", ["usertype"]), ("month", ["load_period"]), ("rider", [])):
+        scored = _with_rarity(scored, cases, value, context)
+
+    expected = F.expr(f"by_distance + offset / (timed + {_PRIOR_TRIPS})")
+    spread = F.when(F.col("is_loop"), norms["loop_spread"]).otherwise(norms["ride_spread"])
+    clock_gap = F.expr("abs(tripduration - cast(stoptime - starttime AS bigint))")
     scores = {
-        "duration": F.coalesce(_surprise(residual), F.lit(spreads["untimed"]))
-        + F.coalesce(_surprise(F.floor(clock_gap)), F.lit(0.0)),
-        "route": F.coalesce(
-            _surprise((F.col("reach") - F.col("usual_reach")) / 0.25), F.lit(spreads["unplaced"])
+        "duration": _surprise((F.col("log_seconds") - expected) / spread, norms["untimed"])
+        + _surprise(F.floor(clock_gap / _CLOCK_SPREAD_SECONDS), 0.0),
+        "route": _surprise(
+            F.expr(f"(reach - coalesce(usual_reach, 0)) / {_REACH_SPREAD}"), norms["unplaced"]
         ),
-        "hour": F.col("hour_surprise") + F.col("month_surprise"),
-        "rider": F.col("rider_surprise"),
+        "hour": F.expr("hour_rarity + month_rarity"),
+        "rider": F.col("rider_rarity"),
     }
-    scored = scored.select(
+    ranked = ", ".join(f"struct({name}_score AS score, '{name}' AS name)" for name in ASPECTS)
+    return scored.select(
         *trips.columns,
-        F.exp("expected").alias("expected_seconds"),
-        *[score.alias(f"{name}_score") for name, score in scores.items()],
+        F.exp(expected).alias("expected_seconds"),
+        *[scores[name].alias(f"{name}_score") for name in ASPECTS],
+    ).selectExpr(
+        "*",
+        " + ".join(f"{name}_score" for name in ASPECTS) + " AS score",
+        f"greatest({ranked}).name AS reason",
     )
-    aspects = [
-        F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name"))
-        for name in scores
-    ]
-    return scored.withColumns(
+
+
+def _describe(trips: DataFrame) -> DataFrame:
+    age_band = F.floor(rider_age() / 5)
+    return trips.withColumn("metres", trip_metres()).withColumns(
         {
-            "score": sum(F.col(f"{name}_score") for name in scores),
-            "reason": F.greatest(*aspects)["name"],
+            "route": F.expr("xxhash64(startstationid, 'to', endstationid)"),
+            "is_loop": F.expr("coalesce(startstationid = endstationid, false)"),
+            "log_seconds": F.log(riding_seconds()),
+            "reach": F.expr("log1p(metres / 100)"),
+            "ordinary_reach": F.expr(f"if(metres < {_ORDINARY_METRES}, log1p(metres / 100), NULL)"),
+            "hour": F.hour("starttime") + 24 * is_weekend("starttime").cast("int"),
+            "month": F.expr("100 * year(starttime) + month(starttime)"),
+            "rider": F.xxhash64("usertype", F.lit("gender"), "gender", F.lit("age"), age_band),
         }
     )
 
 
-def _surprise(deviations: Column) -> Column:
-    return (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(F.pow(deviations, 2) / _DEGREES_OF_FREEDOM)
-
-
-def _with_expected_time(trips: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """Trips with their ``expected`` log duration and ``usual_reach``, and the network's spreads."""
-    is_customer = F.col("usertype") == "Customer"
-    moved = F.when(~F.col("is_loop"), F.least("reach", F.lit(7.0)))
-    features = [
-        F.when(F.col("reach").isNotNull(), moved),
-        F.col("reach").isNull(),
-        F.col("is_loop"),
-        is_customer,
-    ]
-    by_distance = fit_linear(
-        trips.where(F.col("tripduration").between(30, 6 * 3600)),
-        features,
-        F.col("log_seconds"),
-        6.0,
-    )
-    residual = F.col("log_seconds") - by_distance
-    clipped = F.when(residual > _CLIP, _CLIP).when(residual < -_CLIP, -_CLIP).otherwise(residual)
-
-    routed = trips.withColumn("route", F.xxhash64(F.struct(*ROUTE).cast("string")))
-    loop = F.col("is_loop")
+def _route_norms(described: DataFrame) -> Lookup:
+    """What is usual on each route, and as metrics what is usual in the whole network."""
+    error = "log_seconds - by_distance"
+    clipped = f"if(abs({error}) > {_CLIP}, {_CLIP} * sign({error}), {error})"
 
-    def spread(among: Column) -> Column:
-        mean = F.try_divide(
-            F.sum(F.when(among, F.col("deviation"))), F.sum(F.when(among, F.col("timed")))
-        )
-        return F.greatest(_DEVIATIONS * mean, F.lit(_SMALLEST_SPREAD))
+    def spread(among: str) -> Column:
+        # For a normal distribution, this turns the mean absolute error into a standard deviation.
+        mean = f"try_divide(sum(if({among}, deviation, 0)), sum(if({among}, timed, 0)))"
+        return F.expr(f"greatest(sqrt(pi() / 2) * {mean}, {_SMALLEST_SPREAD}D)")
 
-    def surprise_of_missing(known: str) -> Column:
-        return F.coalesce(
-            F.log((F.sum("trips") + 1) / (F.sum("trips") - F.sum(known) + 1)), F.lit(0.0)
-        )
+    def rarity_of_missing(known: str) -> Column:
+        return F.expr(f"coalesce(ln((sum(trips) + 1) / (sum(trips - {known}) + 1)), 0D)")
 
-    routes = Lookup.of(
-        routed.groupBy("route", "is_loop").agg(
-            F.count("*").alias("trips"),
-            F.count(clipped).alias("timed"),
-            F.count("reach").alias("placed"),
-            F.sum(clipped).alias("offset"),
-            F.sum(F.abs(clipped)).alias("deviation"),
-            F.avg(F.when(F.col("reach") < 7, F.col("reach"))).alias("usual_reach"),
-        ),
-        loop=spread(loop),
-        ride=spread(~loop),
-        untimed=surprise_of_missing("timed"),
-        unplaced=surprise_of_missing("placed"),
+    routes = described.groupBy("route", "is_loop").agg(
+        F.expr("count(*) AS trips"),
+        F.expr("count(log_seconds) AS timed"),
+        F.expr("count(reach) AS placed"),
+        F.expr(f"coalesce(sum({clipped}), 0D) AS offset"),
+        F.expr(f"sum(abs({clipped})) AS deviation"),
+        F.expr("avg(ordinary_reach) AS usual_reach"),
+    )
+    return Lookup.of(
+        routes,
+        loop_spread=spread("is_loop"),
+        ride_spread=spread("NOT is_loop"),
+        untimed=rarity_of_missing("timed"),
+        unplaced=rarity_of_missing("placed"),
     )
-    usual = routes.derive(lambda rows: rows.select("route", "timed", "offset", "usual_reach"))
-    offset = F.coalesce(F.col("offset") / (F.col("timed") + _PRIOR_TRIPS), F.lit(0.0))
-    return usual.join(routed, "route").withColumn("expected", by_distance + offset), routes.metrics
-
-
-def _case(context: Column, value: Column) -> Column:
-    return F.xxhash64(F.struct(context, value).cast("string"))
 
 
-def _rarity(trips: DataFrame, name: str, context: Column, value: Column) -> Lookup:
-    """How much rarer each value is than the most common one in its context, by ``case``."""
-    counts = Lookup.of(
-        trips.groupBy(context.alias("context"), _case(context, value).alias("case")).count()
-    )
+def _with_rarity(trips: DataFrame, cases: DataFrame, value: str, context: list[str]) -> DataFrame:
+    """Add how much rarer each trip's ``value`` is than the commonest one in its context."""
+    group = F.xxhash64(F.lit(value), *context).alias("context")
+    case = F.xxhash64(F.lit(value), *context, value).alias("case")
+    counts = Lookup.of(cases.groupBy(group, case).agg(F.sum("count").alias("count")))
     commonest = counts.derive(
         lambda rows: rows.groupBy("context").agg(F.max("count").alias("most"))
     )
-    surprise = F.log(F.col("most") / F.col("count")).alias(f"{name}_surprise")
-    return counts.derive(
-        lambda rows: commonest.join(rows, "context", "inner").select("case", surprise)
+    rarities = counts.derive(
+        lambda rows: commonest.join(rows, "context").selectExpr(
+            "case", f"ln(most / count) AS {value}_rarity"
+        )
     )
+    return rarities.join(trips.select("*", case), "case").drop("case")
+
+
+def _surprise(deviations: Column, if_unknown: float) -> Column:
+    nats = (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(F.pow(deviations, 2) / _DEGREES_OF_FREEDOM)
+    return F.coalesce(nats, F.lit(if_unknown))
 
 
 def trip_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score every published trip by how unusual it is for its route, hour and rider."""
-    scored = score_anomalies(read_table(spark, source, "trips"))
-    aspects = [f"{name}_score" for name in ("duration", "route", "hour", "rider")]
-    return scored.select(
+    scores = [f"{name}_score" for name in ASPECTS]
+    return score_anomalies(read_table(spark, source, "trips")).select(
         "load_period",
         *TRIP_KEY,
         *ROUTE,
         "tripduration",
         "expected_seconds",
-        *aspects,
+        *scores,
         "score",
         "reason",
     )

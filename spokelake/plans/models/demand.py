@@ -11,10 +11,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokelake.functions.columns import all_present, sum_or_zero
+from spokelake.functions.columns import all_present, constant
 from spokelake.functions.times import is_weekend, midnight
 from spokelake.sources.tables import read_table
-from spokelake.workspace import cached, materialize_measuring
+from spokelake.workspace import cached, materialize, materialize_measuring
 
 FORECAST_FROM = date(2023, 6, 24)
 TRAINING_WEEKS = 12
@@ -51,13 +51,12 @@ def forecast_week(
     # Slots below 48 are the training hours of either kind of day; the others are the week ahead.
     slot = F.when(days_ahead < 0, day_slot).otherwise(48 + 24 * days_ahead + F.col("hour"))
     is_training = F.col("slot") < 48
-    counts, network = materialize_measuring(
-        _departures(trips).where(window).groupBy("stationid", slot.alias("slot")).count(),
-        slots=F.array(
-            *[sum_or_zero(F.when(F.col("slot") == slot, F.col("count"))) for slot in range(48)]
-        ),
+    counts = materialize(
+        _departures(trips).where(window).groupBy("stationid", slot.alias("slot")).count()
     )
-    network_shares = F.lit([count / max(sum(network["slots"]), 1) for count in network["slots"]])
+    network = dict(counts.where(is_training).groupBy("slot").sum("count").collect())
+    total = max(sum(network.values()), 1)
+    network_shares = constant([network.get(slot, 0) / total for slot in range(48)], "array<double>")
     stations = counts.groupBy("stationid").agg(
         F.sum(F.when(is_training, F.col("count"))).alias("total"),
         F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("counts"),
@@ -87,9 +86,7 @@ def forecast_week(
 def hourly_profiles(trips: DataFrame, min_departures: int = MIN_DEPARTURES) -> DataFrame:
     """Each station's ``departures``, ``peak_hour``, and ``profile`` of 24 shares."""
     hours = _departures(trips).groupBy("stationid", "hour").count()
-    by_hour = F.array(
-        *[sum_or_zero(F.when(F.col("hour") == hour, F.col("count"))) for hour in _HOURS]
-    )
+    by_hour = F.expr(f"array({', '.join(f'sum(if(hour = {hour}, count, 0))' for hour in _HOURS)})")
     stations = hours.groupBy("stationid").agg(
         F.sum("count").alias("departures"), by_hour.alias("counts")
     )
@@ -116,6 +113,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = USAGE_CLUSTERS) -> Dat
     with cached(arranged.select(array_to_vector("profile").alias("features"))) as points:
         model = KMeans(k=clusters, seed=1, maxIter=50, tol=1e-4).fit(points)
     centres = [centre.tolist() for centre in model.clusterCenters()]
+    mean_profile = F.array(*[F.expr(f"avg(profile[{hour}])") for hour in _HOURS])
 
     while True:
         distances = _squared_distances(centres)
@@ -123,7 +121,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = USAGE_CLUSTERS) -> Dat
             "cluster", (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
         )
         found = assigned.groupBy("cluster").agg(
-            F.array(*[F.avg(F.col("profile")[hour]) for hour in _HOURS]).alias("mean"),
+            mean_profile.alias("mean"),
             F.max(F.struct(F.array_min(distances).alias("distance"), "profile")).alias("worst"),
             (F.min("profile") < F.max("profile")).alias("is_mixed"),
         )
@@ -143,7 +141,7 @@ def _squared_distances(centres: Sequence[Sequence[float]]) -> Column:
         squares = F.zip_with("profile", centre, lambda share, mean: F.pow(share - mean, 2))
         return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
-    return F.transform(F.lit([list(centre) for centre in centres]), to_centre)
+    return F.transform(constant(centres, "array<array<double>>"), to_centre)
 
 
 def station_demand_forecast(spark: SparkSession, source: str) -> DataFrame:

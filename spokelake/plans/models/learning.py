@@ -1,17 +1,22 @@
-"""Linear models over features that are given as column expressions."""
+"""Linear models over features that are given as column expressions.
+
+Features are rounded to a grid, and rows that then agree are folded into one weighted example. So
+the table is read once, and the solver's passes cost the same however many rows it has.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokelake.workspace import materialize_measuring
 
+_STEPS_PER_UNIT = 20
 _RIDGE = 1e-4
 _MAX_ITERATIONS = 40
 _TOLERANCE = 1e-4
@@ -21,21 +26,24 @@ def fit_linear(
     training: DataFrame, features: Sequence[Column], label: Column, default: float
 ) -> Column:
     """A least-squares fit, as an expression that scores any row. Without data it is ``default``."""
-    examples, seen = _examples(training, features, label)
+    known = [_known(feature) for feature in features]
+    examples, seen = _examples(training, known, label.cast("double"), by_label=False)
     if not seen["varies"]:
         return F.lit(default if seen["mean"] is None else seen["mean"])
-    return _score(LinearRegression(regParam=_RIDGE, solver="normal").fit(examples), features)
+    model = LinearRegression(weightCol="weight", regParam=_RIDGE, solver="normal").fit(examples)
+    return _score(model, known)
 
 
 def fit_probability(training: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
     """A logistic fit, as an expression for the chance of ``outcome`` in any row."""
-    examples, seen = _examples(training, features, outcome)
+    known = [_known(feature) for feature in features]
+    examples, seen = _examples(training, known, outcome.cast("double"), by_label=True)
     if not seen["varies"]:
         return F.lit(0.5 if seen["mean"] is None else seen["mean"])
-    model = LogisticRegression(
-        regParam=_RIDGE, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
-    ).fit(examples)
-    return 1 / (1 + F.exp(-_score(model, features)))
+    solver = LogisticRegression(
+        weightCol="weight", regParam=_RIDGE, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
+    )
+    return 1 / (1 + F.exp(-_score(solver.fit(examples), known)))
 
 
 def _known(feature: Column) -> Column:
@@ -44,22 +52,28 @@ def _known(feature: Column) -> Column:
 
 
 def _examples(
-    training: DataFrame, features: Sequence[Column], label: Column
+    training: DataFrame, features: Sequence[Column], label: Column, by_label: bool
 ) -> tuple[DataFrame, dict]:
     names = [f"feature_{place}" for place in range(len(features))]
+    grid = [
+        F.expr(f"rint({name} * {_STEPS_PER_UNIT}) / {_STEPS_PER_UNIT} AS {name}") for name in names
+    ]
+    folded = (
+        training.select(label, *features)
+        .toDF("outcome", *names)
+        .groupBy(*grid, *(["outcome"] if by_label else []))
+        .agg(F.avg("outcome").alias("label"), F.count("*").cast("double").alias("weight"))
+    )
     examples, seen = materialize_measuring(
-        training.select(
-            label.cast("double").alias("label"),
-            *[_known(feature).alias(name) for feature, name in zip(features, names)],
-        ),
-        mean=F.avg("label"),
-        varies=F.min("label") < F.max("label"),
+        folded,
+        mean=F.expr("try_divide(sum(label * weight), sum(weight))"),
+        varies=F.expr("min(label) < max(label)"),
     )
     return VectorAssembler(inputCols=names, outputCol="features").transform(examples), seen
 
 
-def _score(model: LinearRegression | LogisticRegression, features: Sequence[Column]) -> Column:
-    terms = [
-        weight * _known(feature) for weight, feature in zip(model.coefficients.tolist(), features)
-    ]
+def _score(
+    model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]
+) -> Column:
+    terms = [feature * weight for feature, weight in zip(features, model.coefficients.tolist())]
     return sum(terms, F.lit(model.intercept))

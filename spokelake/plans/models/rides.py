@@ -112,7 +112,7 @@ def predict_customers(trips: DataFrame, train_before: str = TRAIN_BEFORE) -> Dat
         _is_rush_hour(),
         hour.between(10, 15),
         ~hour.between(7, 20),
-        station_lean,
+        2 * station_lean,
     ]
     probability = fit_probability(rides.where(is_training), features, is_customer)
     return rides.where(~is_training).select(

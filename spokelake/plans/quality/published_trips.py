@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +15,14 @@ from spokelake.bikeshare import (
     open_lake,
     rider_age,
 )
-from spokelake.functions.columns import all_present, sum_or_zero
+from spokelake.functions.columns import all_present, constant, sum_or_zero
 from spokelake.functions.times import MINUTE, epoch_seconds, seconds_between
-from spokelake.operators.reshape import unpivot_typed
+from spokelake.operators.value_counts import SLOTS, value_counts
 from spokelake.sinks.lake import CANONICAL, Lake
 from spokelake.sources.tables import read_table
 from spokelake.workspace import run_concurrently
 
-_VALUE_SLOTS = ["whole", "fraction", "moment", "text"]
+DRIFT_FEATURES = ("usertype", "gender", "birthyear", "startstationid", "start_hour")
 
 
 def trip_rules() -> dict[str, Column]:
@@ -53,21 +55,16 @@ def column_profile(trips: DataFrame) -> DataFrame:
     """Per month and column: nulls, the exact number of distinct values, and the range.
 
     The range is of the value for numbers, of epoch seconds for times and of the length for text.
-    All columns are counted by value in one pass, which spreads a month over all tasks.
+    Everything follows from the counts by value, which spread a month over all tasks.
     """
-    values = unpivot_typed(
-        trips, ["load_period"], "column_name", {name: F.col(name) for name in TRIP_COLUMNS}
-    )
-    counts = values.groupBy("load_period", "column_name", *_VALUE_SLOTS).count()
-    is_null = F.lit(True)
-    for slot in _VALUE_SLOTS:
-        is_null &= F.col(slot).isNull()
+    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in SLOTS))
     measure = F.coalesce(
         F.col("whole").cast("double"),
         F.when(~F.isnan("fraction"), F.col("fraction")),
         epoch_seconds("moment").cast("double"),
         F.char_length("text").cast("double"),
     )
+    counts = value_counts(trips, ["load_period"], TRIP_COLUMNS)
     return counts.groupBy("load_period", "column_name").agg(
         F.sum("count").alias("row_count"),
         sum_or_zero(F.when(is_null, F.col("count"))).alias("null_count"),
@@ -80,41 +77,30 @@ def column_profile(trips: DataFrame) -> DataFrame:
 def monthly_drift(trips: DataFrame) -> DataFrame:
     """Per month and feature: the total variation distance from the month before, and how many
     values are new and lost. Null counts as a value."""
-    months = sorted(trips.groupBy("load_period").count().collect())
-    features = {name: F.col(name) for name in ("usertype", "gender", "birthyear", "startstationid")}
-    features["start_hour"] = F.hour("starttime")
-    counts = (
-        unpivot_typed(trips, ["load_period"], "feature", features)
-        .groupBy("load_period", "feature", *_VALUE_SLOTS)
-        .count()
-    )
+    sizes = dict(trips.groupBy("load_period").count().collect())
+    months = sorted(sizes)
 
     def of_month(values: dict[str, object], kind: str) -> Column:
-        table = F.map_from_arrays(
-            F.lit(list(values)).cast("array<string>"),
-            F.lit(list(values.values())).cast(f"array<{kind}>"),
-        )
-        return F.try_element_at(table, F.col("load_period"))
-
-    periods = [month.load_period for month in months]
-    share = F.col("count") / of_month(dict(months), "bigint")
-    # A count takes part twice: in its own month's comparison, and in the next month's.
-    roles = F.array(
-        F.struct(F.col("load_period"), share.alias("now"), F.lit(0.0).alias("before")),
-        F.struct(
-            of_month(dict(zip(periods, periods[1:])), "string").alias("load_period"),
-            F.lit(0.0).alias("now"),
-            share.alias("before"),
-        ),
+        return F.try_element_at(constant(values, f"map<string,{kind}>"), "load_period")
+
+    featured = trips.withColumn("start_hour", F.hour("starttime"))
+    counts = value_counts(featured, ["load_period"], DRIFT_FEATURES).withColumns(
+        {
+            "share": F.col("count") / of_month(sizes, "bigint"),
+            "next_period": of_month(dict(pairwise(months)), "string"),
+        }
     )
+    # A share takes part twice: in its own month's comparison, and in the next month's.
+    roles = "stack(2, load_period, share, 0D, next_period, 0D, share) AS (load_period, now, before)"
     shares = (
-        counts.select("feature", *_VALUE_SLOTS, F.inline(roles))
-        .where(F.col("load_period").isin(periods[1:]))
-        .groupBy("load_period", "feature", *_VALUE_SLOTS)
+        counts.selectExpr("column_name AS feature", *SLOTS, roles)
+        .where(F.col("load_period").isin(months[1:]))
+        .groupBy("load_period", "feature", *SLOTS)
         .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
     )
+    previous = {month: earlier for earlier, month in pairwise(months)}
     return shares.groupBy("load_period", "feature").agg(
-        of_month(dict(zip(periods[1:], periods)), "string").alias("previous_period"),
+        of_month(previous, "string").alias("previous_period"),
         F.least(F.sum(F.abs(F.col("now") - F.col("before"))) / 2, F.lit(1.0)).alias("distance"),
         F.count_if(F.col("before") == 0).alias("new_values"),
         F.count_if(F.col("now") == 0).alias("lost_values"),

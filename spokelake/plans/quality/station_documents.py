@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokelake.bikeshare import STATION_POLLS, STATION_SCHEMA
@@ -44,27 +44,20 @@ def audit_documents(documents: DataFrame) -> DataFrame:
 
 def key_census(documents: DataFrame, declared_paths: Collection[str]) -> DataFrame:
     """Per month: how often each key of a station, or of its ``extra``, holds each kind of value."""
-
-    def entries(value: Column) -> Column:
-        return F.map_entries(value.try_cast("map<string,variant>"))
-
-    elements = documents.select(
-        "load_period", "doc_id", F.explode(untyped_elements("body", "stations")).alias("element")
+    outer = untyped_elements(documents, "stations", ["load_period", "doc_id"]).selectExpr(
+        "load_period",
+        "doc_id",
+        "explode(try_cast(element AS map<string,variant>)) AS (path, value)",
     )
-    keys = elements.select("load_period", "doc_id", F.inline(entries(F.col("element"))))
-    itself = F.array(F.struct("key", "value"))
-    nested = F.transform(
-        entries(F.col("value")),
-        lambda entry: F.struct(
-            F.concat(F.lit("extra."), entry["key"]).alias("key"), entry["value"].alias("value")
-        ),
+    # One row for the key itself, and one for each key inside it if it is ``extra``.
+    inner = "if(path = 'extra', map_entries(try_cast(value AS map<string,variant>)), NULL)"
+    itself = "array(struct(NULL AS key, value))"
+    keys = outer.selectExpr(
+        "load_period", "doc_id", "path", f"inline(concat({itself}, coalesce({inner}, array())))"
     )
-    paths = F.when(
-        F.col("key") == "extra", F.concat(itself, F.coalesce(nested, F.array()))
-    ).otherwise(itself)
+    path = F.concat_ws(".", "path", "key").alias("path")
     return (
-        keys.select("load_period", "doc_id", F.inline(paths))
-        .groupBy("load_period", F.col("key").alias("path"), json_kind(F.col("value")).alias("kind"))
+        keys.groupBy("load_period", path, json_kind("value").alias("kind"))
         .agg(F.count("*").alias("occurrences"), F.count_distinct("doc_id").alias("doc_count"))
         .withColumn("declared", F.col("path").isin(list(declared_paths)))
     )

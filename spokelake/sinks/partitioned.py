@@ -7,11 +7,11 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spokelake import storage
 from spokelake.operators.frames import distinct_values, empty_frame
 
 # The characters that Spark escapes in the name of a partition folder, and its name for null.
@@ -42,11 +42,9 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. A table not yet written has none."""
-        try:
+        if storage.exists(self.spark, self.path):
             rows = self.spark.read.schema(self.schema).parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        else:
             rows = empty_frame(self.spark, self.schema)
         return rows if partitions is None else rows.where(self.among(partitions))
 

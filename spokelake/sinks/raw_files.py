@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from spokelake import storage
 from spokelake.sources.feeds import Feed, Layout
 from spokelake.sources.files import RawFiles
-from spokelake.sources.tables import RawTables
+from spokelake.sources.tables import RawTables, of_period
 from spokelake.workspace import map_concurrently
 
 _PLAIN_TEXT = {"compression": "none", "lineSep": "\n"}
@@ -31,13 +32,19 @@ def write_document_files(documents: DataFrame, folder: str) -> None:
     writer.options(maxRecordsPerFile=1, **_PLAIN_TEXT).text(folder)
 
 
+def land_schemas(tables: RawTables, files: RawFiles) -> None:
+    """Write every schema file to the raw zone of a lake."""
+    for name, text in tables.schema_texts().items():
+        storage.write_text(tables.spark, files.schema_path(name), text)
+
+
 def land_deliveries(tables: RawTables, files: RawFiles, feeds: Sequence[Feed]) -> None:
     """Write every delivery of the feeds to its month's folder in the raw zone of a lake."""
 
     def land(load: tuple[Feed, str]) -> None:
         feed, period = load
         write = write_document_files if feed.layout is Layout.JSON_DOCUMENTS else write_line_files
-        write(tables.deliveries(feed, period), files.folder(feed, period))
+        write(of_period(tables.deliveries(feed), period), files.folder(feed, period))
 
     periods = map_concurrently(tables.spark, tables.periods, feeds)
     loads = [(feed, period) for feed, months in zip(feeds, periods) for period in months]

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spokelake.functions.columns import quoted
 from spokelake.functions.text import is_blank, split_fields
 from spokelake.sources.schemas import MARKER, SchemaError, TextFormats, is_flat, record_type
 
@@ -39,7 +40,7 @@ def parse_csv(
 
     slots = {f"_{place}": field for place, field in enumerate(fields)}
     # Spark would read "5d" as 5.0, so fractions are taken as text and converted below.
-    fractions = {slot for slot, field in slots.items() if field.dataType == T.DoubleType()}
+    fractions = [slot for slot, field in slots.items() if field.dataType == T.DoubleType()]
     layout = ", ".join(
         f"{slot} {'string' if slot in fractions else field.dataType.simpleString()}"
         for slot, field in slots.items()
@@ -58,22 +59,18 @@ def parse_csv(
     # record's side never depends on which columns are read later.
     parsed = lines.where(~is_blank("line")).select("*", F.inline(F.array(record)))
 
-    values = {
-        slot: _decimal_number(F.col(slot)) if slot in fractions else F.col(slot) for slot in slots
-    }
-    failed = F.col("_fault").isNotNull()
-    for slot in sorted(fractions):
-        failed |= F.col(slot).isNotNull() & values[slot].isNull()
-    return parsed.select(
-        *keep,
-        *[values[slot].alias(field.name) for slot, field in slots.items()],
-        F.when(failed, F.col("line")).alias(MARKER),
-    )
+    numbers = [f"{_decimal_number(slot)} AS {slot}_number" for slot in fractions]
+    faults = [f"{slot} IS NOT NULL AND {slot}_number IS NULL" for slot in fractions]
+    values = [
+        f"{slot}{'_number' if slot in fractions else ''} AS {quoted(field.name)}"
+        for slot, field in slots.items()
+    ]
+    marker = f"if({' OR '.join(['_fault IS NOT NULL', *faults])}, line, NULL) AS {MARKER}"
+    return parsed.selectExpr("*", *numbers).select(*keep, *map(F.expr, [*values, marker]))
 
 
-def _decimal_number(text: Column) -> Column:
-    ends_like_one = F.contains(F.lit("0123456789."), F.substring(text, -1, 1))
-    return F.when(ends_like_one, text.try_cast("double"))
+def _decimal_number(text: str) -> str:
+    return f"if(contains('0123456789.', right({text}, 1)), try_cast({text} AS double), NULL)"
 
 
 def _without_surplus(line: Column, field_count: int) -> Column:

@@ -48,8 +48,13 @@ class Feed:
             records = parse_documents(deliveries, schema, self.formats, keep)
         return self.reshape(records)
 
-    def no_records(self, spark: SparkSession, schema: T.StructType, kept: str = "") -> DataFrame:
-        """An empty frame with the columns of :meth:`records`, after any ``kept`` ones in DDL."""
-        columns = ", ".join(filter(None, ["line_no bigint, line string, body string", kept]))
-        deliveries = empty_frame(spark, columns)
-        return self.records(deliveries, schema, deliveries.columns[3:])
+    def no_deliveries(self, spark: SparkSession, kept: str) -> DataFrame:
+        """An empty frame that :meth:`records` accepts, with the ``kept`` columns, given in DDL."""
+        is_documents = self.layout is Layout.JSON_DOCUMENTS
+        text = "body string" if is_documents else "line_no bigint, line string"
+        return empty_frame(spark, f"{kept}, {text}")
+
+    def stored_type(self, spark: SparkSession, schema: T.StructType, kept: str) -> T.StructType:
+        """The columns of :meth:`records`, after the ``kept`` ones, which are given in DDL."""
+        keep = T.StructType.fromDDL(kept).names
+        return self.records(self.no_deliveries(spark, kept), schema, keep).schema

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import posixpath
 from dataclasses import dataclass
-from urllib.parse import unquote, urlparse
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spokelake.operators.frames import distinct_values, empty_frame
+from spokelake import storage
+from spokelake.operators.frames import empty_frame, union_all
 from spokelake.sinks.lake import RAW, Lake, as_segment
 from spokelake.sources.csv_lines import parse_csv
 from spokelake.sources.feeds import Feed, Layout
@@ -22,10 +21,9 @@ from spokelake.sources.schemas import SchemaError, TextFormats, parse_schema
 
 def read_schema(spark: SparkSession, path: str) -> T.StructType:
     """The struct in a schema file. Raises :class:`SchemaError` if there is none."""
-    try:
-        files = spark.read.text(path, wholetext=True).take(1)
-    except AnalysisException as error:
-        raise SchemaError(f"there is no schema file {path}") from error
+    if not storage.exists(spark, path):
+        raise SchemaError(f"there is no schema file {path}")
+    files = spark.read.text(path, wholetext=True).take(1)
     return parse_schema(files[0].value if files else "", path)
 
 
@@ -73,33 +71,20 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     No content is read. Empty files and names that start with an underscore or a dot are left out.
     """
-    root_path = posixpath.normpath(urlparse(root).path or "/")
-    if not posixpath.isabs(root_path):
-        raise ValueError(f"{root!r} must be an absolute path or a URI")
-    try:
+    if storage.exists(spark, root):
         files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    else:
         files = empty_frame(spark, "path string, length bigint, modificationTime timestamp")
-    root_depth = len([name for name in root_path.split("/") if name])
-    names = F.split(F.regexp_replace("path", r"^[^/]*:(//[^/]*)?/", ""), "/")
+    root_depth = storage.qualified(spark, root).rstrip("/").count("/") + 1
+    names = F.split("path", "/")
     return files.select(
-        F.slice(
-            names, root_depth + 1, F.greatest(F.size(names) - root_depth - 1, F.lit(0))
-        ).alias("folders"),
+        F.slice(names, root_depth + 1, F.size(names) - root_depth - 1).alias("folders"),
         "path",
         F.col("length").alias("bytes"),
         F.col("modificationTime").alias("modified"),
     )
 
 
-def top_folders(spark: SparkSession, root: str) -> list[str]:
-    """The folders directly under ``root`` that hold a file, such as months or datasets."""
-    files = list_files(spark, root).select(F.get("folders", 0).alias("name"))
-    return distinct_values(files.dropna(), "name")
-
-
 @dataclass(frozen=True)
 class RawFiles:
     """The raw zone of a lake: ``raw/<schema name>`` and ``raw/<feed source>/<period>/<files>``."""
@@ -107,16 +92,26 @@ class RawFiles:
     lake: Lake
 
     def schema(self, name: str) -> T.StructType:
-        return read_schema(self.lake.spark, self.lake.folder(RAW, name))
+        return read_schema(self.lake.spark, self.schema_path(name))
 
     def periods(self, feed: Feed) -> list[str]:
         """The months for which anything was delivered."""
-        return [unquote(name) for name in top_folders(self.lake.spark, self.folder(feed))]
-
-    def deliveries(self, feed: Feed, period: str | None = None) -> DataFrame:
-        """The feed's lines or documents, of one month or of all."""
-        return read_text(self.lake.spark, self.folder(feed, period), feed.layout)
-
-    def folder(self, feed: Feed, period: str | None = None) -> str:
-        periods = [] if period is None else [as_segment(period)]
-        return self.lake.folder(RAW, feed.source, *periods)
+        folders = storage.subfolders(self.lake.spark, self.lake.folder(RAW, feed.source))
+        return [unquote(name) for name in folders]
+
+    def deliveries(self, feed: Feed) -> DataFrame:
+        """The feed's lines or documents, each with its ``load_period``."""
+        spark = self.lake.spark
+        months = [
+            read_text(spark, self.folder(feed, period), feed.layout).withColumn(
+                "load_period", F.lit(period)
+            )
+            for period in self.periods(feed)
+        ]
+        return union_all(months or [feed.no_deliveries(spark, "load_period string")])
+
+    def schema_path(self, name: str) -> str:
+        return self.lake.folder(RAW, as_segment(name))
+
+    def folder(self, feed: Feed, period: str) -> str:
+        return self.lake.folder(RAW, feed.source, as_segment(period))

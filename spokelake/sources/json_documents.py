@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spokelake.sources.json_text import is_clean, is_object, read_json
+from spokelake.functions.columns import quoted
+from spokelake.sources.json_text import is_clean, read_json, read_object
 from spokelake.sources.schemas import MARKER, SchemaError, TextFormats, record_type, struct_of
 
 LISTED, EMPTY, MISTYPED, UNPARSEABLE = "listed", "empty", "mistyped", "unparseable"
@@ -40,66 +41,65 @@ def read_documents(documents: DataFrame, schema: T.StructType, formats: TextForm
     document_type = record_type(schema, formats)
     listing = listing_field(document_type)
     own_fields = [field for field in document_type if field.name != listing.name]
-    outline_type = T.StructType(
-        [*own_fields, T.StructField(listing.name, T.ArrayType(T.StringType()))]
+    as_texts = T.StructField(listing.name, T.ArrayType(T.StringType()))
+    outline_type = T.StructType([*own_fields, as_texts])
+
+    whole, outline, listed = is_clean("_whole"), is_clean("_outline"), quoted(listing.name)
+    # An element that is no object costs the typed reading its whole array. Only then can one be a
+    # string, which the outline has unquoted and which the untyped reading quotes again.
+    has_odd_elements = F.expr(f"{outline} AND _whole.value.{listed} IS NULL")
+    texts = F.expr(
+        f"""zip_with(_outline.value.{listed}, coalesce(_untyped.value.{listed}, array()),
+            (text, item) -> if(startswith(to_json(item), '"'), to_json(item), text))"""
     )
-
-    whole, outline = F.col("_whole"), F.col("_outline")
-    parsed = documents.withColumn("_whole", read_json("body", document_type, formats)).withColumn(
-        "_outline", F.when(~is_clean(whole), read_json("body", outline_type, formats))
+    attempts = F.transform(
+        texts,
+        lambda text: F.struct(
+            read_json(text, listing.dataType.elementType, formats).alias("parsed"),
+            text.alias("text"),
+        ),
     )
+    elements = f"""CASE
+        WHEN {whole} THEN
+            transform(_whole.value.{listed}, item -> struct(item AS value, NULL AS fault))
+        WHEN {outline} THEN transform(_attempts, tried -> struct(
+            tried.parsed.value AS value, if({is_clean("tried.parsed")}, NULL, tried.text) AS fault))
+    END AS elements"""
+    own = [
+        f"CASE WHEN {whole} THEN _whole.value.{name} WHEN {outline} THEN _outline.value.{name} END"
+        f" AS {name}"
+        for name in (quoted(field.name) for field in own_fields)
+    ]
+    status = f"""CASE
+        WHEN {whole} OR {outline} THEN if(
+            coalesce(size(_whole.value.{listed}), size(_outline.value.{listed})) > 0,
+            '{LISTED}', '{EMPTY}')
+        WHEN {is_clean("_object")} THEN '{MISTYPED}'
+        ELSE '{UNPARSEABLE}'
+    END AS status"""
 
-    def good(value: Column) -> Column:
-        return F.struct(value.alias("value"), F.lit(None).cast("string").alias("fault"))
-
-    def attempt(text: Column) -> Column:
-        element = read_json(text, listing.dataType.elementType, formats)
-        return F.struct(element.alias("parsed"), text.alias("text"))
-
-    def judged(tried: Column) -> Column:
-        fault = F.when(~is_clean(tried["parsed"]), tried["text"])
-        return F.struct(tried["parsed"]["value"].alias("value"), fault.alias("fault"))
+    def unless(clean: str, reading: Column) -> Column:
+        return F.when(F.expr(f"NOT ({clean})"), reading)
 
-    texts = _with_quotes_restored(outline["value"][listing.name], listing.name)
-    elements = F.when(is_clean(whole), F.transform(whole["value"][listing.name], good)).when(
-        is_clean(outline), F.transform(F.transform(texts, attempt), judged)
-    )
-    own = {
-        field.name: F.when(is_clean(whole), whole["value"][field.name]).when(
-            is_clean(outline), outline["value"][field.name]
-        )
-        for field in own_fields
-    }
-    status = (
-        F.when(F.size("elements") > 0, LISTED)
-        .when(is_clean(whole) | is_clean(outline), EMPTY)
-        .when(is_object("body"), MISTYPED)
-        .otherwise(UNPARSEABLE)
-    )
     return (
-        parsed.withColumns({**own, "elements": elements})
-        .withColumn("status", status)
-        .drop("_whole", "_outline")
+        documents.withColumn("_whole", read_json("body", document_type, formats))
+        .withColumn("_outline", unless(whole, read_json("body", outline_type, formats)))
+        .withColumn("_untyped", F.when(has_odd_elements, _read_untyped(listing.name)))
+        .withColumn("_attempts", attempts)
+        .withColumn("_object", unless(f"{whole} OR {outline}", read_object("body")))
+        .selectExpr(*map(quoted, documents.columns), *own, elements, status)
     )
 
 
-def untyped_elements(body: Column | str, listing: str) -> Column:
-    """The elements of a document as variants; null unless it is an object with such an array."""
-    parsed = read_json(body, struct_of(**{listing: T.ArrayType(T.VariantType())}))
-    clean = F.transform(
-        F.array(parsed), lambda document: F.when(is_clean(document), document["value"])
-    )
-    return clean[0][listing]
-
-
-def _with_quotes_restored(texts: Column, listing: str) -> Column:
-    """The JSON text of each element. Reading them as strings unquotes those that are strings."""
+def untyped_elements(documents: DataFrame, listing: str, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns with each ``element`` as a variant. Unreadable documents have none."""
+    elements = f"if({is_clean('_untyped')}, _untyped.value.{quoted(listing)}, NULL)"
+    parsed = documents.withColumn("_untyped", _read_untyped(listing))
+    return parsed.selectExpr(*keep, f"explode({elements}) AS element")
 
-    def as_written(text: Column, variant: Column) -> Column:
-        written = F.to_json(variant)
-        return F.when(written.startswith('"'), written).otherwise(text)
 
-    return F.zip_with(texts, F.coalesce(untyped_elements("body", listing), F.array()), as_written)
+def _read_untyped(listing: str) -> Column:
+    return read_json("body", struct_of(**{listing: T.ArrayType(T.VariantType())}))
 
 
 def parse_documents(
@@ -114,15 +114,11 @@ def parse_documents(
     marker. A null element is good. The document's own fields can be kept, and so can
     ``element_no``, the element's place counted from 1.
     """
-    element_type = listing_field(record_type(schema, formats)).dataType.elementType
-    rejection = F.struct(
-        F.lit(None).cast(element_type).alias("value"), F.col("body").alias("fault")
-    )
-    unreadable = F.col("status").isin(MISTYPED, UNPARSEABLE)
-    records = F.when(unreadable, F.array(rejection)).otherwise(F.col("elements"))
-    exploded = read_documents(documents, schema, formats).select(
-        "*", F.posexplode(records).alias("_place", "_element")
-    )
-    return exploded.withColumn("element_no", F.col("_place") + 1).select(
-        *keep, "_element.value.*", F.col("_element.fault").alias(MARKER)
+    records = f"""if(status IN ('{MISTYPED}', '{UNPARSEABLE}'),
+        array(struct(NULL AS value, body AS fault)), elements)"""
+    return (
+        read_documents(documents, schema, formats)
+        .selectExpr("*", f"posexplode({records}) AS (_place, _element)")
+        .withColumn("element_no", F.expr("_place + 1"))
+        .select(*keep, "_element.value.*", F.expr(f"_element.fault AS {MARKER}"))
     )

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spokelake.functions.text import is_blank, trim_blanks
-from spokelake.sources.json_text import is_clean, is_object, read_json
+from spokelake.functions.text import is_blank
+from spokelake.sources.json_text import is_clean, read_json, read_object
 from spokelake.sources.schemas import MARKER, TextFormats, record_type
 
 
@@ -26,29 +26,20 @@ def parse_json_lines(
     which can be kept. Any other line that isn't blank is one bad record with all fields null.
     """
     fields = record_type(schema, formats)
-    is_array = trim_blanks("line").startswith("[")
-    parsed = lines.where(~is_blank("line")).withColumns(
-        {
-            "_one": F.when(~is_array, read_json("line", fields, formats)),
-            "_many": F.when(is_array, read_json("line", T.ArrayType(fields), formats)),
-        }
-    )
-
-    one, many = F.col("_one"), F.col("_many")
-    only_objects = (
-        is_clean(many) & (F.size(F.array_compact(many["value"])) == F.size(many["value"]))
-    )
-    records = (
-        F.when(is_clean(one), F.array(one["value"]))
-        .when(only_objects, many["value"])
-        .otherwise(F.array(F.when(is_object("line"), one["value"])))
-    )
-    fault = F.when(~(is_clean(one) | only_objects), F.col("line"))
-    exploded = parsed.withColumns({"_records": records, "_fault": fault}).select(
-        "*", F.posexplode(F.col("_records")).alias("record_no", "_record")
-    )
-    return exploded.select(
-        *keep,
-        *[F.col("_record")[field.name].alias(field.name) for field in fields],
-        F.col("_fault").alias(MARKER),
+    is_array = F.expr(r"line NOT LIKE '{%' AND line RLIKE '^[ \t]*\\['")
+    one, many = is_clean("_one"), is_clean("_many")
+    parsed = (
+        lines.where(~is_blank("line"))
+        .withColumn("_one", F.when(~is_array, read_json("line", fields, formats)))
+        .withColumn("_many", F.when(is_array, read_json("line", T.ArrayType(fields), formats)))
+        .withColumn("_object", F.when(F.expr(f"NOT {one}"), read_object("line")))
     )
+    records = f"""CASE
+        WHEN {one} THEN array(struct(_one.value AS value, NULL AS fault))
+        WHEN {many} AND forall(_many.value, item -> item IS NOT NULL)
+            THEN transform(_many.value, item -> struct(item AS value, NULL AS fault))
+        ELSE array(struct(if({is_clean("_object")}, _one.value, NULL) AS value, line AS fault))
+    END"""
+    # No filter passes the generator, so each line is parsed once whatever is asked of it later.
+    exploded = parsed.selectExpr("*", f"posexplode({records}) AS (record_no, _record)")
+    return exploded.select(*keep, "_record.value.*", F.expr(f"_record.fault AS {MARKER}"))

@@ -6,9 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spokelake.functions.columns import as_column
 from spokelake.sources.schemas import TextFormats, struct_of
 
+# JSON's names for the kinds of value, by Spark's names for them. All others are numbers.
+_KINDS = {
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "STRING": "string",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 
 def read_json(text: Column | str, kind: T.DataType, formats: TextFormats = TextFormats()) -> Column:
     """A struct whose ``value`` is ``text`` read as ``kind``, with null for the parts that failed.
@@ -17,7 +25,7 @@ def read_json(text: Column | str, kind: T.DataType, formats: TextFormats = TextF
     unnoticed. So the text is wrapped in an object, whose last key is only reached if nothing else
     follows the value. Use :func:`is_clean` on the result.
     """
-    wrapped = F.concat(F.lit('{"value":'), as_column(text), F.lit(',"closed":true}'))
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
     options = {
         **formats.reader_options(),
         "columnNameOfCorruptRecord": "fault",
@@ -28,25 +36,18 @@ def read_json(text: Column | str, kind: T.DataType, formats: TextFormats = TextF
     return F.from_json(wrapped, wrapper, options)
 
 
-def is_clean(parsed: Column) -> Column:
-    """Whether :func:`read_json` found exactly one value, not null, and converted all of it."""
-    return parsed["closed"].isNotNull() & parsed["fault"].isNull() & parsed["value"].isNotNull()
+def is_clean(name: str) -> str:
+    """SQL for whether :func:`read_json` found exactly one value, not null, and converted it all."""
+    return f"({name}.closed IS NOT NULL AND {name}.fault IS NULL AND {name}.value IS NOT NULL)"
 
 
-def is_object(text: Column | str) -> Column:
-    """Whether ``text`` is one well-formed JSON object, whatever it holds."""
-    return is_clean(read_json(text, T.StructType()))
+def read_object(text: Column | str) -> Column:
+    """A reading that is clean if ``text`` is one well-formed JSON object, whatever it holds."""
+    return read_json(text, T.StructType())
 
 
-def json_kind(value: Column) -> Column:
+def json_kind(value: Column | str) -> Column:
     """``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object``, for a variant."""
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    kinds = {
-        "VOID": "null",
-        "BOOLEAN": "boolean",
-        "STRING": "string",
-        "ARRAY": "array",
-        "OBJECT": "object",
-    }
-    named = F.create_map(*[F.lit(word) for pair in kinds.items() for word in pair])
+    named = F.create_map(*[F.lit(word) for pair in _KINDS.items() for word in pair])
     return F.coalesce(F.try_element_at(named, spark_type), F.lit("number"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -77,6 +78,15 @@ def is_flat(schema: T.StructType) -> bool:
     return all(isinstance(field.dataType, _FLAT_TYPES) for field in schema)
 
 
+def usable_schemas(texts: dict[str, str]) -> dict[str, T.StructType]:
+    """Those of the schema files, given by name, that are valid and describe a flat record."""
+    usable = {}
+    for name, text in texts.items():
+        with suppress(SchemaError):
+            usable[name] = parse_schema(text, name)
+    return {name: schema for name, schema in usable.items() if is_flat(schema)}
+
+
 def record_type(schema: T.StructType, formats: TextFormats) -> T.StructType:
     """The type that records are read as: the data fields, without the marker, all nullable."""
     return _as_read(T.StructType([f for f in schema if f.name != MARKER]), formats.zoned)

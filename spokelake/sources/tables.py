@@ -61,7 +61,11 @@ class RawTables:
         """The months for which anything was delivered."""
         return distinct_values(self.deliveries(feed), "load_period")
 
-    def deliveries(self, feed: Feed, period: str | None = None) -> DataFrame:
-        """The feed's lines or documents, of one month or of all."""
-        rows = read_table(self.spark, self.source, feed.source)
-        return rows if period is None else rows.where(F.col("load_period") == period)
+    def deliveries(self, feed: Feed) -> DataFrame:
+        """The feed's lines or documents, each with its ``load_period``."""
+        return read_table(self.spark, self.source, feed.source)
+
+
+def of_period(rows: DataFrame, period: str) -> DataFrame:
+    """The rows of one month. The filter passes any parsing and reaches the scan."""
+    return rows.where(F.col("load_period") == period)

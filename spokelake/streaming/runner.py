@@ -16,6 +16,9 @@ from spokelake.workspace import fresh_folder, map_concurrently
 
 WAVES = 3
 
+# Parsing text costs far more than reading it, so an inbox has small row groups to share out.
+_INBOX_OPTIONS = {"parquet.block.size": str(4 * 2**20)}
+
 
 @dataclass(frozen=True)
 class Recording:
@@ -60,7 +63,7 @@ def replay(
         def deliver(item: tuple[Recording, str]) -> DataFrame:
             recording, inbox = item
             arriving = recording.rows.where(_in_wave(recording.arrival, bounds, wave))
-            arriving.write.mode("append").parquet(inbox)
+            arriving.write.options(**_INBOX_OPTIONS).parquet(inbox, mode="append")
             return spark.readStream.schema(arriving.schema).parquet(inbox)
 
         catch_up(job(*map_concurrently(spark, deliver, zip(recordings, inboxes))))

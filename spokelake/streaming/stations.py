@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from spokelake.bikeshare import POLL, STATION_POLLS, open_lake, readings, station_state
+from spokelake.bikeshare import POLL, STATION_POLLS, is_reading, open_lake, readings, station_state
 from spokelake.functions.columns import all_present
 from spokelake.operators.frames import distinct_values
 from spokelake.operators.ranks import greatest_per_key
@@ -27,7 +27,7 @@ class StationIngest:
 
     def __init__(self, lake: Lake, schema: T.StructType, name: str = "stationdata_stream") -> None:
         self.lake, self.schema, self.name = lake, schema, name
-        columns = in_batch(STATION_POLLS.no_records(lake.spark, schema, "doc_id bigint"), 0).schema
+        columns = STATION_POLLS.stored_type(lake.spark, schema, "batch_id bigint, doc_id bigint")
         self.history = lake.partitioned_split(name, columns, "batch_id")
         live_columns = """id string, polled_at timestamp_ntz, free_bikes int, empty_slots int,
             name string, element_count bigint, batch_id bigint, bucket int"""
@@ -80,12 +80,17 @@ class StateChangeDetector:
         return write_batches(status, self.write, self.lake, self.name)
 
     def write(self, status: DataFrame, batch_id: int) -> None:
-        # Readings are folded again when they are read, so a repeated batch adds nothing.
-        touched = self.readings.append(readings(status).withColumn("day", F.to_date("polled_at")))
+        # Rows are folded into readings when they are read, so a repeated batch adds nothing.
+        rows = status.where(is_reading()).select(*POLL, "free_bikes", "empty_slots")
+        touched = self.readings.append(rows.withColumn("day", F.to_date("polled_at")))
         if not touched:
             return
-        last_state = F.max_by("state", "polled_at").alias("state")
-        self.closing.replace(self._states(touched).groupBy("stationid", "day").agg(last_state))
+        last_counts = [
+            F.max(F.struct("polled_at", count))[count].alias(count)
+            for count in ("free_bikes", "empty_slots")
+        ]
+        closing = self.readings.read(touched).groupBy("stationid", "day").agg(*last_counts)
+        self.closing.replace(closing.select("stationid", station_state().alias("state"), "day"))
 
         day_before = Window.partitionBy("stationid").orderBy("day")
         openings = self.closing.read().select(

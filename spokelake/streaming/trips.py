@@ -17,7 +17,7 @@ from spokelake.bikeshare import (
     open_lake,
 )
 from spokelake.functions.columns import all_present
-from spokelake.operators.frames import distinct_values, union_all
+from spokelake.operators.frames import distinct_values, empty_frame, union_all
 from spokelake.operators.split import good_records, is_bad, split
 from spokelake.sinks.lake import CANONICAL, ERROR, Lake, error_name
 from spokelake.sources.schemas import MARKER
@@ -38,9 +38,7 @@ class TripIngest:
 
     def __init__(self, lake: Lake, schema: T.StructType, name: str = "tripdata_stream") -> None:
         self.lake, self.schema, self.name = lake, schema, name
-        columns = in_batch(
-            TRIP_FILES.no_records(lake.spark, schema, "load_period string"), 0
-        ).schema
+        columns = TRIP_FILES.stored_type(lake.spark, schema, "batch_id bigint, load_period string")
         self.datasets = lake.partitioned_split(name, columns, "batch_id")
 
     def __call__(self, lines: DataFrame) -> DataStreamWriter:
@@ -64,11 +62,10 @@ class TripDeduplicator:
 
     def __init__(self, lake: Lake, name: str = "apptrips_once") -> None:
         self.lake, self.name = lake, name
-        records = APP_TRIPS.no_records(lake.spark, TRIP_SCHEMA)
-        self.output = lake.partitioned(CANONICAL, name, self._dated(records).schema, "start_date")
-        self.errors = lake.partitioned(
-            ERROR, error_name(name), in_batch(records, 0).schema, "batch_id"
-        )
+        rejected = APP_TRIPS.stored_type(lake.spark, TRIP_SCHEMA, "batch_id bigint")
+        dated = self._dated(empty_frame(lake.spark, rejected)).schema
+        self.output = lake.partitioned(CANONICAL, name, dated, "start_date")
+        self.errors = lake.partitioned(ERROR, error_name(name), rejected, "batch_id")
 
     def __call__(self, lines: DataFrame) -> DataStreamWriter:
         return write_batches(app_trips(lines), self.write, self.lake, self.name)

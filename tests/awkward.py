@@ -76,7 +76,9 @@ def file_rows(file_id, lines, period="202307", revision=1, schema="trip_v1.json"
 
 def document_rows(bodies, period="202307", first_id=1):
     start = at(f"{period[:4]}-{period[4:]}-05")
-    return [(first_id + n, period, start + timedelta(hours=n), body) for n, body in enumerate(bodies)]
+    return [
+        (first_id + n, period, start + timedelta(hours=n), body) for n, body in enumerate(bodies)
+    ]
 
 
 def schema_files():
@@ -85,8 +87,13 @@ def schema_files():
 
     marker = T.StructField("Corrupted", T.StringType())
     wider = {"tripduration": T.LongType(), "birthyear": T.DoubleType()}
-    wide = [T.StructField(field.name, wider.get(field.name, field.dataType)) for field in TRIP_SCHEMA]
-    tiny = [T.StructField("file_id", T.IntegerType(), False), T.StructField("a.b c", T.StringType())]
+    wide = [
+        T.StructField(field.name, wider.get(field.name, field.dataType)) for field in TRIP_SCHEMA
+    ]
+    tiny = [
+        T.StructField("file_id", T.IntegerType(), False),
+        T.StructField("a.b c", T.StringType()),
+    ]
     return [
         ("trip_v1.json", text(*TRIP_SCHEMA, marker)),
         ("trip_v2.json", text(*TRIP_SCHEMA, T.StructField("billdate", T.DateType()), marker)),
@@ -99,12 +106,39 @@ def schema_files():
 
 
 def _trip_lines(rng):
-    numbers = ["abc", "1.0", "null", "\\N", "2147483648", "+7", "-0", "", '""', '"NULL"', '"12"', " 3\t"]
+    numbers = [
+        "abc",
+        "1.0",
+        "null",
+        "\\N",
+        "2147483648",
+        "+7",
+        "-0",
+        "",
+        '""',
+        '"NULL"',
+        '"12"',
+        " 3\t",
+    ]
     times = [
         "3/12/23 2:30", "11/5/23 1:30", "07/04/23 00:00", "12/31/99 23:59", "2/30/23 1:00",
-        "7/4/23 24:30", "7/4/2023 9:05", "7/4/2023 9:05:59", "2023-03-12 02:30:01", "7/4/23", "NULL",
+        "7/4/23 24:30",
+        "7/4/2023 9:05",
+        "7/4/2023 9:05:59",
+        "2023-03-12 02:30:01",
+        "7/4/23",
+        "NULL",
+    ]
+    names = [
+        '"Elm, North"',
+        '""',
+        '" padded "',
+        "\tNULL ",
+        "null",
+        "Véon 🚲\xa0",
+        "O'Neil \\ 5",
+        "#1",
     ]
-    names = ['"Elm, North"', '""', '" padded "', "\tNULL ", "null", "Véon 🚲\xa0", "O'Neil \\ 5", "#1"]
     dirty = [
         HEADER,
         *[csv_line(tripduration=n, bikeid=100 + place) for place, n in enumerate(numbers)],
@@ -122,7 +156,9 @@ def _trip_lines(rng):
 
     def ride(month):
         start = f"{month}/{rng.randint(10, 12)}/23 {rng.randint(7, 8)}:0{rng.randint(0, 3)}"
-        return csv_line(starttime=start, bikeid=rng.choice([1, 1, 2, 3]), tripduration=rng.randint(60, 62))
+        return csv_line(
+            starttime=start, bikeid=rng.choice([1, 1, 2, 3]), tripduration=rng.randint(60, 62)
+        )
 
     hot = [HEADER, *[ride(rng.choice([6, 7])) for _ in range(150)], *[csv_line()] * 100]
     short = [HEADER, ride(8), "", ride(8), csv_line(gender="x")]
@@ -139,7 +175,9 @@ def _trip_lines(rng):
         *file_rows(7, ['"Bike Id", note ,bikeid,NULL,', "5,x,6,,", "y,x,6,,", "5"], "202308"),
         *file_rows(8, [ride(8), ride(8)], "202308", schema="trip_cut.json"),
         *file_rows(9, [HEADER, ride(8)], "202308", schema="station_v1.json")[1:],
-        *file_rows(10, [HEADER + ",billdate", *billed, csv_line()], "202308", schema="trip_v2.json"),
+        *file_rows(
+            10, [HEADER + ",billdate", *billed, csv_line()], "202308", schema="trip_v2.json"
+        ),
         *file_rows(11, [HEADER, *[ride(9)] * 19, "?"], "202309"),
         *file_rows(12, [HEADER, *[ride(9) for _ in range(9)]], "202309", 2),
         *file_rows(13, [HEADER, *[ride(9) for _ in range(30)]], "202309", 3),
@@ -167,7 +205,9 @@ def _trip_json_lines(rng):
 
     def ride(month):
         start = f"{month}/{rng.randint(10, 12)}/2023 {rng.randint(7, 8)}:0{rng.randint(0, 3)}:15 AM"
-        return json_line(starttime=start, bikeid=rng.choice([1, 2, 4]), tripduration=rng.choice([62, None]))
+        return json_line(
+            starttime=start, bikeid=rng.choice([1, 2, 4]), tripduration=rng.choice([62, None])
+        )
 
     billed = [json_line(billdate=d) for d in ["8/1/23", "08/01/99", "2/30/23", "8/1/2023", None]]
     return [
@@ -187,7 +227,11 @@ def _station_docs(rng):
 
     def poll():
         time = f"2023-0{rng.randint(6, 8)}-10 08:00:00.000000{rng.choice(['Z', '+0200', '-04:30'])}"
-        return station(id=rng.choice(["a", "a", "A", "b", None]), timestamp=time, free_bikes=rng.choice([None, -1, 3]))
+        return station(
+            id=rng.choice(["a", "a", "A", "b", None]),
+            timestamp=time,
+            free_bikes=rng.choice([None, -1, 3]),
+        )
 
     dirty = [
         document(STATION, None, station(free_bikes="many"), STATION, area="north"),
@@ -195,8 +239,12 @@ def _station_docs(rng):
         document(extra(renting=True), extra(uid=11), station(extra="none"), station(extra=None)),
         document(station(empty_slots=2.0), station(Name="x", name=["y"]), station(latitude="4,5")),
         document(station(timestamp="just now"), station(timestamp="2023-11-05 05:30:00.000000Z")),
-        document(extra(payment=["key", None, 3], ebikes=2), extra(payment=[]), extra(payment="key")),
-        document(extra(ebikes="two"), extra(payment={"a": {"b": 1}}), station(name="Véon 🚲", id=2.5)),
+        document(
+            extra(payment=["key", None, 3], ebikes=2), extra(payment=[]), extra(payment="key")
+        ),
+        document(
+            extra(ebikes="two"), extra(payment={"a": {"b": 1}}), station(name="Véon 🚲", id=2.5)
+        ),
         document(), "{}", '{"stations": null}', '{"stations": "down"}', '{"stations": {"id": 1}}',
         document(STATION)[:-2], document(STATION)[:70], document(STATION) + "{}", "[]", "null",
         f"[{document(STATION)}]", "<html>\n</html>", "{}",
@@ -237,7 +285,13 @@ def _trips(rng):
         trips.append({"load_period": rng.choice(["202303", "202305", "202306"]), **trip})
     corrected = {"load_period": "202306", "bikeid": 1, "starttime": at("2023-06-10 07:01")}
     nameless = {"load_period": "202306", "startstationid": 99}
-    return [*trips, *rng.sample(trips, 60), *[corrected] * 300, nameless, *[{"load_period": "202301"}] * 3]
+    return [
+        *trips,
+        *rng.sample(trips, 60),
+        *[corrected] * 300,
+        nameless,
+        *[{"load_period": "202301"}] * 3,
+    ]
 
 
 def _station_status(rng):
@@ -246,9 +300,13 @@ def _station_status(rng):
     for station_id, polls in [(1, 500), (2, 150), (3, 40), (4, 2), (9, 1), (None, 5)]:
         time, bikes, name = at("2023-06-10 00:00"), 0, "Elm St"
         for _ in range(polls):
-            time += timedelta(seconds=rng.choice([0, 0.5, 600, 600, 600, 1200, 1800, 6 * 3600, 9e4]))
+            time += timedelta(
+                seconds=rng.choice([0, 0.5, 600, 600, 600, 1200, 1800, 6 * 3600, 9e4])
+            )
             if rng.random() < 0.3:
-                bikes, name = rng.choice([0, 0, 3, -1, None]), rng.choice(["Elm St", "elm st", None])
+                bikes, name = rng.choice([0, 0, 3, -1, None]), rng.choice(
+                    ["Elm St", "elm st", None]
+                )
             latitude, longitude = places[0] if rng.random() < 0.9 else rng.choice(places)
             report = rng.choice([None, 0, 3600, 3600.5, 3601, -0.5, 1.7e9])
             reported = None if report is None else time - timedelta(seconds=report)
@@ -256,11 +314,29 @@ def _station_status(rng):
             counts = bikes, rng.choice([0, 5, 5, 5, 5, 5])
             polled = None if rng.random() < 0.02 else time
             key = rng.choice([f"s{station_id}", "a", None])
-            rows.append((station_id, key, name, None, latitude, longitude, *counts, *flags, reported, polled))
+            rows.append(
+                (
+                    station_id,
+                    key,
+                    name,
+                    None,
+                    latitude,
+                    longitude,
+                    *counts,
+                    *flags,
+                    reported,
+                    polled,
+                )
+            )
 
     def placed(station_id, latitude, longitude):
         position = {"latitude": latitude, "longitude": longitude}
-        return {"stationid": station_id, "polled_at": at("2023-03-12 02:30"), "free_bikes": 0, **position}
+        return {
+            "stationid": station_id,
+            "polled_at": at("2023-03-12 02:30"),
+            "free_bikes": 0,
+            **position,
+        }
 
     date_line = [placed(100 + n, 10.0, (179.99 + n / 470 + 180) % 360 - 180) for n in range(12)]
     pole = [placed(200 + n, 90 - rng.random() / 200, rng.uniform(-180, 180)) for n in range(12)]

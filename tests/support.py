@@ -74,7 +74,9 @@ def in_order(rows):
     def exact_parts_first(row):
         fractions = [value for value in row if isinstance(value, float) or value is None]
         others = [value for value in row if not (isinstance(value, float) or value is None)]
-        return repr(others), [f"{value + 0:.7g}" if value is not None else "" for value in fractions]
+        return repr(others), [
+            f"{value + 0:.7g}" if value is not None else "" for value in fractions
+        ]
 
     return sorted(rows, key=exact_parts_first)
 
@@ -83,7 +85,9 @@ def assert_same_rows(actual, expected):
     """Equal columns and equal rows in any order. Fractions may differ in their last digits."""
     actual, expected = (t if isinstance(t, pa.Table) else t.toArrow() for t in (actual, expected))
     assert actual.column_names == expected.column_names
-    assert [str(kind) for kind in actual.schema.types] == [str(kind) for kind in expected.schema.types]
+    assert (
+        [str(kind) for kind in actual.schema.types] == [str(kind) for kind in expected.schema.types]
+    )
     found, wanted = (tuples(_without_json_spacing(table)) for table in (actual, expected))
     for row, wanted_row in zip(found, wanted):
         assert row == wanted_row or all(map(_is_same, row, wanted_row)), f"{row} != {wanted_row}"
