@@ -148,18 +148,17 @@ def trip_metres() -> Column:
     return F.when(has_valid_positions(), distance_metres(START_POSITION, END_POSITION))
 
 
-def trip_ends(trips: DataFrame) -> DataFrame:
-    """A row for either end of each trip: ``departs``, ``stationid``, ``name`` and ``time``."""
-    ends = [
-        F.struct(
-            F.lit(end == "start").alias("departs"),
-            F.col(f"{end}stationid").alias("stationid"),
-            F.col(f"{end}stationname").alias("name"),
-            F.col(time).alias("time"),
+def trip_ends(trips: DataFrame, *fields: str) -> DataFrame:
+    """A row for either end of each trip: ``departs``, ``stationid`` and the given ``fields``,
+    which may be ``time``, ``name``, ``latitude`` and ``longitude``. Only those are read."""
+
+    def of(end: str, time: str) -> str:
+        return ", ".join(
+            time if name == "time" else f"{end}station{name}" for name in ("id", *fields)
         )
-        for end, time in (("start", "starttime"), ("end", "stoptime"))
-    ]
-    return trips.select(F.inline(F.array(*ends)))
+
+    ends = f"stack(2, true, {of('start', 'starttime')}, false, {of('end', 'stoptime')})"
+    return trips.selectExpr(f"{ends} AS (departs, stationid, {', '.join(fields)})")
 
 
 def is_reading() -> Column:

@@ -74,7 +74,7 @@ def segment_cube(trips: DataFrame) -> DataFrame:
 def hourly_flow(trips: DataFrame) -> DataFrame:
     """Per station and hour: departures, arrivals, and their balance since midnight."""
     hours = (
-        trip_ends(trips)
+        trip_ends(trips, "time")
         .where(all_present("stationid", "time"))
         .groupBy("stationid", F.to_date("time").alias("day"), F.hour("time").alias("hour"))
         .agg(

@@ -19,7 +19,7 @@ MAX_EDITS = 3
 
 def count_spellings(trips: DataFrame) -> DataFrame:
     """The ``count`` of each ``stationid`` and ``name``, null or not, over both trip ends."""
-    return trip_ends(trips).groupBy("stationid", "name").count()
+    return trip_ends(trips, "name").groupBy("stationid", "name").count()
 
 
 def choose_names(spellings: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Each aspect of a trip is scored by its surprise, in nats: the logarithm of how m
 is than in an ordinary trip. Surprises add up, and the largest one names the reason.
 
 ``duration``  the time taken, against the route's usual time for such a rider, and against the clock
-``route``     the distance between the trip's positions, against the route's usual distance
+``route``     the positions of its two ends, against where those stations usually are
 ``hour``      the hour and kind of day for this user type, and the month for this load
 ``rider``     the combination of user type, gender and age
 """
@@ -16,12 +16,24 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokelake.bikeshare import ROUTE, TRIP_KEY, rider_age, riding_seconds, trip_metres
+from spokelake.bikeshare import (
+    END_POSITION,
+    ROUTE,
+    START_POSITION,
+    STATION_POSITION,
+    TRIP_KEY,
+    has_valid_positions,
+    rider_age,
+    riding_seconds,
+    trip_ends,
+    trip_metres,
+)
+from spokelake.functions.geo import distance_metres, is_valid_position
 from spokelake.functions.times import is_weekend
 from spokelake.operators.lookup import Lookup
 from spokelake.plans.models.learning import fit_linear
 from spokelake.sources.tables import read_table
-from spokelake.workspace import materialize
+from spokelake.workspace import materialize, run_concurrently
 
 ASPECTS = ("duration", "route", "hour", "rider")
 
@@ -35,33 +47,24 @@ _CLIP = 1.0
 # Errors are taken to follow a Student distribution, whose long tails allow for dawdling.
 _DEGREES_OF_FREEDOM = 4
 _SMALLEST_SPREAD = 0.05
-_REACH_SPREAD = 0.25
+_POSITION_SPREAD_METRES = 50
 _CLOCK_SPREAD_SECONDS = 120
+# The values that are judged by how rare they are, each among the trips that agree in these columns.
+_CONTEXTS = {"hour": ["usertype"], "month": ["load_period"], "rider": []}
 
 
 def score_anomalies(trips: DataFrame) -> DataFrame:
     """``trips`` with ``expected_seconds``, a score per aspect, their sum and the ``reason``."""
     described = _describe(trips)
-    by_distance = fit_linear(
-        described.where(F.col("tripduration").between(*_ORDINARY_SECONDS)),
-        [
-            F.expr("if(is_loop, 0, ordinary_reach)"),
-            F.expr("ordinary_reach IS NULL"),
-            F.col("is_loop"),
-            F.expr("usertype = 'Customer'"),
-        ],
-        F.col("log_seconds"),
-        default=math.log(600),
+    (described, routes), places, cases = run_concurrently(
+        trips.sparkSession,
+        lambda: _with_route_norms(described),
+        lambda: _station_places(trips),
+        lambda: materialize(described.groupBy("load_period", "usertype", *_CONTEXTS).count()),
     )
-    described = described.withColumn("by_distance", by_distance)
-    routes = _route_norms(described)
     norms = routes.metrics
-
-    scored = routes.join(described, ["route", "is_loop"])
-    cases = materialize(
-        described.groupBy("load_period", "usertype", "hour", "month", "rider").count()
-    )
-    for value, context in (("hour", ["usertype"]), ("month", ["load_period"]), ("rider", [])):
+    scored = _with_displacement(routes.join(described, ["route", "is_loop"]), places)
+    for value, context in _CONTEXTS.items():
         scored = _with_rarity(scored, cases, value, context)
 
     expected = F.expr(f"by_distance + offset / (timed + {_PRIOR_TRIPS})")
@@ -70,9 +73,7 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
     scores = {
         "duration": _surprise((F.col("log_seconds") - expected) / spread, norms["untimed"])
         + _surprise(F.floor(clock_gap / _CLOCK_SPREAD_SECONDS), 0.0),
-        "route": _surprise(
-            F.expr(f"(reach - coalesce(usual_reach, 0)) / {_REACH_SPREAD}"), norms["unplaced"]
-        ),
+        "route": _surprise(F.col("displacement") / _POSITION_SPREAD_METRES, norms["unplaced"]),
         "hour": F.expr("hour_rarity + month_rarity"),
         "rider": F.col("rider_rarity"),
     }
@@ -95,8 +96,7 @@ def _describe(trips: DataFrame) -> DataFrame:
             "route": F.expr("xxhash64(startstationid, 'to', endstationid)"),
             "is_loop": F.expr("coalesce(startstationid = endstationid, false)"),
             "log_seconds": F.log(riding_seconds()),
-            "reach": F.expr("log1p(metres / 100)"),
-            "ordinary_reach": F.expr(f"if(metres < {_ORDINARY_METRES}, log1p(metres / 100), NULL)"),
+            "reach": F.expr(f"if(metres < {_ORDINARY_METRES}, log1p(metres / 100), NULL)"),
             "hour": F.hour("starttime") + 24 * is_weekend("starttime").cast("int"),
             "month": F.expr("100 * year(starttime) + month(starttime)"),
             "rider": F.xxhash64("usertype", F.lit("gender"), "gender", F.lit("age"), age_band),
@@ -104,8 +104,17 @@ def _describe(trips: DataFrame) -> DataFrame:
     )
 
 
-def _route_norms(described: DataFrame) -> Lookup:
-    """What is usual on each route, and as metrics what is usual in the whole network."""
+def _with_route_norms(described: DataFrame) -> tuple[DataFrame, Lookup]:
+    """Trips with the log duration predicted ``by_distance``, and each route's offset from that.
+
+    The lookup's metrics say what is usual in the whole network.
+    """
+    features = ["if(is_loop, 0, reach)", "reach IS NULL", "is_loop", "usertype = 'Customer'"]
+    ordinary = described.where(F.col("tripduration").between(*_ORDINARY_SECONDS))
+    by_distance = fit_linear(
+        ordinary, [*map(F.expr, features)], F.col("log_seconds"), math.log(600)
+    )
+    described = described.withColumn("by_distance", by_distance)
     error = "log_seconds - by_distance"
     clipped = f"if(abs({error}) > {_CLIP}, {_CLIP} * sign({error}), {error})"
 
@@ -123,9 +132,8 @@ def _route_norms(described: DataFrame) -> Lookup:
         F.expr("count(reach) AS placed"),
         F.expr(f"coalesce(sum({clipped}), 0D) AS offset"),
         F.expr(f"sum(abs({clipped})) AS deviation"),
-        F.expr("avg(ordinary_reach) AS usual_reach"),
     )
-    return Lookup.of(
+    return described, Lookup.of(
         routes,
         loop_spread=spread("is_loop"),
         ride_spread=spread("NOT is_loop"),
@@ -134,6 +142,23 @@ def _route_norms(described: DataFrame) -> Lookup:
     )
 
 
+def _station_places(trips: DataFrame) -> Lookup:
+    """Each station's median position, which a few misplaced trips don't move."""
+    ends = trip_ends(trips, *STATION_POSITION).where(is_valid_position(STATION_POSITION))
+    medians = [F.percentile_approx(angle, 0.5, 100).alias(angle) for angle in STATION_POSITION]
+    return Lookup.of(ends.groupBy("stationid").agg(*medians))
+
+
+def _with_displacement(trips: DataFrame, places: Lookup) -> DataFrame:
+    """Add the metres by which a trip's two ends together lie off their stations."""
+    trips = trips.withColumn("displacement", F.when(has_valid_positions(), 0.0))
+    for station, position in zip(ROUTE, (START_POSITION, END_POSITION)):
+        by_end = places.derive(lambda rows: rows.withColumnRenamed("stationid", station))
+        off = F.col("displacement") + distance_metres(position, STATION_POSITION)
+        trips = by_end.join(trips, station).withColumn("displacement", off).drop(*STATION_POSITION)
+    return trips
+
+
 def _with_rarity(trips: DataFrame, cases: DataFrame, value: str, context: list[str]) -> DataFrame:
     """Add how much rarer each trip's ``value`` is than the commonest one in its context."""
     group = F.xxhash64(F.lit(value), *context).alias("context")

@@ -111,7 +111,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = USAGE_CLUSTERS) -> Dat
     tasks = math.ceil(measured["stations"] / _STATIONS_PER_TASK)
     arranged = profiles.repartition(tasks, "stationid").sortWithinPartitions("stationid")
     with cached(arranged.select(array_to_vector("profile").alias("features"))) as points:
-        model = KMeans(k=clusters, seed=1, maxIter=50, tol=1e-4).fit(points)
+        # The block solver fails if there are fewer different points than clusters.
+        model = KMeans(k=clusters, seed=1, maxIter=50, solver="row").fit(points)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     mean_profile = F.array(*[F.expr(f"avg(profile[{hour}])") for hour in _HOURS])
 

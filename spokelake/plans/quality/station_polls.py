@@ -21,7 +21,9 @@ GAP_FACTOR = 3
 
 def crosscheck_stations(trips: DataFrame, status: DataFrame) -> DataFrame:
     """Per station id: its departures, arrivals and feed rows, and which dataset knows it."""
-    sightings = union_all([trip_ends(trips), status.select(*POLL)]).where(all_present("stationid"))
+    sightings = union_all([trip_ends(trips, "time"), status.select(*POLL)]).where(
+        all_present("stationid")
+    )
     departs = F.col("departs")
     in_trips, in_feed = F.count(departs) > 0, F.count_if(departs.isNull()) > 0
     presence = (

@@ -36,7 +36,7 @@ def arrow_table(columns, rows):
 
 def frame(spark, columns, rows):
     """A DataFrame of these rows. ``columns`` is DDL, or the name of an input table."""
-    return spark.createDataFrame(arrow_table(columns, rows))
+    return spark.createDataFrame(arrow_table(columns, rows), TABLE_COLUMNS.get(columns, columns))
 
 
 def write_tables(folder, **tables):
