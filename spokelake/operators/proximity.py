@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spokelake.functions.geo import EARTH_RADIUS_METRES, distance_metres, to_space
 from spokelake.operators.components import connected_components
-from spokelake.operators.frames import union_all
+from spokelake.operators.frames import spread, union_all
 from spokelake.operators.lookup import Lookup
 from spokelake.operators.ranks import top_per_key
 from spokelake.workspace import materialize
@@ -48,7 +48,7 @@ def nearest_neighbours(points: DataFrame, count: int, radius_metres: float) -> D
             F.col("nearest") <= F.col("bound") + _SLACK_METRES
         )
 
-    pairs, _ = _search(sites, radius_metres, narrow=within_nearest_full_cell)
+    pairs, _ = _search(sites, radius_metres, F.lit(False), within_nearest_full_cell)
     candidates = pairs.select(*_visitor_position(), "metres", F.explode("ids").alias("neighbour"))
     closest = top_per_key(candidates, _POSITION, ["metres", "neighbour"], wanted, "place")
     lists = closest.groupBy(*_POSITION).agg(
@@ -66,15 +66,15 @@ def linked_clusters(points: DataFrame, radius_metres: float) -> DataFrame:
     ``cluster`` (its smallest id), ``size``, and ``links``: the other points within one step.
     """
     sites = _sites(points)
-    # The sites of such a cell are all linked to the visitor and to each other: one edge will do.
+    # The sites of a narrow cell are all linked to each other, so one of them can stand for all.
     inside = _chord(radius_metres) - _SLACK_METRES
-    whole = (F.col("farthest") <= inside) & (F.col("diagonal") <= inside)
-    pairs, blocks = _search(sites, radius_metres, take_whole=whole)
+    is_narrow = F.col("diagonal") <= inside
+    pairs, blocks = _search(sites, radius_metres, is_narrow & (F.col("farthest") <= inside))
+    target = F.when(is_narrow, F.col("leader")).otherwise(F.col("site"))
     links = materialize(
-        union_all(
-            found.select(F.col("visitor.site").alias("src"), F.col("site").alias("dst"), "weight")
-            for found in [pairs, *blocks]
-        )
+        union_all([pairs, blocks])
+        .groupBy(F.col("visitor.site").alias("src"), target.alias("dst"))
+        .agg(F.sum("weight").alias("weight"))
     )
 
     components = connected_components(links).withColumnRenamed("node", "site")
@@ -108,16 +108,16 @@ def _visitor_position() -> list[Column]:
 def _search(
     sites: DataFrame,
     radius_metres: float,
+    take_whole: Column,
     narrow: Callable[[DataFrame], DataFrame] = lambda visits: visits,
-    take_whole: Column | None = None,
-) -> tuple[DataFrame, list[DataFrame]]:
-    """Each ``visitor`` with the sites in its radius, and with the crowded cells it takes whole.
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``visitor`` with the single sites in its radius, and with the cells it takes whole.
 
-    ``narrow`` may drop visits to cells at every level, by their ``nearest`` and ``farthest``
-    distance and their ``weight``. ``take_whole`` says which crowded cells need not be opened.
+    A visit to a cell has the ``nearest`` and ``farthest`` distance to its box, and the cell's
+    ``diagonal``, ``weight`` and smallest site, its ``leader``. By these, ``take_whole`` says which
+    cells need not be opened, and ``narrow`` may drop visits at every level.
     """
     reach = _chord(radius_metres) + _SLACK_METRES
-    take_whole = F.lit(False) if take_whole is None else take_whole
 
     def cube(*offsets: float) -> Column:
         return F.array(
@@ -138,27 +138,24 @@ def _search(
         visits = narrow(reached.where(F.col("nearest") <= reach))
         members = members.drop("parent")
         if not cells.metrics["crowded"]:
-            pairs.append(_compare(visits, members, radius_metres))
-            return union_all(pairs), blocks
+            pairs.append(_compare(visits.where(~take_whole), members, radius_metres))
+            return union_all(pairs), union_all([*blocks, visits.where(take_whole)])
 
         visits = materialize(visits)
+        blocks.append(visits.where(take_whole))
+        opened = spread(visits.where(~take_whole), "visitor.site")
         crowded = cells.derive(
-            lambda rows: rows.where("crowded").select(
-                "cell", F.col("site").alias("corner"), "low", "high"
-            )
+            lambda rows: rows.where("crowded").select("cell", "leader", "low", "high")
         )
         leaves = crowded.join(members, "cell", "left_anti")
-        pairs.append(_compare(visits.where(~F.col("crowded")), leaves, radius_metres))
-        blocks.append(visits.where(F.col("crowded") & take_whole))
-        visitors = visits.where(F.col("crowded") & ~take_whole).select(
-            "visitor", F.col("cell").alias("parent")
-        )
+        pairs.append(_compare(opened.where("NOT crowded"), leaves, radius_metres))
+        visitors = opened.where("crowded").selectExpr("visitor", "cell AS parent")
         members = materialize(_cut_cells(crowded.join(members, "cell", "inner")))
 
 
 def _summarise_cells(members: DataFrame) -> DataFrame:
     cells = members.groupBy("parent", "cell").agg(
-        F.min("site").alias("site"),
+        F.min("site").alias("leader"),
         F.count("*").alias("sites"),
         F.sum("weight").alias("weight"),
         F.struct(*[F.min(axis).alias(axis) for axis in _AXES]).alias("low"),
@@ -180,8 +177,8 @@ def _cut_cells(members: DataFrame) -> DataFrame:
         )
         for axis in _AXES
     ]
-    cut = members.withColumns({"parent": F.col("cell"), "cell": F.array(F.col("corner"), *steps)})
-    return cut.drop("corner", "low", "high")
+    cut = members.withColumns({"parent": F.col("cell"), "cell": F.array(F.col("leader"), *steps)})
+    return cut.drop("leader", "low", "high")
 
 
 def _box_distances() -> dict[str, Column]:
@@ -198,7 +195,8 @@ def _length(sides: list[Column]) -> Column:
 
 
 def _compare(visits: DataFrame, members: DataFrame, radius_metres: float) -> DataFrame:
-    met = Lookup.of(members.drop(*_AXES)).join(visits.select("visitor", "cell"), "cell", "inner")
+    visits = visits.select("visitor", "cell", "leader", "diagonal")
+    met = Lookup.of(members.drop(*_AXES)).join(visits, "cell", "inner")
     metres = distance_metres(tuple(F.col("visitor")[name] for name in _POSITION), tuple(_POSITION))
     return (
         met.withColumn("metres", metres)

@@ -1,20 +1,24 @@
-"""An exact edit-distance join that compares only texts with two pieces in common.
+"""An exact search for the closest texts by edit distance, which never compares all pairs.
 
-Cut a text into k + 2 pieces. Any k edits leave two of them untouched, and move those by no more
-than the edits before them. This is the partition filter of Li, Deng, Wang and Feng (Pass-Join,
-2011) with two pieces for one, as names share single pieces such as " Ave" far too often.
+Take k + 1 pieces of a query that don't overlap. Any k edits leave one of them whole, so only texts
+that contain one of the pieces need be compared. The pieces can be chosen freely, and are chosen to
+be as rare as possible: a stretch that many texts share, such as " Ave" or a common prefix, is then
+never looked up, and a garbled one costs nothing. The search allows one more edit at a time, so a
+query with a close match never meets the many texts that are a little further away.
 """
 
 from __future__ import annotations
 
-from itertools import combinations, product
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokelake.functions.columns import constant
-from spokelake.operators.frames import spread
+from spokelake.operators.frames import spread, union_all
 from spokelake.operators.lookup import Lookup
+from spokelake.workspace import materialize
+
+_PIECE_SIZES = (1, 2, 4, 8)
+# The bounds on how many texts may hold a piece. The first that leaves enough pieces is used.
+_RARITY_LADDER = (0, *(4**power for power in range(10)), 2**62)
 
 
 def closest_texts(queries: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:
@@ -22,65 +26,70 @@ def closest_texts(queries: DataFrame, known: DataFrame, max_edits: int) -> DataF
 
     Edits insert, delete or replace one code point. Queries with no text in reach give no row.
     """
-    exact = queries.join(known, F.col("query") == F.col("known")).select(
-        "query", "known", F.lit(0).alias("edits")
-    )
-    inexact = queries.join(known, F.col("query") == F.col("known"), "left_anti")
-
-    pieces = max_edits + 2
-    piece_pairs = [(0, first, 0, second, 0) for first, second in combinations(range(pieces), 2)]
-    index = Lookup.of(_signatures(known, "known", piece_pairs, pieces))
-    probes = _signatures(spread(inexact, "query"), "query", _placements(max_edits), pieces)
-    near = (
-        index.join(probes, "signature", "inner")
-        .select("query", "known", F.levenshtein("query", "known", max_edits).alias("edits"))
-        .where(F.col("edits") >= 0)
-        .distinct()
+    is_same = F.col("query") == F.col("known")
+    matches = [queries.join(known, is_same).withColumn("edits", F.lit(0))]
+
+    known = known.withColumn("known_id", F.xxhash64("known"))
+    inexact = queries.join(known, is_same, "left_anti").withColumn("query_id", F.sha2("query", 256))
+    # A query too short to be cut up has empty pieces, which find the short texts in its reach.
+    query_pieces = _with_pieces(spread(inexact, "query"), "query", max_edits, max_edits + 1)
+    asked = Lookup.of(query_pieces.select("query_id", F.inline_outer("pieces")))
+    held = _with_pieces(spread(known, "known_id"), "known", 2 * max_edits, 1).selectExpr(
+        "known_id", "size(letters) AS size", "explode(array_distinct(pieces.piece)) AS piece"
     )
-    fewest = near.groupBy("query").agg(F.min("edits").alias("edits"))
-    return exact.unionByName(near.join(fewest, ["query", "edits"]))
-
-
-def _placements(max_edits: int) -> list[tuple[int, int, int, int, int]]:
-    """Where the first two untouched pieces of a known text can lie in a query.
-
-    Each entry is the query's gain in length, then the number and the shift of either piece.
+    postings = materialize(asked.join(held, "piece", "left_semi"))
+    pending = materialize(inexact.join(_counted_pieces(asked.rows, postings), "query_id"))
+
+    for edits in range(1, max_edits + 1):
+        chosen = F.explode(_rarest(edits + 1)).alias("piece")
+        probes = Lookup.of(spread(pending, "query").select("query", chosen), count=F.count("*"))
+        if not probes.metrics["count"]:
+            break
+        candidates = (
+            probes.join(postings, "piece", "inner")
+            .where(F.abs(F.char_length("query") - F.col("size")) <= edits)
+            .join(known, "known_id")
+        )
+        near = candidates.where(F.levenshtein("query", "known", edits) >= 0)
+        found = materialize(near.select("query", "known").distinct())
+        matches.append(found.withColumn("edits", F.lit(edits)))
+        pending = pending.join(found, "query", "left_anti")
+    return union_all(match.select("query", "known", "edits") for match in matches)
+
+
+def _with_pieces(texts: DataFrame, name: str, short: int, empties: int) -> DataFrame:
+    """Add a text's ``letters`` and its ``pieces``, each as a hash with its ``end`` and ``start``.
+
+    A text of at most ``short`` letters also gets this many empty pieces.
     """
-    pieces = max_edits + 2
-    shifts = range(-max_edits, max_edits + 1)
-
-    def cost(piece_count: int, gain: int, all_edited: bool) -> float:
-        if piece_count == 0:
-            return 0 if gain == 0 else float("inf")
-        return max(abs(gain), piece_count if all_edited else 0)
-
-    return [
-        (gain, first, first_shift, second, second_shift)
-        for first, second in combinations(range(pieces), 2)
-        for gain, first_shift, second_shift in product(shifts, repeat=3)
-        if cost(first, first_shift, True)
-        + cost(second - first - 1, second_shift - first_shift, True)
-        + cost(pieces - second - 1, gain - second_shift, False)
-        <= max_edits
-    ]
-
-
-def _signatures(
-    texts: DataFrame, name: str, placements: list[tuple[int, ...]], pieces: int
-) -> DataFrame:
-    """Each text with a hash of the two pieces at each placement, and of the length they assume."""
-    table = constant(placements, "array<array<int>>")
-    gain, first, first_shift, second, second_shift = (
-        F.col("placement")[place] for place in range(5)
-    )
-    length = F.char_length(name) - gain
-
-    def piece(number: Column, shift: Column) -> Column:
-        start, end = (F.floor(length * edge / pieces).cast("int") for edge in (number, number + 1))
-        return F.substring(name, start + shift + 1, end - start)
-
-    signature = F.xxhash64(
-        length, first, piece(first, first_shift), second, piece(second, second_shift)
-    )
-    placed = texts.select(name, F.explode(table).alias("placement"))
-    return placed.where(length >= 0).select(name, signature.alias("signature"))
+    pieces = f"""concat(
+        flatten(transform(array{_PIECE_SIZES}, size -> transform(
+            filter(sequence(0, size(letters)), start -> start + size <= size(letters)),
+            start -> struct(
+                start + size AS end, start, xxhash64(slice(letters, start + 1, size)) AS piece)))),
+        array_repeat(
+            struct(size(letters) AS end, size(letters) AS start, 0L AS piece),
+            if(size(letters) <= {short}, {empties}, 0)))"""
+    lettered = texts.withColumn("letters", F.regexp_extract_all(name, F.lit("(?s)."), 0))
+    return lettered.withColumn("pieces", F.expr(pieces))
+
+
+def _counted_pieces(asked: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each query's ``pieces``, in order of their end, with the ``count`` of texts holding each."""
+    counted = asked.join(postings.groupBy("piece").count(), "piece", "left").fillna({"count": 0})
+    pieces = F.sort_array(F.collect_list(F.struct("end", "start", "piece", "count")))
+    return counted.groupBy("query_id").agg(pieces.alias("pieces"))
+
+
+def _rarest(wanted: int) -> Column:
+    """The rarest ``wanted`` pieces that don't overlap. Taking those that end first fits most."""
+    take_under_bound = f"""aggregate(
+        filter(pieces, piece -> piece.count <= bound),
+        slice(pieces, 1, 0),
+        (taken, piece) -> if(
+            size(taken) < {wanted} AND piece.start >= coalesce(try_element_at(taken, -1).end, 0),
+            array_append(taken, piece), taken))"""
+    chosen = f"""aggregate(
+        array{_RARITY_LADDER}, slice(pieces, 1, 0),
+        (taken, bound) -> if(size(taken) = {wanted}, taken, {take_under_bound}))"""
+    return F.expr(f"array_distinct({chosen}.piece)")

@@ -17,7 +17,7 @@ from spokelake.sources.schemas import MARKER
 from spokelake.sources.tables import TABLE_COLUMNS, read_table
 from spokelake.workspace import cached, materialize, run_concurrently
 
-ROWS_PER_FILE = 1_000_000
+ROWS_PER_FILE = (100_000, 5_000_000)
 
 # Among deliveries of one trip, the one that is greatest in these wins.
 _PRECEDENCE = ("revision", "delivered_at", "file_id", "line_no")
@@ -85,16 +85,23 @@ def deduplicate(trips: DataFrame) -> DataFrame:
 
 
 def rewrite_by_start_date(
-    trips: DataFrame, lake: Lake, rows_per_file: int = ROWS_PER_FILE, name: str = "trips_by_day"
+    trips: DataFrame,
+    lake: Lake,
+    rows_per_file: tuple[int, int] = ROWS_PER_FILE,
+    name: str = "trips_by_day",
 ) -> PartitionedTable:
-    """Write all trips partitioned by ``start_date``, with one file per ``rows_per_file`` or so.
+    """Write all trips partitioned by ``start_date``, in few files.
 
     A busy day is dealt out to as many tasks as it gets files, and a quiet one goes to one task.
+    Within the bounds of ``rows_per_file``, files are as large as still gives every core work.
     """
     dated = trips.withColumn("start_date", F.to_date("starttime"))
-    files = F.floor(F.count("*") / rows_per_file).alias("files")
     day = F.struct("start_date").alias("day")
-    busy_days = Lookup.of(dated.groupBy(day).agg(files).where(F.col("files") > 1))
+    days = Lookup.of(dated.groupBy(day).count(), total=sum_or_zero("count"))
+    fewest, most = rows_per_file
+    tasks = 2 * lake.spark.sparkContext.defaultParallelism
+    files = F.floor(F.col("count") / min(most, max(fewest, days.metrics["total"] // tasks)))
+    busy_days = days.derive(lambda rows: rows.where(files > 1).select("day", files.alias("files")))
     # The input partition parts exact copies, and unlike a random number it survives a retry.
     file_no = F.pmod(F.xxhash64(F.spark_partition_id(), *TRIP_KEY), F.coalesce("files", F.lit(1)))
     dealt = busy_days.join(dated.select("*", day), "day").withColumn("file_no", file_no)

@@ -154,7 +154,7 @@ def test_repartitioning_keeps_all_rows_and_splits_only_busy_days(spark, awkward,
     for _ in range(2):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
         try:
-            table = trips.rewrite_by_start_date(source, lake, rows_per_file=100)
+            table = trips.rewrite_by_start_date(source, lake, rows_per_file=(100, 100))
         finally:
             spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
         assert_same_rows(table.read().drop("start_date"), source)

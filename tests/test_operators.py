@@ -151,6 +151,17 @@ def test_closest_texts_misses_nothing(spark, max_edits):
     assert tuples(found) == in_order(expected)
 
 
+def test_closest_texts_is_not_slowed_by_a_prefix_that_all_texts_share(spark):
+    numbers = spark.range(10_000, 30_000)
+    known = numbers.selectExpr("concat('Central Station Dock ', id) AS known")
+    queries = numbers.where("id % 10 = 0").selectExpr(
+        "concat('Central Statoin Dock ', id) AS query"
+    )
+    found = tuples(closest_texts(queries, known, 3))
+    assert len(found) == 2000
+    assert all(query[-5:] == text[-5:] and edits == 2 for query, text, edits in found)
+
+
 def test_a_sample_is_exact_fair_to_copies_and_independent_of_row_order(spark, monkeypatch):
     monkeypatch.setattr(sampling, "_COPIES_PER_CHUNK", 500)
     rows = [("a", n) for n in range(8000)] + [("a", -1)] * 4001 + [(None, None)] * 11 + [("b", 1)]
