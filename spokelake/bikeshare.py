@@ -87,6 +87,7 @@ TRIP_FILES = Feed(
     layout=Layout.CSV,
     schema_name="trip_v1.json",
     formats=TextFormats(timestamp="M/d/yy H:mm", date="M/d/yyyy"),
+    control_column="tripduration",
 )
 APP_TRIPS = Feed(
     dataset="apptripdata",
@@ -103,6 +104,7 @@ STATION_POLLS = Feed(
     formats=TextFormats(
         timestamp="yyyy-MM-dd['T'][ ]HH:mm:ss[.SSSSSS][XXX][XX]", date="M/d/yy", zoned=True
     ),
+    control_column="free_bikes",
     reshape=flatten_stations,
 )
 PRODUCT_FEEDS = (TRIP_FILES, STATION_POLLS)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spokelake.functions.columns import sum_or_zero
+from spokelake.functions.columns import constant, sum_or_zero
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
@@ -29,10 +29,35 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def distinct_values(rows: DataFrame, name: str) -> list[Any]:
-    """The values of a column that the calendar keeps few, such as months or days, in order."""
-    values = [row[0] for row in rows.select(name).distinct().collect()]
-    return sorted(values, key=lambda value: (value is not None, value))
+def distinct_values(rows: DataFrame, *names: str) -> list[Any]:
+    """The values of a column, or the tuples of several, in order with null first.
+
+    Only for columns whose values stay few however many rows there are, such as months or days.
+    """
+    found = rows.select(*names).distinct().collect()
+    found.sort(key=lambda row: [(value is not None, value) for value in row])
+    return found if len(names) > 1 else [row[0] for row in found]
+
+
+def count_each(
+    spark: SparkSession, frames: Sequence[tuple[tuple, DataFrame]], labels: str, *sums: str
+) -> DataFrame:
+    """One row per frame, even an empty one: its labels, its ``row_count`` and the given sums.
+
+    ``labels`` declares, in DDL, the tuple that comes with each frame. All frames are aggregated in
+    a single stage, however many there are.
+    """
+    fields = T.StructType.fromDDL(labels)
+    named = [dict(zip(fields.names, values)) for values, _ in frames]
+    zeros = [f"0L AS {name}" for name in ("row_count", *sums)]
+    parts = [
+        spark.range(len(frames), numPartitions=1).selectExpr("int(id) AS place", *zeros),
+        *(rows.selectExpr(str(place), "1L", *sums) for place, (_, rows) in enumerate(frames)),
+    ]
+    totals = [F.sum(name).alias(name) for name in ("row_count", *sums)]
+    counted = reduce(lambda left, right: left.union(right), parts).groupBy("place").agg(*totals)
+    label = F.get(constant(named, f"array<{fields.simpleString()}>"), "place").alias("label")
+    return counted.select(label, *counted.columns[1:]).select("label.*", *counted.columns[1:])
 
 
 def tally(groups: DataFrame, keys: Sequence[str], **counted: DataFrame) -> DataFrame:

@@ -45,14 +45,15 @@ class Lookup:
     def join(self, facts: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
         """``facts`` joined with this table: ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
         keys = [on] if isinstance(on, str) else list(on)
-        limit = int(
-            facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        )
-        if self.size <= limit:
+        if self.size <= _setting(facts, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES):
             return facts.join(F.broadcast(self.rows), keys, how)
         return _salted_join(facts, self.rows, keys, how)
 
 
+def _setting(rows: DataFrame, name: str, default: int) -> int:
+    return int(rows.sparkSession.conf.get(name, str(default)))
+
+
 def _row_bytes(schema: T.StructType) -> Column:
     sizes = [f"{_ROW_OVERHEAD_BYTES + 8 * len(schema)}L"]
     for item in schema:
@@ -71,20 +72,20 @@ def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str)
     and its table rows are copied to each. That at most doubles the table.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).alias("_bucket")
-    table = table.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
-    loads, measured = materialize_measuring(
-        facts.groupBy(bucket).count(), total=sum_or_zero("count")
+    # Equal numbers of different types have different hashes.
+    table = table.withColumns(
+        {key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys}
     )
-    floor = int(facts.sparkSession.conf.get(SALT_ROWS_SETTING, str(DEFAULT_SALT_ROWS)))
-    rows_per_salt = max(floor, 2 * measured["total"] // _BUCKETS)
+    loads, seen = materialize_measuring(facts.groupBy(bucket).count(), total=sum_or_zero("count"))
+    fewest = _setting(facts, SALT_ROWS_SETTING, DEFAULT_SALT_ROWS)
+    rows_per_salt = max(fewest, 2 * seen["total"] // _BUCKETS)
     hot = loads.where(F.col("count") > rows_per_salt).select(
         "_bucket", F.ceil(F.col("count") / rows_per_salt).alias("_salts")
     )
 
     def with_salt_count(rows: DataFrame) -> DataFrame:
-        return (
-            rows.select("*", bucket).join(F.broadcast(hot), "_bucket", "left").fillna({"_salts": 1})
-        )
+        joined = rows.select("*", bucket).join(F.broadcast(hot), "_bucket", "left")
+        return joined.fillna({"_salts": 1})
 
     # The input partition is the salt. It also parts exact copies, and unlike a random number it is
     # the same when a lost task is run again.

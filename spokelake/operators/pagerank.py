@@ -24,6 +24,7 @@ from spokelake.workspace import cached, materialize_measuring
 
 EDGES_PER_SHARD = 100_000
 
+_EDGES_PER_TASK = 2_000_000
 _STEPS = 5
 _TRAIL = [f"x{step}" for step in range(_STEPS + 1)]
 # Jumps are not certain to help, but plain steps are certain to converge.
@@ -36,7 +37,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, relative_error: float = 1e
     ``edges`` has one row per ``src`` and ``dst``, with a positive ``weight``, and is read several
     times. A node without outgoing edges jumps to any node with equal chance.
     """
-    nodes = Lookup.of(_nodes(edges))
+    nodes = Lookup.of(_nodes(edges), edges=sum_or_zero("degree"))
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, nodes.metrics["edges"] // _EDGES_PER_TASK)
     changes = [f"({after} - {before})" for before, after in pairwise(_TRAIL)]
     pairs = list(combinations_with_replacement(range(_STEPS), 2))
     products = ", ".join(f"sum({changes[row]} * {changes[column]})" for row, column in pairs)
@@ -47,7 +50,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, relative_error: float = 1e
     }
 
     state, start = nodes.rows, F.lit(1 / (1 - damping))
-    with cached(_links(edges, nodes).repartition("src", "shard")) as links:
+    with cached(_links(edges, nodes).repartition(tasks, "src", "shard")) as links:
         for jumps in count():
             state = state.select("node", "shards", *[start.alias(name) for name in _TRAIL])
             for _ in range(_STEPS):
@@ -63,15 +66,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, relative_error: float = 1e
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
-    ends = F.array(
-        F.struct(F.col("src").alias("node"), F.col("weight").alias("sent")),
-        F.struct(F.col("dst").alias("node"), F.lit(None).alias("sent")),
-    )
-    shards = F.greatest(divide_up(F.count("sent"), EDGES_PER_SHARD), F.lit(1))
-    return (
-        edges.select(F.inline(ends))
-        .groupBy("node")
-        .agg(F.sum("sent").alias("sent"), shards.alias("shards"))
+    ends = edges.selectExpr("stack(2, src, weight, dst, NULL) AS (node, sent)")
+    nodes = ends.groupBy("node").agg(F.sum("sent").alias("sent"), F.count("sent").alias("degree"))
+    return nodes.withColumn(
+        "shards", F.greatest(divide_up(F.col("degree"), EDGES_PER_SHARD), F.lit(1))
     )
 
 

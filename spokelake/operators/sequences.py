@@ -50,14 +50,10 @@ def with_neighbours(
     )
     at_edge = F.col("_first") | F.col("_last")
     across_slices = neighbours(Window.partitionBy(*keys).orderBy(*order))
-    stitched = linked.where(at_edge).withColumns(
-        {
-            name: F.when(
-                F.col("_first" if name.startswith("previous_") else "_last"), value
-            ).otherwise(F.col(name))
-            for name, value in across_slices.items()
-        }
-    )
+    stitched = linked.where(at_edge)
+    for name, value in across_slices.items():
+        is_missing = F.col("_first" if name.startswith("previous_") else "_last")
+        stitched = stitched.withColumn(name, F.when(is_missing, value).otherwise(F.col(name)))
     return linked.where(~at_edge).unionByName(stitched).drop("_slice", "_first", "_last")
 
 

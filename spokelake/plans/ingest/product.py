@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokelake.bikeshare import APP_TRIPS, PRODUCT_FEEDS, STATION_POLLS, TRIP_FILES, open_lake
-from spokelake.functions.columns import sum_or_zero
-from spokelake.operators.frames import empty_frame, union_all
+from spokelake.operators.frames import count_each, empty_frame, union_all
 from spokelake.sinks.lake import CANONICAL, ERROR, Lake, as_segment, error_name
 from spokelake.sources.feeds import Feed
 from spokelake.sources.files import RawFiles
@@ -20,9 +19,6 @@ from spokelake.sources.tables import RawTables, of_period
 from spokelake.storage import subfolders
 from spokelake.workspace import map_concurrently, materialize, run_concurrently
 
-# The column of each feed that is added up as a control total.
-CONTROL_COLUMNS = {TRIP_FILES.dataset: "tripduration", STATION_POLLS.dataset: "free_bikes"}
-
 
 @dataclass(frozen=True)
 class Published:
@@ -86,59 +82,42 @@ def stored_records(raw: RawTables | RawFiles, lake: Lake, feed: Feed) -> DataFra
 
 def control_totals(lake: Lake, published: Sequence[Published]) -> DataFrame:
     """One row per dataset, with its path and with counts and a sum measured on its files."""
-    columns = """dataset string, zone string, load_period string, path string, row_count bigint,
-        marked_rows bigint, value_sum bigint"""
-    totals = [
-        dataset.rows.agg(
-            F.lit(dataset.name).alias("dataset"),
-            F.lit(dataset.zone).alias("zone"),
-            F.lit(dataset.load_period).alias("load_period"),
-            F.lit(lake.relative(lake.path(dataset.zone, dataset.name))).alias("path"),
-            F.count("*").alias("row_count"),
-            F.count(MARKER).alias("marked_rows"),
-            sum_or_zero(CONTROL_COLUMNS[dataset.feed.dataset]).alias("value_sum"),
+
+    def measured(dataset: Published) -> tuple[tuple, DataFrame]:
+        path = lake.relative(lake.path(dataset.zone, dataset.name))
+        values = dataset.rows.selectExpr(
+            f"int({MARKER} IS NOT NULL) AS marked_rows",
+            f"{dataset.feed.control_column or 0} AS value_sum",
         )
-        for dataset in published
-    ]
-    return union_all([empty_frame(lake.spark, columns), *totals])
+        return (dataset.name, dataset.zone, dataset.load_period, path), values
+
+    labels = "dataset string, zone string, load_period string, path string"
+    return count_each(lake.spark, [*map(measured, published)], labels, "marked_rows", "value_sum")
 
 
 def catalog_entries(lake: Lake, names: Sequence[str]) -> DataFrame:
     """What the catalog says about each table, and its rows counted by table name."""
 
-    def entry(name: str) -> DataFrame:
+    def entry(name: str) -> tuple[tuple, DataFrame]:
         table = lake.table_name(name)
-        described = json.loads(lake.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
-        column_names = ",".join(column["name"].lower() for column in described["columns"])
-        return lake.spark.table(table).agg(
-            F.lit(described["table_name"]).alias("table_name"),
-            F.lit(described["type"] == "EXTERNAL").alias("is_external"),
-            F.lit(lake.relative(described["location"])).alias("location"),
-            F.lit(column_names).alias("column_names"),
-            F.count("*").alias("row_count"),
-        )
+        about = json.loads(lake.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
+        column_names = ",".join(column["name"].lower() for column in about["columns"])
+        is_external, location = about["type"] == "EXTERNAL", lake.relative(about["location"])
+        return (about["table_name"], is_external, location, column_names), lake.spark.table(table)
 
-    columns = """table_name string, is_external boolean, location string, column_names string,
-        row_count bigint"""
-    return union_all(
-        [empty_frame(lake.spark, columns), *map_concurrently(lake.spark, entry, names)]
-    )
+    labels = "table_name string, is_external boolean, location string, column_names string"
+    return count_each(lake.spark, map_concurrently(lake.spark, entry, names), labels)
 
 
 def stored_row_counts(lake: Lake) -> DataFrame:
     """The ``row_count`` of every ``dataset`` that lies in the canonical and error zones now."""
-    counts = [
-        lake.spark.read.schema(f"{MARKER} string")
-        .parquet(lake.folder(zone, folder))
-        .agg(
-            F.lit(folder.removesuffix(".parquet")).alias("dataset"), F.count("*").alias("row_count")
-        )
+    reader = lake.spark.read.schema(f"{MARKER} string")
+    datasets = [
+        ((folder.removesuffix(".parquet"),), reader.parquet(lake.folder(zone, folder)))
         for zone in (CANONICAL, ERROR)
         for folder in subfolders(lake.spark, lake.folder(zone))
     ]
-    return materialize(
-        union_all([empty_frame(lake.spark, "dataset string, row_count bigint"), *counts])
-    )
+    return materialize(count_each(lake.spark, datasets, "dataset string"))
 
 
 def trip_ingest(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:

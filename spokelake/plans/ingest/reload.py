@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokelake.bikeshare import TRIP_COLUMNS, csv_trips, open_lake
 from spokelake.operators.frames import distinct_values
-from spokelake.sinks.lake import Lake, PartitionedSplit
+from spokelake.sinks.lake import Lake, PartitionedSplit, error_name
 from spokelake.sources.schemas import MARKER
 from spokelake.sources.tables import read_table
 
@@ -20,12 +20,16 @@ def load_revisions(lines: DataFrame, lake: Lake, name: str = "tripdata") -> Part
     """Load the revisions in ascending order. Each replaces exactly the periods it has lines for.
 
     The period comes from the delivery and not from the trips, as a bad record may have no date.
+    In a lake with a database, both datasets are then registered as partitioned tables.
     """
     datasets = lake.partitioned_split(name, csv_trips(lines, _LOAD).schema, "load_period")
-    loads = distinct_values(lines.select(F.struct("revision", "load_period").alias("load")), "load")
+    loads = distinct_values(lines, "revision", "load_period")
     for revision, months in groupby(loads, key=lambda load: load.revision):
         records = csv_trips(lines.where(F.col("revision") == revision), _LOAD)
         datasets.replace(records, [month.load_period for month in months])
+    if lake.database is not None:
+        lake.register(datasets.canonical, name)
+        lake.register(datasets.error, error_name(name))
     return datasets
 
 

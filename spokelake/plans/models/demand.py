@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -25,6 +24,7 @@ _HOURS = range(24)
 # A station's own pattern counts as much as the network's after this many departures.
 _PRIOR_DEPARTURES = 60
 _STATIONS_PER_TASK = 20_000
+_FEWEST_TASKS = 4
 
 
 def _departures(trips: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = USAGE_CLUSTERS) -> Dat
         return profiles.withColumns({"cluster": F.lit(0), "squared_distance": F.lit(0.0)})
 
     # K-means draws its seeds partition by partition, so the same input must be laid out the same.
-    tasks = math.ceil(measured["stations"] / _STATIONS_PER_TASK)
+    tasks = max(_FEWEST_TASKS, measured["stations"] // _STATIONS_PER_TASK)
     arranged = profiles.repartition(tasks, "stationid").sortWithinPartitions("stationid")
     with cached(arranged.select(array_to_vector("profile").alias("features"))) as points:
         # The block solver fails if there are fewer different points than clusters.

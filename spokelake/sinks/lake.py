@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
+from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +64,7 @@ class Lake:
             raise ValueError(f"{table!r} is no valid table name")
         return f"{quoted(self.database)}.{table}"
 
-    def create_database(self) -> None:
+    def _create_database(self) -> None:
         # The database's own folder lies apart from the datasets: dropping it must not take them.
         location = f"{self.root.rstrip('/')}/_catalog/{as_segment(self.database)}.db"
         statement = f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION :location"
@@ -76,9 +78,25 @@ class Lake:
             writer.save(path)
             return self.spark.read.schema(rows.schema).parquet(path)
         table = self.table_name(name)
-        self.create_database()
+        self._create_database()
         writer.option("path", path).saveAsTable(table)
-        stored = self.spark.table(table)
+        return self._expose(name)
+
+    def register(self, dataset: PartitionedTable, name: str) -> DataFrame:
+        """Enter a partitioned dataset and its current partitions in the catalog, and return it."""
+        table, columns = self.table_name(name), dataset.read().schema.toDDL()
+        self._create_database()
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet
+            PARTITIONED BY ({quoted(dataset.partition)}) LOCATION :path""",
+            args={"path": dataset.path},
+        )
+        self.spark.catalog.recoverPartitions(table)
+        self.spark.catalog.refreshTable(table)
+        return self._expose(name)
+
+    def _expose(self, name: str) -> DataFrame:
+        stored = self.spark.table(self.table_name(name))
         stored.createOrReplaceTempView(name.rsplit("/", 1)[-1])
         return stored
 
@@ -114,8 +132,8 @@ class PartitionedSplit:
     canonical: PartitionedTable
     error: PartitionedTable
 
-    def replace(self, records: DataFrame, partitions: list) -> None:
-        """Replace the given partitions in both zones, even in a zone that receives no rows."""
+    def replace(self, records: DataFrame, partitions: Collection[Any] = ()) -> None:
+        """Replace the records' partitions, and the given ones even in a zone that gets no rows."""
         with cached(records):
             good, bad = split(records)
             self.canonical.replace(good, partitions)

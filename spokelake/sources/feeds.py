@@ -33,6 +33,8 @@ class Feed:
     layout: Layout
     schema_name: str
     formats: TextFormats = TextFormats()
+    control_column: str | None = None
+    """A whole-number column that is added up over each published dataset, as a check."""
     reshape: Callable[[DataFrame], DataFrame] = lambda records: records
     """Applied to good and bad records alike, between parsing and the split."""
 

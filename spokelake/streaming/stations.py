@@ -42,7 +42,7 @@ class StationIngest:
         )
 
     def write(self, records: DataFrame, batch_id: int) -> None:
-        self.history.replace(in_batch(records, batch_id), [])
+        self.history.replace(in_batch(records, batch_id))
         stored = self.history.canonical.read([batch_id]).withColumnRenamed("timestamp", "polled_at")
         states = stored.where(all_present("id", "polled_at")).select(
             hash_bucket("id").alias("bucket"),

@@ -42,15 +42,11 @@ class TripIngest:
         self.datasets = lake.partitioned_split(name, columns, "batch_id")
 
     def __call__(self, lines: DataFrame) -> DataStreamWriter:
-        return write_batches(
-            TRIP_FILES.records(lines, self.schema, ["load_period"]),
-            self.write,
-            self.lake,
-            self.name,
-        )
+        records = TRIP_FILES.records(lines, self.schema, ["load_period"])
+        return write_batches(records, self.write, self.lake, self.name)
 
     def write(self, records: DataFrame, batch_id: int) -> None:
-        self.datasets.replace(in_batch(records, batch_id), [])
+        self.datasets.replace(in_batch(records, batch_id))
 
 
 class TripDeduplicator:
@@ -158,9 +154,8 @@ def _deliveries(spark: SparkSession, source: str, table: str) -> Recording:
 
 def stream_trip_ingest(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Ingest the trip files as they arrived, with stops in between; return all stored records."""
-    job = TripIngest(
-        open_lake(spark, root), RawTables(spark, source).schema(TRIP_FILES.schema_name)
-    )
+    schema = RawTables(spark, source).schema(TRIP_FILES.schema_name)
+    job = TripIngest(open_lake(spark, root), schema)
     replay(job, _deliveries(spark, source, "trip_lines"))
     return job.datasets.read_with_zone().select("load_period", "zone", *TRIP_COLUMNS, MARKER)
 

@@ -4,9 +4,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from spokelake.bikeshare import open_lake
-from spokelake.operators.lookup import BROADCAST_BYTES_SETTING, SALT_ROWS_SETTING
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import NO_BROADCASTS, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +16,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -45,9 +45,5 @@ def lake(spark, tmp_path):
 
 @pytest.fixture
 def salted(spark):
-    """Make every lookup take the path that it would take if it were too large to broadcast."""
-    spark.conf.set(BROADCAST_BYTES_SETTING, "-1")
-    spark.conf.set(SALT_ROWS_SETTING, "20")
-    yield
-    spark.conf.unset(BROADCAST_BYTES_SETTING)
-    spark.conf.unset(SALT_ROWS_SETTING)
+    with settings(spark, NO_BROADCASTS):
+        yield

@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from spokelake.operators.lookup import BROADCAST_BYTES_SETTING, SALT_ROWS_SETTING
 from spokelake.sources.tables import TABLE_COLUMNS
 
 ARROW_TYPES = {
@@ -20,6 +21,21 @@ ARROW_TYPES = {
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+# Makes every lookup take the path that it would take if it were too large to broadcast.
+NO_BROADCASTS = {BROADCAST_BYTES_SETTING: "-1", SALT_ROWS_SETTING: "20"}
+# Keeps small shuffles apart, so that a test can see which task gets which rows.
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+@contextlib.contextmanager
+def settings(spark, values):
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
 
 
 def at(text):

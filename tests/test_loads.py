@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokelake import sql
-from spokelake.bikeshare import TRIP_COLUMNS
+from spokelake.bikeshare import TRIP_COLUMNS, open_lake
 from spokelake.plans.curation import station_names, stations, trips
 from spokelake.plans.ingest import gate, incremental, inspection, product, reload, replay
 from spokelake.plans.quality.published_trips import trip_rule_validation
@@ -20,12 +20,14 @@ from spokelake.sources.schemas import SchemaError
 from spokelake.sources.tables import read_table
 from tests.awkward import HEADER, csv_line, document, document_rows, file_rows, schema_files
 from tests.support import (
+    NO_COALESCING,
     assert_same_rows,
     at,
     data_files,
     frame,
     query,
     records,
+    settings,
     tuples,
     write_tables,
 )
@@ -77,6 +79,16 @@ def test_a_reload_clears_its_month_and_leaves_the_files_of_the_others(spark, lak
     assert len(july) == 2 and july.items() <= data_files(lake.root).items()
 
 
+def test_reloaded_datasets_can_be_queried_as_partitioned_tables(spark, tmp_path):
+    lake = open_lake(spark, str(tmp_path), database="reload_test")
+    loads = [file_rows(1, [HEADER, csv_line(), "?"]), file_rows(2, [HEADER, csv_line()], "202308")]
+    for rows in [*loads, file_rows(3, [HEADER, csv_line(), csv_line()], revision=2)]:
+        reload.load_revisions(frame(spark, "trip_lines", rows), lake, "months")
+    counts = spark.sql("SELECT load_period, count(*) FROM reload_test.months GROUP BY ALL")
+    assert tuples(counts) == [("202307", 2), ("202308", 1)]
+    assert spark.table("reload_test.months_err").count() == 0
+
+
 def test_any_later_run_takes_over_a_stopped_load(spark, lake):
     rows = [row for file_id in (1, 2, 3) for row in file_rows(file_id, [HEADER, csv_line(), "?"])]
     lines = frame(spark, "trip_lines", rows)
@@ -152,11 +164,8 @@ def test_the_current_state_does_not_depend_on_the_order_of_the_loads(spark, lake
 def test_repartitioning_keeps_all_rows_and_splits_only_busy_days(spark, awkward, lake):
     source = read_table(spark, awkward, "trips")
     for _ in range(2):
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-        try:
+        with settings(spark, NO_COALESCING):
             table = trips.rewrite_by_start_date(source, lake, rows_per_file=(100, 100))
-        finally:
-            spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
         assert_same_rows(table.read().drop("start_date"), source)
     days = (
         table.read()

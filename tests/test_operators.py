@@ -14,7 +14,7 @@ from spokelake.operators.lookup import Lookup
 from spokelake.operators.ranks import lower_median, top_per_key
 from spokelake.operators.sequences import runs, with_neighbours, with_position
 from spokelake.operators.similarity import closest_texts
-from tests.support import at, frame, in_order, plan_of, tuples
+from tests.support import NO_COALESCING, at, frame, in_order, plan_of, settings, tuples
 
 
 @pytest.fixture
@@ -36,11 +36,8 @@ def test_a_small_lookup_is_broadcast_and_the_facts_are_not_shuffled(spark, facts
 
 def test_a_large_lookup_deals_a_hot_key_out_to_several_tasks(spark, facts, salted):
     joined = Lookup.of(frame(spark, "key int", [(0,)])).join(facts, "key", "inner")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with settings(spark, NO_COALESCING):
         loads = Counter(task for (task,) in tuples(joined.select(F.spark_partition_id())))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert loads.total() == facts.where("key = 0").count() > 2 * max(loads.values())
 
 

@@ -13,7 +13,7 @@ from spokelake.sinks.raw_files import write_line_files
 from spokelake.sources.files import read_schema, scan_csv, scan_documents, scan_json_lines
 from spokelake.sources.schemas import SchemaError
 from tests.awkward import HEADER, STATION, csv_line, document, file_rows, json_line, station
-from tests.support import frame, tuples
+from tests.support import frame, settings, tuples
 
 
 def put(folder, files):
@@ -26,9 +26,8 @@ def put(folder, files):
 
 @pytest.fixture
 def small_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        yield
 
 
 def test_each_csv_file_loses_one_header_however_it_is_split(spark, tmp_path, small_splits):
