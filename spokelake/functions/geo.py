@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,15 +22,15 @@ def is_valid_position(position: Position) -> Column:
 
 
 def distance_metres(start: Position, end: Position) -> Column:
-    """The great-circle distance, by the haversine formula."""
+    """The great-circle distance between two valid positions, by the haversine formula."""
     start_latitude, start_longitude = map(as_column, start)
     end_latitude, end_longitude = map(as_column, end)
     north = F.sin(F.radians(end_latitude - start_latitude) / 2)
     east = F.sin(F.radians(end_longitude - start_longitude) / 2)
     narrowing = F.cos(F.radians(start_latitude)) * F.cos(F.radians(end_latitude))
     haversine = F.pow(north, 2) + narrowing * F.pow(east, 2)
-    # Near antipodes the sum can come out a hair above 1.
-    return 2 * EARTH_RADIUS_METRES * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
+    # Near antipodes the sum can come out a hair above 1, which has no arcsine.
+    return 2 * EARTH_RADIUS_METRES * F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2))
 
 
 def to_space(position: Position) -> dict[str, Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokelake.bikeshare import readings, station_state
 from spokelake.functions.columns import all_present, sum_or_zero
-from spokelake.functions.times import HOUR, plus_seconds, seconds_between, whole_seconds_between
+from spokelake.functions.times import HOUR, plus_seconds, whole_seconds_between
 from spokelake.operators.asof import join_as_of
 from spokelake.operators.intervals import split_at_midnight
 from spokelake.operators.sequences import runs, with_neighbours
@@ -53,7 +53,7 @@ def daily_service(status: DataFrame) -> DataFrame:
         }
     )
     # Whole microseconds add up exactly, so a fully covered day is exactly 86,400 seconds.
-    micros = F.round(seconds_between("start", "stop").cast("double") * 10**6).cast("long")
+    micros = F.expr("cast((stop - start) * 1000000 AS bigint)")
     covered = F.sum("micros")
 
     def share(state: Column) -> Column:

@@ -6,14 +6,14 @@ is than in an ordinary trip. Surprises add up, and the largest one names the rea
 ``duration``  the time taken, against the route's usual time for such a rider, and against the clock
 ``route``     the positions of its two ends, against where those stations usually are
 ``hour``      the hour and kind of day for this user type, and the month for this load
-``rider``     the combination of user type, gender and age
+``rider``     the combination of user type, gender and age, among the riders of this load
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokelake.bikeshare import (
@@ -50,7 +50,7 @@ _SMALLEST_SPREAD = 0.05
 _POSITION_SPREAD_METRES = 50
 _CLOCK_SPREAD_SECONDS = 120
 # The values that are judged by how rare they are, each among the trips that agree in these columns.
-_CONTEXTS = {"hour": ["usertype"], "month": ["load_period"], "rider": []}
+_CONTEXTS = {"hour": ["usertype"], "month": ["load_period"], "rider": ["load_period"]}
 
 
 def score_anomalies(trips: DataFrame) -> DataFrame:
@@ -60,12 +60,11 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
         trips.sparkSession,
         lambda: _with_route_norms(described),
         lambda: _station_places(trips),
-        lambda: materialize(described.groupBy("load_period", "usertype", *_CONTEXTS).count()),
+        lambda: _case_rarities(described),
     )
     norms = routes.metrics
-    scored = _with_displacement(routes.join(described, ["route", "is_loop"]), places)
-    for value, context in _CONTEXTS.items():
-        scored = _with_rarity(scored, cases, value, context)
+    scored = _with_displacement(routes.join(described, "route"), places)
+    scored = cases.join(scored, "case")
 
     expected = F.expr(f"by_distance + offset / (timed + {_PRIOR_TRIPS})")
     spread = F.when(F.col("is_loop"), norms["loop_spread"]).otherwise(norms["ride_spread"])
@@ -74,7 +73,7 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
         "duration": _surprise((F.col("log_seconds") - expected) / spread, norms["untimed"])
         + _surprise(F.floor(clock_gap / _CLOCK_SPREAD_SECONDS), 0.0),
         "route": _surprise(F.col("displacement") / _POSITION_SPREAD_METRES, norms["unplaced"]),
-        "hour": F.expr("hour_rarity + month_rarity"),
+        "hour": F.col("time_rarity"),
         "rider": F.col("rider_rarity"),
     }
     ranked = ", ".join(f"struct({name}_score AS score, '{name}' AS name)" for name in ASPECTS)
@@ -91,17 +90,18 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
 
 def _describe(trips: DataFrame) -> DataFrame:
     age_band = F.floor(rider_age() / 5)
-    return trips.withColumn("metres", trip_metres()).withColumns(
+    described = trips.withColumn("metres", trip_metres()).withColumns(
         {
             "route": F.expr("xxhash64(startstationid, 'to', endstationid)"),
             "is_loop": F.expr("coalesce(startstationid = endstationid, false)"),
             "log_seconds": F.log(riding_seconds()),
             "reach": F.expr(f"if(metres < {_ORDINARY_METRES}, log1p(metres / 100), NULL)"),
             "hour": F.hour("starttime") + 24 * is_weekend("starttime").cast("int"),
-            "month": F.expr("100 * year(starttime) + month(starttime)"),
+            "month": F.trunc(F.to_date("starttime"), "month"),
             "rider": F.xxhash64("usertype", F.lit("gender"), "gender", F.lit("age"), age_band),
         }
     )
+    return described.withColumn("case", F.xxhash64("load_period", *_CONTEXTS))
 
 
 def _with_route_norms(described: DataFrame) -> tuple[DataFrame, Lookup]:
@@ -126,7 +126,8 @@ def _with_route_norms(described: DataFrame) -> tuple[DataFrame, Lookup]:
     def rarity_of_missing(known: str) -> Column:
         return F.expr(f"coalesce(ln((sum(trips) + 1) / (sum(trips - {known}) + 1)), 0D)")
 
-    routes = described.groupBy("route", "is_loop").agg(
+    routes = described.groupBy("route").agg(
+        F.expr("max(is_loop) AS loops"),
         F.expr("count(*) AS trips"),
         F.expr("count(log_seconds) AS timed"),
         F.expr("count(reach) AS placed"),
@@ -135,8 +136,8 @@ def _with_route_norms(described: DataFrame) -> tuple[DataFrame, Lookup]:
     )
     return described, Lookup.of(
         routes,
-        loop_spread=spread("is_loop"),
-        ride_spread=spread("NOT is_loop"),
+        loop_spread=spread("loops"),
+        ride_spread=spread("NOT loops"),
         untimed=rarity_of_missing("timed"),
         unplaced=rarity_of_missing("placed"),
     )
@@ -159,20 +160,20 @@ def _with_displacement(trips: DataFrame, places: Lookup) -> DataFrame:
     return trips
 
 
-def _with_rarity(trips: DataFrame, cases: DataFrame, value: str, context: list[str]) -> DataFrame:
-    """Add how much rarer each trip's ``value`` is than the commonest one in its context."""
-    group = F.xxhash64(F.lit(value), *context).alias("context")
-    case = F.xxhash64(F.lit(value), *context, value).alias("case")
-    counts = Lookup.of(cases.groupBy(group, case).agg(F.sum("count").alias("count")))
-    commonest = counts.derive(
-        lambda rows: rows.groupBy("context").agg(F.max("count").alias("most"))
-    )
-    rarities = counts.derive(
-        lambda rows: commonest.join(rows, "context").selectExpr(
-            "case", f"ln(most / count) AS {value}_rarity"
-        )
+def _case_rarities(described: DataFrame) -> Lookup:
+    """For each ``case``, a combination of load, hour, month and rider: how much rarer each of
+    those values is than the commonest one in its context."""
+    cases = materialize(described.groupBy("case", "load_period", "usertype", *_CONTEXTS).count())
+    rated = cases
+    for value, context in _CONTEXTS.items():
+        key = F.struct(*context, value).alias("key")
+        counts = cases.groupBy(*context, value).agg(F.sum("count").alias("count"))
+        commonest = F.max("count").over(Window.partitionBy(*context))
+        rarities = counts.select(key, F.log(commonest / F.col("count")).alias(f"{value}_rarity"))
+        rated = rated.select("*", key).join(rarities, "key").drop("key")
+    return Lookup.of(
+        rated.selectExpr("case", "hour_rarity + month_rarity AS time_rarity", "rider_rarity")
     )
-    return rarities.join(trips.select("*", case), "case").drop("case")
 
 
 def _surprise(deviations: Column, if_unknown: float) -> Column:

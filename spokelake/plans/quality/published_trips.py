@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from spokelake.bikeshare import (
     rider_age,
 )
 from spokelake.functions.columns import all_present, constant, sum_or_zero
-from spokelake.functions.times import MINUTE, epoch_seconds, seconds_between
+from spokelake.functions.times import epoch_seconds
 from spokelake.operators.value_counts import SLOTS, value_counts
 from spokelake.sinks.lake import CANONICAL, Lake
 from spokelake.sources.tables import read_table
@@ -34,7 +36,9 @@ def trip_rules() -> dict[str, Column]:
         "no_id": ~all_present("bikeid", *ROUTE),
         "not_positive": duration <= 0,
         "stop_before_start": F.col("stoptime") < F.col("starttime"),
-        "duration_mismatch": F.abs(duration - seconds_between("starttime", "stoptime")) > MINUTE,
+        "duration_mismatch": F.expr(
+            "abs(stoptime - starttime - tripduration * INTERVAL 1 SECOND) > INTERVAL 60 SECONDS"
+        ),
         "bad_position": ~has_valid_positions(),
         "odd_age": ~rider_age().between(*PLAUSIBLE_AGES),
     }
@@ -43,10 +47,11 @@ def trip_rules() -> dict[str, Column]:
 def validate(rows: DataFrame, rules: dict[str, Column], lake: Lake, name: str) -> DataFrame:
     """Publish the rows that break no rule; quarantine the others with their ``broken_rules``."""
     broken = F.concat_ws(",", *[F.when(is_broken, rule) for rule, is_broken in rules.items()])
+    passes = ~F.coalesce(reduce(or_, rules.values()), F.lit(False))
     _, rejected = run_concurrently(
         lake.spark,
-        lambda: lake.write(rows.where(broken == ""), CANONICAL, name),
-        lambda: lake.quarantine(rows.where(broken != "").withColumn("broken_rules", broken), name),
+        lambda: lake.write(rows.where(passes), CANONICAL, name),
+        lambda: lake.quarantine(rows.where(~passes).withColumn("broken_rules", broken), name),
     )
     return rejected
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from spokelake import storage
+from spokelake.operators.frames import spread
 from spokelake.sources.feeds import Feed, Layout
 from spokelake.sources.files import RawFiles
 from spokelake.sources.tables import RawTables, of_period
@@ -27,8 +28,8 @@ def write_line_files(lines: DataFrame, folder: str) -> None:
 
 
 def write_document_files(documents: DataFrame, folder: str) -> None:
-    """One file per ``body``."""
-    writer = documents.select("body").write.mode("overwrite")
+    """One file per ``body``. Creating a file costs far more than moving a row to an idle core."""
+    writer = spread(documents, "doc_id").select("body").write.mode("overwrite")
     writer.options(maxRecordsPerFile=1, **_PLAIN_TEXT).text(folder)
 
 
