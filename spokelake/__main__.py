@@ -70,7 +70,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     lake = open_lake(spark, args.root, getattr(args, "database", None))
     raw = RawFiles(lake)
     if args.command == "publish":
-        _show(control_totals(lake, run_product(raw, lake)))
+        _show(control_totals(lake, run_product(raw, lake)).orderBy("path"))
     elif args.command == "preview":
         for feed in PRODUCT_FEEDS:
             _show(preview(feed.records(raw.deliveries(feed), raw.schema(feed.schema_name))))

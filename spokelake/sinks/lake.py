@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spokelake import storage
 from spokelake.functions.columns import quoted
 from spokelake.operators.split import Split, split
 from spokelake.sinks.partitioned import PartitionedTable
@@ -64,12 +65,6 @@ class Lake:
             raise ValueError(f"{table!r} is no valid table name")
         return f"{quoted(self.database)}.{table}"
 
-    def _create_database(self) -> None:
-        # The database's own folder lies apart from the datasets: dropping it must not take them.
-        location = f"{self.root.rstrip('/')}/_catalog/{as_segment(self.database)}.db"
-        statement = f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION :location"
-        self.spark.sql(statement, args={"location": location})
-
     def write(self, rows: DataFrame, zone: str, name: str) -> DataFrame:
         """Replace a dataset, and return it as stored. An empty dataset is still readable."""
         path = self.path(zone, name)
@@ -79,7 +74,7 @@ class Lake:
             return self.spark.read.schema(rows.schema).parquet(path)
         table = self.table_name(name)
         self._create_database()
-        writer.option("path", path).saveAsTable(table)
+        writer.option("path", self._location(path)).saveAsTable(table)
         return self._expose(name)
 
     def register(self, dataset: PartitionedTable, name: str) -> DataFrame:
@@ -89,17 +84,12 @@ class Lake:
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet
             PARTITIONED BY ({quoted(dataset.partition)}) LOCATION :path""",
-            args={"path": dataset.path},
+            args={"path": self._location(dataset.path)},
         )
         self.spark.catalog.recoverPartitions(table)
         self.spark.catalog.refreshTable(table)
         return self._expose(name)
 
-    def _expose(self, name: str) -> DataFrame:
-        stored = self.spark.table(self.table_name(name))
-        stored.createOrReplaceTempView(name.rsplit("/", 1)[-1])
-        return stored
-
     def quarantine(self, bad: DataFrame, name: str) -> DataFrame:
         """Replace the error dataset of ``name``. Its thinly spread rows are gathered first."""
         return self.write(bad.hint("rebalance"), ERROR, error_name(name))
@@ -124,6 +114,21 @@ class Lake:
             self.partitioned(ERROR, error_name(name), schema, partition),
         )
 
+    def _location(self, path: str) -> str:
+        # The catalog would take a relative path to lie in its warehouse folder.
+        return storage.qualified(self.spark, path)
+
+    def _create_database(self) -> None:
+        # The database's own folder lies apart from the datasets: dropping it must not take them.
+        folder = f"{self.root.rstrip('/')}/_catalog/{as_segment(self.database)}.db"
+        statement = f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION :folder"
+        self.spark.sql(statement, args={"folder": self._location(folder)})
+
+    def _expose(self, name: str) -> DataFrame:
+        stored = self.spark.table(self.table_name(name))
+        stored.createOrReplaceTempView(name.rsplit("/", 1)[-1])
+        return stored
+
 
 @dataclass(frozen=True)
 class PartitionedSplit:

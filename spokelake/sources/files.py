@@ -16,7 +16,7 @@ from spokelake.sources.csv_lines import parse_csv
 from spokelake.sources.feeds import Feed, Layout
 from spokelake.sources.json_documents import parse_documents
 from spokelake.sources.json_lines import parse_json_lines
-from spokelake.sources.schemas import SchemaError, TextFormats, parse_schema
+from spokelake.sources.schemas import MARKER, SchemaError, TextFormats, parse_schema, struct_of
 
 
 def read_schema(spark: SparkSession, path: str) -> T.StructType:
@@ -27,7 +27,7 @@ def read_schema(spark: SparkSession, path: str) -> T.StructType:
     return parse_schema(files[0].value if files else "", path)
 
 
-def read_text(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+def read_text(spark: SparkSession, path: str, layout: Layout, schema: T.StructType) -> DataFrame:
     """The ``body`` of each document under ``path``, or each ``line`` after any CSV header.
 
     Large line files are split over many tasks, so ``line_no`` is null here. Where line numbers
@@ -38,32 +38,34 @@ def read_text(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
         return reader.text(path, wholetext=True).toDF("body")
     if layout is Layout.CSV:
         # Only the CSV source knows which line of a split file is the header. With a separator that
-        # no line can hold, it hands the others over whole.
-        lines = reader.schema("line string").csv(path, header=True, sep="\r", quote="")
+        # no line can hold, it hands the others over whole, and logs any header but the expected.
+        header = ",".join(name for name in schema.names if name != MARKER)
+        reader = reader.schema(struct_of(**{header: T.StringType()}))
+        lines = reader.csv(path, header=True, sep="\r", quote="")
     else:
-        lines = reader.text(path).toDF("line")
-    return lines.withColumn("line_no", F.lit(None).cast("bigint"))
+        lines = reader.text(path)
+    return lines.toDF("line").withColumn("line_no", F.lit(None).cast("bigint"))
 
 
 def scan_csv(
     spark: SparkSession, path: str, schema: T.StructType, formats: TextFormats = TextFormats()
 ) -> DataFrame:
     """The good and bad records of the CSV files under ``path``, each of which has a header."""
-    return parse_csv(read_text(spark, path, Layout.CSV), schema, formats)
+    return parse_csv(read_text(spark, path, Layout.CSV, schema), schema, formats)
 
 
 def scan_json_lines(
     spark: SparkSession, path: str, schema: T.StructType, formats: TextFormats = TextFormats()
 ) -> DataFrame:
     """The good and bad records of the JSON lines files under ``path``."""
-    return parse_json_lines(read_text(spark, path, Layout.JSON_LINES), schema, formats)
+    return parse_json_lines(read_text(spark, path, Layout.JSON_LINES, schema), schema, formats)
 
 
 def scan_documents(
     spark: SparkSession, path: str, schema: T.StructType, formats: TextFormats = TextFormats()
 ) -> DataFrame:
     """The good and bad elements of the files under ``path``, each of which is one document."""
-    return parse_documents(read_text(spark, path, Layout.JSON_DOCUMENTS), schema, formats)
+    return parse_documents(read_text(spark, path, Layout.JSON_DOCUMENTS, schema), schema, formats)
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -101,13 +103,13 @@ class RawFiles:
 
     def deliveries(self, feed: Feed) -> DataFrame:
         """The feed's lines or documents, each with its ``load_period``."""
-        spark = self.lake.spark
-        months = [
-            read_text(spark, self.folder(feed, period), feed.layout).withColumn(
-                "load_period", F.lit(period)
-            )
-            for period in self.periods(feed)
-        ]
+        spark, schema = self.lake.spark, self.schema(feed.schema_name)
+
+        def month(period: str) -> DataFrame:
+            text = read_text(spark, self.folder(feed, period), feed.layout, schema)
+            return text.withColumn("load_period", F.lit(period))
+
+        months = [month(period) for period in self.periods(feed)]
         return union_all(months or [feed.no_deliveries(spark, "load_period string")])
 
     def schema_path(self, name: str) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from spokelake.bikeshare import (
     APP_TRIPS,
+    TRIP_CHANNELS,
     TRIP_COLUMNS,
     TRIP_FILES,
     TRIP_SCHEMA,
@@ -28,6 +29,7 @@ from spokelake.workspace import cached, run_concurrently
 
 ALERT_MIN_RECORDS = 20
 ALERT_BAD_PERCENT = 5
+STATE_PARTITIONS = 2
 
 
 class TripIngest:
@@ -85,7 +87,8 @@ class TripDeduplicator:
 class ErrorRateMonitor:
     """Counts good and bad records per channel and day of delivery, and flags the bad days.
 
-    There are only two rows of state per day, so this one leaves them to Spark's state store.
+    There are only two rows of state per day, so this one leaves them to Spark's state store. That
+    keeps one store per shuffle partition, so give it streams of a session that has few.
     """
 
     def __init__(self, lake: Lake, name: str = "error_rates") -> None:
@@ -172,9 +175,9 @@ def stream_error_rate_alerts(
 ) -> DataFrame:
     """Watch both trip channels, and flag the days on which too many records were rejected."""
     job = ErrorRateMonitor(open_lake(spark, root))
-    replay(
-        job, _deliveries(spark, source, "trip_lines"), _deliveries(spark, source, "trip_json_lines")
-    )
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+    replay(job, *[_deliveries(session, source, feed.source) for feed in TRIP_CHANNELS.values()])
     rates = job.rates.read()
     return rates.select("channel", *rates.drop("channel").columns)
 

@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -40,6 +41,12 @@ def test_with_a_database_a_dataset_is_an_external_table_and_a_view(spark, tmp_pa
     assert not Path(lake.path(CANONICAL, "no table")).exists()
 
 
+def test_a_relative_root_means_the_same_folder_to_the_catalog(spark, tmp_path):
+    lake = open_lake(spark, os.path.relpath(tmp_path), database="relative_test")
+    lake.write(frame(spark, COLUMNS, [(1, "a")]), CANONICAL, "numbers")
+    assert data_files(tmp_path / "bike-data/canonical/numbers.parquet")
+
+
 def test_replacing_partitions_empties_those_without_rows_and_leaves_the_others(spark, lake):
     table = lake.partitioned(CANONICAL, "numbers", COLUMNS, "part")
     assert tuples(table.read()) == []
