@@ -58,5 +58,6 @@ class Feed:
 
     def stored_type(self, spark: SparkSession, schema: T.StructType, kept: str) -> T.StructType:
         """The columns of :meth:`records`, after the ``kept`` ones, which are given in DDL."""
-        keep = T.StructType.fromDDL(kept).names
-        return self.records(self.no_deliveries(spark, kept), schema, keep).schema
+        first = T.StructType.fromDDL(kept)
+        columns = self.records(self.no_deliveries(spark, kept), schema, first.names).schema
+        return T.StructType([*first, *[item for item in columns if item.name not in first.names]])

@@ -51,6 +51,12 @@ def test_a_product_run_replaces_what_was_there_and_writes_empty_datasets(spark,
         assert columns == [*TRIP_COLUMNS, "Corrupted"] if "trip" in path else len(columns) == 13
 
 
+@pytest.mark.parametrize("name", ["trip_ingest", "station_ingest", "product_run_catalog"])
+def test_without_deliveries_a_job_has_its_columns_and_no_rows(spark, tmp_path, name):
+    source = write_tables(tmp_path, schema_files=schema_files())
+    assert_same_rows(getattr(product, name)(spark, source), query(source, sql.statement(name)))
+
+
 def test_an_unusable_schema_stops_the_run_before_anything_is_written(spark, lake, tmp_path):
     schemas = [("trip_v1.json", '"string"')]
     source = write_tables(tmp_path / "in", schema_files=schemas, trip_lines=file_rows(1, [HEADER]))
