@@ -44,9 +44,8 @@ def nearest_neighbours(points: DataFrame, count: int, radius_metres: float) -> D
     def within_nearest_full_cell(visits: DataFrame) -> DataFrame:
         enough = F.min(F.when(F.col("weight") >= wanted, F.col("farthest")))
         bound = F.coalesce(enough.over(Window.partitionBy("visitor.site")), F.col("nearest"))
-        return visits.withColumn("bound", bound).where(
-            F.col("nearest") <= F.col("bound") + _SLACK_METRES
-        )
+        bounded = visits.withColumn("bound", bound + _SLACK_METRES)
+        return bounded.where(F.col("nearest") <= F.col("bound"))
 
     pairs, _ = _search(sites, radius_metres, F.lit(False), within_nearest_full_cell)
     candidates = pairs.select(*_visitor_position(), "metres", F.explode("ids").alias("neighbour"))
@@ -118,15 +117,14 @@ def _search(
     cells need not be opened, and ``narrow`` may drop visits at every level.
     """
     reach = _chord(radius_metres) + _SLACK_METRES
+    # Cubes are wider than the box around a visitor's reach, so its corners find all that it meets.
+    side = 2 * reach + _SLACK_METRES
 
     def cube(*offsets: float) -> Column:
-        return F.array(
-            *[F.floor((F.col(axis) + offset) / (2 * reach)) for axis, offset in zip(_AXES, offsets)]
-        )
+        moved = [F.col(axis) + offset for axis, offset in zip(_AXES, offsets)]
+        return F.array(*[F.floor(coordinate / side) for coordinate in moved])
 
-    corners = F.array_distinct(
-        F.array(*[cube(*corner) for corner in product((-reach, reach), repeat=3)])
-    )
+    corners = F.array_distinct(F.array(*[cube(*to) for to in product((-reach, reach), repeat=3)]))
     visitor = F.struct("site", *_POSITION, *_AXES).alias("visitor")
     visitors = sites.select(visitor, F.explode(corners).alias("parent"))
     members = sites.withColumns({"parent": cube(0, 0, 0), "cell": cube(0, 0, 0)})

@@ -10,7 +10,7 @@ from spokelake.functions.columns import all_present, sum_or_zero
 from spokelake.operators.lookup import Lookup
 from spokelake.operators.ranks import greatest_per_key
 from spokelake.operators.sampling import stratified_sample
-from spokelake.operators.split import is_bad
+from spokelake.operators.split import is_bad, split
 from spokelake.sinks.lake import CANONICAL, Lake
 from spokelake.sinks.partitioned import PartitionedTable
 from spokelake.sources.schemas import MARKER
@@ -24,35 +24,30 @@ _PRECEDENCE = ("revision", "delivered_at", "file_id", "line_no")
 
 
 def _start_month() -> Column:
-    return F.trunc(F.to_date("starttime"), "month")
+    return F.trunc(F.to_date("starttime"), "month").alias("start_month")
 
 
 def trip_table(lake: Lake, name: str = "trips") -> PartitionedTable:
     """The table that corrections are merged into. A key decides its partition, the start month."""
-    return lake.partitioned(
-        CANONICAL, name, f"change string, {TABLE_COLUMNS['trips']}, start_month date", "start_month"
-    )
+    columns = f"change string, {TABLE_COLUMNS['trips']}, start_month date"
+    return lake.partitioned(CANONICAL, name, columns, "start_month")
 
 
 def store_trips(trips: DataFrame, table: PartitionedTable) -> None:
-    table.overwrite(
-        trips.select(F.lit("kept").alias("change"), "*", _start_month().alias("start_month"))
-    )
+    table.overwrite(trips.select(F.lit("kept").alias("change"), "*", _start_month()))
 
 
 def winning_trips(lines: DataFrame, lake: Lake, name: str = "trips") -> DataFrame:
     """The latest delivery of each bike and start time. Bad and keyless records are quarantined."""
-    values = [name for name in TRIP_COLUMNS if name not in TRIP_KEY]
-    with cached(csv_trips(lines, ["load_period", *_PRECEDENCE, "line"])) as records:
-        usable = ~is_bad() & all_present(*TRIP_KEY)
-        winners = greatest_per_key(
-            records.where(usable), TRIP_KEY, [*_PRECEDENCE, "load_period", *values]
-        )
-        stored = materialize(
-            winners.select("load_period", *TRIP_COLUMNS, _start_month().alias("start_month"))
-        )
-        lake.quarantine(records.where(~usable).withColumn(MARKER, F.col("line")).drop("line"), name)
-    return stored
+    values = [column for column in TRIP_COLUMNS if column not in TRIP_KEY]
+    records = csv_trips(lines, ["load_period", *_PRECEDENCE, "line"])
+    marker = F.when(is_bad() | ~all_present(*TRIP_KEY), F.col("line"))
+    with cached(records.withColumn(MARKER, marker).drop("line")) as marked:
+        usable, set_aside = split(marked)
+        latest = greatest_per_key(usable, TRIP_KEY, [*_PRECEDENCE, "load_period", *values])
+        winners = materialize(latest.select("load_period", *TRIP_COLUMNS, _start_month()))
+        lake.quarantine(set_aside, name)
+    return winners
 
 
 def upsert_trips(table: PartitionedTable, winners: DataFrame) -> None:

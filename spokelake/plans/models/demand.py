@@ -43,17 +43,14 @@ def forecast_week(
     The forecast is the station's weekly total, spread over the hours of a working day and of a
     weekend day. A quiet station's own spread is mostly noise, so it is blended with the network's.
     """
-    window = F.col("day").between(
-        start - timedelta(weeks=training_weeks), start + timedelta(days=6)
-    )
+    first_day, last_day = start - timedelta(weeks=training_weeks), start + timedelta(days=6)
+    departures = _departures(trips).where(F.col("day").between(first_day, last_day))
     day_slot = F.when(is_weekend("day"), 24).otherwise(0) + F.col("hour")
     days_ahead = F.datediff("day", F.lit(start))
     # Slots below 48 are the training hours of either kind of day; the others are the week ahead.
     slot = F.when(days_ahead < 0, day_slot).otherwise(48 + 24 * days_ahead + F.col("hour"))
     is_training = F.col("slot") < 48
-    counts = materialize(
-        _departures(trips).where(window).groupBy("stationid", slot.alias("slot")).count()
-    )
+    counts = materialize(departures.groupBy("stationid", slot.alias("slot")).count())
     network = dict(counts.where(is_training).groupBy("slot").sum("count").collect())
     total = max(sum(network.values()), 1)
     network_shares = constant([network.get(slot, 0) / total for slot in range(48)], "array<double>")
@@ -71,9 +68,8 @@ def forecast_week(
     def counted(slot: Column) -> Column:
         return F.coalesce(F.try_element_at("counts", slot), F.lit(0))
 
-    share = (counted(day_slot) + _PRIOR_DEPARTURES * F.get(network_shares, day_slot)) / (
-        F.col("total") + _PRIOR_DEPARTURES
-    )
+    blended = counted(day_slot) + _PRIOR_DEPARTURES * F.get(network_shares, day_slot)
+    share = blended / (F.col("total") + _PRIOR_DEPARTURES)
     like_days = training_weeks * F.when(is_weekend("day"), 2).otherwise(5)
     return hours.select(
         "stationid",
@@ -132,9 +128,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = USAGE_CLUSTERS) -> Dat
             means = _squared_distances([group.mean for group in groups])
             return assigned.withColumn("squared_distance", F.get(means, "cluster"))
         # A cluster came out empty: the profile that fits worst starts a new one.
-        centres = (
-            [centres[group.cluster] for group in groups] + ([max(mixed).profile] if mixed else [])
-        )
+        centres = [centres[group.cluster] for group in groups]
+        if mixed:
+            centres.append(max(mixed).profile)
 
 
 def _squared_distances(centres: Sequence[Sequence[float]]) -> Column:

@@ -26,7 +26,10 @@ MODELLED_SECONDS = (60, 7200)
 
 # Below this distance a ride is a loop, whose length the stations say nothing about.
 _LOOP_METRES = 30
+# Beyond this one a position is wrong, and would pull the whole fit towards it.
+_FARTHEST_METRES = 50_000
 _TYPICAL_SECONDS = 600
+_TYPICAL_SPEED = 3.0
 # A station's own share of customers counts as much as the prior after this many trips.
 _PRIOR_TRIPS = 20
 
@@ -36,6 +39,15 @@ def _is_rush_hour() -> Column:
     return ~is_weekend("starttime") & (hour.between(7, 9) | hour.between(16, 18))
 
 
+def _is_plausible_ride() -> Column:
+    return F.col("metres").between(_LOOP_METRES, _FARTHEST_METRES)
+
+
+def _within_modelled(seconds: Column) -> Column:
+    shortest, longest = MODELLED_SECONDS
+    return F.least(F.greatest(seconds, F.lit(shortest)), F.lit(longest))
+
+
 def predict_durations(trips: DataFrame, train_before: str = TRAIN_BEFORE) -> DataFrame:
     """The rides from ``train_before`` on, with ``predicted_seconds`` learned from earlier ones.
 
@@ -43,12 +55,11 @@ def predict_durations(trips: DataFrame, train_before: str = TRAIN_BEFORE) -> Dat
     and its prediction is the median, which minimises the absolute error. It knows distances and not
     stations, so it needs no lookup and holds for stations that it has never seen.
     """
-    rides = trips.where(
-        F.col("tripduration").between(*MODELLED_SECONDS) & has_valid_positions()
-    ).withColumn("metres", trip_metres())
+    is_modelled = F.col("tripduration").between(*MODELLED_SECONDS) & has_valid_positions()
+    rides = trips.where(is_modelled).withColumn("metres", trip_metres())
     is_loop = F.col("metres") < _LOOP_METRES
     is_customer = F.lower("usertype") == "customer"
-    length = F.when(~is_loop, F.log(F.col("metres") / 1000))
+    length = F.when(_is_plausible_ride(), F.log(F.col("metres") / 1000))
     features = [
         length,
         F.pow(length, 2),
@@ -65,8 +76,7 @@ def predict_durations(trips: DataFrame, train_before: str = TRAIN_BEFORE) -> Dat
     log_seconds = fit_linear(
         rides.where(is_training), features, F.log("tripduration"), math.log(_TYPICAL_SECONDS)
     )
-    shortest, longest = (F.lit(float(seconds)) for seconds in MODELLED_SECONDS)
-    predicted = F.least(F.greatest(F.exp(log_seconds), shortest), longest)
+    predicted = _within_modelled(F.exp(log_seconds))
     return rides.where(~is_training).withColumn("predicted_seconds", predicted).drop("metres")
 
 
@@ -99,20 +109,17 @@ def predict_customers(trips: DataFrame, train_before: str = TRAIN_BEFORE) -> Dat
         (customers + _PRIOR_TRIPS * prior) / (F.col("rides") - own + _PRIOR_TRIPS) - prior
     )
 
-    seconds = F.when(
-        riding_seconds().isNotNull(), F.least(F.greatest("tripduration", F.lit(60)), F.lit(7200))
-    )
-    moved = F.col("metres") >= _LOOP_METRES
+    seconds = F.when(riding_seconds().isNotNull(), _within_modelled(F.col("tripduration")))
     hour = F.hour("starttime")
     features = [
         F.log(seconds / _TYPICAL_SECONDS),
-        F.when(moved, F.log(seconds / F.col("metres") * 3)),
+        F.when(_is_plausible_ride(), F.log(F.col("metres") / seconds / _TYPICAL_SPEED)),
         F.col("startstationid") == F.col("endstationid"),
         is_weekend("starttime"),
         _is_rush_hour(),
         hour.between(10, 15),
         ~hour.between(7, 20),
-        2 * station_lean,
+        station_lean,
     ]
     probability = fit_probability(rides.where(is_training), features, is_customer)
     return rides.where(~is_training).select(

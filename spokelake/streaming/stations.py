@@ -34,12 +34,8 @@ class StationIngest:
         self.live = lake.partitioned(CANONICAL, f"{name}_live", live_columns, "bucket")
 
     def __call__(self, documents: DataFrame) -> DataStreamWriter:
-        return write_batches(
-            STATION_POLLS.records(documents, self.schema, ["doc_id"]),
-            self.write,
-            self.lake,
-            self.name,
-        )
+        records = STATION_POLLS.records(documents, self.schema, ["doc_id"])
+        return write_batches(records, self.write, self.lake, self.name)
 
     def write(self, records: DataFrame, batch_id: int) -> None:
         self.history.replace(in_batch(records, batch_id))
@@ -85,43 +81,44 @@ class StateChangeDetector:
         touched = self.readings.append(rows.withColumn("day", F.to_date("polled_at")))
         if not touched:
             return
+        self._close_days(touched)
+        openings = self._openings()
+        following = distinct_values(openings.where(F.col("previous_day").isin(touched)), "day")
+        days = sorted({*touched, *following})
+        self.events.replace(self.events.compacted(self._derive_events(days, openings)), days)
+
+    def _close_days(self, days: list[date]) -> None:
+        """Note each station's state at its last reading of these days."""
         last_counts = [
             F.max(F.struct("polled_at", count))[count].alias(count)
             for count in ("free_bikes", "empty_slots")
         ]
-        closing = self.readings.read(touched).groupBy("stationid", "day").agg(*last_counts)
+        closing = self.readings.read(days).groupBy("stationid", "day").agg(*last_counts)
         self.closing.replace(closing.select("stationid", station_state().alias("state"), "day"))
 
-        day_before = Window.partitionBy("stationid").orderBy("day")
-        openings = self.closing.read().select(
+    def _openings(self) -> DataFrame:
+        """For each station and day, its previous day with readings and how that one closed."""
+        by_day = Window.partitionBy("stationid").orderBy("day")
+        return self.closing.read().select(
             "stationid",
             "day",
-            F.lag("day").over(day_before).alias("previous_day"),
-            F.lag("state").over(day_before).alias("opening_state"),
-        )
-        days = sorted(
-            {*touched, *distinct_values(openings.where(F.col("previous_day").isin(touched)), "day")}
+            F.lag("day").over(by_day).alias("previous_day"),
+            F.lag("state").over(by_day).alias("opening_state"),
         )
 
-        in_day = Window.partitionBy("stationid", "day").orderBy("polled_at")
-        events = (
-            self._states(days)
-            .join(openings.where(F.col("day").isin(days)), ["stationid", "day"])
-            .withColumn("old_state", F.coalesce(F.lag("state").over(in_day), "opening_state"))
-            .where(~F.col("state").eqNullSafe(F.col("old_state")))
-            .select(
-                "stationid",
-                F.col("polled_at").alias("changed_at"),
-                "old_state",
-                F.col("state").alias("new_state"),
-                "day",
-            )
+    def _derive_events(self, days: list[date], openings: DataFrame) -> DataFrame:
+        states = readings(self.readings.read(days)).select(
+            "stationid",
+            F.col("polled_at").alias("changed_at"),
+            station_state().alias("new_state"),
+            F.to_date("polled_at").alias("day"),
         )
-        self.events.replace(self.events.compacted(events), days)
-
-    def _states(self, days: list[date]) -> DataFrame:
-        return readings(self.readings.read(days)).select(
-            *POLL, F.to_date("polled_at").alias("day"), station_state().alias("state")
+        in_day = Window.partitionBy("stationid", "day").orderBy("changed_at")
+        return (
+            states.join(openings.where(F.col("day").isin(days)), ["stationid", "day"])
+            .withColumn("old_state", F.coalesce(F.lag("new_state").over(in_day), "opening_state"))
+            .where("new_state IS DISTINCT FROM old_state")
+            .select("stationid", "changed_at", "old_state", "new_state", "day")
         )
 
 
