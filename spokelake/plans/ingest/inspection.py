@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokelake.bikeshare import ALL_FEEDS, csv_trips, open_lake, polled_stations
-from spokelake.functions.columns import column
+from spokelake.functions.columns import column, constant
 from spokelake.operators.frames import union_all
 from spokelake.operators.split import split
 from spokelake.sinks.lake import CANONICAL, ERROR, error_name
@@ -14,6 +14,7 @@ from spokelake.sinks.raw_files import land_deliveries
 from spokelake.sources.files import RawFiles, list_files
 from spokelake.sources.schemas import MARKER
 from spokelake.sources.tables import RawTables, read_table
+from spokelake.workspace import map_concurrently
 
 PREVIEW_ROWS = 20
 
@@ -37,15 +38,22 @@ def expose_views(records: DataFrame, name: str) -> None:
 
 
 def preview(records: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """Up to ``rows`` records of each ``zone``, as JSON. Each task stops once it has that many."""
+    """Up to ``rows`` records of each ``zone``, as JSON.
+
+    They are fetched at once, which reads one split and more only if it must. A limit inside a
+    larger plan would start a task on every split of the load.
+    """
+    spark = records.sparkSession
     fields = F.struct(*[column(name) for name in records.columns if name != MARKER])
-    return union_all(
-        side.limit(rows)
-        .agg(F.collect_list(F.struct(F.to_json(fields).alias("record"), MARKER)).alias("shown"))
-        .select(F.posexplode(F.array_sort("shown")))
-        .select(F.lit(zone).alias("zone"), (F.col("pos") + 1).alias("row_no"), "col.*")
-        for zone, side in zip((CANONICAL, ERROR), split(records))
-    )
+    sides = [side.select(F.to_json(fields).alias("record"), MARKER) for side in split(records)]
+    fetched = map_concurrently(spark, lambda side: side.take(rows), sides)
+    shown = [
+        {"zone": zone, "row_no": row_no, **row.asDict()}
+        for zone, found in zip((CANONICAL, ERROR), fetched)
+        for row_no, row in enumerate(found, start=1)
+    ]
+    kind = f"array<struct<zone: string, row_no: int, record: string, {MARKER}: string>>"
+    return spark.range(1, numPartitions=1).select(F.inline(constant(shown, kind)))
 
 
 def inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -75,9 +83,9 @@ def load_preview(spark: SparkSession, source: str) -> DataFrame:
         "trips": csv_trips(read_table(spark, source, "trip_lines")),
         "stations": polled_stations(read_table(spark, source, "station_docs")),
     }
+    previews = map_concurrently(spark, preview, loads.values())
     return union_all(
-        preview(records).select(F.lit(name).alias("dataset"), "*")
-        for name, records in loads.items()
+        shown.select(F.lit(name).alias("dataset"), "*") for name, shown in zip(loads, previews)
     )
 
 
