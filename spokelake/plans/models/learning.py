@@ -75,5 +75,6 @@ def _examples(
 def _score(
     model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]
 ) -> Column:
-    terms = [feature * weight for feature, weight in zip(features, model.coefficients.tolist())]
+    weights = model.coefficients.toArray().tolist()
+    terms = [feature * weight for feature, weight in zip(features, weights)]
     return sum(terms, F.lit(model.intercept))

@@ -1,6 +1,7 @@
 WITH polls AS (
     SELECT stationid, polled_at,
-           floor((epoch_us(polled_at) - epoch_us(max(last_updated))) / 1e6)::BIGINT AS lag_seconds,
+           epoch_us(polled_at) - epoch_us(max(last_updated)) AS micros,
+           micros // 1000000 - (micros % 1000000 < 0)::INTEGER AS lag_seconds,
            bool_or(is_renting = 0 OR is_returning = 0) AS is_closed
     FROM station_status
     WHERE stationid IS NOT NULL AND polled_at IS NOT NULL

@@ -33,6 +33,9 @@ class PartitionedTable:
     The column must have few values, such as months, days or hash buckets. New partitions are
     written beside the old ones and swapped in once all tasks have succeeded, so a write may read
     the partitions that it replaces. There must be one writer at a time.
+
+    Partitions are named by their value as text, or None. Text survives the way through Python
+    unchanged, which very old dates don't.
     """
 
     spark: SparkSession
@@ -48,17 +51,21 @@ class PartitionedTable:
             rows = empty_frame(self.spark, self.schema)
         return rows if partitions is None else rows.where(self.among(partitions))
 
-    def among(self, partitions: Collection[Any]) -> Column:
-        """True for the rows of the given partitions, one of which may be None."""
-        key = F.col(self.partition)
-        listed = key.isin([value for value in partitions if value is not None])
-        return listed | key.isNull() if None in partitions else listed
+    def partitions_of(self, rows: DataFrame) -> list[str | None]:
+        """The partitions that ``rows`` fall in."""
+        return distinct_values(rows.select(self._name().alias("name")), "name")
+
+    def among(self, partitions: Collection[Any], column: str | None = None) -> Column:
+        """True where the partition column, or another like it, has one of these values."""
+        name, wanted = self._name(column), _names(partitions)
+        listed = name.isin(sorted(wanted - {None}))
+        return listed | name.isNull() if None in wanted else listed
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._write(rows, "overwrite", "static")
 
-    def append(self, rows: DataFrame) -> list[Any]:
+    def append(self, rows: DataFrame) -> list[str | None]:
         """Add rows, and return the partitions that they fell in."""
         return self._write(rows, "append", "static")
 
@@ -69,9 +76,9 @@ class PartitionedTable:
         would leave their old rows in place.
         """
         filled = self._write(rows, "overwrite", "dynamic")
-        for value in set(partitions).difference(filled):
+        for name in _names(partitions).difference(filled):
             nothing = empty_frame(self.spark, self.schema).drop(self.partition)
-            nothing.write.mode("overwrite").parquet(self._folder(value))
+            nothing.write.mode("overwrite").parquet(self._folder(name))
 
     def merge(
         self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], compact: bool = True
@@ -81,7 +88,7 @@ class PartitionedTable:
         ``combine`` gets their stored rows and returns their new content. If that is already laid
         out by partition, ``compact=False`` saves a shuffle.
         """
-        touched = distinct_values(updates, self.partition)
+        touched = self.partitions_of(updates)
         if touched:
             content = combine(self.read(touched))
             self.replace(self.compacted(content) if compact else content, touched)
@@ -90,19 +97,21 @@ class PartitionedTable:
         """``rows`` arranged for few files per partition. Large partitions stay split over tasks."""
         return rows.hint("rebalance", self.partition)
 
-    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str) -> list[Any]:
-        observation, key = Observation(), F.col(self.partition)
-        observed = rows.observe(
-            observation,
-            F.collect_set(key).alias("values"),
-            F.bool_or(key.isNull()).alias("has_null"),
-        )
-        writer = observed.write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(self.partition).parquet(self.path)
+    def _name(self, column: str | None = None) -> Column:
+        return F.col(column or self.partition).cast("string")
+
+    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str) -> list[str | None]:
+        observation, name = Observation(), self._name()
+        seen = F.collect_set(name).alias("names"), F.bool_or(name.isNull()).alias("has_null")
+        writer = rows.observe(observation, *seen).write.partitionBy(self.partition)
+        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, mode)
         written = observation.get
-        return [*written["values"], None] if written["has_null"] else written["values"]
+        return [*written["names"], None] if written["has_null"] else written["names"]
 
-    def _folder(self, value: Any) -> str:
-        text = _NULL_PARTITION if value in (None, "") else str(value)
-        escaped = _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", text)
+    def _folder(self, name: str | None) -> str:
+        escaped = _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", name or _NULL_PARTITION)
         return f"{self.path}/{self.partition}={escaped}"
+
+
+def _names(partitions: Collection[Any]) -> set[str | None]:
+    return {None if value is None else str(value) for value in partitions}

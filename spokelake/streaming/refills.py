@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from spokelake.bikeshare import POLL, open_lake
 from spokelake.functions.columns import all_present, sum_or_zero
 from spokelake.functions.times import MINUTE, plus_seconds
-from spokelake.operators.frames import distinct_values, union_all
+from spokelake.operators.frames import union_all
 from spokelake.sinks.lake import CANONICAL, STATE, Lake
 from spokelake.sources.tables import read_table
 from spokelake.streaming.runner import Recording, replay, write_batches
@@ -96,7 +96,7 @@ class RefillMatcher:
     def write(self, sighted: DataFrame, batch_id: int) -> None:
         # Matching ignores repeats, so a repeated batch changes nothing.
         touched = self.sighted.append(self.sighted.compacted(sighted))
-        days = distinct_values(self.sighted.read(touched).where(F.col("bikeid").isNull()), "day")
+        days = self.matches.partitions_of(self.sighted.read(touched).where("bikeid IS NULL"))
         if days:
             self.matches.replace(self.matches.compacted(match_refills(self.sighted.read(days))))
 

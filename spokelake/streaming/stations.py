@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from spokelake.bikeshare import POLL, STATION_POLLS, is_reading, open_lake, readings, station_state
 from spokelake.functions.columns import all_present
-from spokelake.operators.frames import distinct_values
 from spokelake.operators.ranks import greatest_per_key
 from spokelake.sinks.lake import CANONICAL, STATE, Lake
 from spokelake.sinks.partitioned import hash_bucket
@@ -83,11 +80,11 @@ class StateChangeDetector:
             return
         self._close_days(touched)
         openings = self._openings()
-        following = distinct_values(openings.where(F.col("previous_day").isin(touched)), "day")
-        days = sorted({*touched, *following})
+        following = openings.where(self.events.among(touched, "previous_day"))
+        days = sorted({*touched, *self.events.partitions_of(following)})
         self.events.replace(self.events.compacted(self._derive_events(days, openings)), days)
 
-    def _close_days(self, days: list[date]) -> None:
+    def _close_days(self, days: list[str]) -> None:
         """Note each station's state at its last reading of these days."""
         last_counts = [
             F.max(F.struct("polled_at", count))[count].alias(count)
@@ -106,7 +103,7 @@ class StateChangeDetector:
             F.lag("state").over(by_day).alias("opening_state"),
         )
 
-    def _derive_events(self, days: list[date], openings: DataFrame) -> DataFrame:
+    def _derive_events(self, days: list[str], openings: DataFrame) -> DataFrame:
         states = readings(self.readings.read(days)).select(
             "stationid",
             F.col("polled_at").alias("changed_at"),
@@ -115,7 +112,7 @@ class StateChangeDetector:
         )
         in_day = Window.partitionBy("stationid", "day").orderBy("changed_at")
         return (
-            states.join(openings.where(F.col("day").isin(days)), ["stationid", "day"])
+            states.join(openings.where(self.events.among(days)), ["stationid", "day"])
             .withColumn("old_state", F.coalesce(F.lag("new_state").over(in_day), "opening_state"))
             .where("new_state IS DISTINCT FROM old_state")
             .select("stationid", "changed_at", "old_state", "new_state", "day")

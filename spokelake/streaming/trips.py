@@ -18,7 +18,7 @@ from spokelake.bikeshare import (
     open_lake,
 )
 from spokelake.functions.columns import all_present
-from spokelake.operators.frames import distinct_values, empty_frame, union_all
+from spokelake.operators.frames import empty_frame, union_all
 from spokelake.operators.split import good_records, is_bad, split
 from spokelake.sinks.lake import CANONICAL, ERROR, Lake, error_name
 from spokelake.sources.schemas import MARKER
@@ -72,7 +72,7 @@ class TripDeduplicator:
         with cached(records):
             good, bad = split(records)
             trips = self._dated(good)
-            seen = self.output.read(distinct_values(trips, "start_date"))
+            seen = self.output.read(self.output.partitions_of(trips))
             run_concurrently(
                 self.lake.spark,
                 lambda: self.output.append(self.output.compacted(trips.distinct().subtract(seen))),

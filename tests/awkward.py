@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import types as T
 
 from spokelake.bikeshare import STATION_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
+from spokelake.sources.tables import TABLE_COLUMNS
 from tests.support import at
 
 HEADER = ",".join(TRIP_COLUMNS)
@@ -345,6 +346,27 @@ def _station_status(rng):
     return [*rows, *rows[::7], {}, *date_line, *pole, *one_spot, *crowd]
 
 
+def extreme_tables():
+    """Published rows with the largest and smallest values that their types can hold."""
+    rng = random.Random(1)
+    days = ["0001-01-02", "1582-10-10", "2023-06-10", "2023-06-26", "9999-12-28"]
+    values = {
+        "int": [-(2**31), 2**31 - 1, 0, 1, 600],
+        "bigint": [-(2**63), 2**63 - 1, 0, 1],
+        "double": [math.inf, -math.inf, math.nan, 90.0, -90.0, 45.0, 45.0],
+        "string": ["", "\x00", "\uffff", "\U0010ffff", "Customer", "Subscriber"],
+        "timestamp_ntz": [at(day) + timedelta(seconds=n) for day in days for n in (0, 60, 3600.5)],
+    }
+
+    def rows(table):
+        columns = [column.split() for column in TABLE_COLUMNS[table].split(",")]
+        for _ in range(1000):
+            row = {name: rng.choice([*values[kind], None]) for name, kind in columns}
+            yield {**row, "load_period": rng.choice(["000001", "202306"])}
+
+    return {name: list(rows(name)) for name in ("trips", "station_status")}
+
+
 def awkward_tables():
     rng = random.Random(7)
     return {

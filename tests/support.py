@@ -88,11 +88,8 @@ def tuples(table):
 
 def in_order(rows):
     def exact_parts_first(row):
-        fractions = [value for value in row if isinstance(value, float) or value is None]
-        others = [value for value in row if not (isinstance(value, float) or value is None)]
-        return repr(others), [
-            f"{value + 0:.7g}" if value is not None else "" for value in fractions
-        ]
+        fractions = [f"{value + 0:.7g}" for value in row if isinstance(value, float)]
+        return repr([float if isinstance(value, float) else value for value in row]), fractions
 
     return sorted(rows, key=exact_parts_first)
 

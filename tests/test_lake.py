@@ -69,6 +69,15 @@ def test_a_merge_sees_and_rewrites_only_the_partitions_of_its_updates(spark, lak
     assert set(tuples(table.read())) == {(1, "a"), (12, "b"), (13, None)}
 
 
+def test_reading_some_partitions_opens_no_file_of_the_others(spark, lake):
+    table = lake.partitioned(CANONICAL, "numbers", COLUMNS, "n")
+    table.overwrite(frame(spark, COLUMNS, [(1, "a"), (2, "b")]))
+    # Made-up damage: this file could not be read.
+    (damaged,) = data_files(f"{table.path}/n=2")
+    Path(damaged).write_text("no parquet")
+    assert tuples(table.read([1])) == [("a", 1)]
+
+
 def test_a_failed_write_leaves_the_partitions_as_they_were(spark, lake):
     table = lake.partitioned(CANONICAL, "numbers", COLUMNS, "part")
     table.overwrite(frame(spark, COLUMNS, [(1, "a"), (0, "b")]))
