@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokelake.bikeshare import csv_trips, open_lake
+from spokelake.bikeshare import TRIP_FILES, TRIP_SCHEMA, csv_trips, open_lake
 from spokelake.functions.times import wall_clock
 from spokelake.operators.frames import tally
 from spokelake.operators.lookup import Lookup
@@ -18,6 +18,8 @@ from spokelake.workspace import materialize
 
 MONTH_ENDS = ("2023-08-01", "2023-09-01")
 
+_LINEAGE = "file_id bigint, line_no bigint, load_period string"
+
 
 @dataclass(frozen=True)
 class PendingLoad:
@@ -37,7 +39,8 @@ class IncrementalLoader:
 
     def __init__(self, lines: DataFrame, lake: Lake, name: str = "tripdata") -> None:
         self.lines = lines
-        self.datasets = lake.partitioned_split(name, self._records(lines, 0).schema, "load_no")
+        columns = TRIP_FILES.stored_type(lake.spark, TRIP_SCHEMA, f"{_LINEAGE}, load_no int")
+        self.datasets = lake.partitioned_split(name, columns, "load_no")
         self.ledger = lake.partitioned(
             STATE, f"{name}_ledger", "file_id bigint, run_no int, load_no int", "load_no"
         )
@@ -46,13 +49,8 @@ class IncrementalLoader:
         """Load those of ``files``, a frame of distinct ``file_id``, that are not in the ledger."""
         pending = self.write_records(files)
         if pending is not None:
-            self.ledger.replace(
-                pending.files.select(
-                    "file_id",
-                    F.lit(run_no).alias("run_no"),
-                    F.lit(pending.load_no).alias("load_no"),
-                )
-            )
+            numbers = {"run_no": F.lit(run_no), "load_no": F.lit(pending.load_no)}
+            self.ledger.replace(pending.files.withColumns(numbers))
 
     def write_records(self, files: DataFrame) -> PendingLoad | None:
         """The first half of a run. Returns None if there is nothing new."""
@@ -66,12 +64,10 @@ class IncrementalLoader:
             return None
         load_no = (ledger.agg(F.max("load_no")).first()[0] or 0) + 1
         # The range reaches the scan, which then skips the text of older files.
-        candidates = self.lines.where(
-            F.col("file_id").between(new.metrics["first"], new.metrics["last"])
-        )
-        self.datasets.replace(
-            self._records(new.join(candidates, "file_id", "left_semi"), load_no), [load_no]
-        )
+        in_range = F.col("file_id").between(new.metrics["first"], new.metrics["last"])
+        lines = new.join(self.lines.where(in_range), "file_id", "left_semi")
+        records = csv_trips(lines, ["file_id", "line_no", "load_period"])
+        self.datasets.write_partition(records, load_no)
         return PendingLoad(load_no, new.rows)
 
     def report(self) -> DataFrame:
@@ -80,12 +76,6 @@ class IncrementalLoader:
         counts = tally(ledger, ["file_id"], good_rows=good, bad_rows=bad)
         return ledger.select("file_id", "run_no").join(counts, "file_id")
 
-    @staticmethod
-    def _records(lines: DataFrame, load_no: int) -> DataFrame:
-        return csv_trips(
-            lines, ["file_id", "line_no", "load_period", F.lit(load_no).alias("load_no")]
-        )
-
 
 def incremental_file_load(
     spark: SparkSession,

@@ -58,7 +58,8 @@ def ingest_for_replay(lines: DataFrame, lake: Lake, name: str = "tripdata") -> P
     """Publish trips with their file and line, partitioned by the ``reading`` that accepted them."""
     records = csv_trips(lines, [*_LINE, "load_period", F.lit(FIRST_READING).alias("reading")])
     datasets = lake.partitioned_split(name, records.schema, "reading")
-    datasets.replace(records, [FIRST_READING, REPLAY])
+    datasets.canonical.clear(REPLAY)
+    datasets.write_partition(records, FIRST_READING)
     return datasets
 
 

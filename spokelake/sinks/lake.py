@@ -137,13 +137,20 @@ class PartitionedSplit:
     canonical: PartitionedTable
     error: PartitionedTable
 
-    def replace(self, records: DataFrame, partitions: Collection[Any] = ()) -> None:
-        """Replace the records' partitions, and the given ones even in a zone that gets no rows."""
+    def replace(self, records: DataFrame, partitions: Collection[Any]) -> None:
+        """Replace the given partitions in both zones, even in a zone that receives no rows."""
         with cached(records):
             good, bad = split(records)
             self.canonical.replace(good, partitions)
             self.error.replace(self.error.compacted(bad), partitions)
 
+    def write_partition(self, records: DataFrame, partition: Any) -> None:
+        """Make the records the content of one partition in both zones."""
+        with cached(records):
+            good, bad = split(records)
+            self.canonical.write_partition(good, partition)
+            self.error.write_partition(bad.hint("rebalance"), partition)
+
     def read(self) -> Split:
         return Split(self.canonical.read(), self.error.read())
 

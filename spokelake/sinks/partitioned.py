@@ -77,8 +77,19 @@ class PartitionedTable:
         """
         filled = self._write(rows, "overwrite", "dynamic")
         for name in _names(partitions).difference(filled):
-            nothing = empty_frame(self.spark, self.schema).drop(self.partition)
-            nothing.write.mode("overwrite").parquet(self._folder(name))
+            self.clear(name)
+
+    def write_partition(self, rows: DataFrame, partition: Any) -> None:
+        """Make ``rows``, which need no partition column, the content of one partition.
+
+        This saves the sort that :meth:`replace` needs, but drops the old rows before it writes. It
+        suits partitions that nobody relies on until they are complete, such as a batch's own.
+        """
+        (name,) = _names([partition])
+        rows.drop(self.partition).write.parquet(self._folder(name), mode="overwrite")
+
+    def clear(self, partition: Any) -> None:
+        self.write_partition(empty_frame(self.spark, self.schema), partition)
 
     def merge(
         self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], compact: bool = True

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokelake.operators.frames import empty_frame
@@ -52,9 +53,11 @@ class Feed:
 
     def no_deliveries(self, spark: SparkSession, kept: str) -> DataFrame:
         """An empty frame that :meth:`records` accepts, with the ``kept`` columns, given in DDL."""
-        is_documents = self.layout is Layout.JSON_DOCUMENTS
-        text = "body string" if is_documents else "line_no bigint, line string"
-        return empty_frame(spark, f"{kept}, {text}")
+        nothing = F.lit(None).cast("string")
+        if self.layout is Layout.JSON_DOCUMENTS:
+            return empty_frame(spark, kept).withColumn("body", nothing)
+        line = {"line_no": nothing.cast("bigint"), "line": nothing}
+        return empty_frame(spark, kept).withColumns(line)
 
     def stored_type(self, spark: SparkSession, schema: T.StructType, kept: str) -> T.StructType:
         """The columns of :meth:`records`, after the ``kept`` ones, which are given in DDL."""

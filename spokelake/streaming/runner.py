@@ -37,11 +37,6 @@ def write_batches(
     )
 
 
-def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
-    """``rows`` with the ``batch_id`` that they came in."""
-    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-
-
 def catch_up(writer: DataStreamWriter) -> None:
     """Start from the stored progress, process all that has arrived, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -13,7 +13,7 @@ from spokelake.operators.ranks import greatest_per_key
 from spokelake.sinks.lake import CANONICAL, STATE, Lake
 from spokelake.sinks.partitioned import hash_bucket
 from spokelake.sources.tables import RawTables, read_table
-from spokelake.streaming.runner import Recording, in_batch, replay, write_batches
+from spokelake.streaming.runner import Recording, replay, write_batches
 from spokelake.streaming.totals import fold_batch
 
 
@@ -35,7 +35,7 @@ class StationIngest:
         return write_batches(records, self.write, self.lake, self.name)
 
     def write(self, records: DataFrame, batch_id: int) -> None:
-        self.history.replace(in_batch(records, batch_id))
+        self.history.write_partition(records, batch_id)
         stored = self.history.canonical.read([batch_id]).withColumnRenamed("timestamp", "polled_at")
         states = stored.where(all_present("id", "polled_at")).select(
             hash_bucket("id").alias("bucket"),

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokelake.sinks.partitioned import PartitionedTable
-from spokelake.streaming.runner import in_batch
 
 
 def fold_batch(
@@ -27,6 +26,7 @@ def fold_batch(
     def combine(stored: DataFrame) -> DataFrame:
         done = stored.where(F.col("batch_id") >= batch_id)
         new = fold(batch).join(done, list(keys), "left_anti")
-        return in_batch(fold(stored.drop("batch_id").unionByName(new)), batch_id)
+        folded = fold(stored.drop("batch_id").unionByName(new))
+        return folded.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
     table.merge(batch, combine)

@@ -23,7 +23,7 @@ from spokelake.operators.split import good_records, is_bad, split
 from spokelake.sinks.lake import CANONICAL, ERROR, Lake, error_name
 from spokelake.sources.schemas import MARKER
 from spokelake.sources.tables import RawTables, read_table
-from spokelake.streaming.runner import Recording, in_batch, replay, write_batches
+from spokelake.streaming.runner import Recording, replay, write_batches
 from spokelake.streaming.totals import fold_batch
 from spokelake.workspace import cached, run_concurrently
 
@@ -48,7 +48,7 @@ class TripIngest:
         return write_batches(records, self.write, self.lake, self.name)
 
     def write(self, records: DataFrame, batch_id: int) -> None:
-        self.datasets.replace(in_batch(records, batch_id))
+        self.datasets.write_partition(records, batch_id)
 
 
 class TripDeduplicator:
@@ -76,7 +76,7 @@ class TripDeduplicator:
             run_concurrently(
                 self.lake.spark,
                 lambda: self.output.append(self.output.compacted(trips.distinct().subtract(seen))),
-                lambda: self.errors.replace(self.errors.compacted(in_batch(bad, batch_id))),
+                lambda: self.errors.write_partition(bad.hint("rebalance"), batch_id),
             )
 
     @staticmethod
