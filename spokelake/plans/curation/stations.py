@@ -14,7 +14,7 @@ from spokelake.operators.split import split
 from spokelake.sinks.lake import CANONICAL, Lake, as_segment
 from spokelake.sinks.partitioned import PartitionedTable, hash_bucket
 from spokelake.sources.tables import RawTables, of_period, read_table
-from spokelake.workspace import cached
+from spokelake.workspace import cached, map_concurrently, materialize, run_concurrently
 
 # Of a station's states, the one that is greatest in these is current.
 _RECENCY = ("polled_at", "free_bikes", "empty_slots", "name", "latitude", "longitude")
@@ -27,22 +27,26 @@ def current_station_table(lake: Lake, name: str = "stations_current") -> Partiti
     return lake.partitioned(CANONICAL, name, _CURRENT_COLUMNS, "bucket")
 
 
-def upsert_current(table: PartitionedTable, polls: DataFrame) -> None:
-    """Merge polls into the current state of each ``id``.
+def latest_states(polls: DataFrame) -> DataFrame:
+    """The latest of the polls for each ``id``, stored and ready to be merged."""
+    candidates = polls.where(all_present("id", "polled_at")).withColumns(
+        {"bucket": hash_bucket("id"), "first_polled": F.col("polled_at")}
+    )
+    return materialize(_latest(candidates))
+
+
+def upsert_current(table: PartitionedTable, states: DataFrame) -> None:
+    """Merge :func:`latest_states` into the current state of each ``id``.
 
-    The stored state competes with the new polls on equal terms. So a late poll never overwrites a
+    The stored state competes with the new one on equal terms. So a late poll never overwrites a
     newer one, and loads may come in any order or more than once.
     """
+    table.merge(states, lambda stored: _latest(stored.unionByName(states)))
 
-    def latest(states: DataFrame) -> DataFrame:
-        return greatest_per_key(
-            states, ["bucket", "id"], _RECENCY, F.min("first_polled").alias("first_polled")
-        )
 
-    candidates = polls.where(all_present("id", "polled_at")).select(
-        hash_bucket("id").alias("bucket"), "id", *_RECENCY, F.col("polled_at").alias("first_polled")
-    )
-    table.merge(candidates, lambda stored: latest(stored.unionByName(candidates)))
+def _latest(states: DataFrame) -> DataFrame:
+    first_polled = F.min("first_polled").alias("first_polled")
+    return greatest_per_key(states, ["bucket", "id"], _RECENCY, first_polled)
 
 
 def attribute_versions(status: DataFrame) -> DataFrame:
@@ -64,14 +68,23 @@ def attribute_versions(status: DataFrame) -> DataFrame:
 def station_current_upsert(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Keep each station's latest state, from the published readings and then each month's polls."""
     raw, lake = RawTables(spark, source), open_lake(spark, root)
-    table = current_station_table(lake)
-    upsert_current(table, read_table(spark, source, "station_status"))
     polls = polled_stations(raw.deliveries(STATION_POLLS), ["load_period", "doc_id"])
-    for period in raw.periods(STATION_POLLS):
+
+    def read_month(period: str) -> DataFrame:
         with cached(of_period(polls, period)) as records:
             good, bad = split(records)
-            upsert_current(table, good.withColumnRenamed("timestamp", "polled_at"))
             lake.quarantine(bad, f"{STATION_POLLS.dataset}{as_segment(period)}")
+            return latest_states(good.withColumnRenamed("timestamp", "polled_at"))
+
+    # The loads are read side by side. The table has one writer, so they are merged in turn.
+    published, months = run_concurrently(
+        spark,
+        lambda: latest_states(read_table(spark, source, "station_status")),
+        lambda: map_concurrently(spark, read_month, raw.periods(STATION_POLLS)),
+    )
+    table = current_station_table(lake)
+    for states in [published, *months]:
+        upsert_current(table, states)
     return table.read().drop("bucket")
 
 

@@ -23,8 +23,16 @@ def _names_a_column(names: Column | str) -> Column:
     return F.arrays_overlap(names, _expected())
 
 
+def _names() -> Column:
+    """The names in a header line, and null for any other line.
+
+    A filter alone is no guard: Spark evaluates an expression that it repeats for every row first.
+    """
+    return F.when(is_header(), header_names("line"))
+
+
 def _headers(lines: DataFrame) -> DataFrame:
-    return lines.where(is_header()).select("file_id", header_names("line").alias("names"))
+    return lines.where(is_header()).select("file_id", _names().alias("names"))
 
 
 def header_verdicts(lines: DataFrame) -> DataFrame:
@@ -59,9 +67,7 @@ def records_by_header(lines: DataFrame) -> DataFrame:
         unusual.select("file_id", places.alias("places"), F.size("names").alias("width"))
     )
 
-    data_lines = lines.where(
-        F.when(is_header(), ~_names_a_column(header_names("line"))).otherwise(True)
-    )
+    data_lines = lines.where(~F.coalesce(_names_a_column(_names()), F.lit(False)))
     has_layout = F.col("places").isNotNull()
     laid_out = layouts.join(data_lines, "file_id").withColumn(
         "fields", F.when(has_layout, split_fields("line"))

@@ -39,36 +39,41 @@ class IncrementalLoader:
 
     def __init__(self, lines: DataFrame, lake: Lake, name: str = "tripdata") -> None:
         self.lines = lines
+        times = F.min("delivered_at").alias("begun_at"), F.max("delivered_at").alias("arrived_at")
+        self.files = materialize(lines.groupBy("file_id").agg(*times))
         columns = TRIP_FILES.stored_type(lake.spark, TRIP_SCHEMA, f"{_LINEAGE}, load_no int")
         self.datasets = lake.partitioned_split(name, columns, "load_no")
         self.ledger = lake.partitioned(
             STATE, f"{name}_ledger", "file_id bigint, run_no int, load_no int", "load_no"
         )
 
-    def run(self, files: DataFrame, run_no: int) -> None:
-        """Load those of ``files``, a frame of distinct ``file_id``, that are not in the ledger."""
-        pending = self.write_records(files)
+    def run(self, run_no: int, arrived_before: str | None = None) -> None:
+        """Load the files that are not in the ledger, or only those complete before a given time."""
+        pending = self.write_records(arrived_before)
         if pending is not None:
             numbers = {"run_no": F.lit(run_no), "load_no": F.lit(pending.load_no)}
             self.ledger.replace(pending.files.withColumns(numbers))
 
-    def write_records(self, files: DataFrame) -> PendingLoad | None:
+    def write_records(self, arrived_before: str | None = None) -> PendingLoad | None:
         """The first half of a run. Returns None if there is nothing new."""
-        ledger = self.ledger.read()
+        ledger, files = self.ledger.read(), self.files
+        if arrived_before is not None:
+            files = files.where(F.col("arrived_at") < wall_clock(arrived_before))
         new = Lookup.of(
-            files.select("file_id").join(ledger, "file_id", "left_anti"),
-            first=F.min("file_id"),
-            last=F.max("file_id"),
+            files.join(ledger, "file_id", "left_anti"),
+            since=F.min("begun_at").cast("string"),
+            until=F.max("arrived_at").cast("string"),
         )
-        if new.metrics["first"] is None:
+        if new.metrics["since"] is None:
             return None
         load_no = (ledger.agg(F.max("load_no")).first()[0] or 0) + 1
-        # The range reaches the scan, which then skips the text of older files.
-        in_range = F.col("file_id").between(new.metrics["first"], new.metrics["last"])
-        lines = new.join(self.lines.where(in_range), "file_id", "left_semi")
+        # The time range reaches the scan, which then skips the text of the other deliveries.
+        since, until = (wall_clock(new.metrics[bound]) for bound in ("since", "until"))
+        in_range = self.lines.where(F.col("delivered_at").between(since, until))
+        lines = new.join(in_range, "file_id", "left_semi")
         records = csv_trips(lines, ["file_id", "line_no", "load_period"])
         self.datasets.write_partition(records, load_no)
-        return PendingLoad(load_no, new.rows)
+        return PendingLoad(load_no, new.rows.select("file_id"))
 
     def report(self) -> DataFrame:
         """Each file in the ledger, with the run that loaded it and its rows in either dataset."""
@@ -89,12 +94,9 @@ def incremental_file_load(
     As a recovery drill, ``stopped_run`` is cut short before it updates the ledger, and run again.
     Returns each file's run and row counts.
     """
-    lines = read_table(spark, source, "trip_lines")
-    arrivals = materialize(lines.groupBy("file_id").agg(F.max("delivered_at").alias("arrived_at")))
-    loader = IncrementalLoader(lines, open_lake(spark, root))
-    visible = [arrivals.where(F.col("arrived_at") < wall_clock(time)) for time in run_times]
-    for run_no, files in enumerate([*visible, arrivals], start=1):
+    loader = IncrementalLoader(read_table(spark, source, "trip_lines"), open_lake(spark, root))
+    for run_no, time in enumerate([*run_times, None], start=1):
         if run_no == stopped_run:
-            loader.write_records(files)
-        loader.run(files, run_no)
+            loader.write_records(time)
+        loader.run(run_no, time)
     return loader.report()

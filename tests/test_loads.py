@@ -96,16 +96,18 @@ def test_reloaded_datasets_can_be_queried_as_partitioned_tables(spark, tmp_path)
 
 
 def test_any_later_run_takes_over_a_stopped_load(spark, lake):
-    rows = [row for file_id in (1, 2, 3) for row in file_rows(file_id, [HEADER, csv_line(), "?"])]
-    lines = frame(spark, "trip_lines", rows)
-    files = lines.select("file_id").distinct()
+    arrivals = {1: "2023-07-02", 2: "2023-07-01", 3: "2023-07-03"}
+    files = [file_rows(n, [HEADER, csv_line(), "?"], day=day) for n, day in arrivals.items()]
+    # The first lines of this file come early, but it only counts once it is complete.
+    files[2][1]["delivered_at"] = at("2023-06-01")
+    lines = frame(spark, "trip_lines", [row for rows in files for row in rows])
     loader = incremental.IncrementalLoader(lines, lake)
-    loader.run(files.where("file_id = 2"), run_no=1)
-    loader.write_records(files.where("file_id < 3"))
-    loader.run(files, run_no=3)
+    loader.run(1, arrived_before="2023-07-02")
+    loader.write_records(arrived_before="2023-07-03")
+    loader.run(3)
     stored = data_files(lake.root)
 
-    incremental.IncrementalLoader(lines, lake).run(files, run_no=4)
+    incremental.IncrementalLoader(lines, lake).run(4)
     assert data_files(lake.root) == stored
     assert tuples(loader.report()) == [(1, 3, 1, 1), (2, 1, 1, 1), (3, 3, 1, 1)]
 
@@ -162,7 +164,7 @@ def test_the_current_state_does_not_depend_on_the_order_of_the_loads(spark, lake
 
     table = stations.current_station_table(lake)
     for polls in [poll("2023-07-02", None), poll("2023-07-01", 9), poll("2023-07-02", None)]:
-        stations.upsert_current(table, polls)
+        stations.upsert_current(table, stations.latest_states(polls))
     current = table.read().select("polled_at", "free_bikes", "first_polled")
     assert tuples(current) == [(at("2023-07-02"), None, at("2023-07-01"))]
 
