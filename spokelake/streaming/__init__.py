@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
-None of them may drop a late row, so no watermark can bound their state. What they remember is
-therefore kept in partitioned tables, of which a micro-batch reads and rewrites only the partitions
+None of them may drop a late row, so no watermark can bound their state. Whatever grows with the
+data is therefore kept in partitioned tables, of which a micro-batch rewrites only the partitions
 that it touches. Every sink can be given the same batch twice, which together with the stream's
 checkpoint makes each record count exactly once.
 """
