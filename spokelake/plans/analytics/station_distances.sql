@@ -10,4 +10,5 @@ SELECT a.stationid, b.stationid AS other,
            sin(radians(b.latitude - a.latitude) / 2) ** 2
            + cos(radians(a.latitude)) * cos(radians(b.latitude))
            * sin(radians(b.longitude - a.longitude) / 2) ** 2))) AS metres
-FROM positions AS a JOIN positions AS b ON b.latitude BETWEEN a.latitude - 0.01 AND a.latitude + 0.01
+FROM positions AS a
+JOIN positions AS b ON b.latitude BETWEEN a.latitude - 0.01 AND a.latitude + 0.01

@@ -11,7 +11,8 @@ fits AS (
 )
 SELECT file_id, schema_name, max(records) AS record_count,
        max(good) FILTER (tried = schema_name) AS named_good_rows,
-       first(tried ORDER BY good DESC, tried <> schema_name, tried) FILTER (good > 0) AS best_schema,
+       first(tried ORDER BY good DESC, tried <> schema_name, tried) FILTER (good > 0)
+           AS best_schema,
        max(good) AS best_good_rows
 FROM fits
 GROUP BY file_id, schema_name
