@@ -42,9 +42,13 @@ def _entries(spark: SparkSession, path: str, folders: bool) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file, such as a schema, under exactly this name."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(data)
     finally:
         stream.close()
