@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from spokelake.functions.columns import constant
 from spokelake.llm.tables import whole_text
+from spokelake.operators.frames import spread
 
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 SMOOTHING = 0.5
@@ -134,7 +135,7 @@ class MarkovScorer:
         return self.log_likelihood_ratio(token) > F.greatest(needed, F.lit(self.least_evidence))
 
 
-def labelled_samples(documents: DataFrame, max_documents: int = 1000) -> DataFrame:
+def labelled_samples(documents: DataFrame, max_documents: int = 300) -> DataFrame:
     """Samples for a corpus that has no labelled ones, from about ``max_documents`` of its texts.
 
     Ordinary identifiers are its own words, joined in the usual styles, so that its languages don't
@@ -143,7 +144,7 @@ def labelled_samples(documents: DataFrame, max_documents: int = 1000) -> DataFra
     share = max(1, math.ceil(documents.count() / max_documents))
     drawn = documents.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(share)) == 0)
     pairs = F.regexp_extract_all(whole_text(), F.lit(r"\b[A-Za-z]{2,40} [A-Za-z]{2,40}\b"), 0)
-    rows = drawn.select(F.explode(pairs).alias("pair")).distinct()
+    rows = spread(drawn.select(F.explode(pairs).alias("pair")), "pair").distinct()
 
     pair, number = F.lower("pair"), F.pmod(F.xxhash64("pair"), F.lit(10**6))
     joined = [F.replace(pair, F.lit(" "), F.lit(mark)) for mark in ("", "_", "-", "/")]

@@ -8,7 +8,6 @@ hash join, which removes the false ones.
 from __future__ import annotations
 
 import math
-import string
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokelake.functions.columns import constant
+from spokelake.functions.text import lower_ascii
 from spokelake.operators.lookup import Lookup
 from spokelake.workspace import materialize
 
@@ -29,17 +29,13 @@ TRACKING_PARAMETER = r"^(utm_[a-z]+|fbclid|gclid|msclkid)(=|$)"
 _PARTS = r"(?s)://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 
 
-def _lower_ascii(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def _part(url: Column, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, group), F.lit(""))
 
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lowered."""
-    return _lower_ascii(_part(url, 1))
+    return lower_ascii(_part(url, 1))
 
 
 def path_of(url: Column) -> Column:
@@ -140,7 +136,7 @@ def judge_urls(
 
 def _entries(rules: DataFrame, blocked_urls: DataFrame | None) -> DataFrame:
     """One row per ``key``. A rule's key has a ``#`` after the host, which no canonical URL has."""
-    host, path = _lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
+    host, path = lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
     entries = rules.where((host != "") & F.col("verdict").isin("allow", "block")).select(
         F.concat_ws("#", host, path).alias("key"),
         F.concat(host, path).alias("rule"),

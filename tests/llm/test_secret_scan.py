@@ -44,7 +44,7 @@ def base_spans(text):
 
 @pytest.fixture(scope="module")
 def scorer(spark, sample):
-    return MarkovScorer.train(labelled_samples(read_table(spark, sample, "documents"), 300))
+    return MarkovScorer.train(labelled_samples(read_table(spark, sample, "documents")))
 
 
 def test_base_spans_are_those_of_the_patterns(spark, scorer):
