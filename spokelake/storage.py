@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -40,6 +42,28 @@ def _entries(spark: SparkSession, path: str, folders: bool) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def commit_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see whole or not at all, unless it exists already."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    write_text(spark, draft, text)
+    if not file_system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file, such as a schema, under exactly this name."""
     write_bytes(spark, path, text.encode())
