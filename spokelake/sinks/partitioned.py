@@ -55,6 +55,12 @@ class PartitionedTable:
         """The partitions that ``rows`` fall in."""
         return distinct_values(rows.select(self._name().alias("name")), "name")
 
+    def partition_of_folder(self, folder: Column) -> Column:
+        """The partition whose files lie in the folder of this name."""
+        escaped = F.substring(folder, len(self.partition) + 2, F.length(folder))
+        name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+        return F.nullif(name, F.lit(_NULL_PARTITION))
+
     def among(self, partitions: Collection[Any], column: str | None = None) -> Column:
         """True where the partition column, or another like it, has one of these values."""
         name, wanted = self._name(column), _names(partitions)
