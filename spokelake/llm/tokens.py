@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
 from array import array
 from collections.abc import Callable
@@ -32,6 +33,12 @@ _KIND_OF_BYTE[0x21:0x7F] = _SIGN
 _KIND_OF_BYTE[list(MARKS.encode())] = _MARK
 _KIND_OF_BYTE[list(string.ascii_letters.encode())] = _LETTER
 
+# An optional space, and Latin, Greek or Cyrillic letters.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ҁ]+")
+# A byte-level vocabulary spells the bytes that don't print as the characters from U+0100 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_STAND_INS = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE)}
+
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     """The path of a tokenizer in the folder that ``TOKENIZER_DIR`` names."""
@@ -49,6 +56,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._by_words = _encodes_words_alone(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
@@ -62,7 +70,8 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries(data, cuts).dictionary_encode()
-        encoded, ends = value_bytes(self._ids_of(words.dictionary.to_pylist()).take(words.indices))
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded, ends = value_bytes(self._ids_of(distinct).take(words.indices))
         ids, bounds = encoded.view("<u4"), ends[np.searchsorted(cuts, offsets)] // 4
         if end_id is None:
             return ids, bounds
@@ -70,17 +79,21 @@ class Encoder:
 
     def _ids_of(self, words: list[bytes]) -> pa.Array:
         found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), 4096):
-            places = missing[first : first + 4096]
-            texts = [words[place].decode() for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                word, found[place] = words[place], array("I", encoding.ids).tobytes()
-                if len(self._known) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED_BYTES:
-                    self._known[word] = found[place]
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            word = words[place]
+            found[place] = array("I", self._ask_tokenizer(word)).tobytes()
+            if len(self._known) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED_BYTES:
+                self._known[word] = found[place]
         return pa.array(found, pa.binary())
 
+    def _ask_tokenizer(self, word: bytes) -> list[int]:
+        text = word.decode()
+        if self._by_words and _PLAIN_WORD.fullmatch(text):
+            # Nothing would split these letters, and the model alone takes a third of the time.
+            spelled = word.decode("latin-1").translate(_STAND_INS)
+            return [token.id for token in self._model.tokenize(spelled)]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
 
 def _encodes_words_alone(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
@@ -90,7 +103,10 @@ def _encodes_words_alone(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(MARKS + " \n")
+            token["lstrip"]
+            or token["rstrip"]
+            or token["content"].isalpha()
+            or set(token["content"]) & set(MARKS + " \n")
             for token in definition.get("added_tokens", [])
         )
     )
@@ -114,8 +130,6 @@ def _starts_word(data: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _encoder_of_process(definition: str) -> Encoder:
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 

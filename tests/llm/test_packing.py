@@ -13,7 +13,7 @@ from spokelake.llm.tokens import Encoder, tokenizer_file
 from tests.llm.corpus import documents, odd_documents, prose, token_ids
 from tests.support import records
 
-PIECES = [*"aé ü\n\n  .,!'s1\t\u00a0\u2003\x85😀", "<|endoftext|>", "'ll", "the"]
+PIECES = [*"aéàíЖω× ü\n\n  .,!'s1\t\u00a0\u2003\x85😀", "<|endoftext|>", "'ll", "the"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
