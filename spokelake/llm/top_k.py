@@ -135,8 +135,7 @@ def search(
     batches = max(1, math.ceil(seen["count"] / batch_queries))
     held = materialize(_usable(vectors).withColumn("row", F.monotonically_increasing_id()))
     segments = max(1, math.ceil(held.count() / segment_rows))
-    ranged = held.repartitionByRange(segments, "id", "row")
-    held = materialize(ranged.select("id", "vector", F.spark_partition_id().alias("segment")))
+    held = _in_id_ranges(held, segments)
 
     def each_of(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
@@ -158,6 +157,17 @@ def search(
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def _in_id_ranges(rows: DataFrame, segments: int) -> DataFrame:
+    """``rows`` with a ``segment`` below ``segments``, however many ranges Spark really made."""
+    ranged = rows.repartitionByRange(segments, "id", "row")
+    stored, seen = materialize_measuring(
+        ranged.select("id", "vector", F.spark_partition_id().alias("part")), last=F.max("part")
+    )
+    parts = (seen["last"] or 0) + 1
+    segment = F.expr(f"int(bigint(part) * {segments} div {parts})")
+    return stored.select("id", "vector", segment.alias("segment"))
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.selectExpr("bigint(vec_id) AS id", "cast(vector AS array<bigint>) AS vector")
     return typed.where("id IS NOT NULL AND forall(vector, value -> value IS NOT NULL)")

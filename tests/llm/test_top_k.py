@@ -38,6 +38,14 @@ def test_few_rows_and_scores_beyond_doubles(spark, rows):
     assert searched(spark, rows, {0}, 5) == brute_force(rows, {0}, 5)
 
 
+def test_no_candidate_is_lost_if_there_are_more_ranges_than_asked_for(spark, monkeypatch):
+    frame = type(spark.range(0))
+    by_range = frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda df, _, *by: by_range(df, 9, *by))
+    rows = [(n, [n]) for n in range(50)]
+    assert searched(spark, rows, {1}, 3, segment_rows=25) == brute_force(rows, {1}, 3)
+
+
 def test_blocks_that_cannot_matter_are_not_scored():
     chance = np.random.default_rng(1)
     centres = np.repeat(chance.integers(-50, 50, (40, 16)), 64, axis=0)
