@@ -116,12 +116,14 @@ def judge_urls(
     listed = entries.metrics
     bloom = BlockedBloomFilter.of(entries.rows, listed["count"], bits_per_key, max_filter_bytes)
 
-    url = F.col("url")
+    url, labels, lengths = F.col("url"), listed["labels"] or 1, listed["path_lengths"]
     whole = F.lit("") if blocked_urls is None else canonical_url(url)
+    # URLs that agree in all that an entry can look at share one verdict.
+    seen = F.substring_index("host", ".", -labels), F.left("path", F.lit(max(lengths, default=0)))
     located = pages.select(
         "page_id", host_of(url).alias("host"), path_of(url).alias("path"), whole.alias("whole")
-    ).withColumn("address", F.unhex(F.sha2(F.concat_ws("#", "host", "path", "whole"), 256)))
-    keys = _rule_keys(listed["labels"] or 1, listed["path_lengths"])
+    ).withColumn("address", F.unhex(F.sha2(F.concat_ws("#", *seen, "whole"), 256)))
+    keys = _rule_keys(labels, lengths)
     if blocked_urls is not None:
         keys = F.array_append(keys, F.col("whole"))
     probes = located.where("host != ''").select("address", F.explode(keys).alias("key"))
