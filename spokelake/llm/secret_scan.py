@@ -144,7 +144,7 @@ def labelled_samples(documents: DataFrame, max_documents: int = 300) -> DataFram
     share = max(1, math.ceil(documents.count() / max_documents))
     drawn = documents.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(share)) == 0)
     pairs = F.regexp_extract_all(whole_text(), F.lit(r"\b[A-Za-z]{2,40} [A-Za-z]{2,40}\b"), 0)
-    rows = spread(drawn.select(F.explode(pairs).alias("pair")), "pair").distinct()
+    rows = spread(drawn.select(F.explode(pairs).alias("pair")).distinct())
 
     pair, number = F.lower("pair"), F.pmod(F.xxhash64("pair"), F.lit(10**6))
     joined = [F.replace(pair, F.lit(" "), F.lit(mark)) for mark in ("", "_", "-", "/")]
