@@ -11,10 +11,11 @@ from __future__ import annotations
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokelake.llm import tasks
@@ -27,6 +28,8 @@ FEATURE_BITS = 20
 FOLDS = 3
 FEWEST_TEXTS_PER_FEATURE = 3
 
+_MODEL_COLUMNS = "ratios binary, weights binary, bias double, slope double, shift double"
+
 # A byte's part in a shape: a letter, a digit or a byte beyond ASCII by kind, anything else as is.
 _SHAPE_OF_BYTE = np.arange(256, dtype=np.uint64)
 _SHAPE_OF_BYTE[list(string.ascii_lowercase.encode())] = ord("a")
@@ -195,6 +198,7 @@ def train(
     The sample is the ``max_examples`` ids with the smallest hashes, less the last ones if their
     texts exceed ``max_bytes``; texts are whole. Null ids, other labels, and ids with both labels
     are left out. Of several texts under one id, one is used. Without examples every score is 0.5.
+    One task fits the sample, and only the model comes back to the application.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1)).groupBy("doc_id")
     agreed = known.agg(F.min("label").cast("int").alias("label"), F.max("label").alias("most"))
@@ -210,16 +214,27 @@ def train(
     ranked = labelled.select(
         F.xxhash64("doc_id").alias("rank"), "label", F.octet_length("text").alias("bytes"), "text"
     )
-    sample = Lookup.of(
+    examples = (
         map_batches(ranked, featurize, "rank bigint, label int, bytes int, features binary")
         .groupBy("rank", "label")
         .agg(F.max(F.struct("bytes", "features")).alias("example"))
-        .select("rank", "label", "example.*")
-    ).rows
-    sizes = sorted(sample.select("rank", "bytes").collect())
-    taken = np.searchsorted(np.cumsum([size for _, size in sizes]), max_bytes, "right")
-    if taken < len(sizes):
-        sample = sample.where(F.col("rank") < sizes[taken].rank)
-    table = sample.toArrow().sort_by("rank")
-    examples = [np.frombuffer(found.as_buffer(), np.uint32) for found in table["features"]]
-    return fit(examples, table["label"].to_numpy().astype(int))
+    )
+    filled = F.sum("example.bytes").over(Window.orderBy("rank"))
+    sample = examples.withColumn("filled", filled).where(F.col("filled") <= max_bytes)
+    in_one_task = sample.select("label", "example.features").coalesce(1)
+    fitted = map_batches(in_one_task, _fit_sample, _MODEL_COLUMNS).collect()
+    if not fitted:
+        return fit([], np.empty(0, int))
+    ratios, weights, *scalars = fitted[0]
+    return QualityModel(*(np.frombuffer(x, np.float32) for x in (ratios, weights)), *scalars)
+
+
+def _fit_sample(batches: Batches) -> Batches:
+    examples, labels = [], []
+    for batch in batches:
+        data, bounds = tasks.value_bytes(batch["features"])
+        examples += [data[first:last].view(np.uint32) for first, last in pairwise(bounds)]
+        labels += batch["label"].to_pylist()
+    model = fit(examples, np.array(labels, int))
+    tables = model.ratios.tobytes(), model.weights.tobytes()
+    yield tasks.batch_of([(*tables, model.bias, model.slope, model.shift)], _MODEL_COLUMNS)
