@@ -95,6 +95,7 @@ class MarkovScorer:
 
     log_ratios: list[float]
     shortest: int = 20
+    fewest_characters: int = 8
     least_evidence: float = 8.0
     least_evidence_per_character: float = 0.3
 
@@ -131,8 +132,11 @@ class MarkovScorer:
         return F.aggregate(_transitions(token), F.lit(0.0), lambda total, step: total + table[step])
 
     def is_random(self, token: Column) -> Column:
-        needed = F.length(token) * self.least_evidence_per_character
-        return self.log_likelihood_ratio(token) > F.greatest(needed, F.lit(self.least_evidence))
+        """Whether the ratio is high enough. Filler like ``xxxx`` is unusual, but too uniform."""
+        is_varied = F.size(F.array_distinct(F.split(token, ""))) >= self.fewest_characters
+        by_length = F.length(token) * self.least_evidence_per_character
+        needed = F.greatest(by_length, F.lit(self.least_evidence))
+        return is_varied & (self.log_likelihood_ratio(token) > needed)
 
 
 def labelled_samples(documents: DataFrame, max_documents: int = 300) -> DataFrame:
