@@ -48,9 +48,12 @@ def name_by_smallest(labels: Lookup) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that is linked to another, with the smallest node of its ``component``.
 
-    In every step each node merges into the neighbour with the smallest hash, or stays if its own is
-    smaller. That removes a steady share of the nodes whatever the shape of the graph, so even a
-    long chain takes a logarithmic number of steps (Boegeholz, Brand and Todor, 2020).
+    In every step each node merges into its first neighbour in some order, or stays if it is first
+    itself. A random order removes a steady share of the nodes whatever the shape of the graph, so
+    even a long chain takes a logarithmic number of steps (Boegeholz, Brand and Todor, 2020).
+
+    Each order is kept for two steps, which folds a star of any size. The first is that of the ids,
+    so edges that already point at the smallest node of their component take one step.
     """
     is_link = F.col("src") != F.col("dst")
     edges = edges.select("src", "dst").where(is_link)
@@ -69,7 +72,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    own, other = (F.xxhash64(F.lit(step), end) for end in ("src", "dst"))
+    seed = step // 2
+    own, other = (F.xxhash64(F.lit(seed), end) if seed else F.col(end) for end in ("src", "dst"))
     leader = F.min_by(
         F.when(other < own, F.col("dst")).otherwise(F.col("src")), F.least(own, other)
     )
