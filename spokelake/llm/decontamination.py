@@ -11,6 +11,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -118,14 +119,13 @@ class SeedIndex:
     width: int
 
     @classmethod
-    def of(cls, items: pa.Table, width: int) -> SeedIndex:
-        words = Words.of(items["text"].combine_chunks(), SPACE_AND_PUNCTUATION)
+    def of(cls, item_ids: list[int | None], texts: pa.Array, width: int) -> SeedIndex:
+        words = Words.of(texts, SPACE_AND_PUNCTUATION)
         seeds, owners = _seeds(words, width)
         places = np.flatnonzero(owners[: len(seeds)] == owners[width - 1 :])
         places = places[np.argsort(seeds[places], kind="stable")]
         screen = np.zeros(2**_SCREEN_BITS, bool)
         screen[seeds[places] >> 64 - _SCREEN_BITS] = True
-        item_ids = items["item_id"].to_pylist()
         return cls(item_ids, words, owners, seeds[places], places, screen, width)
 
     def matches(self, texts: pa.Array, threshold: float) -> Iterator[tuple]:
@@ -167,6 +167,19 @@ class SeedIndex:
         return [tile._replace(text_start=int(kept[tile.text_start])) for tile in tiles]
 
 
+@dataclass
+class _BenchmarkPart:
+    """Items as they are broadcast. Their index is much larger, so each worker builds its own."""
+
+    item_ids: list[int | None]
+    texts: list[str]
+    width: int
+
+    @cached_property
+    def index(self) -> SeedIndex:
+        return SeedIndex.of(self.item_ids, pa.array(self.texts, pa.string()), self.width)
+
+
 def covered_items(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -192,12 +205,14 @@ def covered_items(
     context = documents.sparkSession.sparkContext
 
     def scan(part: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        index = context.broadcast(SeedIndex.of(own.toArrow(), shortest_tile))
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
+        shared = context.broadcast(
+            _BenchmarkPart([row.item_id for row in own], [row.text for row in own], shortest_tile)
+        )
 
         def match(batches: Batches) -> Batches:
             for batch in small_batches(batches, "text"):
-                if found := list(index.value.matches(batch["text"], threshold)):
+                if found := list(shared.value.index.matches(batch["text"], threshold)):
                     numbers, item_ids, coverages, tiles = map(list, zip(*found))
                     yield pa.record_batch(
                         {
@@ -209,7 +224,7 @@ def covered_items(
                     )
 
         matches = materialize(map_batches(texts, match, _MATCH_COLUMNS))
-        index.destroy()
+        shared.destroy()
         return matches
 
     return union_all(map(scan, range(parts)))

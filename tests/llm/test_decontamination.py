@@ -30,7 +30,7 @@ def test_tiles_are_those_of_plain_greedy_tiling_with_and_without_seeds(item, tex
     wanted = plain_tiling(item, text, shortest)
     assert greedy_tiles(item, text, shortest) == wanted
     item_text, whole = (" ".join(map(str, words)) for words in (item, text))
-    index = SeedIndex.of(pa.table({"item_id": [0], "text": [item_text]}), shortest)
+    index = SeedIndex.of([0], pa.array([item_text]), shortest)
     found = [tiles for *_, tiles in index.matches(pa.array(["9 9", whole, "9"]), 0.01)]
     assert found == ([wanted] if wanted else [])
 
