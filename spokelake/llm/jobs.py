@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokelake.llm import decontamination, packing, quality, secret_scan, token_files, top_k, warc
+from spokelake.llm import (
+    decontamination,
+    packing,
+    quality,
+    ranked_search,
+    secret_scan,
+    spelling,
+    token_files,
+    top_k,
+    warc,
+)
+from spokelake.llm.embedding_dedup import EmbeddingLinks
 from spokelake.llm.near_duplicates import JaccardJoin
 from spokelake.llm.sharding import assign_shards
 from spokelake.llm.tables import read_table
@@ -157,6 +168,23 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Give every recurring word of the documents the commoner spelling that it is a variant of."""
+    occurrences = spelling.word_occurrences(read_table(spark, source, "documents"))
+    return spelling.group_variants(spelling.count_words(occurrences))
+
+
+def ranked_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Find the ten documents that match each benchmark item best, by BM25."""
+    documents, items = (read_table(spark, source, name) for name in ("documents", "benchmark"))
+    return ranked_search.search(documents, items, k=10)
+
+
+def embedding_components(spark: SparkSession, source: str) -> DataFrame:
+    """Link the embeddings of a label whose cosine is at least 0.93, and keep one of each group."""
+    return EmbeddingLinks(read_table(spark, source, "embeddings")).components()
+
+
 def keep_good_quality(spark: SparkSession, documents: DataFrame, source: str) -> DataFrame:
     """The documents that the quality classifier accepts. A null text is scored as an empty one."""
     return documents.where(quality_score(spark, source) >= QUALITY_THRESHOLD)

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from io import BytesIO
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -98,10 +99,52 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
+def keep_best(found: list[np.ndarray], k: int, kth: np.ndarray) -> np.ndarray:
+    """Of rows of query number, id and score, each query's best ``k``; ties go to the smaller id.
+
+    Raises ``kth``, the score to beat, for the queries that have as many.
+    """
+    rows = np.concatenate(found)
+    rows = rows[np.lexsort((rows[:, 1], ~rows[:, 2], rows[:, 0]))]
+    rank = np.arange(len(rows)) - np.searchsorted(rows[:, 0], rows[:, 0])
+    kth[rows[rank == k - 1, 0]] = rows[rank == k - 1, 2]
+    return rows[rank < k]
+
+
+class LinkForest:
+    """What must be kept of the links among some nodes, each of which stands for some copies."""
+
+    def __init__(self, nodes: np.ndarray, copies: np.ndarray) -> None:
+        self._nodes, self._copies = nodes, copies
+        self._leaders, self._links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+
+    def add(self, left: np.ndarray, right: np.ndarray) -> None:
+        """Link the nodes at these places. No pair may be added twice."""
+        np.add.at(self._links, left, self._copies[right])
+        np.add.at(self._links, right, self._copies[left])
+        leaders = self._leaders
+        while (is_apart := leaders[left] != leaders[right]).any():
+            left, right = leaders[left[is_apart]], leaders[right[is_apart]]
+            np.minimum.at(leaders, np.maximum(left, right), np.minimum(left, right))
+            while (leaders != leaders[leaders]).any():
+                leaders[:] = leaders[leaders]
+
+    def edges(self) -> pa.RecordBatch:
+        """Each linked node ``src``, the smallest ``dst`` that it reaches, and its ``links``."""
+        smallest = self._nodes.copy()
+        np.minimum.at(smallest, self._leaders, self._nodes)
+        edges = {"src": self._nodes, "dst": smallest[self._leaders], "links": self._links}
+        return pa.record_batch(edges).filter(self._links > 0)
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith("file:") or "://" not in path:
-        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+    """The storage that a path's scheme names. One that pyarrow lacks raises ``ValueError``."""
+    scheme = urlsplit(path).scheme
+    rest = path[len(scheme) + 1 :] if scheme else path
+    if scheme in ("", "file"):
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    authority = "" if rest.startswith("//") else "//"
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{authority}{rest}")
 
 
 def open_file(path: str) -> pa.NativeFile:
