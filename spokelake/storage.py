@@ -1,14 +1,31 @@
-"""Folders and small files, on whichever Hadoop file system a path's scheme names."""
+"""Folders and small files, on whichever Hadoop file system a path's scheme names.
+
+spokelake deletes only what the running application has made itself, which it knows by a name from
+:func:`unique_name` in the path. Anything else that has to make way is set aside and kept.
+"""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_CLAIM_FILE = "claim"
+_OWN_NAMES: set[str] = set()
+
+
+class Entry(NamedTuple):
+    """A file, or a folder if it has no size. The time is in milliseconds since the epoch."""
+
+    name: str
+    bytes: int | None = None
+    modified: int | None = None
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -23,23 +40,32 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def is_hidden(name: str) -> bool:
+    return name.startswith(("_", "."))
+
+
+def entries(spark: SparkSession, path: str) -> Iterator[Entry]:
+    """All that lies directly under ``path``, fetched page by page. A missing folder is empty."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    pages = file_system.listStatusIterator(location)
+    while pages.hasNext():
+        found = pages.next()
+        details = () if found.isDirectory() else (found.getLen(), found.getModificationTime())
+        yield Entry(found.getPath().getName(), *details)
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the visible folders directly under ``path``, in order."""
-    return _entries(spark, path, folders=True)
+    folders = (entry.name for entry in entries(spark, path) if entry.bytes is None)
+    return sorted(name for name in folders if not is_hidden(name))
 
 
 def files_in(spark: SparkSession, path: str) -> list[str]:
     """The names of the visible files directly under ``path``, in order."""
-    return _entries(spark, path, folders=False)
-
-
-def _entries(spark: SparkSession, path: str, folders: bool) -> list[str]:
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    entries = file_system.listStatus(location)
-    names = [entry.getPath().getName() for entry in entries if entry.isDirectory() == folders]
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    files = (entry.name for entry in entries(spark, path) if entry.bytes is not None)
+    return sorted(name for name in files if not is_hidden(name))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -52,18 +78,6 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def commit_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that readers see whole or not at all, unless it exists already."""
-    folder, _, name = path.rpartition("/")
-    draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    write_text(spark, draft, text)
-    if not file_system.rename(_locate(spark, draft)[1], location):
-        raise FileExistsError(path)
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file, such as a schema, under exactly this name."""
     write_bytes(spark, path, text.encode())
@@ -76,3 +90,74 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
         stream.write(data)
     finally:
         stream.close()
+
+
+def commit_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see whole or not at all, unless it exists already.
+
+    This is for one writer at a time. Writers that may race use :func:`claim`.
+    """
+    if exists(spark, path):
+        raise FileExistsError(path)
+    draft = f"{path.rpartition('/')[0]}/{unique_name('_draft')}"
+    write_text(spark, draft, text)
+    move(spark, draft, path)
+
+
+def claim(spark: SparkSession, path: str, text: str) -> bool:
+    """Store ``text`` at ``path`` unless someone else was first; tell whether it is stored there.
+
+    A folder is renamed into place. Unlike a file it never replaces a filled one, so of any number
+    of racing applications exactly one wins, wherever renaming a folder is atomic.
+    """
+    if not exists(spark, path):
+        name = unique_name("_draft")
+        draft = f"{path.rpartition('/')[0]}/{name}"
+        write_text(spark, f"{draft}/{_CLAIM_FILE}", text)
+        file_system, location = _locate(spark, path)
+        file_system.rename(_locate(spark, draft)[1], location)
+        # A loser's draft stays where it was, or ends up inside the winner's folder.
+        for leftover in (draft, f"{path}/{name}"):
+            remove_own(spark, leftover)
+    return read_claim(spark, path) == text
+
+
+def read_claim(spark: SparkSession, path: str) -> str:
+    return read_text(spark, f"{path}/{_CLAIM_FILE}")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path at which nothing lies yet."""
+    file_system, location = _locate(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
+def set_aside(spark: SparkSession, path: str, attic: str) -> None:
+    """Keep whatever lies at ``path`` in a new folder under ``attic``, where its owner finds it."""
+    if exists(spark, path):
+        move(spark, path, "/".join([attic, uuid.uuid4().hex, *path.split("/")[-2:]]))
+
+
+def unique_name(label: str) -> str:
+    """A name that nothing has yet, for a file or folder that this application is about to make."""
+    name = f"{label}-{uuid.uuid4().hex}"
+    _OWN_NAMES.add(name)
+    return name
+
+
+def is_own(path: str) -> bool:
+    """Whether ``path`` is, or lies in, something that this application has made."""
+    names = path.split("/")
+    return ".." not in names and not _OWN_NAMES.isdisjoint(names)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that this application has made. Any other path is refused."""
+    if not is_own(path):
+        raise PermissionError(f"{path} was not made by this application")
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

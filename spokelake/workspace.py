@@ -7,17 +7,21 @@ Whatever a job has to keep between steps is written to the shared folder that th
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from spokelake import storage
+
 CONCURRENT_ACTIONS = 6
 
+_SCRATCH: ContextVar[list[str]] = ContextVar("scratch")
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -36,7 +40,33 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/spokelake/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/spokelake/{storage.unique_name(label)}"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A fresh folder that belongs to the innermost :func:`scratch_scope`, if there is one."""
+    path = fresh_folder(spark, "scratch")
+    _SCRATCH.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate tables that are made inside the block, when it ends."""
+    token = _SCRATCH.set(made := [])
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(token)
+        for path in made:
+            storage.remove_own(spark, path)
+
+
+def settle(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`materialize`, and free all intermediate tables that ``compute`` has made."""
+    path = scratch_folder(spark)
+    with scratch_scope(spark):
+        return _store(compute(), path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -44,10 +74,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table gives later plans its true size and lets them prune columns.
     """
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "scratch")
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measuring(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -76,7 +108,10 @@ def map_concurrently(
     """
     pool = ThreadPoolExecutor(CONCURRENT_ACTIONS)
     try:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [run.result() for run in runs]
     finally:
         pool.shutdown(cancel_futures=True)
