@@ -11,7 +11,8 @@ from spokelake.operators.frames import union_all
 from spokelake.operators.split import split
 from spokelake.sinks.lake import CANONICAL, ERROR, error_name
 from spokelake.sinks.raw_files import land_deliveries
-from spokelake.sources.files import RawFiles, list_files
+from spokelake.sources.files import RawFiles
+from spokelake.sources.listing import list_files
 from spokelake.sources.schemas import MARKER
 from spokelake.sources.tables import RawTables, read_table
 from spokelake.workspace import map_concurrently
@@ -92,7 +93,5 @@ def load_preview(spark: SparkSession, source: str) -> DataFrame:
 def lake_inventory(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Land all deliveries as files in the raw zone, and list what the lake then stores."""
     lake = open_lake(spark, root)
-    land_deliveries(
-        RawTables(spark, source), RawFiles(lake), ALL_FEEDS
-    )
+    land_deliveries(RawTables(spark, source), RawFiles(lake), ALL_FEEDS)
     return inventory(spark, lake.root)
