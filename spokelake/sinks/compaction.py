@@ -1,31 +1,51 @@
-"""Merging the small files that many batches leave in a partitioned Parquet dataset.
+"""Merging the small files that many batches leave in a plain partitioned Parquet dataset.
 
-A partition's rows are first copied to the shared folder and validated there, and a journal entry
-names that copy. Only then is the partition replaced. Wherever a run stops, the next one finds the
-entry and puts back whatever rows are missing. There must be one writer at a time.
+Compaction works on files, never on whole partitions, so batches may be appended meanwhile:
+
+1. The small files are listed and packed into bins, and one job merges exactly those, elsewhere.
+2. The merged files must hold the same rows, partition by partition, or nothing is touched.
+3. A journal names the merged files and those that they replace.
+4. The merged files are moved in, and the listed ones go.
+
+Wherever a run stops, the next one finishes the journal by file name. There must be one compaction
+at a time, and during step 4 a reader can see a partition's rows twice. The tables of
+``spokelake.tables`` have neither limit.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spokelake import storage
 from spokelake.functions.columns import column
 from spokelake.sinks.partitioned import PartitionedTable
-from spokelake.sources.files import list_files
-from spokelake.workspace import fresh_folder
+from spokelake.sources.listing import list_files
+from spokelake.workspace import scratch_scope
 
 
 class CompactionError(RuntimeError):
     """Merged files don't hold exactly the rows of those that they were to replace."""
 
 
+class _Swap(NamedTuple):
+    """A partition's ``folder``, the files ``merged`` for it, and its ``spent`` files."""
+
+    folder: str
+    merged: list[str]
+    spent: list[str]
+
+
 def partition_sizes(table: PartitionedTable) -> DataFrame:
     """Each partition's ``files``, ``bytes`` and ``largest_bytes``, from storage alone."""
     files = list_files(table.spark, table.path)
@@ -37,63 +57,147 @@ def partition_sizes(table: PartitionedTable) -> DataFrame:
     )
 
 
-def _digest(rows: DataFrame) -> tuple:
-    """A count and a sum of row hashes, which no reordering changes."""
-    values = [column(name) for name in rows.columns]
-    # A hash skips nulls, so without the flags a value could move to a null neighbour unnoticed.
-    row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
-    return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first())
-
-
 @dataclass(frozen=True)
 class Compaction:
-    """Brings the files of ``table`` to about ``target_bytes``. ``journal`` is a folder for it."""
+    """Brings the files of ``table`` to about ``target_bytes``.
+
+    ``journal`` is a folder for it, on the same storage. Replaced files are deleted if they lie in a
+    folder that this application has made; any others are kept in ``<journal>/replaced``.
+    """
 
     table: PartitionedTable
     journal: str
     target_bytes: int = 128 * 2**20
+    files_per_pass: int = 100_000
+    """The most files that the application holds the names of. Passes go on until none is left."""
 
     def run(self) -> list[str | None]:
         """Compact the partitions that need it, and return them. Others are not touched."""
-        return [partition for partition, is_done in self.steps() if is_done]
+        return list(dict.fromkeys(partition for partition, is_done in self.steps() if is_done))
 
     def steps(self) -> Iterator[tuple[str | None, bool]]:
-        """Do the same, and yield each partition before and after it is replaced."""
-        self._recover()
-        too_many = F.col("files") > 1 + F.floor(F.col("bytes") / (self.target_bytes // 4))
-        too_large = F.col("largest_bytes") > 2 * self.target_bytes
-        untidy = partition_sizes(self.table).where(too_many | too_large)
-        for partition in self.table.partitions_of(untidy):
-            copy, digest = fresh_folder(self.table.spark, "compaction"), self._digest_of(partition)
-            self.table.read([partition]).write.parquet(copy)
-            if _digest(self._read(copy)) != digest:
-                raise CompactionError(f"the copy of {partition} differs; nothing was replaced")
-            self._note({"partition": partition, "copy": copy})
+        """Do the same, and yield each partition before, amid and after its swap: is it done?"""
+        for name in storage.subfolders(self.table.spark, f"{self.journal}/passes"):
+            yield from self._finish(f"{self.journal}/passes/{name}")
+        largest = 2 * self.target_bytes
+        while paths := self._untidy_files(largest):
+            work = f"{self.journal}/passes/{storage.unique_name('pass')}"
+            self._prepare(paths, work)
+            yield from self._finish(work)
+            # Merged files can shrink into small ones. But what is still too large can't be split.
+            if len(paths) < self.files_per_pass:
+                largest = math.inf
+
+    def _untidy_files(self, largest: float) -> list[str]:
+        """The files that are too large, and the small ones that aren't alone in their partition."""
+        with scratch_scope(self.table.spark):
+            files = list_files(self.table.spark, self.table.path).where("size(folders) = 1")
+            small = files.where(F.col("bytes").between(1, self.target_bytes // 4 - 1))
+            crowded = small.groupBy("folders").count().where("count > 1")
+            untidy = small.join(crowded, "folders", "left_semi").select("path")
+            untidy = untidy.union(files.where(F.col("bytes") > largest).select("path"))
+            return [row.path for row in untidy.orderBy("path").take(max(2, self.files_per_pass))]
+
+    def _prepare(self, paths: list[str], work: str) -> None:
+        """Merge and validate the files, and write the journal."""
+        rows = self._read(*(f"{self.table.path}/{path}" for path in paths))
+        sources = _digests(rows)
+        bins, folders = self._pack(sources)
+        self._merge(rows, bins, len(folders)).write.partitionBy("_bin").parquet(f"{work}/merged")
+        merged = _digests(self._read(f"{work}/merged"))
+
+        def home(file: Row) -> str:
+            return folders[int(_folder(file).removeprefix("_bin="))]
+
+        if _totals(merged, home) != _totals(sources, _folder):
+            storage.remove_own(self.table.spark, work)
+            raise CompactionError("merged files differ from their sources; nothing was replaced")
+        swaps = {}
+        for folder, name in (path.split("/") for path in paths):
+            swaps.setdefault(folder, _Swap(folder, [], [])).spent.append(name)
+        for file in merged:
+            swaps[home(file)].merged.append(_relative(file))
+        storage.commit_text(self.table.spark, f"{work}/swaps.json", json.dumps([*swaps.values()]))
+
+    def _pack(self, sources: list[Row]) -> tuple[DataFrame, list[str]]:
+        """Each source ``file`` with the ``first`` of its ``bins``, and the folder of each bin."""
+        placed, folders = [], []
+        for folder, files in groupby(sorted(sources, key=_folder), _folder):
+            room = 0
+            for file in sorted(files, key=lambda file: -file.bytes):
+                bins = math.ceil(file.bytes / self.target_bytes)
+                if file.bytes > room:
+                    folders += [folder] * bins
+                    room = self.target_bytes
+                room -= file.bytes
+                placed.append({"file": file.uri, "first": len(folders) - bins, "bins": bins})
+        schema = pa.schema({"file": pa.string(), "first": pa.int32(), "bins": pa.int32()})
+        return self.table.spark.createDataFrame(pa.Table.from_pylist(placed, schema)), folders
+
+    def _merge(self, rows: DataFrame, bins: DataFrame, count: int) -> DataFrame:
+        """``rows`` with their ``_bin``, a task for each. ``bins`` has a row per file of a pass."""
+        placed = rows.selectExpr(
+            "struct(*) AS row", "_metadata.file_path AS file", "_metadata.row_index AS place"
+        )
+        dealt = placed.join(F.broadcast(bins), "file")
+        binned = dealt.selectExpr("row.*", "int(first + place % bins) AS _bin")
+        return binned.repartitionById(max(1, count), "_bin")
+
+    def _finish(self, work: str) -> Iterator[tuple[str | None, bool]]:
+        """Carry out what is left of a pass's journal, if it got as far as writing one."""
+        spark, journal = self.table.spark, f"{work}/swaps.json"
+        noted = storage.read_text(spark, journal) if storage.exists(spark, journal) else "[]"
+        for swap in map(_Swap._make, json.loads(noted)):
+            folder, partition = f"{self.table.path}/{swap.folder}", self.table.value_of(swap.folder)
             yield partition, False
-
-            size = list_files(self.table.spark, copy).agg(F.sum("bytes")).first()[0]
-            self.table.replace(self._read(copy).repartition(math.ceil(size / self.target_bytes)))
-            if self._digest_of(partition) != digest:
-                raise CompactionError(f"{partition} differs from its copy in {copy}")
-            self._note(None)
+            for path in swap.merged:
+                # Should a merged file be lost, this fails before its sources go.
+                if not storage.exists(spark, target := f"{folder}/{_published_name(path)}"):
+                    storage.move(spark, f"{work}/merged/{path}", target)
+            yield partition, False
+            for name in swap.spent:
+                self._retire(f"{folder}/{name}")
             yield partition, True
+        self._retire(work)
+
+    def _retire(self, path: str) -> None:
+        if storage.is_own(path):
+            storage.remove_own(self.table.spark, path)
+        else:
+            storage.set_aside(self.table.spark, path, f"{self.journal}/replaced")
+
+    def _read(self, *paths: str) -> DataFrame:
+        reader = self.table.spark.read.schema(self.table.file_schema())
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+
+def _digests(rows: DataFrame) -> list[Row]:
+    """Each file's ``uri``, ``bytes``, ``rows``, and a sum of row hashes that no order changes."""
+    values = [column(name) for name in rows.columns]
+    # A hash skips nulls, so without the flags a value could move to a null neighbour unnoticed.
+    row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
+    file = F.expr("_metadata.file_path AS uri"), F.expr("_metadata.file_size AS bytes")
+    hashes = F.sum(row_hash.cast("decimal(38,0)")).alias("hashes")
+    return rows.groupBy(*file).agg(F.count("*").alias("rows"), hashes).collect()
+
+
+def _relative(file: Row) -> str:
+    return unquote("/".join(file.uri.split("/")[-2:]))
+
+
+def _folder(file: Row) -> str:
+    return _relative(file).partition("/")[0]
+
+
+def _totals(files: list[Row], folder_of: Callable[[Row], str]) -> Counter:
+    totals = Counter()
+    for file in files:
+        totals[folder_of(file), "rows"] += file.rows
+        totals[folder_of(file), "hashes"] += int(file.hashes)
+    return totals
+
 
-    def _recover(self) -> None:
-        """Add what a half-replaced partition lacks. Batches that came since then are kept."""
-        entries = storage.files_in(self.table.spark, self.journal)
-        last = entries and storage.read_text(self.table.spark, f"{self.journal}/{entries[-1]}")
-        if unfinished := last and json.loads(last):
-            stored = self.table.read([unfinished["partition"]])
-            self.table.append(self._read(unfinished["copy"]).exceptAll(stored))
-            self._note(None)
-
-    def _note(self, unfinished: dict | None) -> None:
-        number = len(storage.files_in(self.table.spark, self.journal))
-        path = f"{self.journal}/{number:09d}.json"
-        storage.commit_text(self.table.spark, path, json.dumps(unfinished))
-
-    def _read(self, copy: str) -> DataFrame:
-        return self.table.spark.read.schema(self.table.read().schema).parquet(copy)
-
-    def _digest_of(self, partition: str | None) -> tuple:
-        return _digest(self.table.read([partition]))
+def _published_name(merged: str) -> str:
+    """A name that is unique even if one task has written several bins."""
+    folder, _, name = merged.partition("/")
+    return name.replace("part-", f"part-{folder.removeprefix('_bin=')}-", 1)

@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -61,9 +62,18 @@ class PartitionedTable:
         name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
         return F.nullif(name, F.lit(_NULL_PARTITION))
 
+    def value_of(self, folder: str) -> str | None:
+        """:meth:`partition_of_folder` for one name."""
+        name = unquote(folder.partition("=")[2])
+        return None if name == _NULL_PARTITION else name
+
+    def file_schema(self) -> T.StructType:
+        """The columns that the files hold, which are all but the partition's."""
+        return empty_frame(self.spark, self.schema).drop(self.partition).schema
+
     def among(self, partitions: Collection[Any], column: str | None = None) -> Column:
         """True where the partition column, or another like it, has one of these values."""
-        name, wanted = self._name(column), _names(partitions)
+        name, wanted = self._name(column), partition_names(partitions)
         listed = name.isin(sorted(wanted - {None}))
         return listed | name.isNull() if None in wanted else listed
 
@@ -82,7 +92,7 @@ class PartitionedTable:
         would leave their old rows in place.
         """
         filled = self._write(rows, "overwrite", "dynamic")
-        for name in _names(partitions).difference(filled):
+        for name in partition_names(partitions).difference(filled):
             self.clear(name)
 
     def write_partition(self, rows: DataFrame, partition: Any) -> None:
@@ -91,8 +101,7 @@ class PartitionedTable:
         This saves the sort that :meth:`replace` needs, but drops the old rows before it writes. It
         suits partitions that nobody relies on until they are complete, such as a batch's own.
         """
-        (name,) = _names([partition])
-        rows.drop(self.partition).write.parquet(self._folder(name), mode="overwrite")
+        rows.drop(self.partition).write.parquet(self.folder(partition), mode="overwrite")
 
     def clear(self, partition: Any) -> None:
         self.write_partition(empty_frame(self.spark, self.schema), partition)
@@ -125,10 +134,11 @@ class PartitionedTable:
         written = observation.get
         return [*written["names"], None] if written["has_null"] else written["names"]
 
-    def _folder(self, name: str | None) -> str:
+    def folder(self, partition: Any) -> str:
+        (name,) = partition_names([partition])
         escaped = _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", name or _NULL_PARTITION)
         return f"{self.path}/{self.partition}={escaped}"
 
 
-def _names(partitions: Collection[Any]) -> set[str | None]:
+def partition_names(partitions: Collection[Any]) -> set[str | None]:
     return {None if value is None else str(value) for value in partitions}
