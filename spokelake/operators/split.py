@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from spokelake.sources.schemas import MARKER
 
+CANONICAL, ERROR = "canonical", "error"
+
 
 class Split(NamedTuple):
     """Good and bad records. Both have the same columns, the marker included."""
@@ -21,6 +23,12 @@ def is_bad() -> Column:
     return F.col(MARKER).isNotNull()
 
 
+def zone_of(records: DataFrame) -> Column:
+    """The zone that each record belongs in. Rows that have no marker column are all good."""
+    is_marked = is_bad() if MARKER in records.columns else F.lit(False)
+    return F.when(is_marked, ERROR).otherwise(CANONICAL)
+
+
 def good_records(records: DataFrame) -> DataFrame:
     return records.where(F.col(MARKER).isNull())
 
