@@ -15,9 +15,9 @@ from spokelake.sinks.lake import CANONICAL, ERROR, Lake, as_segment, error_name
 from spokelake.sources.feeds import Feed
 from spokelake.sources.files import RawFiles
 from spokelake.sources.schemas import MARKER, SchemaError
-from spokelake.sources.tables import RawTables, of_period
+from spokelake.sources.tables import RawTables
 from spokelake.storage import subfolders
-from spokelake.workspace import map_concurrently, materialize, run_concurrently
+from spokelake.workspace import map_concurrently, materialize
 
 
 @dataclass(frozen=True)
@@ -34,23 +34,22 @@ class Published:
 def ingest_feed(raw: RawTables | RawFiles, lake: Lake, feed: Feed) -> list[Published]:
     """Replace the feed's two datasets for every month in the raw zone.
 
-    The schema is loaded and checked before anything is written. Each month is then one scan with
-    no shuffle of its good records, and several months run side by side.
+    The schema is loaded and checked before anything is written. One scan then writes all months
+    and both zones, with no cache and no shuffle, and each dataset is renamed into place.
     """
-    schema, periods = run_concurrently(
-        lake.spark, lambda: raw.schema(feed.schema_name), lambda: raw.periods(feed)
-    )
-    records = feed.records(raw.deliveries(feed), schema, ["load_period"])
+    schema = raw.schema(feed.schema_name)
+    deliveries, periods = raw.scan(feed)
 
-    def ingest_month(period: str) -> list[Published]:
+    def publish_month(period: str) -> list[Published]:
         name = f"{feed.dataset}{as_segment(period)}"
-        good, bad = lake.publish(of_period(records, period).drop("load_period"), name)
+        good, bad = lake.adopt(staging, name, period)
         return [
             Published(feed, period, CANONICAL, name, good),
             Published(feed, period, ERROR, error_name(name), bad),
         ]
 
-    months = map_concurrently(lake.spark, ingest_month, periods)
+    with lake.staged(feed.records(deliveries, schema, ["load_period"]), "load_period") as staging:
+        months = map_concurrently(lake.spark, publish_month, periods())
     return [dataset for month in months for dataset in month]
 
 

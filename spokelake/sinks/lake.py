@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokelake import storage
 from spokelake.functions.columns import quoted
-from spokelake.operators.split import Split, split
-from spokelake.sinks.partitioned import PartitionedTable
-from spokelake.workspace import cached
+from spokelake.operators.split import CANONICAL, ERROR, Split
+from spokelake.sinks.fan_out import Staging, staged
+from spokelake.sinks.partitioned import PartitionedTable, partition_names
+from spokelake.tables.table import Table
+from spokelake.workspace import map_concurrently
 
-RAW, CANONICAL, ERROR, HELD, STATE = "raw", "canonical", "error", "held", "state"
+RAW, HELD, STATE, TABLES = "raw", "held", "state", "tables"
 
 
 def error_name(name: str) -> str:
@@ -37,6 +40,9 @@ class Lake:
 
     With a ``database``, each dataset is also registered there as an external table, and exposed as
     a session view, under the last segment of its name.
+
+    Loads are written under ``<root>/_staging`` and renamed into place. What they replace is kept
+    under ``<root>/_replaced``.
     """
 
     spark: SparkSession
@@ -67,14 +73,16 @@ class Lake:
 
     def write(self, rows: DataFrame, zone: str, name: str) -> DataFrame:
         """Replace a dataset, and return it as stored. An empty dataset is still readable."""
-        path = self.path(zone, name)
-        writer = rows.write.format("parquet").mode("overwrite")
-        if self.database is None:
-            writer.save(path)
-            return self.spark.read.schema(rows.schema).parquet(path)
-        table = self.table_name(name)
+        if self.database is not None:
+            return self.save_table(rows.write, zone, name)
+        rows.write.parquet(self.path(zone, name), "overwrite")
+        return self.spark.read.schema(rows.schema).parquet(self.path(zone, name))
+
+    def save_table(self, writer: DataFrameWriter, zone: str, name: str) -> DataFrame:
+        """Replace a dataset and its external table, in whatever layout ``writer`` is set to."""
+        table, path = self.table_name(name), self._location(self.path(zone, name))
         self._create_database()
-        writer.option("path", self._location(path)).saveAsTable(table)
+        writer.saveAsTable(table, "parquet", "overwrite", path=path)
         return self._expose(name)
 
     def register(self, dataset: PartitionedTable, name: str) -> DataFrame:
@@ -95,10 +103,29 @@ class Lake:
         return self.write(bad.hint("rebalance"), ERROR, error_name(name))
 
     def publish(self, records: DataFrame, name: str) -> Split:
-        """Parse once, write the good and the bad records, and return both as stored."""
-        with cached(records):
-            good, bad = split(records)
-            return Split(self.write(good, CANONICAL, name), self.quarantine(bad, name))
+        """Write the good and the bad records in one pass, and return both as stored."""
+        with self.staged(records) as staging:
+            return self.adopt(staging, name)
+
+    def staged(self, rows: DataFrame, part: str | None = None) -> AbstractContextManager[Staging]:
+        """``rows`` written in one pass, apart by zone and by the column ``part``."""
+        root = self.root.rstrip("/")
+        return staged(rows, part, f"{root}/_staging", f"{root}/_replaced")
+
+    def adopt(self, staging: Staging, name: str, part: Any = None) -> Split:
+        """Make one staged part the dataset ``name`` and its ``_err``, and return both as stored."""
+        datasets = ((CANONICAL, name), (ERROR, error_name(name)))
+        return Split(*(self._adopt(staging, part, *dataset) for dataset in datasets))
+
+    def table(
+        self,
+        name: str,
+        schema: T.StructType | str,
+        partition: str | None = None,
+        ranged: Sequence[str] = (),
+    ) -> Table:
+        """A table of this lake that many writers can change at once, down to single rows."""
+        return Table.create(self.spark, self.folder(TABLES, name), schema, partition, ranged)
 
     def partitioned(
         self, zone: str, name: str, schema: T.StructType | str, partition: str
@@ -110,10 +137,21 @@ class Lake:
         self, name: str, schema: T.StructType | str, partition: str
     ) -> PartitionedSplit:
         return PartitionedSplit(
+            self,
             self.partitioned(CANONICAL, name, schema, partition),
             self.partitioned(ERROR, error_name(name), schema, partition),
         )
 
+    def _adopt(self, staging: Staging, part: Any, zone: str, name: str) -> DataFrame:
+        path, table = self.path(zone, name), self.database and self.table_name(name)
+        staging.move(zone, part, path)
+        if table is None:
+            return self.spark.read.schema(staging.schema).parquet(path)
+        self._create_database()
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.catalog.createTable(table, self._location(path), "parquet", staging.schema)
+        return self._expose(name)
+
     def _location(self, path: str) -> str:
         # The catalog would take a relative path to lie in its warehouse folder.
         return storage.qualified(self.spark, path)
@@ -134,22 +172,20 @@ class Lake:
 class PartitionedSplit:
     """A canonical and an error dataset that are partitioned alike and loaded together."""
 
+    lake: Lake
     canonical: PartitionedTable
     error: PartitionedTable
 
     def replace(self, records: DataFrame, partitions: Collection[Any]) -> None:
         """Replace the given partitions in both zones, even in a zone that receives no rows."""
-        with cached(records):
-            good, bad = split(records)
-            self.canonical.replace(good, partitions)
-            self.error.replace(self.error.compacted(bad), partitions)
+        with self.lake.staged(records, self.canonical.partition) as staging:
+            names = partition_names([*partitions, *staging.values])
+            map_concurrently(self.lake.spark, lambda name: self._move(staging, name, name), names)
 
     def write_partition(self, records: DataFrame, partition: Any) -> None:
         """Make the records the content of one partition in both zones."""
-        with cached(records):
-            good, bad = split(records)
-            self.canonical.write_partition(good, partition)
-            self.error.write_partition(bad.hint("rebalance"), partition)
+        with self.lake.staged(records.drop(self.canonical.partition)) as staging:
+            self._move(staging, None, partition)
 
     def read(self) -> Split:
         return Split(self.canonical.read(), self.error.read())
@@ -158,3 +194,7 @@ class PartitionedSplit:
         """The records of both datasets, with the ``zone`` that each lies in."""
         good, bad = self.read()
         return good.withColumn("zone", F.lit(CANONICAL)).union(bad.withColumn("zone", F.lit(ERROR)))
+
+    def _move(self, staging: Staging, part: Any, partition: Any) -> None:
+        for zone, table in ((CANONICAL, self.canonical), (ERROR, self.error)):
+            staging.move(zone, part, table.folder(partition))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokelake import storage
-from spokelake.operators.frames import empty_frame, union_all
+from spokelake.operators.frames import union_all
 from spokelake.sinks.lake import RAW, Lake, as_segment
 from spokelake.sources.csv_lines import parse_csv
 from spokelake.sources.feeds import Feed, Layout
@@ -68,25 +69,6 @@ def scan_documents(
     return parse_documents(read_text(spark, path, Layout.JSON_DOCUMENTS, schema), schema, formats)
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``folders`` below ``root``, ``path``, ``bytes`` and ``modified`` time of every file.
-
-    No content is read. Empty files and names that start with an underscore or a dot are left out.
-    """
-    if storage.exists(spark, root):
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    else:
-        files = empty_frame(spark, "path string, length bigint, modificationTime timestamp")
-    root_depth = storage.qualified(spark, root).rstrip("/").count("/") + 1
-    names = F.split("path", "/")
-    return files.select(
-        F.slice(names, root_depth + 1, F.size(names) - root_depth - 1).alias("folders"),
-        "path",
-        F.col("length").alias("bytes"),
-        F.col("modificationTime").alias("modified"),
-    )
-
-
 @dataclass(frozen=True)
 class RawFiles:
     """The raw zone of a lake: ``raw/<schema name>`` and ``raw/<feed source>/<period>/<files>``."""
@@ -112,6 +94,11 @@ class RawFiles:
         months = [month(period) for period in self.periods(feed)]
         return union_all(months or [feed.no_deliveries(spark, "load_period string")])
 
+    def scan(self, feed: Feed) -> tuple[DataFrame, Callable[[], list[str]]]:
+        """The deliveries, and a function that gives their periods."""
+        periods = self.periods(feed)
+        return self.deliveries(feed), lambda: periods
+
     def schema_path(self, name: str) -> str:
         return self.lake.folder(RAW, as_segment(name))
 

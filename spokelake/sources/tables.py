@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,6 +66,12 @@ class RawTables:
         """The feed's lines or documents, each with its ``load_period``."""
         return read_table(self.spark, self.source, feed.source)
 
+    def scan(self, feed: Feed) -> tuple[DataFrame, Callable[[], list[str]]]:
+        """The deliveries, and a function that gives their periods once an action has read them."""
+        observation, periods = Observation(), F.collect_set("load_period").alias("periods")
+        observed = self.deliveries(feed).observe(observation, periods)
+        return observed, lambda: sorted(observation.get["periods"])
+
 
 def of_period(rows: DataFrame, period: str) -> DataFrame:
     """The rows of one month. The filter passes any parsing and reaches the scan."""
