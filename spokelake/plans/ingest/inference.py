@@ -141,7 +141,8 @@ def write_drafts(fields: DataFrame, lake: Lake) -> None:
         schema = T.StructType()
         for field in found:
             schema.add(field.field_name, FIELD_TYPES.get(field.field_type, T.StringType()))
-        file = f"{as_segment(name.removesuffix('.json'))}.json"
+        # No escaped name has a plus, so "x" and "x.json" get different files.
+        file = as_segment(name) + ("" if name.endswith(".json") else "+.json")
         path = lake.folder(STATE, "schema_drafts", channel, file)
         storage.write_text(lake.spark, path, schema.add(MARKER, T.StringType()).json())
 
