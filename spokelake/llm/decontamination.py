@@ -1,17 +1,16 @@
 """Finding test items in a corpus by greedy string tiling with running Karp-Rabin (Wise, 1993).
 
-Seeds, runs of a few words that a text shares with an item, pick the pairs worth a look. Each pair
-is tiled with its longest common runs first, and no word is used twice. Tiles may lie in any order,
-so an item is found even if its sentences were shuffled or other text was put between them.
+Seeds, runs of a few words, are joined between the corpus and the items, and pick the pairs worth a
+look. Each pair is tiled with its longest common runs first, and no word is used twice. Tiles may
+lie in any order, so an item is found even if its sentences were shuffled or interrupted.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
+from bisect import bisect_left
+from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -19,18 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokelake.functions.columns import sum_or_zero
 from spokelake.llm.tables import keyed, text_key, whole_text
-from spokelake.llm.tasks import Batches, map_batches, ranges, small_batches
+from spokelake.llm.tasks import binaries, small_batches
 from spokelake.llm.words import BASE, SPACE_AND_PUNCTUATION, Words, window_hashes
-from spokelake.operators.frames import union_all
+from spokelake.operators.frames import spread
 from spokelake.operators.lookup import Lookup
-from spokelake.workspace import materialize, materialize_measuring
+from spokelake.shipping import Batches, map_batches
+from spokelake.workspace import materialize
 
-FIRST_SEARCH_LENGTH = 16
-
-_SCREEN_BITS = 24
 _MASK = 2**64 - 1
+# Where in a seed the numbers of its three bits in the screen lie.
+_SCREEN_SHIFTS = (12, 18, 24)
 _MATCH_COLUMNS = """
     text_key binary, item_id bigint, coverage double,
     tiles array<struct<item_start: bigint, text_start: bigint, length: bigint>>"""
@@ -60,124 +58,92 @@ def _running_hashes(words: Sequence[int], marked: bytearray, width: int) -> Iter
 
 
 def greedy_tiles(item: list[int], text: list[int], shortest: int) -> list[Tile]:
-    """Tiles of at least ``shortest`` words: the longest first, then the earliest in the item."""
+    """Tiles of at least ``shortest`` words: the longest first, then the earliest in the item.
+
+    The longest free match is found by bisection, and equal runs wait in a queue. So a scan takes
+    linear time, however repetitive both sides are.
+    """
     item_marked, text_marked = bytearray(len(item)), bytearray(len(text))
 
-    def common_length(at: int, start: int) -> int:
-        length, most = 0, min(len(item) - at, len(text) - start)
-        while length < most and item[at + length] == text[start + length]:
-            if item_marked[at + length] or text_marked[start + length]:
-                break
-            length += 1
-        return length
-
-    def maximal_matches(width: int) -> Iterator[Tile]:
-        places = defaultdict(list)
-        for at, value in _running_hashes(item, item_marked, width):
-            places[value].append(at)
+    def free_matches(width: int) -> Iterator[Tile]:
+        def is_free(marked: bytearray, place: int) -> bool:
+            return not (marked[place] or marked[place + width - 1])
+
+        queues = defaultdict(deque)
         for start, value in _running_hashes(text, text_marked, width):
-            for at in places.get(value, ()):
-                continues = at and start and item[at - 1] == text[start - 1]
-                if not continues or item_marked[at - 1] or text_marked[start - 1]:
-                    if (length := common_length(at, start)) >= width:
-                        yield Tile(at, start, length)
-
-    tiles, width = [], max(shortest, FIRST_SEARCH_LENGTH)
-    while item_marked.count(0) >= shortest:
-        longest: list[Tile] = []
-        for match in maximal_matches(width):
-            if not longest or match.length > longest[0].length:
-                longest = [match]
-            elif match.length == longest[0].length:
-                longest.append(match)
-        for at, start, length in sorted(longest):
-            if common_length(at, start) == length:
-                item_marked[at : at + length] = text_marked[start : start + length] = b"\1" * length
-                tiles.append(Tile(at, start, length))
-        if not longest:
-            if width == shortest:
-                break
-            width = max(shortest, width // 2)
+            queues[value].append(start)
+        for at, value in list(_running_hashes(item, item_marked, width)):
+            queue = queues[value]
+            while queue and not is_free(text_marked, queue[0]):
+                queue.popleft()
+            for start in queue if is_free(item_marked, at) else ():
+                is_same = item[at : at + width] == text[start : start + width]
+                if is_same and is_free(text_marked, start):
+                    yield Tile(at, start, width)
+                    break
+
+    tiles, widths = [], range(shortest, min(len(item), len(text)) + 1)
+    while matching := bisect_left(widths, True, key=lambda width: not any(free_matches(width))):
+        for at, start, length in free_matches(widths[matching - 1]):
+            item_marked[at : at + length] = text_marked[start : start + length] = b"\1" * length
+            tiles.append(Tile(at, start, length))
+        widths = range(shortest, min(widths[matching - 1], item_marked.count(0) + 1))
     return sorted(tiles)
 
 
-def _seeds(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every ``width`` consecutive words, and the number of the text of each word."""
-    return window_hashes(words.hashes, width) * BASE, words.owners()
+def tile_seeded(item: np.ndarray, shared: list[dict], width: int) -> list[Tile]:
+    """Tile a text of which only the ``starts`` of the seeds at the item's ``places`` are known.
+
+    That is enough: under a seed the text has the item's own words, and no tile reaches further.
+    """
+    starts = np.concatenate([seed["starts"] for seed in shared])[:, None] + np.arange(width)
+    places = np.repeat([seed["places"][0] for seed in shared], [len(x["starts"]) for x in shared])
+    offsets, firsts = np.unique(starts, return_index=True)
+    words = item[(places[:, None] + np.arange(width)).ravel()[firsts]]
+    # One word, which matches none, stands for each gap.
+    gaps = np.flatnonzero(np.diff(offsets) > 1) + 1
+    offsets, words = (np.insert(values, gaps, 0).tolist() for values in (offsets, words))
+    tiles = greedy_tiles(item.tolist(), words, width)
+    return [tile._replace(text_start=offsets[tile.text_start]) for tile in tiles]
 
 
 @dataclass(frozen=True)
-class SeedIndex:
-    """The build side of the seed join: the seeds of some items in order, and where they stand."""
+class _Screen:
+    """A Bloom filter of the items' seeds, which keeps nearly all others out of the join."""
 
-    item_ids: list[int | None]
-    words: Words
-    owners: np.ndarray
-    seeds: np.ndarray
-    places: np.ndarray
-    screen: np.ndarray
-    width: int
+    words: np.ndarray
 
     @classmethod
-    def of(cls, item_ids: list[int | None], texts: pa.Array, width: int) -> SeedIndex:
-        words = Words.of(texts, SPACE_AND_PUNCTUATION)
-        seeds, owners = _seeds(words, width)
-        places = np.flatnonzero(owners[: len(seeds)] == owners[width - 1 :])
-        places = places[np.argsort(seeds[places], kind="stable")]
-        screen = np.zeros(2**_SCREEN_BITS, bool)
-        screen[seeds[places] >> 64 - _SCREEN_BITS] = True
-        return cls(item_ids, words, owners, seeds[places], places, screen, width)
-
-    def matches(self, texts: pa.Array, threshold: float) -> Iterator[tuple]:
-        """The text's number, the item's id, the coverage and the tiles of each covered item."""
-        if not len(self.seeds):
-            return
-        words = Words.of(texts, SPACE_AND_PUNCTUATION)
-        seeds, owners = _seeds(words, self.width)
-        hits = np.flatnonzero(self.screen[seeds >> 64 - _SCREEN_BITS])
-        hits = hits[owners[hits] == owners[hits + self.width - 1]]
-        nearest = self.seeds.take(self.seeds.searchsorted(seeds[hits]), mode="clip")
-        hits = hits[nearest == seeds[hits]]
-        numbers, firsts = np.unique(owners[hits], return_index=True)
-        for number, of_text in zip(numbers.tolist(), np.split(hits, firsts[1:])):
-            for item in self._coverable(np.unique(seeds[of_text]), threshold):
-                own = self.words.of_text(item)
-                is_shared = np.isin(seeds[of_text], window_hashes(own, self.width) * BASE)
-                starts = of_text[is_shared] - words.bounds[number]
-                tiles = self._tile(own, words.of_text(number), starts)
-                coverage = sum(tile.length for tile in tiles) / len(own)
-                if coverage >= threshold:
-                    yield number, self.item_ids[item], coverage, tiles
-
-    def _coverable(self, seeds: np.ndarray, threshold: float) -> np.ndarray:
-        """The items of which these seeds touch enough words. No tiling can cover more."""
-        first, last = (self.seeds.searchsorted(seeds, side) for side in ("left", "right"))
-        places = self.places[ranges(first, last - first)]
-        touched = np.unique(places[:, None] + np.arange(self.width))
-        items, counts = np.unique(self.owners[touched], return_counts=True)
-        lengths = self.words.bounds[items + 1] - self.words.bounds[items]
-        return items[counts / lengths >= threshold]
-
-    def _tile(self, item: np.ndarray, text: np.ndarray, starts: np.ndarray) -> list[Tile]:
-        """Tile only the words under seeds; one word, which can match none, stands for each gap."""
-        seeded = np.unique(starts[:, None] + np.arange(self.width))
-        kept = np.union1d(seeded, seeded[seeded + 1 < len(text)] + 1)
-        words = np.where(np.isin(kept, seeded), text[kept], 0)
-        tiles = greedy_tiles(item.tolist(), words.tolist(), self.width)
-        return [tile._replace(text_start=int(kept[tile.text_start])) for tile in tiles]
-
-
-@dataclass
-class _BenchmarkPart:
-    """Items as they are broadcast. Their index is much larger, so each worker builds its own."""
-
-    item_ids: list[int | None]
-    texts: list[str]
-    width: int
-
-    @cached_property
-    def index(self) -> SeedIndex:
-        return SeedIndex.of(self.item_ids, pa.array(self.texts, pa.string()), self.width)
+    def of(cls, seeds: DataFrame, count: int, max_bytes: int) -> _Screen:
+        """The screen of ``count`` values of ``seed``. At ``max_bytes`` it only gets fuller."""
+        bits = max(1, min(64 * count, max_bytes // 8).bit_length() - 1)
+        mask = " | ".join(f"shiftleft(1L, int(seed >> {shift} & 63))" for shift in _SCREEN_SHIFTS)
+        by_word = seeds.groupBy(F.shiftrightunsigned("seed", 64 - bits))
+        places, masks = by_word.agg(F.expr(f"bit_or({mask})")).toArrow().columns
+        words = np.zeros(2**bits, np.int64)
+        words[places.to_numpy()] = masks.to_numpy()
+        return cls(words.view(np.uint64))
+
+    def passing(self, seeds: np.ndarray) -> np.ndarray:
+        """The places of all the seeds that an item has, and of a few others."""
+        words = self.words.take((seeds >> 65 - len(self.words).bit_length()).view(np.int64))
+        places = np.flatnonzero(words)
+        for shift in _SCREEN_SHIFTS:
+            places = places[words[places] >> (seeds[places] >> shift & 63) & 1 == 1]
+        return places
+
+
+def seeds_of(words: Words, width: int, screen: _Screen | None = None) -> pa.RecordBatch:
+    """Each text's ``number`` with each distinct ``seed`` of it, and where that ``starts``."""
+    seeds = (window_hashes(words.hashes, width) + np.uint64(width)) * BASE
+    places = screen.passing(seeds) if screen else np.arange(len(seeds))
+    owners = words.bounds.searchsorted(places, "right") - 1
+    inside = np.flatnonzero(places + width <= words.bounds[owners + 1])
+    order = inside[np.lexsort((seeds[places[inside]], owners[inside]))]
+    places, owners, seeds = places[order], owners[order], seeds[places[order]].view(np.int64)
+    firsts = np.flatnonzero(np.diff(owners, prepend=-1) | np.diff(seeds, prepend=0))
+    starts = pa.ListArray.from_arrays(np.append(firsts, len(places)), places - words.bounds[owners])
+    return pa.record_batch({"number": owners[firsts], "seed": seeds[firsts], "starts": starts})
 
 
 def covered_items(
@@ -185,49 +151,87 @@ def covered_items(
     benchmark: DataFrame,
     threshold: float = 0.5,
     shortest_tile: int = 4,
-    index_bytes: int = 16 * 2**20,
+    index_bytes: int = 32 * 2**20,
 ) -> DataFrame:
     """Each item of which a document's tiles cover at least ``threshold`` of the words.
 
     Returns the document's ``text_key``, the ``item_id``, the ``coverage`` and the ``tiles``. Case
-    and punctuation are ignored. Null and empty texts, and items shorter than ``shortest_tile``
-    words, match nothing. Repeated documents give repeated rows; repeated items count once.
+    and punctuation are ignored. An item shorter than ``shortest_tile`` words is matched whole. Null
+    and empty texts and items match nothing. Repeated texts and repeated items count once.
 
-    The corpus is not shuffled. The benchmark is measured, and broadcast in parts of about
-    ``index_bytes`` of text, with one scan of the corpus for each part.
+    The corpus is scanned once, for a benchmark of any size. Only the seeds that pass a screen of at
+    most ``index_bytes`` leave that scan, and no text is shuffled.
     """
-    items, seen = materialize_measuring(
-        benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct(),
-        bytes=sum_or_zero(F.octet_length("text") + 16),
+    items = Lookup.of(_item_words(benchmark, shortest_tile), widths=F.collect_set("width"))
+    widths = items.metrics["widths"]
+    seeds = Lookup.of(_item_seeds(items.rows, widths), count=F.count("*"))
+    screen = _Screen.of(seeds.rows, seeds.metrics["count"], index_bytes)
+    hits = materialize(_corpus_seeds(documents, widths, screen))
+    pairs = (
+        seeds.join(hits, "seed", "inner")
+        .groupBy("text_key", "item", "seed_share")
+        .agg(F.collect_set(F.struct("places", "starts")).alias("shared"))
     )
-    parts = max(1, math.ceil(seen["bytes"] / index_bytes))
-    texts = documents.select(text_key().alias("text_key"), whole_text().alias("text"))
-    context = documents.sparkSession.sparkContext
-
-    def scan(part: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        shared = context.broadcast(
-            _BenchmarkPart([row.item_id for row in own], [row.text for row in own], shortest_tile)
-        )
-
-        def match(batches: Batches) -> Batches:
-            for batch in small_batches(batches, "text"):
-                if found := list(shared.value.index.matches(batch["text"], threshold)):
-                    numbers, item_ids, coverages, tiles = map(list, zip(*found))
-                    yield pa.record_batch(
-                        {
-                            "text_key": batch["text_key"].take(numbers),
-                            "item_id": pa.array(item_ids, pa.int64()),
-                            "coverage": coverages,
-                            "tiles": pa.array(tiles, pa.list_(_TILE)),
-                        }
-                    )
-
-        matches = materialize(map_batches(texts, match, _MATCH_COLUMNS))
-        shared.destroy()
-        return matches
-
-    return union_all(map(scan, range(parts)))
+    most_coverage = F.size(F.flatten("shared.places")) * F.col("seed_share")
+    promising = pairs.where(most_coverage >= threshold - 1e-9)
+    candidates = items.derive(lambda rows: rows.drop("text")).join(promising, "item", "inner")
+    tiled = map_batches(spread(candidates, "text_key", "item"), _tile, _MATCH_COLUMNS)
+    return materialize(tiled.where(F.col("coverage") >= threshold))
+
+
+def _item_words(benchmark: DataFrame, shortest_tile: int) -> DataFrame:
+    """Each distinct item that has ``words``, with a number ``item`` and the ``width`` of a seed."""
+
+    def hash_words(batches: Batches) -> Batches:
+        for batch in small_batches(batches, "text"):
+            words = Words.of(batch["text"], SPACE_AND_PUNCTUATION)
+            yield batch.append_column("words", binaries(words.hashes, words.bounds))
+
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+    hashed = map_batches(items, hash_words, "item_id bigint, text string, words binary")
+    width = f"least(length(words) div 8, {shortest_tile}) AS width"
+    return hashed.selectExpr("*", "monotonically_increasing_id() AS item", width).where("width > 0")
+
+
+def _item_seeds(items: DataFrame, widths: list[int]) -> DataFrame:
+    """Each ``seed`` of each ``item``, its ``places``, and the share of the words that it spans."""
+    keys = F.expr("struct(item, width, 8 * width / length(words) AS seed_share) AS key")
+    seeds = _seed_rows(items.select(keys, "text"), widths).where("width = key.width")
+    return seeds.selectExpr("seed", "key.item", "key.seed_share", "starts AS places")
+
+
+def _corpus_seeds(documents: DataFrame, widths: list[int], screen: _Screen) -> DataFrame:
+    texts = documents.select(text_key().alias("key"), whole_text().alias("text"))
+    return _seed_rows(texts, widths, screen).selectExpr("key AS text_key", "seed", "starts")
+
+
+def _seed_rows(texts: DataFrame, widths: list[int], screen: _Screen | None = None) -> DataFrame:
+    """:func:`seeds_of` for each ``width``, with the ``key`` that comes with each ``text``."""
+    shared = texts.sparkSession.sparkContext.broadcast(screen)
+
+    def seed(batches: Batches) -> Batches:
+        for batch in small_batches(batches, "text"):
+            words = Words.of(batch["text"], SPACE_AND_PUNCTUATION)
+            for width in widths:
+                found = seeds_of(words, width, shared.value)
+                keys = batch["key"].take(found["number"])
+                columns = [keys, np.full(len(found), width), found["seed"], found["starts"]]
+                yield pa.record_batch(columns, ["key", "width", "seed", "starts"])
+
+    key = texts.schema["key"].dataType.simpleString()
+    return map_batches(texts, seed, f"key {key}, width bigint, seed bigint, starts array<bigint>")
+
+
+def _tile(batches: Batches) -> Batches:
+    for batch in batches:
+        tilings, coverages = [], []
+        for pair in map(pa.StructScalar.as_py, batch.to_struct_array()):
+            item = np.frombuffer(pair["words"], np.uint64)
+            tilings.append(tile_seeded(item, pair["shared"], pair["width"]))
+            coverages.append(sum(tile.length for tile in tilings[-1]) / len(item))
+        found = [pa.array(coverages, pa.float64()), pa.array(tilings, pa.list_(_TILE))]
+        names = ["text_key", "item_id", "coverage", "tiles"]
+        yield pa.record_batch([batch["text_key"], batch["item_id"], *found], names)
 
 
 def mark_contaminated(documents: DataFrame, matches: DataFrame) -> DataFrame:

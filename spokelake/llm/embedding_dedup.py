@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
-from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokelake import storage
 from spokelake.llm import tasks
 from spokelake.llm.hnsw import WAVE, Graph, pair_products
 from spokelake.operators.components import connected_components
 from spokelake.operators.lookup import Lookup
-from spokelake.workspace import fresh_folder, materialize
+from spokelake.shipping import Batches, map_batches, ship_package
+from spokelake.workspace import materialize, scratch_folder
 
 _SEARCH_COLUMNS = """
     beam bigint, recall double, forest array<struct<src: bigint, dst: bigint, links: bigint>>"""
@@ -68,15 +69,12 @@ class _Shard:
 
     @classmethod
     def load(cls, path: str) -> _Shard:
-        with tasks.open_file(path) as file:
-            nodes, copies, vectors, hubs, *layers = np.load(BytesIO(file.read())).values()
+        nodes, copies, vectors, hubs, *layers = tasks.load_arrays(path)
         return cls(nodes, copies, vectors, Graph(_units(vectors).astype(np.float32), hubs, layers))
 
     def store(self, path: str) -> None:
-        arrays = BytesIO()
-        np.savez(arrays, self.nodes, self.copies, self.vectors, self.graph.hubs, *self.graph.layers)
-        with tasks.new_file(path) as file:
-            file.write(arrays.getbuffer())
+        graph = self.graph
+        tasks.store_arrays(path, self.nodes, self.copies, self.vectors, graph.hubs, *graph.layers)
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:
@@ -138,8 +136,7 @@ def _link(low: _Shard, high: _Shard, search: Search) -> pa.RecordBatch:
         cosines = pair_products(vectors, left, vectors, right) / (norms[left] * norms[right])
         forest.add(left[cosines >= search.threshold], right[cosines >= search.threshold])
     beams, recalls = zip(*audits)
-    edges = forest.edges().to_struct_array()
-    listed = pa.ListArray.from_arrays([0, len(edges)], edges)
+    listed = tasks.as_one_list(forest.edges().to_struct_array())
     return pa.record_batch({"beam": [max(beams)], "recall": [min(recalls)], "forest": listed})
 
 
@@ -212,7 +209,7 @@ class EmbeddingLinks:
     @cached_property
     def _searches(self) -> DataFrame:
         spark, search = self._rows.sparkSession, self._search
-        folder = fresh_folder(spark, "graphs")
+        folder = storage.qualified(spark, scratch_folder(spark))
 
         def search_own(rows: pa.Table) -> pa.Table:
             shard = _Shard.build(rows, search)
@@ -220,7 +217,7 @@ class EmbeddingLinks:
                 shard.store(f"{folder}/{rows['group'][0]}-{rows['shard'][0]}.npz")
             return pa.table(_link(shard, shard, search))
 
-        def search_across(batches: tasks.Batches) -> tasks.Batches:
+        def search_across(batches: Batches) -> Batches:
             for pair in (row for batch in batches for row in batch.to_pylist()):
                 paths = (f"{folder}/{pair['group']}-{pair[end]}.npz" for end in ("low", "high"))
                 yield _link(*map(_Shard.load, paths), search)
@@ -233,7 +230,7 @@ class EmbeddingLinks:
         )
         # A search is far more work than its bytes show, so small partitions must not be merged.
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        tasks.ship_package(spark)
+        ship_package(spark)
         by_shard = dealt.repartition(partitions, "group", "shard").groupBy("group", "shard")
         own = materialize(by_shard.applyInArrow(search_own, _SEARCH_COLUMNS))
         pairs = (
@@ -243,4 +240,4 @@ class EmbeddingLinks:
             .selectExpr("*", "explode(sequence(0, high - 1)) AS low")
             .repartition(partitions, "group", "low", "high")
         )
-        return own.union(materialize(tasks.map_batches(pairs, search_across, _SEARCH_COLUMNS)))
+        return own.union(materialize(map_batches(pairs, search_across, _SEARCH_COLUMNS)))

@@ -7,22 +7,26 @@ a sequence keeps taking the example whose demands point most nearly along its re
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokelake.llm.tables import whole_text
-from spokelake.llm.tasks import Batches, binaries, map_batches, ship_package, small_batches
+from spokelake.llm.tasks import binaries, small_batches
 from spokelake.llm.tokens import BATCH_BYTES, shared_encoder
+from spokelake.shipping import Batches, map_batches, ship_package
 from spokelake.workspace import materialize_measuring
 
 PIECE_COLUMNS = """
     doc_id bigint, start bigint, length bigint, loss_tokens bigint, doc_tokens bigint, ids binary"""
 
+_SEGMENT_FIELDS = ("offset", "length", "loss_tokens", "doc_id", "start")
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -38,25 +42,46 @@ class Limits:
 
 
 def cut_into_pieces(
-    documents: DataFrame, tokenizer: str, end_id: int, limits: Limits, prompt: str | None = None
+    documents: DataFrame,
+    tokenizer: str,
+    end_id: int,
+    limits: Limits,
+    prompt: str | None = None,
+    opening_tokens: int = 0,
 ) -> DataFrame:
     """Each document's ids and then ``end_id``, in consecutive pieces that each fit a sequence.
 
     ``ids`` are little-endian unsigned 32-bit integers. The ids of the column ``prompt``, if one is
-    named, come first and bear no loss; a piece's ``loss_tokens`` are always its last ones. A null
-    or empty text gives the end id alone. Repeated rows and null ids are cut like any other.
+    named, come first. They bear no loss, and neither do the text's first ``opening_tokens``; so a
+    piece's ``loss_tokens`` are always its last ones. A null or empty text gives the end id alone.
+    Repeated rows and null ids are cut like any other.
     """
-    encoder = shared_encoder(documents.sparkSession, tokenizer)
+    cut = _cutter(documents.sparkSession, tokenizer, end_id, limits, opening_tokens)
+    return map_batches(_texts(documents, prompt), cut, PIECE_COLUMNS)
+
+
+def _texts(documents: DataFrame, prompt: str | None) -> DataFrame:
+    return documents.select(
+        F.col("doc_id").cast("long"),
+        whole_text().alias("text"),
+        (whole_text(prompt) if prompt else F.lit("")).alias("prompt"),
+    )
+
+
+def _cutter(
+    spark: SparkSession, tokenizer: str, end_id: int, limits: Limits, opening_tokens: int
+) -> Callable[[Batches], Batches]:
+    encoder = shared_encoder(spark, tokenizer)
 
     def cut(batches: Batches) -> Batches:
         for batch in small_batches(batches, "text", BATCH_BYTES):
             ids, bounds = encoder().encode(batch["text"], end_id)
             prompt_ids, prompt_bounds = encoder().encode(batch["prompt"])
-            masked = np.diff(prompt_bounds)
+            prompted = np.diff(prompt_bounds)
             if len(prompt_ids):
-                ids = np.insert(ids, np.repeat(bounds[:-1], masked), prompt_ids)
+                ids = np.insert(ids, np.repeat(bounds[:-1], prompted), prompt_ids)
                 bounds = bounds + prompt_bounds
-            totals = np.diff(bounds)
+            totals, masked = np.diff(bounds), prompted + opening_tokens
             row, start, length, loss = np.array(list(_cuts(totals, masked, limits))).T
             pieces = binaries(ids, np.append(bounds[row] + start, len(ids)))
             yield pa.record_batch(
@@ -64,12 +89,7 @@ def cut_into_pieces(
                 ["doc_id", "start", "length", "loss_tokens", "doc_tokens", "ids"],
             )
 
-    texts = documents.select(
-        F.col("doc_id").cast("long"),
-        whole_text().alias("text"),
-        (whole_text(prompt) if prompt else F.lit("")).alias("prompt"),
-    )
-    return map_batches(texts, cut, PIECE_COLUMNS)
+    return cut
 
 
 def _cuts(totals: np.ndarray, masked: np.ndarray, limits: Limits):
@@ -159,10 +179,56 @@ def pack(examples: DataFrame, limits: Limits = Limits(), pool_size: int = 8192)
 
 def assemble(packed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
     """One row per sequence of packed pieces: its padded ``ids``, and its ``segments`` in order."""
-    fields = ("offset", "length", "loss_tokens", "doc_id", "start")
-    pieces = F.array_sort(F.collect_list(F.struct(*fields, "ids")))
+    pieces = F.array_sort(F.collect_list(F.struct(*_SEGMENT_FIELDS, "ids")))
     ids = F.aggregate(pieces["ids"], F.lit(b""), lambda joined, more: F.concat(joined, more))
     return packed.groupBy("sequence_id").agg(
         F.rpad(ids, 4 * limits.tokens, pad_id.to_bytes(4, "little")).alias("ids"),
         F.transform(pieces, lambda piece: piece.dropFields("ids")).alias("segments"),
     )
+
+
+def training_sequences(
+    documents: DataFrame,
+    tokenizer: str,
+    end_id: int,
+    limits: Limits,
+    prompt: str | None = None,
+    opening_tokens: int = 0,
+    pad_id: int = 0,
+    pool_size: int = 1024,
+) -> DataFrame:
+    """Cut, pack and assemble in one pass, in which no id is shuffled or stored on the way.
+
+    Rows are as :func:`assemble` gives them. A pool is a task's next ``pool_size`` or so pieces,
+    so documents that are sorted by length pack better through :func:`pack`, which mixes them.
+    """
+    cut = _cutter(documents.sparkSession, tokenizer, end_id, limits, opening_tokens)
+
+    def pack_pools(batches: Batches) -> Batches:
+        pool = []
+        for pieces in cut(batches):
+            pool.append(pieces)
+            if sum(map(len, pool)) >= pool_size:
+                yield _sequences_of(pa.concat_batches(pool), limits, pad_id)
+                pool = []
+        if pool:
+            yield _sequences_of(pa.concat_batches(pool), limits, pad_id)
+
+    segment = ", ".join(f"{name} bigint" for name in _SEGMENT_FIELDS)
+    columns = f"ids binary, segments array<struct<{segment}>>"
+    sequences = map_batches(_texts(documents, prompt), pack_pools, columns)
+    return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
+
+
+def _sequences_of(pool: pa.RecordBatch, limits: Limits, pad_id: int) -> pa.RecordBatch:
+    demands = (pool[name].to_numpy() for name in ("length", "loss_tokens"))
+    sequences, offsets = place_by_dot_product(*demands, limits)
+    padded = np.full((sequences.max() + 1, limits.tokens), pad_id, "<u4")
+    for sequence, offset, piece in zip(sequences, offsets, pool["ids"]):
+        ids = np.frombuffer(piece.as_buffer(), "<u4")
+        padded[sequence, offset : offset + len(ids)] = ids
+    placed = pool.append_column("offset", pa.array(offsets)).select(_SEGMENT_FIELDS)
+    segments = placed.take(np.lexsort((offsets, sequences))).to_struct_array()
+    firsts = np.append(0, np.cumsum(np.bincount(sequences)))
+    ids = binaries(padded.ravel(), np.arange(len(padded) + 1) * limits.tokens)
+    return pa.record_batch({"ids": ids, "segments": pa.ListArray.from_arrays(firsts, segments)})

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from spokelake.llm import tasks
 from spokelake.llm.tables import whole_text
-from spokelake.llm.tasks import Batches, map_batches
 from spokelake.llm.words import BASE, Words, mix, window_hashes
 from spokelake.operators.lookup import Lookup
+from spokelake.shipping import Batches, map_batches, ship_package
 
 FEATURE_BITS = 20
 FOLDS = 3
@@ -101,7 +101,7 @@ class QualityModel:
 
     def scorer(self, spark: SparkSession) -> Callable[[str], Column]:
         """A function from a text column's name to the probability of label 1; null is empty."""
-        tasks.ship_package(spark)
+        ship_package(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")
@@ -196,14 +196,15 @@ def train(
     """Fit a model to the texts of ``documents`` that have a ``label`` of 0 or 1 in ``labels``.
 
     The sample is the ``max_examples`` ids with the smallest hashes, less the last ones if their
-    texts exceed ``max_bytes``; texts are whole. Null ids, other labels, and ids with both labels
-    are left out. Of several texts under one id, one is used. Without examples every score is 0.5.
-    One task fits the sample, and only the model comes back to the application.
+    texts exceed ``max_bytes``; texts are whole. Null ids, other labels, ids with both labels and
+    texts that exceed ``max_bytes`` alone are left out. Of several texts under one id, one is used.
+    Without examples every score is 0.5. One task fits the sample, and only the model comes back.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1)).groupBy("doc_id")
     agreed = known.agg(F.min("label").cast("int").alias("label"), F.max("label").alias("most"))
     drawn = agreed.where("label = most").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = documents.select("doc_id", whole_text().alias("text"))
+    texts = texts.where(F.octet_length("text") <= max_bytes)
     labelled = Lookup.of(drawn.drop("most")).join(texts, "doc_id", "inner")
 
     def featurize(batches: Batches) -> Batches:

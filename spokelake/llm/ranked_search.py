@@ -10,7 +10,6 @@ Neither texts nor postings are shuffled, so a term that every document holds cos
 from __future__ import annotations
 
 import math
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,9 +23,10 @@ from spokelake.functions.columns import sum_or_zero
 from spokelake.functions.text import lower_ascii
 from spokelake.llm.query_sharing import SharingDag
 from spokelake.llm.tables import whole_text
-from spokelake.llm.tasks import Batches, binaries, keep_best, map_batches, small_batches, value_bytes
+from spokelake.llm.tasks import binaries, keep_best, small_batches, value_bytes
 from spokelake.operators.frames import empty_frame, union_all
 from spokelake.operators.ranks import top_per_key
+from spokelake.shipping import Batches, map_batches
 from spokelake.workspace import materialize, materialize_measuring
 
 # Anything but ASCII control characters, blanks and punctuation.
@@ -34,11 +34,7 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 # For each byte, itself as part of a term, with A to Z lowered; 0 if it parts terms.
 _TERM_BYTES = np.array(
-    [
-        ord(bytes([code]).lower()) * (code > 127 or chr(code) in string.ascii_letters + string.digits)
-        for code in range(256)
-    ],
-    np.uint8,
+    [code * (code > 127 or chr(code).isalnum()) for code in bytes(range(256)).lower()], np.uint8
 )
 _ACCUMULATOR_CELLS = 2**22
 _HIT_COLUMNS = "item_id bigint, doc_id bigint, score bigint"
@@ -102,7 +98,8 @@ def search(
         documents=sum_or_zero("documents"),
         total_length=sum_or_zero("length"),
     )
-    batches = math.ceil(max(1, seen["bytes"] / sizes.batch_bytes, seen["items"] / sizes.batch_items))
+    fills = seen["bytes"] / sizes.batch_bytes, seen["items"] / sizes.batch_items
+    batches = math.ceil(max(1, *fills))
     leaves = materialize(_shared_term_sets(asked, _weights(segments, corpus["documents"]), batches))
 
     def best(hits: DataFrame) -> DataFrame:
@@ -131,7 +128,9 @@ def _index(documents: DataFrame, vocabulary: pa.ChunkedArray | None, limit: int)
     return map_batches(texts, index, _SEGMENT_COLUMNS)
 
 
-def _segment(ids: np.ndarray, texts: pa.Array, vocabulary: pa.ChunkedArray | None) -> pa.RecordBatch:
+def _segment(
+    ids: np.ndarray, texts: pa.Array, vocabulary: pa.ChunkedArray | None
+) -> pa.RecordBatch:
     data, offsets = value_bytes(texts)
     data = _TERM_BYTES.take(data)
     inside = data != 0
@@ -209,17 +208,17 @@ class _QueryBatch:
         def numbers(name: str, kind: type = np.int64) -> np.ndarray:
             return np.frombuffer(segment[name].as_buffer(), kind).astype(np.int64)
 
-        ids = numbers("doc_ids")
+        ids, counts = numbers("doc_ids"), numbers("counts", np.int32)
         known = pc.index_in(segment["terms"].values, self.terms).fill_null(-1).to_numpy()
         terms = known[numbers("codes", np.int32)]
         owners = np.repeat(np.arange(len(ids)), numbers("sizes"))
-        terms, owners, counts = (x[terms >= 0] for x in (terms, owners, numbers("counts", np.int32)))
+        terms, owners, counts = (values[terms >= 0] for values in (terms, owners, counts))
         norms = self.bm25.norms(numbers("lengths"), self.documents, self.total_length)
         impacts = self.weights[terms] * self.bm25.saturations(counts, norms[owners])
         width = max(1, _ACCUMULATOR_CELLS // (self.dag.nodes + len(self.dag.inputs)))
         for first in range(0, len(ids), width):
-            some, own = ids[first : first + width], slice(*owners.searchsorted([first, first + width]))
-            leaves = self.leaves[terms[own]]
+            own = slice(*owners.searchsorted([first, first + width]))
+            some, leaves = ids[first : first + width], self.leaves[terms[own]]
             yield some, self.dag.sums(leaves, owners[own] - first, impacts[own], len(some))
 
 

@@ -31,7 +31,7 @@ _NODE = ["backward", "size", "node"]
 
 
 def word_occurrences(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``word`` for each run of letters, with A to Z lowered. Null texts have none."""
+    """``doc_id`` and ``word`` for each run of letters, with A to Z lowered. Null has none."""
     runs = F.explode(F.regexp_extract_all(whole_text(), F.lit(LETTER_RUN), 0)).alias("run")
     # Translating is many times slower than lowering, which is the same for ASCII.
     is_ascii = F.octet_length("run") == F.length("run")

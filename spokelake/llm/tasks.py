@@ -1,26 +1,19 @@
-"""What Python tasks have in common: getting this package, Arrow batches, and binary files."""
+"""What Python tasks have in common: Arrow batches, running results, and binary files."""
 
 from __future__ import annotations
 
 import posixpath
 import uuid
-import weakref
-import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from io import BytesIO
-from pathlib import Path
 from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
 
-from spokelake import storage
-from spokelake.workspace import fresh_folder
-
-Batches = Iterator[pa.RecordBatch]
+from spokelake.shipping import Batches
 
 _ARROW_TYPES = {
     "int": pa.int32(),
@@ -29,28 +22,6 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
 }
-_SHIPPED: weakref.WeakSet = weakref.WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make spokelake importable on the executors, once per application."""
-    if spark.sparkContext in _SHIPPED:
-        return
-    package, archive = Path(__file__).resolve().parents[1], BytesIO()
-    if package.is_dir():
-        with zipfile.ZipFile(archive, "w") as zipped:
-            for file in sorted(package.rglob("*.py")):
-                zipped.write(file, file.relative_to(package.parent))
-        path = fresh_folder(spark, "package") + ".zip"
-        storage.write_bytes(spark, path, archive.getvalue())
-        spark.sparkContext.addPyFile(storage.qualified(spark, path))
-    _SHIPPED.add(spark.sparkContext)
-
-
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function of this package."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
 
 
 def batch_of(rows: Sequence[tuple], columns: str) -> pa.RecordBatch:
@@ -78,6 +49,11 @@ def binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def as_one_list(values: pa.Array) -> pa.Array:
+    """A column of one row, which lists all of ``values``."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def stretches(bounds: np.ndarray, limit: int) -> Iterator[slice]:
     """Runs of consecutive values that together take at most ``limit``. A larger value is alone."""
     first = 0
@@ -163,3 +139,16 @@ def new_file(path: str) -> Iterator[pa.NativeFile]:
     with file_system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
         yield stream
     file_system.move(draft, location)
+
+
+def store_arrays(path: str, *arrays: np.ndarray) -> None:
+    """Write an index that many later tasks will read, so that no shuffle has to copy it to each."""
+    packed = BytesIO()
+    np.savez(packed, *arrays)
+    with new_file(path) as file:
+        file.write(packed.getbuffer())
+
+
+def load_arrays(path: str) -> list[np.ndarray]:
+    with open_file(path) as file:
+        return list(np.load(BytesIO(file.read())).values())

@@ -3,37 +3,68 @@
 Vectors in id order are cut into blocks, each with its own forward index and the extremes of every
 term. Summed over a query's terms, those bound any score in the block. A query visits blocks from
 the highest bound down, and stops when the bounds fall below its k-th score.
+
+The blocks of an id range make a segment, which is built and stored once, so every vector is
+shuffled once however many queries there are. A query first searches the segment of its own id. The
+k-th score from there goes along to the others, and one that can't beat it is never opened.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokelake.llm.tasks import ship_package
+from spokelake import storage
+from spokelake.llm.tasks import as_one_list, keep_best, load_arrays, store_arrays
+from spokelake.operators.lookup import Lookup
 from spokelake.operators.ranks import top_per_key
-from spokelake.workspace import materialize, materialize_measuring
+from spokelake.shipping import Batches, map_batches
+from spokelake.workspace import materialize_measuring, scratch_folder
+
+SEGMENTS_PER_TASK = 64
 
-# Between vectors whose squared lengths stay below this, every score fits 64 bits.
-LARGEST_SQUARED_LENGTH = 9e18
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
+_HIT_COLUMNS = "query_id bigint, vec_id bigint, score bigint"
+_SEED_COLUMNS = f"segment bigint, batches bigint, hits array<struct<{_HIT_COLUMNS}>>"
 
 
 def quantized(name: str, scale: float) -> Column:
-    """``floor(scale * x)`` for each component; null if one is null, not finite or too large."""
+    """``floor(scale * x)`` for each component, of any size; null if one is null or not finite."""
     scaled = F.transform(name, lambda component: component.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, value: total + value * value)
-    floors = F.transform(scaled, lambda value: F.floor(value))
-    return F.when(squared_length < LARGEST_SQUARED_LENGTH, floors)
+    # Larger doubles are whole already, and may not fit the long that ``floor`` returns.
+    floors = F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**52, F.floor(x)).otherwise(x))
+    return F.when(F.forall(scaled, lambda x: F.abs(x) < math.inf), floors)
+
+
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The exact inner products of rows of whole numbers, held at the ends of 64 bits."""
+    terms = min(left.shape[1], right.shape[1])
+    left, right = left[:, :terms], right[:, :terms]
+    doubles = [np.asarray(side, float) for side in (left, right)]
+    if terms * math.prod(float(np.abs(side).max(initial=0)) for side in doubles) < 2**52:
+        return (doubles[0] @ doubles[1].T).astype(np.int64)
+    whole = np.frompyfunc(int, 1, 1)
+    return (whole(left) @ whole(right).T).clip(_LOWEST, _HIGHEST).astype(np.int64)
+
+
+def _bounds(queries: np.ndarray, maxima: np.ndarray, minima: np.ndarray) -> np.ndarray:
+    """For each query and each row of extremes, the highest score of any vector between them."""
 
+    def interleaved(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return np.stack([first, second], axis=2).reshape(len(first), 2 * first.shape[1])
 
-@dataclass(frozen=True)
-class BlockIndex:
+    signed = interleaved(np.maximum(queries, 0), np.minimum(queries, 0))
+    return _products(signed, interleaved(maxima, minima))
+
+
+class BlockIndex(NamedTuple):
     """Vectors in id order, with the largest and smallest value of each term in each block."""
 
     ids: np.ndarray
@@ -49,16 +80,25 @@ class BlockIndex:
         extremes = (extreme.reduceat(forward, firsts) for extreme in (np.maximum, np.minimum))
         return cls(ids[order], forward, block_size, *extremes)
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, int]:
+    def store(self, path: str) -> None:
+        """Write the segment, and beside it the extremes of all its blocks together."""
+        first = np.arange(len(self.maxima))[:1]
+        extremes = np.maximum.reduceat(self.maxima, first), np.minimum.reduceat(self.minima, first)
+        store_arrays(f"{path}.extremes", *extremes)
+        store_arrays(path, *self)
+
+    def search(
+        self, ids: np.ndarray, queries: np.ndarray, k: int, kth: np.ndarray | None = None
+    ) -> tuple[np.ndarray, int]:
         """Rows of query number, id and score for each query's best ``k``; and the blocks scored.
 
-        Queries advance together in waves of doubling width, so that each block is scored for all
-        the queries that want it with one matrix product.
+        Scores below a query's ``kth`` are not looked for. Queries advance together in waves of
+        doubling width, so that each block is scored for all that want it with one matrix product.
         """
-        bounds = np.maximum(queries, 0) @ self.maxima.T + np.minimum(queries, 0) @ self.minima.T
-        order = np.argsort(-bounds, axis=1, kind="stable")
+        bounds = _bounds(queries, self.maxima, self.minima)
+        order = np.argsort(~bounds, axis=1, kind="stable")
         bounds = np.take_along_axis(bounds, order, axis=1)
-        kth = np.full(len(queries), np.iinfo(np.int64).min)
+        kth = np.full(len(queries), _LOWEST) if kth is None else kth.copy()
         best, visited, scored = np.empty((0, 3), np.int64), 0, 0
         while True:
             wave = slice(visited, 2 * visited + 1)
@@ -71,45 +111,32 @@ class BlockIndex:
             for visits in np.split(by_block, np.flatnonzero(np.diff(blocks[by_block])) + 1):
                 asking, first = askers[visits], blocks[visits[0]] * self.block_size
                 rows = slice(first, first + self.block_size)
-                scores = (queries[asking] @ self.forward[rows].T).astype(np.int64)
+                scores = _products(queries[asking], self.forward[rows])
                 is_other = ids[asking, None] != self.ids[rows]
                 query, row = np.nonzero((scores >= kth[asking, None]) & is_other)
                 entrants = [asking[query], self.ids[rows][row], scores[query, row]]
                 found.append(np.column_stack(entrants))
                 if sum(map(len, found)) > 8 * k * len(queries):
-                    found = [_keep_best(found, k, kth)]
-            best, visited, scored = _keep_best(found, k, kth), wave.stop, scored + len(askers)
-
-
-def _keep_best(found: list[np.ndarray], k: int, kth: np.ndarray) -> np.ndarray:
-    """The first ``k`` rows of each query. Raises ``kth`` for the queries that have as many."""
-    rows = np.concatenate(found)
-    rows = rows[np.lexsort((rows[:, 1], -rows[:, 2], rows[:, 0]))]
-    rank = np.arange(len(rows)) - np.searchsorted(rows[:, 0], rows[:, 0])
-    kth[rows[rank == k - 1, 0]] = rows[rank == k - 1, 2]
-    return rows[rank < k]
-
-
-def _matrix(vectors: pa.ChunkedArray, terms: int) -> np.ndarray:
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), terms), np.int64)
-    matrix[np.arange(terms) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix
-
-
-def search_segment(queries: pa.Table, vectors: pa.Table, k: int, block_size: int) -> pa.Table:
-    """Each query's best ``k`` among some vectors. Both tables have an ``id`` and a ``vector``."""
-    best, query_ids = np.empty((0, 3), np.int64), queries["id"].to_numpy()
-    if len(queries) and len(vectors):
-        tables = (queries["vector"], vectors["vector"])
-        terms = max(1, *(pc.max(pc.list_value_length(table)).as_py() for table in tables))
-        asked, held = (_matrix(table, terms) for table in tables)
-        # Doubles are fast, and exact up to 2 ** 53.
-        is_small = terms * int(np.abs(asked).max()) * int(np.abs(held).max()) < 2**53
-        number = np.float64 if is_small else object
-        index = BlockIndex.of(vectors["id"].to_numpy(), held.astype(number), block_size)
-        best, _ = index.search(query_ids, asked.astype(number), k)
-    return pa.table({"query_id": query_ids[best[:, 0]], "vec_id": best[:, 1], "score": best[:, 2]})
+                    found = [keep_best(found, k, kth)]
+            best, visited, scored = keep_best(found, k, kth), wave.stop, scored + len(askers)
+
+
+def search_segments(
+    paths: Sequence[str], ids: np.ndarray, queries: np.ndarray, kth: np.ndarray, k: int
+) -> tuple[np.ndarray, int]:
+    """Like :meth:`BlockIndex.search` over stored segments; returns how many it had to open."""
+    bounds = {
+        path: _bounds(queries, *load_arrays(f"{path}.extremes")).max(axis=1, initial=_LOWEST)
+        for path in paths
+    }
+    best, kth, opened = np.empty((0, 3), np.int64), kth.copy(), 0
+    for path in sorted(paths, key=lambda path: -bounds[path].mean()):
+        if len(asking := np.flatnonzero(bounds[path] >= kth)):
+            index = BlockIndex(*load_arrays(path))
+            found, _ = index.search(ids[asking], queries[asking], k, kth[asking])
+            found[:, 0] = asking[found[:, 0]]
+            best, opened = keep_best([best, found], k, kth), opened + 1
+    return best, opened
 
 
 def search(
@@ -122,52 +149,80 @@ def search(
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both frames have a ``vec_id`` and an integer ``vector``. A query never finds its own id, and
-    ties go to the smaller id. A task searches one id range of about ``segment_rows`` for a batch
-    of about ``batch_queries``, so nothing is broadcast and equal vectors spread like any others.
+    Both frames have a ``vec_id`` and a ``vector`` of whole numbers of any size. A query never finds
+    its own id, and ties go to the smaller id. Only a returned score beyond 64 bits is an error.
 
     Rows with a null id, vector or component take no part. A shorter vector ends in zeros. Repeated
     candidates each count; of queries that share an id, the greatest vector is asked.
     """
-    asked, seen = materialize_measuring(
-        _usable(queries).groupBy("id").agg(F.max("vector").alias("vector")), count=F.count("*")
-    )
-    batches = max(1, math.ceil(seen["count"] / batch_queries))
-    held = materialize(_usable(vectors).withColumn("row", F.monotonically_increasing_id()))
-    segments = max(1, math.ceil(held.count() / segment_rows))
-    held = _in_id_ranges(held, segments)
-
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    def by_cell(rows: DataFrame) -> GroupedData:
-        return rows.repartition(segments * batches, "segment", "batch").groupBy("segment", "batch")
-
-    def search_cell(cell_queries: pa.Table, cell_vectors: pa.Table) -> pa.Table:
-        return search_segment(cell_queries, cell_vectors, k, block_size)
-
-    ship_package(vectors.sparkSession)
-    batch = F.pmod(F.xxhash64("id"), F.lit(batches)).cast("int")
-    found = (
-        by_cell(asked.withColumn("batch", batch).withColumn("segment", each_of(segments)))
-        .cogroup(by_cell(held.withColumn("batch", each_of(batches))))
-        .applyInArrow(search_cell, "query_id bigint, vec_id bigint, score bigint")
+    spark = vectors.sparkSession
+    folder = storage.qualified(spark, scratch_folder(spark))
+
+    def seed(batches: Batches) -> Batches:
+        if not (held := [batch for batch in batches if len(batch)]):
+            return
+        rows = pa.Table.from_batches(held)
+        segment, asked = rows["segment"][0].as_py(), rows.filter(rows["is_query"])
+        index = BlockIndex.of(*_arrays(rows.filter(pc.invert(rows["is_query"]))), block_size)
+        index.store(f"{folder}/segment-{segment}")
+        hits = [_hits(index.ids, np.empty((0, 3), np.int64))]
+        for first in range(0, len(asked), batch_queries):
+            ids, matrix = _arrays(asked.slice(first, batch_queries))
+            kth = np.full(len(ids), _LOWEST)
+            hits.append(_hits(ids, keep_best([index.search(ids, matrix, k)[0]], k, kth)))
+            store_arrays(f"{folder}/queries-{segment}-{len(hits) - 1}", ids, matrix, kth)
+        listed = as_one_list(pa.concat_batches(hits).to_struct_array())
+        yield pa.record_batch({"segment": [segment], "batches": [len(hits) - 1], "hits": listed})
+
+    def search_others(batches: Batches) -> Batches:
+        for cell in (row for batch in batches for row in batch.to_pylist()):
+            asked = load_arrays(f"{folder}/queries-{cell['segment']}-{cell['batch']}")
+            paths = [f"{folder}/segment-{n}" for n in cell["others"] if n != cell["segment"]]
+            yield _hits(asked[0], search_segments(paths, *asked, k)[0])
+
+    seeds = map_batches(_in_id_ranges(vectors, queries, segment_rows), seed, _SEED_COLUMNS)
+    run = F.expr(f"segment div {SEGMENTS_PER_TASK}")
+    seeds, seen = materialize_measuring(seeds, last_run=F.max(run))
+    runs = Lookup.of(seeds.groupBy(run.alias("run")).agg(F.collect_list("segment").alias("others")))
+    cells = (
+        seeds.where("batches > 0")
+        .selectExpr("segment", "explode(sequence(1, batches)) AS batch")
+        .selectExpr("*", f"explode(sequence(0L, {seen['last_run'] or 0})) AS run")
     )
+    # A cell is far more work than its bytes show, so small partitions must not be merged.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = runs.join(cells, "run", "inner").repartition(partitions, "segment", "batch", "run")
+    found = seeds.select(F.inline("hits")).union(map_batches(dealt, search_others, _HIT_COLUMNS))
     ranked = top_per_key(found, ["query_id"], [F.col("score").desc(), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    overflow = F.when(F.col("score").isin(_LOWEST, _HIGHEST), F.raise_error("a score overflows"))
+    score = overflow.otherwise(F.col("score")).alias("score")
+    return ranked.select("query_id", "rank", "vec_id", score)
 
 
-def _in_id_ranges(rows: DataFrame, segments: int) -> DataFrame:
-    """``rows`` with a ``segment`` below ``segments``, however many ranges Spark really made."""
-    ranged = rows.repartitionByRange(segments, "id", "row")
-    stored, seen = materialize_measuring(
-        ranged.select("id", "vector", F.spark_partition_id().alias("part")), last=F.max("part")
-    )
-    parts = (seen["last"] or 0) + 1
-    segment = F.expr(f"int(bigint(part) * {segments} div {parts})")
-    return stored.select("id", "vector", segment.alias("segment"))
+def _in_id_ranges(vectors: DataFrame, queries: DataFrame, segment_rows: int) -> DataFrame:
+    """Candidates and queries, with a partition and a ``segment`` number for each range of ids."""
+    asked = _usable(queries).groupBy("id").agg(F.max("vector").alias("vector"))
+    held = _usable(vectors).withColumn("is_query", F.lit(False))
+    both = held.union(asked.withColumn("is_query", F.lit(True)))
+    numbered = both.withColumn("row", F.monotonically_increasing_id())
+    rows, seen = materialize_measuring(numbered, count=F.count("*"))
+    ranged = rows.repartitionByRange(max(1, math.ceil(seen["count"] / segment_rows)), "id", "row")
+    return ranged.select("id", "vector", "is_query", F.spark_partition_id().alias("segment"))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.selectExpr("bigint(vec_id) AS id", "cast(vector AS array<bigint>) AS vector")
+    typed = rows.selectExpr("bigint(vec_id) AS id", "vector")
     return typed.where("id IS NOT NULL AND forall(vector, value -> value IS NOT NULL)")
+
+
+def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some rows, and their vectors as a matrix."""
+    lengths = pc.list_value_length(rows["vector"]).to_numpy()
+    values, terms = pc.list_flatten(rows["vector"]).to_numpy(), lengths.max(initial=1)
+    matrix = np.zeros((len(lengths), terms), values.dtype)
+    matrix[np.arange(terms) < lengths[:, None]] = values
+    return rows["id"].to_numpy(), matrix
+
+
+def _hits(ids: np.ndarray, best: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"query_id": ids[best[:, 0]], "vec_id": best[:, 1], "score": best[:, 2]})

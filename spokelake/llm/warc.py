@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from spokelake import storage
 from spokelake.functions.columns import sum_or_zero
 from spokelake.llm import tasks
-from spokelake.llm.tasks import Batches, map_batches
 from spokelake.operators.lookup import Lookup
+from spokelake.shipping import Batches, map_batches
 from spokelake.workspace import materialize
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
@@ -117,8 +117,8 @@ def normalise_archives(files: DataFrame, folder: str, level: int = 4) -> DataFra
     A source may be one gzip stream, several, or not compressed. Records keep their bytes, and are
     copied in chunks. Beside each new archive lies ``<archive>.idx``, with a JSON line per record.
     Returns each ``source`` with its ``archive``, ``records``, ``bytes`` and ``error``: damage ends
-    that archive after its last whole record and is named there. Null and repeated paths are
-    skipped.
+    that archive after its last whole record and is named there. A missing source has an error and
+    no archive. Null and repeated paths are skipped.
     """
     folder = storage.qualified(files.sparkSession, folder)
     paths = files.select("path").dropna().distinct()
@@ -134,12 +134,12 @@ def normalise_archives(files: DataFrame, folder: str, level: int = 4) -> DataFra
 
 
 def _normalise(source: str, archive: str, level: int) -> tuple:
+    try:
+        raw = tasks.open_file(source)
+    except FileNotFoundError:
+        return source, None, 0, 0, "after 0 records: there is no such file"
     records, offset, error = 0, 0, None
-    with (
-        tasks.open_file(source) as raw,
-        tasks.new_file(f"{archive}.idx") as index,
-        tasks.new_file(archive) as target,
-    ):
+    with raw, tasks.new_file(f"{archive}.idx") as index, tasks.new_file(archive) as target:
         is_gzip = raw.read_at(2, 0) == b"\x1f\x8b"
         raw.seek(0)
         stream = gzip.GzipFile(fileobj=raw, mode="rb") if is_gzip else io.BufferedReader(raw)
@@ -203,10 +203,11 @@ def read_archives(archives: DataFrame, split_bytes: int = 8 * 2**20) -> DataFram
 
     A task reads about ``split_bytes``, however large an archive is. ``payload`` is what follows
     the HTTP header, or the whole block if there is none. ``stated_digest`` and ``stated_bytes``
-    come from the headers, so for a revisit they describe the payload that it refers to.
+    come from the headers, so for a revisit they describe the payload that it refers to. Null and
+    repeated names are skipped, and no names give no rows.
     """
     spark = archives.sparkSession
-    names = archives.select("archive").distinct().toLocalIterator()
+    names = archives.select("archive").dropna().distinct().toLocalIterator()
     sidecars = [f"{row.archive}.idx" for row in names]
     index = spark.read.schema(_INDEX_COLUMNS).json(sidecars).select("archive", "offset", "size")
     splits = max(1, math.ceil(index.agg(sum_or_zero("size")).first()[0] / split_bytes))

@@ -1,11 +1,19 @@
 import random
+import time
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spokelake.llm.decontamination import SeedIndex, covered_items, greedy_tiles, mark_contaminated
+from spokelake.llm.decontamination import (
+    covered_items,
+    greedy_tiles,
+    mark_contaminated,
+    seeds_of,
+    tile_seeded,
+)
+from spokelake.llm.words import Words
 from tests.llm.corpus import documents, odd_documents, prose
 
 WORDS = st.lists(st.integers(1, 3), max_size=45)
@@ -29,13 +37,23 @@ def plain_tiling(item, text, shortest):
 def test_tiles_are_those_of_plain_greedy_tiling_with_and_without_seeds(item, text, shortest):
     wanted = plain_tiling(item, text, shortest)
     assert greedy_tiles(item, text, shortest) == wanted
-    item_text, whole = (" ".join(map(str, words)) for words in (item, text))
-    index = SeedIndex.of([0], pa.array([item_text]), shortest)
-    found = [tiles for *_, tiles in index.matches(pa.array(["9 9", whole, "9"]), 0.01)]
-    assert found == ([wanted] if wanted else [])
+    words = Words.of(pa.array([" ".join(map(str, own)) for own in (item, [], text, [1, 2])]))
+    seeds = seeds_of(words, shortest).to_pylist()
+    places, starts = ({x["seed"]: x["starts"] for x in seeds if x["number"] == n} for n in (0, 2))
+    shared = [{"places": places[seed], "starts": starts[seed]} for seed in places.keys() & starts]
+    assert (shared and tile_seeded(words.of_text(0), shared, shortest)) == wanted
 
 
-@pytest.mark.parametrize("index_bytes", [2**20, 400])
+def test_repetitive_texts_are_tiled_in_near_linear_time():
+    began = time.process_time()
+    assert greedy_tiles([1] * 1000 + [2] + [1] * 999, [1] * 20_000, 4) == [
+        (0, 0, 1000),
+        (1001, 1000, 999),
+    ]
+    assert time.process_time() - began < 2
+
+
+@pytest.mark.parametrize("index_bytes", [2**20, 16])
 def test_reordered_and_reworded_items_are_caught(spark, salted, index_bytes):
     # Made-up test items, and documents that leak them.
     items = [(n, prose(f"item {n}", 40)) for n in range(3)]
@@ -48,9 +66,10 @@ def test_reordered_and_reworded_items_are_caught(spark, salted, index_bytes):
         102: "“" + "—".join(words[2]).upper() + "”",
         103: " ".join("other" if n % 8 == 7 else word for n, word in enumerate(words[2])),
         104: " ".join(words[0][:20]),
+        105: "so A, b c!",
     }
     clean = [(200, " ".join(words[0][:19] * 9)), (201, " ".join(words[0][::-1])), (202, "a b")]
-    odd_items = [(7, None), (8, ""), (9, "a b"), (None, prose("unused", 9))]
+    odd_items = [(7, None), (8, ""), (9, "a b c"), (11, "?"), (None, prose("unused", 9))]
     odd_items += [items[0], (10, items[0][1])]
     benchmark = spark.createDataFrame(items + odd_items, "item_id bigint, text string")
     rows = documents(spark, [*leaks.items(), (104, leaks[104]), *clean, *odd_documents()])
@@ -58,7 +77,7 @@ def test_reordered_and_reworded_items_are_caught(spark, salted, index_bytes):
     marked = mark_contaminated(rows, covered_items(rows, benchmark, index_bytes=index_bytes))
     found = marked.where("contaminated").select("document.doc_id", "item_id", "coverage")
     wanted = [(100, 0, 1), (101, 1, 1), (102, 2, 1), (103, 2, 35 / 40), *[(104, 0, 0.5)] * 2]
-    assert sorted(map(tuple, found.collect())) == wanted
+    assert sorted(map(tuple, found.collect())) == [*wanted, (105, 9, 1)]
     assert marked.count() == rows.count()
 
 
@@ -66,3 +85,17 @@ def test_empty_tables_match_nothing(spark):
     items = spark.createDataFrame([(1, prose(1, 9))], "item_id bigint, text string")
     assert covered_items(documents(spark, []), items).count() == 0
     assert covered_items(documents(spark, odd_documents()), items.limit(0)).count() == 0
+
+
+def test_the_corpus_is_scanned_once_for_a_benchmark_too_large_to_broadcast(spark, salted):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    rows = [(n, prose(n, 30)) for n in range(50)]
+    corpus = documents(spark, rows).select("text").mapInArrow(counting, "text string")
+    benchmark = spark.createDataFrame(rows[::2], "item_id bigint, text string")
+    assert covered_items(corpus, benchmark, index_bytes=64).count() == 25 and scanned.value == 50

@@ -47,7 +47,8 @@ def test_links_across_shards_reach_the_recall_and_none_is_false(spark, first_bea
     found, wanted = sorted(tuples(links.components())), brute_force(vectors, labels)
     audits = records(links.audits())
     assert len(audits) == 7 and all(x["beam"] > 1 and x["recall"] >= 0.97 for x in audits)
-    assert all(own[1] <= true[1] and wanted[own[2]][2] == true[2] for own, true in zip(found, wanted))
+    for (_, links, component, _), (_, true_links, true_component, _) in zip(found, wanted):
+        assert links <= true_links and wanted[component][2] == true_component
     whole = [own == true for own, true in zip(found, wanted) if true[1]]
     assert np.mean(whole) >= (1 if first_beam == 1024 else 0.97)
 
@@ -57,8 +58,8 @@ def test_odd_rows_have_their_stated_results(spark, salted):
     rows = [(10 + n, vector, 1) for n, vector in enumerate(unusable * 2)]
     rows += [(30, [1.0, 0.0], None), (31, [1.0, 0.0], None), (32, [1.0, 0.0], 2), (33, [1.0], 1)]
     alone = [(n, 0, n, True) for n, _, _ in rows]
-    rows += [(2, [1.0, 0.0], 1), (2, [1.0, -0.0], 1), (None, [1e300, 0.0], 1), (3, [1e-300, 0.0], 1)]
-    rows += [(40, [2.0], 3), (41, [5.0], 3), (42, [-1.0], 3)]
+    rows += [(2, [1.0, 0.0], 1), (2, [1.0, -0.0], 1), (None, [1e300, 0.0], 1)]
+    rows += [(3, [1e-300, 0.0], 1), (40, [2.0], 3), (41, [5.0], 3), (42, [-1.0], 3)]
     linked = [(2, 3, 2, True), (2, 3, 2, True), (None, 3, 2, False), (3, 3, 2, False)]
     linked += [(40, 1, 40, True), (41, 1, 40, False), (42, 0, 42, True)]
     assert tuples(links_of(spark, rows).components()) == in_order(alone + linked)

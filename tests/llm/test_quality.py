@@ -5,7 +5,7 @@ import pytest
 from spokelake.llm import jobs, quality
 from spokelake.llm.tables import read_table
 from tests.llm.corpus import documents, odd_documents, prose
-from tests.support import records
+from tests.support import records, tuples
 
 
 def junk(seed):
@@ -69,3 +69,41 @@ def test_without_examples_every_score_is_a_half(spark, labels, max_bytes):
     model = quality.train(documents(spark, odd_documents()), known, max_bytes=max_bytes)
     assert scores(spark, model, [(1, "some text")]) == [(1, 0.5)]
     assert scores(spark, model, []) == []
+
+
+def test_a_text_over_the_budget_costs_no_other_example(spark):
+    rows = [(n, prose(n, 40) if n % 2 else junk(n)) for n in range(60)]
+    labels = spark.range(90).selectExpr("id AS doc_id", "int(id % 2) AS label")
+    huge = [(n, "word " * 9000) for n in range(60, 90)]
+    plain, crowded = (
+        quality.train(documents(spark, given), labels, max_bytes=40_000)
+        for given in (rows, rows + huge)
+    )
+    assert plain.weights.any() and (plain.weights == crowded.weights).all()
+
+
+def test_held_out_labels_change_no_score(spark, sample, tmp_path):
+    (tmp_path / "documents.parquet").symlink_to(f"{sample}/documents.parquet")
+    flipped = "if(crc32(string(doc_id)) % 4 = 2, 1 - quality, quality) AS quality"
+    labels = read_table(spark, sample, "labels").selectExpr("doc_id", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    first, second = (tuples(jobs.quality_scores(spark, source)) for source in (sample, tmp_path))
+    assert first == second
+
+
+def test_descent_reaches_the_loss_of_a_plain_subgradient_solver():
+    chance = np.random.default_rng(0)
+    labels = chance.integers(0, 2, 80)
+    has = chance.random((80, 12)) < 0.3 + 0.3 * (labels[:, None] == np.arange(12) % 2)
+    model = quality.fit_hinge([np.flatnonzero(row) for row in has], labels, epochs=300)
+    scaled = has * model.ratios[:12]
+    inputs = np.column_stack([scaled / np.linalg.norm(scaled, axis=1)[:, None], np.ones(80)])
+    signed = inputs * (2 * labels - 1)[:, None]
+
+    def loss(weights):
+        return weights @ weights / 2 + np.maximum(0, 1 - signed @ weights).sum()
+
+    plain = np.zeros(13)
+    for step in range(1, 20_000):
+        plain -= (plain - signed[signed @ plain < 1].sum(axis=0)) / step
+    assert loss(np.append(model.weights[:12], model.bias)) == pytest.approx(loss(plain), rel=0.01)

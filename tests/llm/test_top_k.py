@@ -57,8 +57,30 @@ def test_blocks_that_cannot_matter_are_not_scored():
     assert scored < 0.1 * 40 * 80
 
 
-def test_vectors_that_cannot_be_quantized_become_null(spark):
-    given = [[0.5, -0.001], [], None, [None], [float("nan")], [float("-inf")], [3e38]]
+def test_only_vectors_with_a_null_or_no_finite_value_cannot_be_quantized(spark):
+    given = [[0.5, -0.001], [], None, [None], [float("nan")], [float("-inf")], [2.0**127]]
     rows = spark.createDataFrame([(vector,) for vector in given], "embedding array<float>")
     found = [row[0] for row in rows.select(top_k.quantized("embedding", 64)).collect()]
-    assert found == [[32, -1], [], None, None, None, None, None]
+    assert found == [[32, -1], [], None, None, None, None, [2**133]]
+
+
+def test_huge_vectors_rank_and_only_a_returned_overflow_fails(spark):
+    given = [[1.0, 0.0], [0.5, 0.0], [5e7, 0.0], [0.25, 3e38], [-3e38, 0.0]]
+    rows = spark.createDataFrame(list(enumerate(given)), "vec_id bigint, embedding array<float>")
+    vectors = rows.select("vec_id", top_k.quantized("embedding", 64).alias("vector"))
+    found = sorted(tuples(top_k.search(vectors, vectors.where("vec_id = 0"), 3)))
+    assert found == [(0, 1, 2, 4096 * 5 * 10**7), (0, 2, 1, 2048), (0, 3, 3, 1024)]
+    with pytest.raises(Exception, match="a score overflows"):
+        top_k.search(vectors, vectors.where("vec_id = 0"), 4).collect()
+
+
+def test_a_seeded_kth_score_skips_whole_segments(tmp_path):
+    chance = np.random.default_rng(2)
+    vectors = np.repeat(40 * np.eye(12, dtype=int), 50, axis=0) + chance.integers(-2, 3, (600, 12))
+    vectors[590] = 2 * vectors[0]
+    ids, paths = np.arange(600), [f"{tmp_path}/{number}" for number in range(12)]
+    for path, own in zip(paths, np.split(ids, 12)):
+        top_k.BlockIndex.of(own, vectors[own], 8).store(path)
+    home, _ = top_k.search_segments(paths[:1], ids[:9], vectors[:9], np.full(9, -(2**63)), 3)
+    others, opened = top_k.search_segments(paths[1:], ids[:9], vectors[:9], home[2::3, 2], 3)
+    assert opened == 1 and others[:, 1].tolist() == [590] * 9

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from spokelake.llm import warc
+from spokelake.llm import tasks, warc
 from tests.llm.corpus import prose
 from tests.support import tuples
 
@@ -74,3 +74,16 @@ def test_pages_come_back_as_responses_and_revisits(spark, salted, tmp_path, has_
 
     found = tuples(read.select("page_id", "record_type", "refers_to", "stated_bytes", "payload"))
     assert Counter(found) == Counter(expected(*page) for page in pages * has_rows)
+
+
+def test_a_missing_archive_is_reported_and_has_no_records(spark, tmp_path):
+    paths = spark.createDataFrame([(f"{tmp_path}/missing.warc.gz",), (None,)], "path string")
+    report = warc.normalise_archives(paths, str(tmp_path / "members"))
+    (row,) = report.collect()
+    assert row.archive is None and "no such file" in row.error
+    assert warc.read_archives(report).count() == 0
+
+
+def test_storage_that_tasks_cannot_reach_is_not_taken_for_their_own_disk():
+    with pytest.raises(ValueError, match="viewfs"):
+        tasks.open_file("viewfs:/shared/archive.warc.gz")
