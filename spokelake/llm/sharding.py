@@ -23,11 +23,10 @@ from spokelake.workspace import materialize, materialize_measuring
 
 MOST_SHARDS = 2**20
 HISTOGRAM_BINS = 2048
-# Equal texts stay in one shard unless together they would fill more than this share of it.
-LARGEST_GROUP_SHARE = 0.05
 
-# A row's position along a dimension is its coordinate, and then a hash that breaks ties.
+# A row's position along a dimension is its coordinate, and then hashes of its text and its id.
 _COORDINATE_BITS, _TEXT_BITS, _MEMBER_BITS = 18, 28, 16
+_TIE_BITS = _TEXT_BITS + _MEMBER_BITS
 
 
 @dataclass
@@ -59,9 +58,10 @@ def assign_shards(
     Numeric ``dimensions`` are scaled by their range, and others are hashed, which keeps equal
     values together. Nulls, NaN and infinities lie at the lower end, and a null text is empty.
 
-    Equal texts lie at the smallest metadata among them and share a shard, unless they exceed
-    ``LARGEST_GROUP_SHARE`` of one. Rows with equal text and ``doc_id`` always do. Slots follow
-    ``doc_id``. With fewer rows than shards, some shards are empty.
+    Equal texts lie side by side, at the smallest metadata among them. So a group of any size shares
+    a shard unless a median falls inside it. Rows with equal text and ``doc_id`` always do. Slots
+    follow ``doc_id``. With fewer rows than shards, some shards are empty. Kept columns that are
+    named like the three new ones are replaced.
     """
     is_numeric = [isinstance(documents.schema[x].dataType, T.NumericType) for x in dimensions]
     values = F.array(*map(_number, dimensions, is_numeric))
@@ -86,7 +86,7 @@ def assign_shards(
         raise ValueError(f"there must be between 1 and {MOST_SHARDS} shards")
 
     ranges = [(seen[f"low{axis}"], seen[f"high{axis}"]) for axis in range(len(dimensions))]
-    rows = _positioned(points, ranges, LARGEST_GROUP_SHARE * seen["bytes"] / shards)
+    rows = _positioned(points, ranges)
     open_nodes = {0: shards}
     while open_nodes := {first: count for first, count in open_nodes.items() if count > 1}:
         rows = materialize(rows)
@@ -103,7 +103,10 @@ def assign_shards(
                 (node.first + node.shards // 2, node.shards - node.shards // 2),
             )
         }
-    return _with_slots(rows.drop("positions")).select("kept.*", "size", "shard", "slot")
+    row = F.col("kept")
+    for name in ("size", "shard", "slot"):
+        row = row.withField(name, F.col(name))
+    return _with_slots(rows.drop("positions")).select(row.alias("row")).select("row.*")
 
 
 def _number(name: str, is_numeric: bool) -> Column:
@@ -113,21 +116,20 @@ def _number(name: str, is_numeric: bool) -> Column:
     return F.when(F.abs(value) < math.inf, value / 2)
 
 
-def _positioned(points: DataFrame, ranges: list[tuple], largest_group: float) -> DataFrame:
+def _positioned(points: DataFrame, ranges: list[tuple]) -> DataFrame:
     """The rows in shard 0, with their ``positions`` along all dimensions."""
     groups = points.groupBy("text_key").agg(
-        F.min("values").alias("shared"), F.sum("size").alias("bytes"), F.count("*").alias("copies")
+        F.min("values").alias("shared"), F.count("*").alias("copies")
     )
     joined = Lookup.of(groups.where("copies > 1").drop("copies")).join(points, "text_key")
-    member = F.when(F.col("bytes") > largest_group, F.xxhash64("doc_id")).otherwise(0)
     tie = F.shiftleft(F.pmod(F.xxhash64("text_key"), F.lit(2**_TEXT_BITS)), _MEMBER_BITS)
-    tie += F.pmod(member, F.lit(2**_MEMBER_BITS))
+    tie += F.pmod(F.xxhash64("doc_id"), F.lit(2**_MEMBER_BITS))
 
     def position(axis: int) -> Column:
         low, high = ranges[axis]
         share = F.try_divide(F.coalesce("shared", "values")[axis] - low, F.lit(high) - low)
         coordinate = F.coalesce((share * (2**_COORDINATE_BITS - 2)).cast("long") + 1, F.lit(0))
-        return F.shiftleft(coordinate, _TEXT_BITS + _MEMBER_BITS) + tie
+        return F.shiftleft(coordinate, _TIE_BITS) + tie
 
     positions = F.array(*map(position, range(len(ranges)))).alias("positions")
     return joined.select("kept", "doc_id", "size", positions, F.lit(0).alias("shard"))
@@ -148,7 +150,8 @@ def _widest_dimensions(rows: DataFrame, open_nodes: dict[int, int], axes: int) -
     nodes = []
     for first, size, lows, highs in extents.collect():
         if shards := open_nodes.get(first):
-            axis = max(range(axes), key=lambda axis: highs[axis] - lows[axis])
+            widths = [(high >> _TIE_BITS) - (low >> _TIE_BITS) for low, high in zip(lows, highs)]
+            axis = widths.index(max(widths))
             wanted = max(1, size * (shards // 2) // shards)
             nodes.append(_Node(first, shards, axis, lows[axis], highs[axis], wanted))
     return nodes

@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 
@@ -33,7 +34,36 @@ def test_shards_are_even_despite_a_hot_source_and_a_hot_text(spark, salted):
     sizes = [sum(row["size"] for row in shards[shard]) for shard in range(6)]
     assert sum(sizes) == total and sizes == pytest.approx([total / 6] * 6, rel=0.02)
     spread = Counter(text for members in shards.values() for text in {x["text"] for x in members})
-    assert [text for text, count in spread.items() if count > 1] == ["hot" * 20]
+    # Each of the five cuts can fall inside one group.
+    assert spread["hot" * 20] > 1 and sum(spread.values()) - len(spread) <= 5
+
+
+def plain_tree(points, shards, first=0):
+    """The shard of each id, for points of an id, a size and coordinates that span 0 to 1."""
+    if shards == 1:
+        return {doc_id: first for doc_id, *_ in points}
+    axis = max((2, 3), key=lambda n: max(x[n] for x in points) - min(x[n] for x in points))
+    points, half = sorted(points, key=lambda point: point[axis]), shards // 2
+    filled = [0, *accumulate(point[1] for point in points)]
+    wanted = filled[-1] * half // shards
+    cut = min(range(len(filled)), key=lambda n: (abs(filled[n] - wanted), -n))
+    left = plain_tree(points[:cut], half, first)
+    return left | plain_tree(points[cut:], shards - half, first + half)
+
+
+def test_the_shards_are_those_of_a_sequential_tree(spark):
+    chance = random.Random(1)
+    xs, ys = ([0, 10_000, *chance.sample(range(1, 10_000), 298)] for _ in range(2))
+    rows = [(n, f"{n:{chance.randint(4, 99)}}", x, y) for n, (x, y) in enumerate(zip(xs, ys))]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, x bigint, y bigint")
+    found = dict(assign_shards(frame, ["x", "y"], shards=7).select("doc_id", "shard").collect())
+    points = [(n, len(text) + 1, x / 10_000, y / 10_000) for n, text, x, y in rows]
+    assert found == plain_tree(points, 7)
+
+
+def test_kept_columns_give_way_to_the_new_ones(spark):
+    found = assign_shards(documents(spark, [(1, "é")]), ["lang"], keep=["doc_id", "size", "shard"])
+    assert records(found) == [{"doc_id": 1, "size": 3, "shard": 0, "slot": 0}]
 
 
 def test_a_node_is_cut_at_the_weighted_median_of_its_widest_dimension(spark):
