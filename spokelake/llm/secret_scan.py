@@ -11,19 +11,39 @@ import codecs
 import math
 import string
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokelake.functions.columns import constant
 from spokelake.llm.tables import whole_text
 from spokelake.operators.frames import spread
+from spokelake.workspace import materialize
 
-ALPHABET = string.ascii_letters + string.digits + "+/_=-"
+CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, *"+/_=-")
+ALPHABET = "".join(CHARACTER_CLASSES)
 SMOOTHING = 0.5
+# The share of a step's probability that comes from the classes of its two characters.
+CLASS_WEIGHT = 0.3
 RANDOM = "random"
 
+# Words that names in code and paths are often made of, in whatever language the text around is.
+CODE_WORDS = """
+    access account adapter admin analysis application archive array attribute backup batch binary
+    block buffer build builder cache callback check class client cluster column command config
+    connection context controller copy create data database debug default delete deploy device
+    directory display document download driver element engine error event example exception export
+    field file filter format framework function group handler header helper home image import index
+    input install instance job json key layout length library linux list listener load local lock
+    log main manager mapping max memory message method model module network node number object
+    option output package parser path plugin policy process project property provider public python
+    query queue reader release report request resource response result runtime schema script server
+    service session settings share size snapshot socket source static status storage stream string
+    support system table task template test text thread type update user util value version view
+    window worker wrapper write""".split()
+
 # A value given to a telling name, a cloud access key id, and a long hexadecimal number.
 ASSIGNMENT = (
     r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -103,29 +123,37 @@ class MarkovScorer:
     def train(cls, samples: DataFrame) -> MarkovScorer:
         """Count transitions in ``value`` by ``is_secret``. Rows with a null are left out.
 
-        Characters outside ``ALPHABET`` restart the chain. If a class has no samples there is
-        nothing to compare, and the scorer finds nothing.
+        An eighth of the values is held out, and the threshold is set between the most random of its
+        ordinary strings and the most ordinary of its secrets. Characters outside ``ALPHABET``
+        restart the chain. If a class has no samples, the scorer finds nothing.
         """
-        steps = samples.where(F.col("is_secret").isNotNull()).select(
-            "is_secret", F.explode(_transitions(F.nullif("value", F.lit("")))).alias("step")
-        )
-        counted = steps.groupBy("is_secret", "step").count().collect()
-        counts = {(label, step): count for label, step, count in counted}
-        if len({label for label, _ in counts}) < 2:
-            return cls([0.0] * _STATES ** 2)
-
-        def log_probabilities(label: bool, before: int) -> list[float]:
-            steps = range(before * _STATES, (before + 1) * _STATES)
-            row = [counts.get((label, step), 0) + SMOOTHING for step in steps]
-            return [math.log(count / sum(row)) for count in row]
-
-        return cls(
-            [
-                random - ordinary
-                for before in range(_STATES)
-                for random, ordinary in zip(*(log_probabilities(x, before) for x in (True, False)))
-            ]
-        )
+        samples = materialize(samples.select("value", "is_secret").where("value != ''").dropna())
+        is_held_out = F.pmod(F.xxhash64("value"), F.lit(8)) == 0
+        step = F.explode(_transitions(F.col("value"))).alias("step")
+        steps = samples.where(~is_held_out).select("is_secret", step)
+        counts = np.zeros((2, _STATES**2))
+        for is_secret, number, count in steps.groupBy("is_secret", "step").count().collect():
+            counts[int(is_secret), number] = count
+        if not counts.any(axis=1).all():
+            return cls([0.0] * _STATES**2)
+        ordinary, random = map(_probabilities, counts.reshape(2, _STATES, _STATES))
+        return cls(np.log(random / ordinary).ravel().tolist())._tuned(samples.where(is_held_out))
+
+    def _tuned(self, held_out: DataFrame) -> MarkovScorer:
+        evidence = self.log_likelihood_ratio(F.col("value")) / F.length("value")
+        tokens = held_out.where(F.length("value") >= self.shortest).groupBy("is_secret")
+        tails = dict(tokens.agg(F.percentile_approx(evidence, [0.01, 0.999])).collect())
+        if len(tails) < 2:
+            return self
+        ordinary, secret = tails[False][1], tails[True][0]
+        return replace(self, least_evidence_per_character=max(ordinary, (ordinary + secret) / 2))
+
+    def accuracy(self, samples: DataFrame) -> tuple[float | None, float | None]:
+        """The precision and the recall on labelled tokens; None where one is not defined."""
+        judged = samples.select("is_secret", self.is_random(F.col("value")).alias("is_found"))
+        hits = F.expr("count_if(is_secret AND is_found)")
+        shares = (F.try_divide(hits, F.count_if(name)) for name in ("is_found", "is_secret"))
+        return tuple(judged.agg(*shares).first())
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         table = constant(self.log_ratios, "array<double>")
@@ -139,24 +167,48 @@ class MarkovScorer:
         return is_varied & (self.log_likelihood_ratio(token) > needed)
 
 
+def _probabilities(counts: np.ndarray) -> np.ndarray:
+    """Each step's probability. Backing off to classes keeps unseen words from looking random."""
+    sizes = np.array([1, *map(len, CHARACTER_CLASSES)])
+    members = np.repeat(np.eye(len(sizes)), sizes, axis=0)
+    own, of_classes = counts + SMOOTHING, members.T @ counts @ members + SMOOTHING
+    own, of_classes = (steps / steps.sum(axis=1, keepdims=True) for steps in (own, of_classes))
+    return (1 - CLASS_WEIGHT) * own + CLASS_WEIGHT * members @ (of_classes / sizes) @ members.T
+
+
 def labelled_samples(documents: DataFrame, max_documents: int = 300) -> DataFrame:
     """Samples for a corpus that has no labelled ones, from about ``max_documents`` of its texts.
 
-    Ordinary identifiers are its own words, joined in the usual styles, so that its languages don't
-    look random. Random strings are digests of those, in the encodings that keys come in.
+    Ordinary strings are names, paths, versions and time stamps. They are made of ``CODE_WORDS`` and
+    of the corpus's own words, so that its languages don't look random. Random strings are digests,
+    in the encodings that keys come in.
     """
     share = max(1, math.ceil(documents.count() / max_documents))
     drawn = documents.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(share)) == 0)
     pairs = F.regexp_extract_all(whole_text(), F.lit(r"\b[A-Za-z]{2,40} [A-Za-z]{2,40}\b"), 0)
     rows = spread(drawn.select(F.explode(pairs).alias("pair")).distinct())
 
-    pair, number = F.lower("pair"), F.pmod(F.xxhash64("pair"), F.lit(10**6))
-    joined = [F.replace(pair, F.lit(" "), F.lit(mark)) for mark in ("", "_", "-", "/")]
+    def number(below: int, seed: int = 0) -> Column:
+        return F.pmod(F.hash("pair", F.lit(below), F.lit(seed)), F.lit(below))
+
+    def filled(pattern: str, *values: Column) -> Column:
+        return F.format_string(pattern, *values, *words)
+
+    own, common = F.split(F.lower("pair"), " "), constant(CODE_WORDS, "array<string>")
+    words = [x for n in (0, 1) for x in (F.get(common, number(len(CODE_WORDS), n)), own[n])]
+    joined = [F.concat_ws(mark, *words) for mark in ("", "_", "-")]
+    capitalised = F.concat(*map(F.initcap, words))
+    day = F.date_from_unix_date(10_000 + number(12_000)).cast("string")
     identifiers = [
         *joined,
         *(F.upper(style) for style in joined[:2]),
-        F.replace(F.initcap(pair), F.lit(" ")),
-        F.concat(joined[0], F.lit("_"), number),
+        capitalised,
+        filled("%3$s%1$s%2$d", capitalised, number(300)),
+        filled("/%s/%s/%s_%s"),
+        filled("%3$s/%4$s=%1$s/%5$s-%2$05d", day, number(3000)),
+        filled("%4$s%1$d_%2$d-%5$s-%6$s-v%3$d", number(100), number(65), number(12)),
+        filled("%sT%02d-%02d-%02dZ_%s", day, number(24), number(60), number(60, 1)),
+        filled("%3$s_%4$s_%1$s_%2$d", F.replace(day, F.lit("-")), number(10**6)),
     ]
     digest = F.sha2("pair", 224)
     base64 = F.base64(F.unhex(digest))

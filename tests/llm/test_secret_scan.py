@@ -1,9 +1,13 @@
 """Every credential in this file is made up for the test."""
 
 import base64
+import builtins
 import hashlib
+import os
 import random
 import re
+import string
+import unittest
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,6 +71,29 @@ def test_unseen_keys_are_found_and_unseen_identifiers_left_alone(spark, scorer):
     assert sum(bool(found[n]) for n in range(200, 400)) <= 2
 
 
+def test_held_out_precision_and_recall_on_names_paths_dates_and_keys(spark, scorer):
+    chance = random.Random(1)
+    known = [
+        "AbstractSingletonProxyFactoryBean",
+        "/usr/lib/x86_64-linux-gnu/libssl",
+        "2023-08-15T10-30-00Z_backup",
+    ]
+    names = sorted({name for own in (builtins, os, F, unittest.TestCase) for name in dir(own)})
+    paths = ["/" + "/".join(chance.sample(names, 3)).lower() for _ in range(300)]
+    dates = [f"20{n:02}-{n % 12 + 1:02}-{n % 28 + 1:02}_{chance.choice(names)}" for n in range(99)]
+    ordinary = [token for token in known + names + paths + dates if len(token) >= 20]
+    letters = (string.ascii_letters, string.ascii_lowercase, string.ascii_uppercase, "abcdef")
+    keys = [
+        "".join(chance.choices(chance.choice(letters) + string.digits, k=chance.randint(24, 48)))
+        for _ in range(len(ordinary))
+    ]
+    labelled = [(token, token in keys) for token in ordinary + keys]
+    samples = spark.createDataFrame(labelled, "value string, is_secret boolean")
+    precision, recall = scorer.accuracy(samples)
+    assert precision >= 0.99 and recall >= 0.95
+    assert samples.where(F.col("value").isin(known) & scorer.is_random(F.col("value"))).isEmpty()
+
+
 def test_redaction_replaces_exactly_the_spans(spark, scorer):
     rows = odd_documents() + list(enumerate(TEXTS, 100))
     columns = ("text", secret_spans("text", scorer), redacted("text", scorer, "#"))
@@ -90,4 +117,6 @@ def test_the_report_digests_the_base_spans_without_python(spark, sample):
         spans = base_spans(row.text)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
-        assert row.n_assign + row.n_access + row.n_hex == len(spans)
+        for kind in ("assign", "access", "hex"):
+            assert row[f"n_{kind}"] == sum(span[0] == kind for span in spans)
+        assert ",".join(x for x in row.spans.split(",") if not x.startswith("random")) == listed
