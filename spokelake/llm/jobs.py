@@ -2,6 +2,9 @@
 
 A job takes a session and the folder of the corpus tables, and returns a DataFrame. Where an
 operator's output is bulky, such as token ids or files, the job reports digests of it.
+
+The stages of the pipeline, at the end, also take the documents. No documents give no rows. Further
+columns are carried along whatever their names, except by packing, which ignores them.
 """
 
 from __future__ import annotations
@@ -25,10 +28,13 @@ from spokelake.llm.near_duplicates import JaccardJoin
 from spokelake.llm.sharding import assign_shards
 from spokelake.llm.tables import read_table
 from spokelake.llm.tokens import tokenizer_file
-from spokelake.llm.url_filter import judge_urls
+from spokelake.llm.url_filter import judge_urls, spam_urls
 from spokelake.workspace import fresh_folder
 
 QUALITY_THRESHOLD = 0.7
+SEQUENCE_LIMITS = packing.Limits(tokens=2048, segments=16, loss_tokens=2016)
+# A document's opening is the prompt from which the rest is to be predicted, and bears no loss.
+OPENING_TOKENS = 32
 # The site policy: host, beginning of the path, and verdict.
 URL_RULES = [
     ("net", "/", "block"),
@@ -58,10 +64,11 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
-    """Allow or block every page by the longest rule of the site policy that fits its URL."""
+    """Allow or block every page by the site policy, and else by the list of spam addresses."""
     rules = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
     policy = spark.range(1, numPartitions=1).select(F.inline(rules)).toDF("host", "path", "verdict")
-    return judge_urls(read_table(spark, source, "pages"), policy)
+    pages = read_table(spark, source, "pages")
+    return judge_urls(pages, policy, blocked_urls=spam_urls(pages))
 
 
 def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
@@ -132,7 +139,14 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     """Cut all documents into pieces, and pack those into sequences of 2,048 tokens."""
-    return pack_documents(spark, read_table(spark, source, "documents"), source)
+    documents = read_table(spark, source, "documents")
+    pieces = packing.cut_into_pieces(
+        documents, tokenizer_file(), 1, SEQUENCE_LIMITS, opening_tokens=OPENING_TOKENS
+    )
+    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    piece = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
+    packed = packing.pack(digested, SEQUENCE_LIMITS)
+    return packed.select(*piece, "sequence_id", "offset", "loss_tokens")
 
 
 def top_inner_products(spark: SparkSession, source: str) -> DataFrame:
@@ -207,10 +221,11 @@ def redact_secrets(spark: SparkSession, documents: DataFrame, source: str) -> Da
 
 
 def pack_documents(spark: SparkSession, documents: DataFrame, source: str) -> DataFrame:
-    """The place of every piece of every document. A null or empty text is the end id alone."""
-    limits = packing.Limits(tokens=2048)
-    pieces = packing.cut_into_pieces(documents, tokenizer_file(), end_id=1, limits=limits)
-    packed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), limits)
-    return packed.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    """Padded training sequences: their ``ids``, their ``segments`` and those ``doc_ids``.
+
+    A null or empty text is the end id alone. Repeated rows and null ids are packed like any other.
+    """
+    sequences = packing.training_sequences(
+        documents, tokenizer_file(), 1, SEQUENCE_LIMITS, opening_tokens=OPENING_TOKENS
     )
+    return sequences.withColumn("doc_ids", F.col("segments.doc_id"))

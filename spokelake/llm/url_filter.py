@@ -26,6 +26,9 @@ MOST_LABELS = 127
 # Query parameters that only tell where a click came from.
 TRACKING_PARAMETER = r"^(utm_[a-z]+|fbclid|gclid|msclkid)(=|$)"
 
+# A title that shouts with a run of symbols.
+SPAM_TITLE = r"(?i)<title>[^<]*[!#$%*]{3}"
+
 _PARTS = r"(?s)://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 
 
@@ -54,6 +57,14 @@ def canonical_url(url: Column) -> Column:
     return F.concat_ws("?", F.concat(host, path), query)
 
 
+def spam_urls(pages: DataFrame) -> DataFrame:
+    """The ``url`` of every crawled page that has the title of spam, as a list to block.
+
+    Blocking it also stops the other spellings of those addresses, whatever was served there.
+    """
+    return pages.where(F.col("html").rlike(SPAM_TITLE)).select("url")
+
+
 @dataclass(frozen=True)
 class BlockedBloomFilter:
     """A key sets one bit in each of the eight words of one block, the size of a cache line."""
@@ -104,8 +115,8 @@ def judge_urls(
     canonical form is that of a ``url`` in ``blocked_urls``, and allowed otherwise.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Rules without a
-    host or with another verdict are ignored, and a null path is empty. Every row is judged,
-    repeats too, and other columns are not read.
+    host or with another verdict are ignored, and a null path is empty. A rule with more labels than
+    any host name can have is refused. Every row is judged, repeats too; other columns are not read.
     """
     entries = Lookup.of(
         _entries(rules, blocked_urls),
@@ -114,6 +125,8 @@ def judge_urls(
         path_lengths=F.collect_set("path_length"),
     )
     listed = entries.metrics
+    if (listed["labels"] or 0) > MOST_LABELS:
+        raise ValueError(f"a rule's host has more than {MOST_LABELS} labels")
     bloom = BlockedBloomFilter.of(entries.rows, listed["count"], bits_per_key, max_filter_bytes)
 
     url, labels, lengths = F.col("url"), listed["labels"] or 1, listed["path_lengths"]
@@ -142,7 +155,7 @@ def _entries(rules: DataFrame, blocked_urls: DataFrame | None) -> DataFrame:
     entries = rules.where((host != "") & F.col("verdict").isin("allow", "block")).select(
         F.concat_ws("#", host, path).alias("key"),
         F.concat(host, path).alias("rule"),
-        F.least(F.size(F.split(host, r"\.")), F.lit(MOST_LABELS)).alias("labels"),
+        F.size(F.split(host, r"\.")).alias("labels"),
         F.length(path).alias("path_length"),
         "verdict",
     )

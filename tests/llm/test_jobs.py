@@ -1,17 +1,30 @@
-"""The jobs against their SQL, and the stages of the pipeline."""
+"""The jobs against their SQL or plain Python, and the stages of the pipeline."""
 
+import zlib
+from collections import Counter, defaultdict
+from itertools import accumulate
+
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from spokelake import sql
 from spokelake.llm import jobs
-from spokelake.llm.tables import read_table
+from spokelake.llm.tables import CORPUS_COLUMNS, read_table
 from spokelake.workspace import materialize
-from tests.llm.corpus import documents, odd_documents, query
-from tests.support import assert_same_rows
+from tests.llm.corpus import documents, odd_documents, query, token_ids
+from tests.llm.test_near_duplicates import brute_force
+from tests.support import assert_same_rows, records, tuples
+
+
+@pytest.fixture(scope="module")
+def texts(spark, sample):
+    return dict(sorted(read_table(spark, sample, "documents").select("doc_id", "text").collect()))
 
 
-@pytest.mark.parametrize("name", ["url_verdicts", "warc_round_trip", "top_inner_products"])
+@pytest.mark.parametrize(
+    "name", ["url_verdicts", "warc_round_trip", "top_inner_products", "ranked_documents"]
+)
 def test_a_job_matches_its_sql(spark, sample, name):
     assert_same_rows(getattr(jobs, name)(spark, sample), query(sample, sql.statement(name)))
 
@@ -25,11 +38,65 @@ def test_a_stage_takes_odd_rows_and_keeps_their_columns(spark, sample, name, sta
         assert kept.exceptAll(given).isEmpty()
 
 
-def test_the_pipeline_packs_only_clean_documents(spark, sample):
-    texts = dict(read_table(spark, sample, "documents").select("doc_id", "text").collect())
+def test_near_duplicate_classes_are_those_of_all_pairs(spark, sample, texts):
+    wanted, _ = brute_force(list(texts.items()))
+    assert sorted(tuples(jobs.near_duplicate_classes(spark, sample))) == wanted
+
+
+def test_the_shard_report_describes_every_text(spark, sample, texts):
+    rows, sizes = records(jobs.document_shards(spark, sample).orderBy("doc_id")), Counter()
+    for row, (doc_id, text) in zip(rows, texts.items(), strict=True):
+        wanted = [doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "bytes"]
+        assert list(row.values())[:4] == wanted and row["grown_shard"] is None
+        sizes[row["shard"]] += row["size"]
+    assert [sizes[n] for n in range(16)] == pytest.approx([sizes.total() / 16] * 16, rel=0.1)
+
+
+def test_the_token_report_describes_every_text(spark, sample, texts):
+    ids = [np.array([*own, 0], "<u4") for own in token_ids(texts.values())]
+    wanted = zip(texts, accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
+    assert sorted(tuples(jobs.token_file_round_trip(spark, sample))) == list(wanted)
+
+
+def test_exactly_the_texts_that_hold_an_item_are_contaminated(spark, sample, texts):
+    items = sorted(read_table(spark, sample, "benchmark").collect())
+    held = {n: next((i for i, item in items if item in text), None) for n, text in texts.items()}
+    wanted = [(n, item is not None, item, float(item is not None)) for n, item in held.items()]
+    assert sorted(tuples(jobs.benchmark_contamination(spark, sample))) == wanted
+
+
+def pieces_in(sequences):
+    """The document id, start and ids of every segment of some stored sequences."""
+    for sequence in records(sequences):
+        ids = np.frombuffer(sequence["ids"], "<u4").tolist()
+        assert len(ids) == 2048
+        for doc_id, segment in zip(sequence["doc_ids"], sequence["segments"], strict=True):
+            yield doc_id, segment["start"], ids[segment["offset"] :][: segment["length"]]
+
+
+def test_the_packing_stage_keeps_every_id_of_odd_rows(spark, sample):
+    rows = odd_documents()
+    packed = pieces_in(jobs.pack_documents(spark, documents(spark, rows), sample))
+    wanted = zip(rows, token_ids(text for _, text in rows))
+    found = Counter((doc_id, token) for doc_id, _, ids in packed for token in ids)
+    assert found == Counter((row[0], token) for row, ids in wanted for token in [*ids, 1])
+
+
+def test_the_pipeline_of_an_empty_corpus_gives_no_sequences(spark, tmp_path):
+    for name, columns in CORPUS_COLUMNS.items():
+        spark.createDataFrame([], columns).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_clean_documents_can_be_rebuilt_from_the_sequences_of_the_pipeline(spark, sample, texts):
     labels = dict(read_table(spark, sample, "labels").select("doc_id", "quality").collect())
     items = [row.text for row in read_table(spark, sample, "benchmark").collect()]
-    kept = {row.doc_id for row in corpus_pipeline.run(spark, sample).collect()}
+    kept = defaultdict(list)
+    for doc_id, _, ids in sorted(pieces_in(corpus_pipeline.run(spark, sample))):
+        kept[doc_id] += ids
     assert len({texts[n] for n in kept}) == len(kept) > 0.6 * len(texts)
     assert not any(item in texts[n] for n in kept for item in items)
     assert sum(labels.get(n) == 0 for n in kept) < 0.1 * list(labels.values()).count(0)
+    with_secrets = {x.doc_id for x in jobs.secret_findings(spark, sample).collect() if x.spans}
+    for doc_id, ids in zip(kept, token_ids(texts[n] for n in kept)):
+        assert (kept[doc_id] == [*ids, 1]) == (doc_id not in with_secrets)

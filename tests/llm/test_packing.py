@@ -1,4 +1,6 @@
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
+from dataclasses import astuple
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,15 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from spokelake.llm import jobs
-from spokelake.llm.packing import Limits, assemble, cut_into_pieces, pack, place_by_dot_product
+from spokelake.llm.packing import (
+    Limits,
+    assemble,
+    cut_into_pieces,
+    pack,
+    place_by_dot_product,
+    training_sequences,
+)
+from spokelake.llm.tables import read_table
 from spokelake.llm.tokens import Encoder, tokenizer_file
 from tests.llm.corpus import documents, odd_documents, prose, token_ids
 from tests.support import records
@@ -37,14 +47,43 @@ def test_examples_with_opposite_demands_share_sequences():
     assert sequences.max() + 1 == 20 and sequences[-1] == -1
 
 
-def test_all_three_limits_hold_for_instruction_data(spark):
+def plain_dot_product(demands, capacity):
+    """Fill one sequence after the other, each time with the best of all examples that fit."""
+    weights = demands.mean(axis=0) / capacity
+    waiting, places = sorted(range(len(demands)), key=lambda n: tuple(demands[n])), {}
+    for sequence in range(len(demands)):
+        room = capacity.copy()
+        while fitting := [n for n in waiting if (demands[n] <= room).all()]:
+            best = max(fitting, key=lambda n: (weights * demands[n] * room / capacity**2).sum())
+            places[best] = sequence, capacity[0] - room[0]
+            room -= demands[best]
+            waiting.remove(best)
+    return [places[n] for n in range(len(demands))]
+
+
+def test_the_placement_is_that_of_the_plain_heuristic_and_depends_on_the_loss():
+    chance, limits = np.random.default_rng(0), Limits(200, 5, 110)
+    lengths = chance.integers(1, 110, 150)
+    losses = chance.integers(0, lengths + 1)
+    demands = np.column_stack([lengths, np.ones_like(lengths), losses])
+    found = list(zip(*place_by_dot_product(lengths, losses, limits)))
+    assert found == plain_dot_product(demands, np.array(astuple(limits)))
+    assert found != list(zip(*place_by_dot_product(lengths, 0 * losses, limits)))
+
+
+@pytest.mark.parametrize("in_one_pass", [False, True])
+def test_all_three_limits_hold_for_instruction_data(spark, in_one_pass):
     # Made-up prompts and answers.
     rows = [(n, prose(n, n % 23), None if n % 9 == 0 else prose(-n, n % 17)) for n in range(400)]
     examples = spark.createDataFrame(rows, "doc_id bigint, text string, prompt string")
     limits = Limits(tokens=128, segments=4, loss_tokens=64)
     pieces = cut_into_pieces(examples, tokenizer_file(), 1, limits, prompt="prompt")
+    if in_one_pass:
+        packed = training_sequences(examples, tokenizer_file(), 1, limits, "prompt", pad_id=9)
+    else:
+        packed = assemble(pack(pieces, limits, pool_size=200), limits, pad_id=9)
     rebuilt, losses = {}, Counter()
-    for sequence in records(assemble(pack(pieces, limits, pool_size=200), limits, pad_id=9)):
+    for sequence in records(packed):
         ids, segments, end = np.frombuffer(sequence["ids"], "<u4").tolist(), sequence["segments"], 0
         assert len(ids) == 128 and len(segments) <= 4
         assert sum(segment["loss_tokens"] for segment in segments) <= 64
@@ -73,7 +112,17 @@ def test_each_id_of_odd_rows_lies_in_one_piece(spark, rows):
     assert len({(row["sequence_id"], row["offset"]) for row in found}) == len(found)
 
 
-def test_little_is_padding(spark, sample):
-    pieces = records(jobs.packed_pieces(spark, sample))
-    sequences = {piece["sequence_id"] for piece in pieces}
-    assert sum(piece["length"] for piece in pieces) > 0.98 * 2048 * len(sequences)
+def test_the_job_reports_every_piece_meets_all_three_limits_and_pads_little(spark, sample):
+    texts = dict(read_table(spark, sample, "documents").select("doc_id", "text").collect())
+    ids = {n: np.array([*own, 1], "<u4") for n, own in zip(texts, token_ids(texts.values()))}
+    pieces = records(jobs.packed_pieces(spark, sample).orderBy("offset"))
+    loads, covered = defaultdict(lambda: np.zeros(3, int)), Counter()
+    for piece in pieces:
+        own = ids[piece["doc_id"]]
+        assert piece["ids_crc32"] == zlib.crc32(own[piece["start"] :][: piece["length"]])
+        assert (piece["doc_tokens"], piece["offset"]) == (len(own), loads[piece["sequence_id"]][0])
+        loads[piece["sequence_id"]] += (piece["length"], 1, piece["loss_tokens"])
+        covered[piece["doc_id"]] += piece["length"]
+    assert covered == {n: len(own) for n, own in ids.items()}
+    assert tuple(np.max([*loads.values()], axis=0)) == astuple(jobs.SEQUENCE_LIMITS)
+    assert covered.total() > 0.98 * 2048 * len(loads)

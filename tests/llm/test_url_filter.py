@@ -1,5 +1,6 @@
 import itertools
 
+import pytest
 from pyspark.sql import functions as F
 
 from spokelake.llm import jobs
@@ -84,5 +85,13 @@ def test_empty_tables(spark):
     assert judged(spark, ["http://a.net/"], []) == [("a.net", "/", None, "allow")]
 
 
-def test_no_python_runs_on_rows(spark, sample):
-    assert "Python" not in plan_of(jobs.url_verdicts(spark, sample))
+def test_a_rule_that_no_host_could_fit_is_refused(spark):
+    with pytest.raises(ValueError, match="labels"):
+        judged(spark, [], [("a." * 127 + "net", "/", "block")])
+
+
+def test_the_spam_list_blocks_pages_that_no_rule_fits_without_python(spark, sample):
+    verdicts = jobs.url_verdicts(spark, sample)
+    assert "Python" not in plan_of(verdicts)
+    counts = dict(verdicts.where("rule IS NULL").groupBy("verdict").count().collect())
+    assert 0 < counts["block"] < 0.2 * counts["allow"]
