@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage works on all that the one before it kept, and its result is stored as Parquet in the
-shared folder before the next one reads it.
+shared folder before the next one reads it. Once it is stored, the stage's input and intermediate
+tables are freed.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokelake.llm import jobs
 from spokelake.llm.tables import read_table
-from spokelake.workspace import materialize
+from spokelake.workspace import settle
 
 STAGES = [
     ("quality", jobs.keep_good_quality),
@@ -22,8 +23,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``; return the packed pieces."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the table ``documents`` in ``sf_dir``; return the stored sequences."""
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[stages - 1]
+        return settle(spark, lambda: stage(spark, after(stages - 1), sf_dir))
+
+    return after(len(STAGES))
