@@ -14,7 +14,7 @@ from spokelake.functions.columns import constant
 from spokelake.sources.tables import TABLE_COLUMNS, read_table
 from spokelake.tables.row_changes import changes, prepare_delete, prepare_update
 from spokelake.tables.table import Table
-from spokelake.tables.transaction import Transaction, commit_retrying, prepare_overwrite
+from spokelake.tables.transaction import Transaction, commit_once, prepare_overwrite
 
 
 class Correction(NamedTuple):
@@ -37,19 +37,14 @@ def apply_corrections(table: Table, corrections: Sequence[Correction]) -> None:
     An altered row is stamped with that ``change_no``. After a stop, calling this again goes on.
     """
 
-    def prepare(number: int) -> Transaction:
-        condition, values = corrections[number - 1]
+    def prepare(number: int, condition: str, values: dict[str, str] | None) -> Transaction:
         if values is None:
-            transaction = prepare_delete(table, F.expr(condition))
-        else:
-            assigned = {name: F.expr(value) for name, value in values.items()}
-            stamped = assigned | {"change_no": F.lit(number)}
-            transaction = prepare_update(table, F.expr(condition), stamped)
-        transaction.marks["change_no"] = number
-        return transaction
+            return prepare_delete(table, F.expr(condition))
+        assigned = {name: F.expr(value) for name, value in values.items()}
+        return prepare_update(table, F.expr(condition), assigned | {"change_no": F.lit(number)})
 
-    for done in range(table.log.latest().marks.get("change_no", 0), len(corrections)):
-        commit_retrying(partial(prepare, done + 1))
+    for number, correction in enumerate(corrections, start=1):
+        commit_once(table, "change_no", number, partial(prepare, number, *correction))
 
 
 def correction_log(table: Table, since: int) -> DataFrame:
@@ -65,11 +60,8 @@ def trip_row_changes(spark: SparkSession, source: str, root: str | None = None)
     """Blank impossible birth years and delete false starts; return the table and its change log."""
     columns = f"change_no int, {TABLE_COLUMNS['trips']}"
     table = open_lake(spark, root).table("corrected_trips", columns, "load_period")
-    if not table.log.latest().number:
-        trips = read_table(spark, source, "trips").withColumn("change_no", F.lit(0))
-        first = prepare_overwrite(table, trips)
-        first.marks["change_no"] = 0
-        first.commit()
+    trips = read_table(spark, source, "trips").withColumn("change_no", F.lit(0))
+    commit_once(table, "change_no", 0, partial(prepare_overwrite, table, trips))
     apply_corrections(table, TRIP_CORRECTIONS)
     current = table.read().select(F.lit("current").alias("entry"), "*")
     return current.union(correction_log(table, since=1))

@@ -180,6 +180,8 @@ class PartitionedSplit:
         """Replace the given partitions in both zones, even in a zone that receives no rows."""
         with self.lake.staged(records, self.canonical.partition) as staging:
             names = partition_names([*partitions, *staging.values])
+            if {None, ""} <= names:
+                raise ValueError("null and the empty text would share one partition folder")
             map_concurrently(self.lake.spark, lambda name: self._move(staging, name, name), names)
 
     def write_partition(self, records: DataFrame, partition: Any) -> None:

@@ -36,7 +36,8 @@ class FileCatalog:
         one raises a conflict, so that no change is reported twice.
         """
         transaction = Transaction(self.table, OVERWRITE)
-        transaction.relies_on, transaction.replaces = transaction.base.parts, lambda part: True
+        transaction.relies_on = transaction.base.parts
+        transaction.excludes = transaction.replaces = lambda part: True
         with scratch_scope(self.spark):
             transaction.add_rows(list_files(self.spark, self.root).repartitionByRange("path"))
         listed = transaction.base.of_parts(transaction.parts)

@@ -7,7 +7,7 @@ proportion to those rows alone. Only good records can be changed.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from itertools import pairwise
 from typing import Any
 
@@ -65,6 +65,18 @@ def prepare_replace(
     return _exchange(transaction, hits, replacement(hits.drop(*_PLACE)))
 
 
+def prepare_merge(
+    table: Table, updates: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+) -> Transaction:
+    """Replace the rows of each updated key by what ``combine`` makes of them and its ``updates``.
+
+    The updates have the table's columns, and few rows to a key. Only their keys are written.
+    """
+    stored = Lookup.of(updates)
+    keys = stored.derive(lambda rows: rows.select(*key))
+    return prepare_replace(table, keys, lambda matched: combine(matched.unionByName(stored.rows)))
+
+
 def _find(
     transaction: Transaction, searched: Snapshot, choose: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from spokelake import workspace
+from spokelake import storage, workspace
 from spokelake.bikeshare import open_lake
 from spokelake.sinks.lake import CANONICAL
 from tests.support import data_files, frame, tuples
@@ -105,3 +105,21 @@ def test_concurrent_actions_keep_their_order_and_raise_a_failure(spark):
     )
     with pytest.raises(ZeroDivisionError):
         workspace.map_concurrently(spark, lambda n: 1 / n, [1, 0])
+
+
+def test_a_settled_result_outlives_the_tables_made_on_the_way_to_it(spark):
+    def compute():
+        parts = workspace.map_concurrently(spark, workspace.materialize, [spark.range(2)] * 2)
+        spent.extend(file.removeprefix("file:") for part in parts for file in part.inputFiles())
+        return parts[0].union(parts[1])
+
+    spent = []
+    assert workspace.settle(spark, compute).count() == 4
+    assert spent and not any(map(os.path.exists, spent))
+
+
+def test_only_what_the_application_has_made_can_be_removed(spark, tmp_path):
+    own = workspace.fresh_folder(spark, "own")
+    for path in (str(tmp_path), f"{own}/..", f"{tmp_path}/own-{'0' * 32}"):
+        with pytest.raises(PermissionError):
+            storage.remove_own(spark, path)

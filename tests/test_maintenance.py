@@ -1,14 +1,17 @@
 """Compaction, versions, schema drafts and the star schema, where they go beyond their SQL."""
 
 import shutil
+from dataclasses import replace
+from itertools import islice
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from spokelake.bikeshare import open_lake
 from spokelake.plans.curation import warehouse
-from spokelake.plans.ingest.inference import schema_inference
-from spokelake.sinks.compaction import Compaction
+from spokelake.plans.ingest.inference import schema_inference, write_drafts
+from spokelake.sinks.compaction import Compaction, CompactionError
 from spokelake.sinks.lake import CANONICAL, ERROR, STATE
 from spokelake.sinks.versioned import VersionedSplit
 from spokelake.sources.schemas import MARKER, parse_schema
@@ -47,6 +50,48 @@ def test_a_stopped_compaction_loses_and_doubles_nothing(spark, compaction, parti
     assert tuples(table.read()) == rows and len(data_files(table.path)) == 3
 
 
+@pytest.mark.parametrize("steps", [1, 2, 4])
+def test_equal_rows_that_arrive_amid_a_swap_are_kept(spark, compaction, steps):
+    table, late = compaction.table, frame(spark, COLUMNS, BATCH)
+    rows = tuples(table.read().union(late))
+    list(islice(compaction.steps(), steps))
+    table.append(late)
+    compaction.run()
+    assert tuples(table.read()) == rows and len(data_files(table.path)) == 3
+
+
+def test_a_faulty_merge_is_found_before_any_file_goes(compaction, monkeypatch):
+    files, merge = data_files(compaction.table.path), Compaction._merge
+    monkeypatch.setattr(Compaction, "_merge", lambda *given: merge(*given).distinct())
+    with pytest.raises(CompactionError):
+        compaction.run()
+    assert data_files(compaction.table.path) == files and not data_files(compaction.journal)
+
+
+def test_replaced_files_are_deleted_only_if_the_application_made_them(spark, compaction):
+    compaction.run()
+    assert len(data_files(f"{compaction.journal}/replaced")) == 4
+
+    own = open_lake(spark)
+    table = own.partitioned(CANONICAL, "rows", COLUMNS, "part")
+    table.append(spark.range(5, numPartitions=5).selectExpr("id AS value", "'a' AS part"))
+    Compaction(table, own.folder(STATE, "journal"), files_per_pass=3).run()
+    assert len(data_files(own.root)) == 1 and table.read().count() == 5
+
+
+def test_oversized_files_are_split_and_well_sized_ones_left(spark, compaction):
+    table, sized = compaction.table, replace(compaction, target_bytes=20_000)
+    for count in (1500, 9000):
+        well_sized = data_files(f"{table.path}/part=big")
+        values = spark.range(count, numPartitions=1).select(F.xxhash64("id").alias("value"))
+        table.append(values.withColumn("part", F.lit("big")))
+    rows = tuples(table.read())
+    sized.run()
+    files = data_files(f"{table.path}/part=big")
+    assert len(files) == 5 and well_sized.items() <= files.items()
+    assert tuples(table.read()) == rows and sized.run() == []
+
+
 def test_versions_appear_whole_never_change_and_roll_back(spark, lake):
     def load(value):
         return frame(spark, f"value bigint, {MARKER} string", [(value, None), (-value, "bad")])
@@ -81,6 +126,13 @@ def test_drafts_are_usable_schema_files(spark, sample, tmp_path):
         assert drafted == [*((x["field_name"], x["field_type"]) for x in own), (MARKER, "string")]
 
 
+def test_similar_names_get_drafts_of_their_own(spark, lake):
+    columns = "channel string, schema_name string, position int, field_name string"
+    fields = frame(spark, columns, [("csv", name, 1, "a") for name in ("x", "x.json", "x+.json")])
+    write_drafts(fields.withColumn("field_type", F.lit("string")), lake)
+    assert len(list(Path(lake.root).rglob("x*.json"))) == 3
+
+
 def test_the_star_quarantines_keyless_trips_and_survives_a_rerun(spark, awkward, lake):
     def run():
         warehouse.trip_warehouse_load(spark, awkward, lake.root)
