@@ -12,41 +12,40 @@ from spokelake.operators.ranks import greatest_per_key
 from spokelake.operators.sequences import runs
 from spokelake.operators.split import split
 from spokelake.sinks.lake import CANONICAL, Lake, as_segment
-from spokelake.sinks.partitioned import PartitionedTable, hash_bucket
 from spokelake.sources.tables import RawTables, of_period, read_table
+from spokelake.tables.keyed_state import fold_into
+from spokelake.tables.table import Table
 from spokelake.workspace import cached, map_concurrently, materialize, run_concurrently
 
 # Of a station's states, the one that is greatest in these is current.
 _RECENCY = ("polled_at", "free_bikes", "empty_slots", "name", "latitude", "longitude")
 _CURRENT_COLUMNS = """id string, polled_at timestamp_ntz, name string, latitude double,
-    longitude double, free_bikes int, empty_slots int, first_polled timestamp_ntz, bucket int"""
+    longitude double, free_bikes int, empty_slots int, first_polled timestamp_ntz"""
 _ATTRIBUTES = ("name", *STATION_POSITION)
 
 
-def current_station_table(lake: Lake, name: str = "stations_current") -> PartitionedTable:
-    return lake.partitioned(CANONICAL, name, _CURRENT_COLUMNS, "bucket")
+def current_station_table(lake: Lake, name: str = "stations_current") -> Table:
+    return lake.table(name, _CURRENT_COLUMNS)
 
 
 def latest_states(polls: DataFrame) -> DataFrame:
     """The latest of the polls for each ``id``, stored and ready to be merged."""
-    candidates = polls.where(all_present("id", "polled_at")).withColumns(
-        {"bucket": hash_bucket("id"), "first_polled": F.col("polled_at")}
-    )
-    return materialize(_latest(candidates))
+    candidates = polls.where(all_present("id", "polled_at"))
+    return materialize(_latest(candidates.withColumn("first_polled", F.col("polled_at"))))
 
 
-def upsert_current(table: PartitionedTable, states: DataFrame) -> None:
+def upsert_current(table: Table, states: DataFrame) -> None:
     """Merge :func:`latest_states` into the current state of each ``id``.
 
     The stored state competes with the new one on equal terms. So a late poll never overwrites a
     newer one, and loads may come in any order or more than once.
     """
-    table.merge(states, lambda stored: _latest(stored.unionByName(states)))
+    fold_into(table, states, ["id"], _latest)
 
 
 def _latest(states: DataFrame) -> DataFrame:
     first_polled = F.min("first_polled").alias("first_polled")
-    return greatest_per_key(states, ["bucket", "id"], _RECENCY, first_polled)
+    return greatest_per_key(states, ["id"], _RECENCY, first_polled)
 
 
 def attribute_versions(status: DataFrame) -> DataFrame:
@@ -76,7 +75,7 @@ def station_current_upsert(spark: SparkSession, source: str, root: str | None =
             lake.quarantine(bad, f"{STATION_POLLS.dataset}{as_segment(period)}")
             return latest_states(good.withColumnRenamed("timestamp", "polled_at"))
 
-    # The loads are read side by side. The table has one writer, so they are merged in turn.
+    # The loads are read side by side. They would conflict over their keys, so they merge in turn.
     published, months = run_concurrently(
         spark,
         lambda: latest_states(read_table(spark, source, "station_status")),
@@ -85,7 +84,7 @@ def station_current_upsert(spark: SparkSession, source: str, root: str | None =
     table = current_station_table(lake)
     for states in [published, *months]:
         upsert_current(table, states)
-    return table.read().drop("bucket")
+    return table.read()
 
 
 def station_attribute_history(

@@ -15,6 +15,9 @@ from spokelake.sinks.lake import CANONICAL, Lake
 from spokelake.sinks.partitioned import PartitionedTable
 from spokelake.sources.schemas import MARKER
 from spokelake.sources.tables import TABLE_COLUMNS, read_table
+from spokelake.tables.row_changes import prepare_replace
+from spokelake.tables.table import Table
+from spokelake.tables.transaction import commit_retrying, prepare_overwrite
 from spokelake.workspace import cached, materialize, run_concurrently
 
 ROWS_PER_FILE = (100_000, 5_000_000)
@@ -27,14 +30,15 @@ def _start_month() -> Column:
     return F.trunc(F.to_date("starttime"), "month").alias("start_month")
 
 
-def trip_table(lake: Lake, name: str = "trips") -> PartitionedTable:
+def trip_table(lake: Lake, name: str = "trips") -> Table:
     """The table that corrections are merged into. A key decides its partition, the start month."""
     columns = f"change string, {TABLE_COLUMNS['trips']}, start_month date"
-    return lake.partitioned(CANONICAL, name, columns, "start_month")
+    return lake.table(name, columns, "start_month")
 
 
-def store_trips(trips: DataFrame, table: PartitionedTable) -> None:
-    table.overwrite(trips.select(F.lit("kept").alias("change"), "*", _start_month()))
+def store_trips(trips: DataFrame, table: Table) -> None:
+    rows = trips.select(F.lit("kept").alias("change"), "*", _start_month())
+    prepare_overwrite(table, rows).commit()
 
 
 def winning_trips(lines: DataFrame, lake: Lake, name: str = "trips") -> DataFrame:
@@ -50,20 +54,19 @@ def winning_trips(lines: DataFrame, lake: Lake, name: str = "trips") -> DataFram
     return winners
 
 
-def upsert_trips(table: PartitionedTable, winners: DataFrame) -> None:
-    """Let each winner replace all stored rows with its key, rewriting only the months it touches.
+def upsert_trips(table: Table, winners: DataFrame) -> None:
+    """Let each winner replace all stored rows with its key. No stored file is rewritten.
 
-    The stored rows are not shuffled by key: they only meet the keys that are really corrected.
+    Only the winners' months are read, and the replaced rows are hidden by deletion vectors.
     """
     key = list(TRIP_KEY)
+    keys = Lookup.of(winners.select(*key), months=F.collect_set(_start_month().cast("string")))
 
-    def combine(stored: DataFrame) -> DataFrame:
-        corrected = Lookup.of(stored.select(*key).distinct().join(winners, key, "left_semi"))
-        marks = corrected.derive(lambda keys: keys.withColumn("change", F.lit("updated")))
-        merged = marks.join(winners, key).fillna({"change": "inserted"})
-        return corrected.join(stored, key, "left_anti").select(*stored.columns).unionByName(merged)
+    def marked_winners(replaced: DataFrame) -> DataFrame:
+        marks = replaced.select(*key).distinct().withColumn("change", F.lit("updated"))
+        return winners.join(marks, key, "left").fillna({"change": "inserted"})
 
-    table.merge(winners, combine, compact=False)
+    commit_retrying(lambda: prepare_replace(table, keys, marked_winners, keys.metrics["months"]))
 
 
 def deduplicate(trips: DataFrame) -> DataFrame:

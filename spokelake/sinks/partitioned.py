@@ -19,13 +19,6 @@ from spokelake.operators.frames import distinct_values, empty_frame
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-HASH_BUCKETS = 4
-
-
-def hash_bucket(key: str, buckets: int = HASH_BUCKETS) -> Column:
-    """A partition value for tables whose key has no date in it."""
-    return F.pmod(F.hash(key), F.lit(buckets))
-
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -45,11 +38,14 @@ class PartitionedTable:
     partition: str
 
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all. A table not yet written has none."""
-        if storage.exists(self.spark, self.path):
-            rows = self.spark.read.schema(self.schema).parquet(self.path)
-        else:
-            rows = empty_frame(self.spark, self.schema)
+        """The rows of the given partitions, or of all. A table not yet written has none.
+
+        The files of other partitions aren't even listed.
+        """
+        wanted = {self.path} if partitions is None else set(map(self.folder, partitions))
+        if not (folders := sorted(path for path in wanted if storage.exists(self.spark, path))):
+            return empty_frame(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         return rows if partitions is None else rows.where(self.among(partitions))
 
     def partitions_of(self, rows: DataFrame) -> list[str | None]:

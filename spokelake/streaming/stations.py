@@ -11,10 +11,9 @@ from spokelake.bikeshare import POLL, STATION_POLLS, is_reading, open_lake, read
 from spokelake.functions.columns import all_present
 from spokelake.operators.ranks import greatest_per_key
 from spokelake.sinks.lake import CANONICAL, STATE, Lake
-from spokelake.sinks.partitioned import hash_bucket
 from spokelake.sources.tables import RawTables, read_table
 from spokelake.streaming.runner import Recording, replay, write_batches
-from spokelake.streaming.totals import fold_batch
+from spokelake.tables.keyed_state import fold_into
 
 
 class StationIngest:
@@ -27,8 +26,8 @@ class StationIngest:
         columns = STATION_POLLS.stored_type(lake.spark, schema, "batch_id bigint, doc_id bigint")
         self.history = lake.partitioned_split(name, columns, "batch_id")
         live_columns = """id string, polled_at timestamp_ntz, free_bikes int, empty_slots int,
-            name string, element_count bigint, batch_id bigint, bucket int"""
-        self.live = lake.partitioned(CANONICAL, f"{name}_live", live_columns, "bucket")
+            name string, element_count bigint"""
+        self.live = lake.table(f"{name}_live", live_columns)
 
     def __call__(self, documents: DataFrame) -> DataStreamWriter:
         records = STATION_POLLS.records(documents, self.schema, ["doc_id"])
@@ -38,16 +37,13 @@ class StationIngest:
         self.history.write_partition(records, batch_id)
         stored = self.history.canonical.read([batch_id]).withColumnRenamed("timestamp", "polled_at")
         states = stored.where(all_present("id", "polled_at")).select(
-            hash_bucket("id").alias("bucket"),
-            "id",
-            *self.RECENCY,
-            F.lit(1).cast("long").alias("element_count"),
+            "id", *self.RECENCY, F.lit(1).cast("long").alias("element_count")
         )
-        fold_batch(self.live, states, batch_id, ["bucket", "id"], self._latest)
+        fold_into(self.live, states, ["id"], self._latest, batch_id)
 
     def _latest(self, states: DataFrame) -> DataFrame:
         return greatest_per_key(
-            states, ["bucket", "id"], self.RECENCY, F.sum("element_count").alias("element_count")
+            states, ["id"], self.RECENCY, F.sum("element_count").alias("element_count")
         )
 
 
@@ -57,6 +53,9 @@ class StateChangeDetector:
     A late reading can make earlier events wrong, so the events of a day are always derived afresh
     from its stored readings and from the state in which the station closed its previous day. A
     batch redoes the days it has readings on, and the days that open with a state from one of those.
+
+    A calendar holds each station's runs of days with readings, mostly a single row. It names the
+    neighbouring days however far off they are, so a batch reads no other day of the history.
     """
 
     def __init__(self, lake: Lake, name: str = "station_events") -> None:
@@ -67,6 +66,8 @@ class StateChangeDetector:
         self.closing = lake.partitioned(
             STATE, f"{name}_closing", "stationid bigint, state string, day date", "day"
         )
+        run = "stationid bigint, first_day date, last_day date"
+        self.calendar = lake.table(f"{name}_calendar", run)
         self.events = lake.partitioned(CANONICAL, name, f"{event}, day date", "day")
 
     def __call__(self, status: DataFrame) -> DataStreamWriter:
@@ -79,10 +80,10 @@ class StateChangeDetector:
         if not touched:
             return
         self._close_days(touched)
-        openings = self._openings()
-        following = openings.where(self.events.among(touched, "previous_day"))
-        days = sorted({*touched, *self.events.partitions_of(following)})
-        self.events.replace(self.events.compacted(self._derive_events(days, openings)), days)
+        runs = self._extend_calendar(touched, batch_id)
+        days = sorted({*touched, *self._days_in(self._neighbours(touched, runs), "next_day")})
+        events = self._derive_events(days, self._openings(days, runs))
+        self.events.replace(self.events.compacted(events), days)
 
     def _close_days(self, days: list[str]) -> None:
         """Note each station's state at its last reading of these days."""
@@ -93,15 +94,34 @@ class StateChangeDetector:
         closing = self.readings.read(days).groupBy("stationid", "day").agg(*last_counts)
         self.closing.replace(closing.select("stationid", station_state().alias("state"), "day"))
 
-    def _openings(self) -> DataFrame:
-        """For each station and day, its previous day with readings and how that one closed."""
-        by_day = Window.partitionBy("stationid").orderBy("day")
-        return self.closing.read().select(
+    def _extend_calendar(self, days: list[str], batch_id: int) -> DataFrame:
+        """Enter the days, and return each run with the days ``before`` and ``after`` its gaps."""
+        single = self.closing.read(days).selectExpr("stationid", "day first_day", "day last_day")
+        fold_into(self.calendar, single, ["stationid"], _join_runs, batch_id)
+        in_order = Window.partitionBy("stationid").orderBy("first_day")
+        before, after = F.lag("last_day").over(in_order), F.lead("first_day").over(in_order)
+        return self.calendar.read().withColumns({"before": before, "after": after})
+
+    def _neighbours(self, days: list[str], runs: DataFrame) -> DataFrame:
+        """For each station on these days, its ``previous_day`` and ``next_day`` with readings."""
+        in_run = self.closing.read(days).join(runs, "stationid")
+        return in_run.where("day BETWEEN first_day AND last_day").selectExpr(
             "stationid",
             "day",
-            F.lag("day").over(by_day).alias("previous_day"),
-            F.lag("state").over(by_day).alias("opening_state"),
+            "if(day > first_day, day - 1, before) AS previous_day",
+            "if(day < last_day, day + 1, after) AS next_day",
+        )
+
+    def _days_in(self, neighbours: DataFrame, name: str) -> list[str]:
+        return self.events.partitions_of(neighbours.select(F.col(name).alias("day")).dropna())
+
+    def _openings(self, days: list[str], runs: DataFrame) -> DataFrame:
+        """For each station on these days, how its previous day with readings closed."""
+        neighbours = self._neighbours(days, runs)
+        closed = self.closing.read(self._days_in(neighbours, "previous_day")).selectExpr(
+            "stationid", "day AS previous_day", "state AS opening_state"
         )
+        return neighbours.join(closed, ["stationid", "previous_day"], "left")
 
     def _derive_events(self, days: list[str], openings: DataFrame) -> DataFrame:
         states = readings(self.readings.read(days)).select(
@@ -112,19 +132,29 @@ class StateChangeDetector:
         )
         in_day = Window.partitionBy("stationid", "day").orderBy("changed_at")
         return (
-            states.join(openings.where(self.events.among(days)), ["stationid", "day"])
+            states.join(openings, ["stationid", "day"])
             .withColumn("old_state", F.coalesce(F.lag("new_state").over(in_day), "opening_state"))
             .where("new_state IS DISTINCT FROM old_state")
             .select("stationid", "changed_at", "old_state", "new_state", "day")
         )
 
 
+def _join_runs(runs: DataFrame) -> DataFrame:
+    """Each station's runs of days, with those that touch or overlap made one."""
+    in_order = Window.partitionBy("stationid").orderBy("first_day", "last_day")
+    reach = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = runs.withColumn("follows_gap", F.datediff("first_day", reach) > 1)
+    numbered = marked.withColumn("run", F.count_if("follows_gap").over(in_order))
+    ends = F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
+    return numbered.groupBy("stationid", "run").agg(*ends).drop("run")
+
+
 def stream_station_ingest(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Flatten the station documents as they arrived; return the live table of latest states."""
     raw = RawTables(spark, source)
     job = StationIngest(open_lake(spark, root), raw.schema(STATION_POLLS.schema_name))
     replay(job, Recording(raw.deliveries(STATION_POLLS), "delivered_at"))
-    return job.live.read().drop("batch_id", "bucket")
+    return job.live.read()
 
 
 def stream_station_state_changes(

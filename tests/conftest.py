@@ -1,4 +1,5 @@
 import os
+import threading
 
 import pytest
 from pyspark.sql import SparkSession
@@ -7,6 +8,8 @@ from spokelake.bikeshare import open_lake
 from tests.awkward import awkward_tables
 from tests.support import NO_BROADCASTS, settings, write_tables
 
+SECONDS_BETWEEN_LOSSES = 1.5
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -48,3 +51,21 @@ def lake(spark, tmp_path):
 def salted(spark):
     with settings(spark, NO_BROADCASTS):
         yield
+
+
+@pytest.fixture
+def losses(spark):
+    context, done = spark.sparkContext._jsc, threading.Event()
+    environment = context.sc().env()
+
+    def lose_shuffle_output_and_cached_blocks():
+        while not done.wait(SECONDS_BETWEEN_LOSSES):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cache_id in list(context.getPersistentRDDs().keys()):
+                environment.blockManager().master().removeRdd(cache_id, False)
+
+    thread = threading.Thread(target=lose_shuffle_output_and_cached_blocks)
+    thread.start()
+    yield
+    done.set()
+    thread.join()

@@ -11,13 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokelake import sql
-from spokelake.bikeshare import TRIP_COLUMNS, open_lake
+from spokelake.bikeshare import TRIP_COLUMNS, TRIP_FILES, open_lake
 from spokelake.plans.curation import station_names, stations, trips
 from spokelake.plans.ingest import gate, incremental, inspection, product, reload, replay
 from spokelake.plans.quality.published_trips import trip_rule_validation
 from spokelake.sinks.lake import CANONICAL, ERROR, HELD
 from spokelake.sources.schemas import SchemaError
-from spokelake.sources.tables import read_table
+from spokelake.sources.tables import RawTables, read_table
 from tests.awkward import HEADER, csv_line, document, document_rows, file_rows, schema_files
 from tests.support import (
     NO_COALESCING,
@@ -65,6 +65,42 @@ def test_an_unusable_schema_stops_the_run_before_anything_is_written(spark, lake
     assert not Path(lake.root).exists()
 
 
+def test_all_months_and_zones_take_one_scan_without_cache_or_shuffle(spark, lake, tmp_path):
+    months = {"202307": [HEADER, csv_line(), "?"], "a/b": [HEADER, "?"], "202309": [HEADER]}
+    files = (file_rows(n, months[month], month, day="2023-09-01") for n, month in enumerate(months))
+    lines = [row for file in files for row in file]
+    source = write_tables(tmp_path / "in", schema_files=schema_files(), trip_lines=lines)
+    context = spark.sparkContext
+    context.setJobGroup("one scan", "ingest the trips")
+    published = product.ingest_feed(RawTables(spark, source), lake, TRIP_FILES)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [status.getJobInfo(job).stageIds for job in status.getJobIdsForGroup("one scan")]
+    # One job reads the schema, one the lines, and one each writes the three empty datasets.
+    assert [len(own) for own in stages] == [1] * 5
+    assert [dataset.rows.count() for dataset in published] == [1, 1, 0, 0, 0, 1]
+    assert not list(Path(lake.root, "_staging").iterdir())
+
+
+def test_a_failed_load_changes_nothing_and_a_replaced_one_is_kept(spark, lake):
+    def load(*values):
+        return spark.range(*values).selectExpr("10 div id AS n", "string(NULL) AS Corrupted")
+
+    lake.publish(load(5, 6), "numbers")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        lake.publish(load(0, 3, 1, 1), "numbers")
+    assert tuples(spark.read.parquet(lake.path(CANONICAL, "numbers"))) == [(2, None)]
+    assert tuples(lake.publish(load(1, 2), "numbers").good) == [(10, None)]
+    kept = spark.read.parquet(*map(str, Path(lake.root).glob("_replaced/*/canonical/*")))
+    assert tuples(kept) == [(2, None)]
+
+
+def test_the_bad_records_of_many_tasks_are_gathered(spark, lake):
+    rows = spark.range(70, numPartitions=70).selectExpr("id", "'?' AS Corrupted")
+    assert lake.publish(rows, "numbers").bad.count() == 70
+    assert len(data_files(lake.path(ERROR, "numbers_err"))) == 1
+
+
 def test_a_reload_clears_its_month_and_leaves_the_files_of_the_others(spark, lake):
     first = [
         *file_rows(1, [HEADER, csv_line(), "?"]),
@@ -137,12 +173,12 @@ def test_a_held_file_is_kept_as_raw_lines_and_nowhere_else(spark, lake):
         )
 
 
-def test_an_upsert_can_be_repeated_and_rewrites_only_the_months_it_touches(spark, lake):
+def test_an_upsert_can_be_repeated_and_rewrites_no_stored_file(spark, lake):
     old = {"load_period": "202307", "bikeid": 9001, "tripduration": 1}
     stored = [{**old, "starttime": at(time)} for time in ["2023-05-01", *["2023-07-04 12:05"] * 2]]
     table = trips.trip_table(lake)
     trips.store_trips(frame(spark, "trips", stored), table)
-    may = data_files(f"{table.path}/start_month=2023-05-01")
+    files = data_files(table.path)
 
     lines = [HEADER, csv_line(tripduration=2), csv_line(tripduration=3), csv_line(bikeid=""), "?"]
     winners = trips.winning_trips(frame(spark, "trip_lines", file_rows(1, lines)), lake)
@@ -151,7 +187,8 @@ def test_an_upsert_can_be_repeated_and_rewrites_only_the_months_it_touches(spark
         assert (
             tuples(table.read().select("change", "tripduration")) == [("kept", 1), ("updated", 3)]
         )
-    assert may and data_files(f"{table.path}/start_month=2023-05-01") == may
+    assert files and files.items() <= data_files(table.path).items()
+    assert table.snapshot().files().agg(F.sum("rows")).first()[0] == len(stored) + 2
     set_aside = spark.read.parquet(lake.path(ERROR, "trips_err"))
     assert {line for (line,) in tuples(set_aside.select("Corrupted"))} == set(lines[3:])
 

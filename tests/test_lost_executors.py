@@ -1,34 +1,14 @@
 """Jobs give the same rows while all that a lost executor takes with it keeps disappearing."""
 
-import threading
-
 import pytest
 
 from spokelake import sql
 from spokelake.jobs import find_jobs
 from tests.support import assert_same_rows, query
 
-SECONDS_BETWEEN_LOSSES = 1.5
-
-
-@pytest.fixture
-def losses(spark):
-    context, done = spark.sparkContext._jsc, threading.Event()
-    environment = context.sc().env()
-
-    def lose_shuffle_output_and_cached_blocks():
-        while not done.wait(SECONDS_BETWEEN_LOSSES):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cache_id in list(context.getPersistentRDDs().keys()):
-                environment.blockManager().master().removeRdd(cache_id, False)
-
-    thread = threading.Thread(target=lose_shuffle_output_and_cached_blocks)
-    thread.start()
-    yield
-    done.set()
-    thread.join()
+JOBS = ["trip_upsert", "feed_gap_report", "stream_station_departures", "concurrent_publish"]
 
 
-@pytest.mark.parametrize("name", ["trip_upsert", "feed_gap_report", "stream_station_departures"])
+@pytest.mark.parametrize("name", JOBS)
 def test_a_job_survives(spark, sample, salted, losses, name):
     assert_same_rows(find_jobs()[name](spark, sample), query(sample, sql.statement(name)))

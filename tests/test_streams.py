@@ -1,6 +1,7 @@
 """Each stream gets its rows in random order, and dies once after writing an unfinished batch."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from spokelake import sql
 from spokelake.bikeshare import STATION_SCHEMA, TRIP_SCHEMA
+from spokelake.sinks.lake import STATE
 from spokelake.sources.tables import TABLE_COLUMNS
 from spokelake.streaming.refills import RefillMatcher
 from spokelake.streaming.runner import catch_up
@@ -19,7 +21,7 @@ from spokelake.streaming.trips import (
     TripIngest,
 )
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_same_rows, at, frame, query, tuples
+from tests.support import arrow_table, assert_same_rows, at, data_files, frame, query, tuples
 
 WAVES = 2
 
@@ -122,3 +124,20 @@ def test_a_late_reading_withdraws_an_event_of_a_later_day(spark, lake):
         (at("2023-06-01"), None, "normal"),
         (at("2023-06-04"), "normal", "empty"),
     }
+
+
+def test_a_batch_reads_no_day_but_its_own_and_their_neighbours(spark, lake):
+    def polls(bikes, *days):
+        poll = {"stationid": 1, "free_bikes": bikes, "empty_slots": 5}
+        rows = [{**poll, "polled_at": at(f"2023-06-{day:02}")} for day in days]
+        return frame(spark, "station_status", rows)
+
+    job = StateChangeDetector(lake)
+    job.write(polls(3, 1, 2, 3, 20, 21), 0)
+    # Made-up damage: the state of the distant days could not be read.
+    for file in data_files(lake.folder(STATE)):
+        if any(f"day=2023-06-{day:02}" in file for day in (1, 2, 21)):
+            Path(file).write_text("no parquet")
+    job.write(polls(0, 10), 1)
+    found = sorted(tuples(job.events.read().selectExpr("day(day)", "old_state", "new_state")))
+    assert found == [(1, None, "normal"), (10, "normal", "empty"), (20, "empty", "normal")]
