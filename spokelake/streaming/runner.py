@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from spokelake import storage
 from spokelake.functions.times import wall_clock
 from spokelake.operators.frames import union_all
 from spokelake.sinks.lake import STATE, Lake
@@ -51,17 +52,27 @@ def replay(
     progress, as it would under a scheduler. Each call is a new stream, and needs a fresh lake.
     """
     spark = recordings[0].rows.sparkSession
-    inboxes = [fresh_folder(spark, "inbox") for _ in recordings]
     bounds = _wave_bounds(recordings, waves)
-    for wave in range(len(bounds) + 1):
 
-        def deliver(item: tuple[Recording, str]) -> DataFrame:
-            recording, inbox = item
-            arriving = recording.rows.where(_in_wave(recording.arrival, bounds, wave))
-            arriving.write.options(**_INBOX_OPTIONS).parquet(inbox, mode="append")
-            return spark.readStream.schema(arriving.schema).parquet(inbox)
+    def lay_out(recording: Recording) -> str:
+        """Write all waves in one pass. Delivering one is then only a rename."""
+        folder = fresh_folder(spark, "replay")
+        waved = recording.rows.withColumn("wave", _wave(recording.arrival, bounds))
+        waved.write.options(**_INBOX_OPTIONS).partitionBy("wave").parquet(f"{folder}/waiting")
+        storage.write_text(spark, f"{folder}/inbox/_opened", "")
+        return folder
 
-        catch_up(job(*map_concurrently(spark, deliver, zip(recordings, inboxes))))
+    folders = map_concurrently(spark, lay_out, recordings)
+    for wave in range(len(bounds) + 1):
+        streams = []
+        for recording, folder in zip(recordings, folders):
+            if storage.exists(spark, waiting := f"{folder}/waiting/wave={wave}"):
+                storage.move(spark, waiting, f"{folder}/inbox/{wave}")
+            reader = spark.readStream.schema(recording.rows.schema)
+            streams.append(reader.parquet(f"{folder}/inbox", recursiveFileLookup=True))
+        catch_up(job(*streams))
+    for folder in folders:
+        storage.remove_own(spark, folder)
 
 
 def _wave_bounds(recordings: Sequence[Recording], waves: int) -> list[str]:
@@ -72,8 +83,7 @@ def _wave_bounds(recordings: Sequence[Recording], waves: int) -> list[str]:
     return sorted(set(bounds or []))
 
 
-def _in_wave(arrival: str, bounds: list[str], wave: int) -> Column:
+def _wave(arrival: str, bounds: list[str]) -> Column:
     """Rows without an arrival time come in the last wave."""
-    at = F.col(arrival)
-    begun = at >= wall_clock(bounds[wave - 1]) if wave else F.lit(True)
-    return begun & (at < wall_clock(bounds[wave])) if wave < len(bounds) else begun | at.isNull()
+    passed = sum(((F.col(arrival) >= wall_clock(bound)).cast("int") for bound in bounds), F.lit(0))
+    return F.coalesce(passed, F.lit(len(bounds)))
