@@ -8,12 +8,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokelake.bikeshare import ALL_FEEDS, PRODUCT_FEEDS, open_lake
+from spokelake.bikeshare import ALL_FEEDS, PRODUCT_FEEDS, STATION_POLLS, open_lake
 from spokelake.jobs import find_jobs
 from spokelake.plans.ingest.file_import import import_raw_zone
 from spokelake.plans.ingest.inspection import inventory, preview
+from spokelake.plans.ingest.large_deliveries import ingest_large_documents
 from spokelake.plans.ingest.product import control_totals, run_product
+from spokelake.sinks.lake import TABLES
+from spokelake.sources.file_catalog import FileCatalog
 from spokelake.sources.files import RawFiles
+from spokelake.tables.table import Table
+from spokelake.tables.vacuum import garbage
+from spokelake.workspace import scratch_scope
 
 SHOWN_ROWS = 100
 
@@ -31,6 +37,10 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--database", help="also register the datasets as tables here")
     on_lake("preview", "show good and bad records of the raw files, and write nothing")
     on_lake("inventory", "count the files and bytes in a lake")
+    on_lake("catalog", "refresh the stored list of a lake's files, and show what has changed")
+    on_lake("publish-large", "ingest station documents that are too large for one task each")
+    unneeded = on_lake("garbage", "print the paths that a table no longer needs")
+    unneeded.add_argument("table")
     importing = on_lake("import", "turn the raw files of a lake into tables for the jobs")
     importing.add_argument("target", help="the folder for the tables")
 
@@ -56,6 +66,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     spark = SparkSession.builder.appName("spokelake").getOrCreate()
+    with scratch_scope(spark):
+        _run(spark, parser, args)
+
+
+def _run(spark: SparkSession, parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
     if args.command == "run":
         job = find_jobs()[args.job]
         if args.root and "root" not in inspect.signature(job).parameters:
@@ -76,6 +91,14 @@ def main(argv: Sequence[str] | None = None) -> None:
             _show(preview(feed.records(raw.deliveries(feed), raw.schema(feed.schema_name))))
     elif args.command == "inventory":
         _show(inventory(spark, args.root))
+    elif args.command == "catalog":
+        _show(FileCatalog(spark, args.root).refresh().where("change != 'same'"))
+    elif args.command == "publish-large":
+        stored = ingest_large_documents(raw, lake, STATION_POLLS).read_with_zone()
+        _show(stored.groupBy("load_period", "zone").count())
+    elif args.command == "garbage":
+        for path in garbage(Table.open(spark, lake.folder(TABLES, args.table))):
+            print(path)
     else:
         import_raw_zone(raw, ALL_FEEDS, args.target)
 

@@ -141,3 +141,11 @@ def test_the_command_line_imports_files_and_runs_a_job_on_them(spark, root, tmp_
     assert Path(tmp_path, "other/bike-data/error/stationdata202307_err.parquet").is_dir()
     main(["jobs"])
     assert "trip_ingest" in capsys.readouterr().out
+
+
+def test_the_command_line_catalogues_files_and_splits_large_documents(spark, root, capsys):
+    main(["catalog", root])
+    assert "bike-data/raw/trip_lines/202308/b.csv" in capsys.readouterr().out
+    main(["publish-large", root])
+    listed = spark.read.parquet(f"{root}/bike-data/error/stationdata_listed_err.parquet")
+    assert tuples(listed.select("element_no")) == [(2,)]
