@@ -161,7 +161,8 @@ def search(
     def seed(batches: Batches) -> Batches:
         if not (held := [batch for batch in batches if len(batch)]):
             return
-        rows = pa.Table.from_batches(held)
+        # In order of id, every attempt at this task writes the same batches of queries.
+        rows = pa.Table.from_batches(held).sort_by("id")
         segment, asked = rows["segment"][0].as_py(), rows.filter(rows["is_query"])
         index = BlockIndex.of(*_arrays(rows.filter(pc.invert(rows["is_query"]))), block_size)
         index.store(f"{folder}/segment-{segment}")

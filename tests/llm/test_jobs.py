@@ -13,6 +13,7 @@ from spokelake.llm import jobs
 from spokelake.llm.tables import CORPUS_COLUMNS, read_table
 from spokelake.workspace import materialize
 from tests.llm.corpus import documents, odd_documents, query, token_ids
+from tests.llm.test_embedding_dedup import brute_force as components_of_all_pairs
 from tests.llm.test_near_duplicates import brute_force
 from tests.support import assert_same_rows, records, tuples
 
@@ -29,6 +30,11 @@ def test_a_job_matches_its_sql(spark, sample, name):
     assert_same_rows(getattr(jobs, name)(spark, sample), query(sample, sql.statement(name)))
 
 
+@pytest.mark.parametrize("name", ["top_inner_products", "ranked_documents"])
+def test_a_job_survives_lost_executors(spark, sample, losses, name):
+    assert_same_rows(getattr(jobs, name)(spark, sample), query(sample, sql.statement(name)))
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
 def test_a_stage_takes_odd_rows_and_keeps_their_columns(spark, sample, name, stage):
     for rows in (odd_documents(), []):
@@ -65,6 +71,19 @@ def test_exactly_the_texts_that_hold_an_item_are_contaminated(spark, sample, tex
     assert sorted(tuples(jobs.benchmark_contamination(spark, sample))) == wanted
 
 
+def test_every_spelling_leads_to_a_root_that_is_at_least_as_common(spark, sample):
+    words = {row["word"]: row for row in records(jobs.spelling_variants(spark, sample))}
+    roots = [(row, words[row["root"]]) for row in words.values()]
+    assert all(root["form"] is None and root["n"] >= row["n"] for row, root in roots)
+    assert any(root is not row for row, root in roots)
+
+
+def test_embedding_components_are_those_of_all_pairs(spark, sample):
+    _, vectors, labels = zip(*sorted(read_table(spark, sample, "embeddings").collect()))
+    wanted = components_of_all_pairs(np.array(vectors), np.array(labels))
+    assert sorted(tuples(jobs.embedding_components(spark, sample))) == wanted
+
+
 def pieces_in(sequences):
     """The document id, start and ids of every segment of some stored sequences."""
     for sequence in records(sequences):
