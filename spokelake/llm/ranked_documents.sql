@@ -21,8 +21,7 @@ WITH texts AS (
         floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT
         * ((1000000000 * tf) // (1000 * tf + 8 * (100 - 90 + (90 * n * documents) // total_length)))
     )::BIGINT AS score
-    FROM counted item JOIN postings USING (term), corpus
-    WHERE item.is_item
+    FROM (SELECT id, term FROM counted WHERE is_item) item JOIN postings USING (term), corpus
     GROUP BY ALL
 )
 SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
