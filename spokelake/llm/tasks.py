@@ -114,7 +114,7 @@ class LinkForest:
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The storage that a path's scheme names. One that pyarrow lacks raises ``ValueError``."""
+    """The storage that a path's scheme names. One that pyarrow can't reach is an error."""
     scheme = urlsplit(path).scheme
     rest = path[len(scheme) + 1 :] if scheme else path
     if scheme in ("", "file"):

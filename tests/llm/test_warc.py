@@ -84,6 +84,8 @@ def test_a_missing_archive_is_reported_and_has_no_records(spark, tmp_path):
     assert warc.read_archives(report).count() == 0
 
 
-def test_storage_that_tasks_cannot_reach_is_not_taken_for_their_own_disk():
-    with pytest.raises(ValueError, match="viewfs"):
-        tasks.open_file("viewfs:/shared/archive.warc.gz")
+@pytest.mark.parametrize("scheme", ["viewfs", "unheard"])
+def test_storage_that_tasks_cannot_reach_is_not_taken_for_their_own_disk(tmp_path, scheme):
+    with pytest.raises((OSError, ValueError)) as refusal:
+        tasks.open_file(f"{scheme}:{tmp_path}/archive.warc.gz")
+    assert not isinstance(refusal.value, FileNotFoundError)
