@@ -29,8 +29,10 @@ def write_line_files(lines: DataFrame, folder: str) -> None:
 
 def write_document_files(documents: DataFrame, folder: str) -> None:
     """One file per ``body``. Creating a file costs far more than moving a row to an idle core."""
-    writer = spread(documents, "doc_id").select("body").write.mode("overwrite")
-    writer.options(maxRecordsPerFile=1, **_PLAIN_TEXT).text(folder)
+    # Without a partition column, the first task would leave an empty file if it got no document.
+    dealt = spread(documents, "doc_id").select(F.spark_partition_id().alias("task"), "body")
+    writer = dealt.write.mode("overwrite").partitionBy("task")
+    writer.options(maxRecordsPerFile=1, partitionOverwriteMode="static", **_PLAIN_TEXT).text(folder)
 
 
 def land_schemas(tables: RawTables, files: RawFiles) -> None:
