@@ -1,8 +1,8 @@
 """Deleting and correcting single rows, and telling consumers about it.
 
 No data file is touched. A deleted row gets a bit in its file's deletion vector, and a corrected row
-is deleted and written again. So a change costs one scan to find its rows, and after that work in
-proportion to those rows alone. Only good records can be changed.
+is deleted and written again. So a change costs one scan of the files that may hold its rows, and
+after that work in proportion to those rows alone. Only good records can be changed.
 """
 
 from __future__ import annotations
@@ -26,21 +26,26 @@ from spokelake.workspace import run_concurrently
 _PLACE = ("_file", "_place")
 
 
-def prepare_delete(table: Table, condition: Column) -> Transaction:
-    """Delete the rows for which ``condition`` is true. Rows appended meanwhile stay."""
+def prepare_delete(table: Table, condition: Column, **ranges: tuple[Any, Any]) -> Transaction:
+    """Delete the rows for which ``condition`` is true. Rows appended meanwhile stay.
+
+    Any ``ranges`` narrow the condition as in :meth:`Snapshot.lookup`, and spare it the other files.
+    """
     transaction = Transaction(table, CHANGE)
-    hits = _find(transaction, transaction.base, lambda rows: rows.where(condition))
+    hits = _find(transaction, transaction.base, ranges, lambda rows: rows.where(condition))
     transaction.add_deletions(_bitmaps(hits))
     return transaction
 
 
-def prepare_update(table: Table, condition: Column, values: Mapping[str, Column]) -> Transaction:
-    """Set columns where ``condition`` is true. Rows that have those values already are left."""
+def prepare_update(
+    table: Table, condition: Column, values: Mapping[str, Column], **ranges: tuple[Any, Any]
+) -> Transaction:
+    """Set columns in the rows that a delete would find, unless they have those values already."""
     typed = {name: value.cast(table.schema[name].dataType) for name, value in values.items()}
     is_same = F.struct(*typed).eqNullSafe(F.struct(*(x.alias(name) for name, x in typed.items())))
-    transaction = Transaction(table, CHANGE)
+    transaction, is_altered = Transaction(table, CHANGE), condition & ~is_same
     transaction.entries = (BEFORE, AFTER)
-    hits = _find(transaction, transaction.base, lambda rows: rows.where(condition & ~is_same))
+    hits = _find(transaction, transaction.base, ranges, lambda rows: rows.where(is_altered))
     return _exchange(transaction, hits, hits.withColumns(typed))
 
 
@@ -54,14 +59,14 @@ def prepare_replace(
 
     ``replacement`` gets the matched rows and returns the new ones. Rows that others add meanwhile
     might have one of the keys, so they are a conflict. If the keys can only lie in some
-    ``partitions``, no others are read or conflict.
+    ``partitions``, no others are read or conflict. Nor are files read whose ranges miss all keys.
     """
     transaction = Transaction(table, CHANGE)
     searched = transaction.base if partitions is None else transaction.base.only(partitions)
     scope = set(map(key_of, partitions or ()))
     transaction.excludes = lambda part: partitions is None or part.partition in scope
-    names = keys.rows.columns
-    hits = _find(transaction, searched, lambda rows: keys.join(rows, names, "left_semi"))
+    names, ranges = keys.rows.columns, _ranges_of(keys.rows, table)
+    hits = _find(transaction, searched, ranges, lambda rows: keys.join(rows, names, "left_semi"))
     return _exchange(transaction, hits, replacement(hits.drop(*_PLACE)))
 
 
@@ -77,12 +82,25 @@ def prepare_merge(
     return prepare_replace(table, keys, lambda matched: combine(matched.unionByName(stored.rows)))
 
 
+def _ranges_of(keys: DataFrame, table: Table) -> dict[str, tuple[Column, ...]]:
+    """The extremes of the keys in the table's ranged columns. As text, no time shifts its zone."""
+    names = [name for name in keys.columns if name in table.ranged]
+    ends = [F.array(F.min(name), F.max(name)).cast("array<string>") for name in names]
+    return {
+        name: tuple(F.lit(end).cast(keys.schema[name].dataType) for end in found)
+        for name, found in zip(names, keys.agg(*ends).first() if names else ())
+    }
+
+
 def _find(
-    transaction: Transaction, searched: Snapshot, choose: Callable[[DataFrame], DataFrame]
+    transaction: Transaction,
+    searched: Snapshot,
+    ranges: Mapping[str, tuple],
+    choose: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """The chosen rows as logged, each with the ``_file`` and the ``_place`` that it has."""
     transaction.relies_on = searched.parts
-    placed = searched.scan(searched.files_overlapping())
+    placed = searched.scan_within(**ranges)
     rows = placed.selectExpr("row.*", "file AS _file", "place AS _place")
     return transaction.log_removed(choose(rows))
 

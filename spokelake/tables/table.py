@@ -141,9 +141,13 @@ class Snapshot:
 
     def lookup(self, **ranges: tuple[Any, Any]) -> DataFrame:
         """The good rows within each column's inclusive range, from the files that overlap it."""
+        return self.scan_within(**ranges).select("row.*")
+
+    def scan_within(self, **ranges: tuple[Any, Any]) -> DataFrame:
+        """The rows of :meth:`lookup`, in the form of :meth:`scan`."""
         inside = (F.col("row")[name].between(*bounds) for name, bounds in ranges.items())
         placed = self.scan(self.files_overlapping(**ranges))
-        return placed.where(reduce(and_, inside, F.lit(True))).select("row.*")
+        return placed.where(reduce(and_, inside, F.lit(True)))
 
     def scan(self, files: DataFrame) -> DataFrame:
         """Each live ``row`` of some of the files, with its ``file`` and its ``place`` there.

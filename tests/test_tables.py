@@ -26,7 +26,7 @@ from spokelake.tables.transaction import (
     prepare_load,
 )
 from spokelake.tables.vacuum import garbage, vacuum
-from tests.support import data_files, frame, tuples
+from tests.support import data_files, frame, plan_of, tuples
 
 COLUMNS = f"n bigint, part string, {MARKER} string"
 
@@ -64,6 +64,24 @@ def test_a_correction_writes_one_row_and_touches_no_file(table, rows):
     assert prepare_update(table, *correction).commit() is None
 
 
+def test_a_change_opens_only_the_files_whose_ranges_it_meets(table, rows):
+    first = prepare_append(table, rows("a", 1, 2)).commit()
+    prepare_append(table, rows("a", 7, 8, 9)).commit()
+    # Made-up damage: this file could not be read.
+    (damaged,) = data_files(table.in_writes(first.write, DATA))
+    Path(damaged).write_text("no parquet")
+    prepare_delete(table, F.col("n") % 2 == 1, n=(5, 8)).commit()
+    prepare_merge(table, rows("a", 9, 10), ["n"], lambda both: both.distinct()).commit()
+    assert sorted(row.n for row in table.snapshot().lookup(n=(3, 99)).collect()) == [8, 9, 10]
+
+
+def test_filters_and_projections_reach_the_files_with_and_without_deletions(table, rows):
+    prepare_append(table, rows("a", 1, 2).union(rows("b", 3))).commit()
+    prepare_delete(table, F.col("n") == 1).commit()
+    plan = plan_of(table.read().where("n > 1").select("n"))
+    assert plan.count("GreaterThan(n,1)") == 2 and MARKER not in plan
+
+
 def test_replaying_the_change_log_gives_every_version(table, rows):
     odd = "a/b %+é"
     steps = [
