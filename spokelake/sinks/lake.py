@@ -144,12 +144,15 @@ class Lake:
 
     def _adopt(self, staging: Staging, part: Any, zone: str, name: str) -> DataFrame:
         path, table = self.path(zone, name), self.database and self.table_name(name)
+        catalog = self.spark.catalog
+        if table and catalog.tableExists(table) and catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is no external table, and dropping it would delete its data")
         staging.move(zone, part, path)
         if table is None:
             return self.spark.read.schema(staging.schema).parquet(path)
         self._create_database()
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.catalog.createTable(table, self._location(path), "parquet", staging.schema)
+        catalog.createTable(table, self._location(path), "parquet", staging.schema)
         return self._expose(name)
 
     def _location(self, path: str) -> str:

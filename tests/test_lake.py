@@ -41,6 +41,14 @@ def test_with_a_database_a_dataset_is_an_external_table_and_a_view(spark, tmp_pa
     assert not Path(lake.path(CANONICAL, "no table")).exists()
 
 
+def test_a_load_never_drops_a_managed_table(spark, tmp_path):
+    spark.sql("CREATE DATABASE managed_test")
+    spark.range(3).write.saveAsTable("managed_test.numbers")
+    with pytest.raises(ValueError, match="no external table"):
+        open_lake(spark, str(tmp_path), "managed_test").publish(spark.range(1), "numbers")
+    assert spark.table("managed_test.numbers").count() == 3
+
+
 def test_a_relative_root_means_the_same_folder_to_the_catalog(spark, tmp_path):
     lake = open_lake(spark, os.path.relpath(tmp_path), database="relative_test")
     lake.write(frame(spark, COLUMNS, [(1, "a")]), CANONICAL, "numbers")
