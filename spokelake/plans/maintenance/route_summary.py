@@ -17,7 +17,7 @@ from spokelake.operators.lookup import Lookup
 from spokelake.plans.maintenance.writers import prepare_loads, trip_records_table
 from spokelake.sinks.lake import Lake
 from spokelake.sources.tables import read_table
-from spokelake.tables.rewrite import compact_when_due
+from spokelake.tables.keyed_state import tidy_when_due
 from spokelake.tables.row_changes import changes, prepare_replace
 from spokelake.tables.transaction import (
     Transaction,
@@ -78,7 +78,7 @@ class RouteSummary:
         if self._shown_version() < self.partials.log.latest().number:
             with scratch_scope(self.table.spark):
                 commit_retrying(self._prepare_refresh)
-            compact_when_due(self.table)
+            tidy_when_due(self.table)
 
     def _shown_version(self) -> int:
         return self.table.log.latest().marks.get("partials", 0)

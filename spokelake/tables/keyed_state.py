@@ -7,12 +7,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from spokelake.tables.rewrite import compact_when_due
+from spokelake.tables.rewrite import prepare_compaction
 from spokelake.tables.row_changes import prepare_merge
 from spokelake.tables.table import Table
 from spokelake.tables.transaction import commit_once, commit_retrying
+from spokelake.tables.vacuum import vacuum
 from spokelake.workspace import scratch_scope
 
+MOST_PARTS = 32
+KEPT_VERSIONS = 16
+
 
 def fold_into(
     table: Table,
@@ -31,4 +35,11 @@ def fold_into(
             commit_retrying(prepare)
         else:
             commit_once(table, "batch", batch_id, prepare)
-    compact_when_due(table)
+    tidy_when_due(table)
+
+
+def tidy_when_due(table: Table) -> None:
+    """Keep a table without partitions, which changes often, from consisting of ever more writes."""
+    if len(table.log.latest().parts) > MOST_PARTS:
+        commit_retrying(partial(prepare_compaction, table))
+        vacuum(table, KEPT_VERSIONS)

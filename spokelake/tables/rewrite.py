@@ -17,12 +17,11 @@ from spokelake.functions.columns import sum_or_zero
 from spokelake.operators.curves import along_hilbert_curve
 from spokelake.tables.log import DATA, DELETIONS
 from spokelake.tables.table import Snapshot, Table, file_partition, file_zone
-from spokelake.tables.transaction import COMPACTION, Transaction, commit_retrying
+from spokelake.tables.transaction import COMPACTION, Transaction
 
 TARGET_BYTES = 128 * 2**20
 # A file that has lost more than this share of its rows is rewritten without them.
 MOST_DELETED_SHARE = 0.2
-MOST_PARTS = 32
 
 
 def prepare_compaction(
@@ -38,12 +37,6 @@ def prepare_compaction(
     return _prepare(table, choose, in_file_order, target_bytes)
 
 
-def compact_when_due(table: Table, most_parts: int = MOST_PARTS) -> None:
-    """Keep a table without partitions, which changes often, from consisting of ever more writes."""
-    if len(table.log.latest().parts) > most_parts:
-        commit_retrying(lambda: prepare_compaction(table))
-
-
 def prepare_clustering(table: Table, target_bytes: int = TARGET_BYTES) -> Transaction:
     """Rewrite a table with two ranged columns so that each file spans little of either."""
 

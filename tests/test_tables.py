@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spokelake import storage
 from spokelake.sinks.lake import ERROR
 from spokelake.sources.schemas import MARKER
+from spokelake.tables import keyed_state
 from spokelake.tables.log import DATA, SCRATCH, WriterState
 from spokelake.tables.rewrite import prepare_compaction
 from spokelake.tables.row_changes import changes, prepare_delete, prepare_merge, prepare_update
@@ -164,6 +165,23 @@ def test_a_batch_lands_once_even_if_a_rival_commits_it_meanwhile(table, rows):
     assert numbers(table) == [1]
 
 
+def test_keyed_state_writes_only_its_keys_and_is_tidied_in_time(spark, lake, monkeypatch):
+    def add(batch_id, keys):
+        ones = spark.range(keys).selectExpr("id", "1L AS total")
+        totals = F.sum("total").alias("total")
+        keyed_state.fold_into(state, ones, ["id"], lambda x: x.groupBy("id").agg(totals), batch_id)
+
+    monkeypatch.setattr(keyed_state, "MOST_PARTS", 3)
+    monkeypatch.setattr(keyed_state, "KEPT_VERSIONS", 1)
+    state = lake.table("totals", "id bigint, total bigint")
+    add(0, 3)
+    add(1, 1)
+    assert state.snapshot().files().agg(F.sum("rows")).first()[0] == 3 + 1
+    add(2, 2)
+    assert tuples(state.read()) == [(0, 3), (1, 2), (2, 1)]
+    assert len(list(Path(state.in_writes()).iterdir())) == 1
+
+
 def commit_at_once(writers):
     start = threading.Barrier(len(writers))
 
