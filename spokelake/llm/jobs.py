@@ -9,6 +9,9 @@ columns are carried along whatever their names, except by packing, which ignores
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,7 @@ from spokelake.llm import (
     warc,
 )
 from spokelake.llm.embedding_dedup import EmbeddingLinks
+from spokelake.llm.memory import return_freed_memory
 from spokelake.llm.near_duplicates import JaccardJoin
 from spokelake.llm.sharding import assign_shards
 from spokelake.llm.tables import read_table
@@ -199,27 +203,43 @@ def embedding_components(spark: SparkSession, source: str) -> DataFrame:
     return EmbeddingLinks(read_table(spark, source, "embeddings")).components()
 
 
+def _stage(apply: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a stage begin without the memory that the stages before it have left behind."""
+
+    @wraps(apply)
+    def stage(spark: SparkSession, documents: DataFrame, source: str) -> DataFrame:
+        return_freed_memory(spark)
+        return apply(spark, documents, source)
+
+    return stage
+
+
+@_stage
 def keep_good_quality(spark: SparkSession, documents: DataFrame, source: str) -> DataFrame:
     """The documents that the quality classifier accepts. A null text is scored as an empty one."""
     return documents.where(quality_score(spark, source) >= QUALITY_THRESHOLD)
 
 
+@_stage
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, source: str) -> DataFrame:
     """One document of each class of near duplicates, repeated rows and empty texts included."""
     return JaccardJoin(documents).survivors()
 
 
+@_stage
 def drop_contaminated(spark: SparkSession, documents: DataFrame, source: str) -> DataFrame:
     """The documents that hold no benchmark item. Null and empty texts hold none."""
     return _marked(spark, documents, source).where("NOT contaminated").select("document.*")
 
 
+@_stage
 def redact_secrets(spark: SparkSession, documents: DataFrame, source: str) -> DataFrame:
     """All documents with their secrets replaced, and ``n_chars`` counted anew. Null stays null."""
     text = secret_scan.redacted("text", _secret_scorer(documents))
     return documents.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
 
 
+@_stage
 def pack_documents(spark: SparkSession, documents: DataFrame, source: str) -> DataFrame:
     """Padded training sequences: their ``ids``, their ``segments`` and those ``doc_ids``.
 
