@@ -29,6 +29,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def use_idle_cores(scan: DataFrame, *keys: str) -> DataFrame:
+    """:func:`spread` a scan whose few splits would leave three cores in four idle, and no other."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return spread(scan, *keys) if 0 < 4 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def distinct_values(rows: DataFrame, *names: str) -> list[Any]:
     """The values of a column, or the tuples of several, in order with null first.
 

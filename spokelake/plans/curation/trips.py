@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokelake.bikeshare import TRIP_COLUMNS, TRIP_KEY, csv_trips, open_lake
 from spokelake.functions.columns import all_present, sum_or_zero
+from spokelake.operators.frames import use_idle_cores
 from spokelake.operators.lookup import Lookup
 from spokelake.operators.ranks import greatest_per_key
 from spokelake.operators.sampling import stratified_sample
@@ -44,7 +45,7 @@ def store_trips(trips: DataFrame, table: Table) -> None:
 def winning_trips(lines: DataFrame, lake: Lake, name: str = "trips") -> DataFrame:
     """The latest delivery of each bike and start time. Bad and keyless records are quarantined."""
     values = [column for column in TRIP_COLUMNS if column not in TRIP_KEY]
-    records = csv_trips(lines, ["load_period", *_PRECEDENCE, "line"])
+    records = csv_trips(use_idle_cores(lines), ["load_period", *_PRECEDENCE, "line"])
     marker = F.when(is_bad() | ~all_present(*TRIP_KEY), F.col("line"))
     with cached(records.withColumn(MARKER, marker).drop("line")) as marked:
         usable, set_aside = split(marked)

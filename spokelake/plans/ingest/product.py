@@ -35,7 +35,8 @@ def ingest_feed(raw: RawTables | RawFiles, lake: Lake, feed: Feed) -> list[Publi
     """Replace the feed's two datasets for every month in the raw zone.
 
     The schema is loaded and checked before anything is written. One scan then writes all months
-    and both zones, with no cache and no shuffle, and each dataset is renamed into place.
+    and both zones, and each dataset is renamed into place. Nothing is cached, and only a feed too
+    small to occupy the cluster is shuffled.
     """
     schema = raw.schema(feed.schema_name)
     deliveries, periods = raw.scan(feed)

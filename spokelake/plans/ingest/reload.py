@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokelake.bikeshare import TRIP_COLUMNS, csv_trips, open_lake
-from spokelake.operators.frames import distinct_values
+from spokelake.operators.frames import distinct_values, use_idle_cores
 from spokelake.sinks.lake import Lake, PartitionedSplit, error_name
 from spokelake.sources.schemas import MARKER
 from spokelake.sources.tables import read_table
@@ -25,8 +25,8 @@ def load_revisions(lines: DataFrame, lake: Lake, name: str = "tripdata") -> Part
     datasets = lake.partitioned_split(name, csv_trips(lines, _LOAD).schema, "load_period")
     loads = distinct_values(lines, "revision", "load_period")
     for revision, months in groupby(loads, key=lambda load: load.revision):
-        records = csv_trips(lines.where(F.col("revision") == revision), _LOAD)
-        datasets.replace(records, [month.load_period for month in months])
+        own = use_idle_cores(lines.where(F.col("revision") == revision), "load_period")
+        datasets.replace(csv_trips(own, _LOAD), [month.load_period for month in months])
     if lake.database is not None:
         lake.register(datasets.canonical, name)
         lake.register(datasets.error, error_name(name))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokelake import storage
-from spokelake.operators.frames import union_all
+from spokelake.operators.frames import union_all, use_idle_cores
 from spokelake.sinks.lake import RAW, Lake, as_segment
 from spokelake.sources.csv_lines import parse_csv
 from spokelake.sources.feeds import Feed, Layout
@@ -97,7 +97,7 @@ class RawFiles:
     def scan(self, feed: Feed) -> tuple[DataFrame, Callable[[], list[str]]]:
         """The deliveries, and a function that gives their periods."""
         periods = self.periods(feed)
-        return self.deliveries(feed), lambda: periods
+        return use_idle_cores(self.deliveries(feed), "load_period"), lambda: periods
 
     def schema_path(self, name: str) -> str:
         return self.lake.folder(RAW, as_segment(name))

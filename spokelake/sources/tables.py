@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spokelake.operators.frames import distinct_values
+from spokelake.operators.frames import distinct_values, use_idle_cores
 from spokelake.sources.feeds import Feed
 from spokelake.sources.schemas import SchemaError, parse_schema
 
@@ -69,8 +69,8 @@ class RawTables:
     def scan(self, feed: Feed) -> tuple[DataFrame, Callable[[], list[str]]]:
         """The deliveries, and a function that gives their periods once an action has read them."""
         observation, periods = Observation(), F.collect_set("load_period").alias("periods")
-        observed = self.deliveries(feed).observe(observation, periods)
-        return observed, lambda: sorted(observation.get["periods"])
+        deliveries = use_idle_cores(self.deliveries(feed), "load_period")
+        return deliveries.observe(observation, periods), lambda: sorted(observation.get["periods"])
 
 
 def of_period(rows: DataFrame, period: str) -> DataFrame:

@@ -72,7 +72,8 @@ def test_all_months_and_zones_take_one_scan_without_cache_or_shuffle(spark, lake
     source = write_tables(tmp_path / "in", schema_files=schema_files(), trip_lines=lines)
     context = spark.sparkContext
     context.setJobGroup("one scan", "ingest the trips")
-    published = product.ingest_feed(RawTables(spark, source), lake, TRIP_FILES)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "256"}):
+        published = product.ingest_feed(RawTables(spark, source), lake, TRIP_FILES)
     context.setLocalProperty("spark.jobGroup.id", None)
     status = context.statusTracker()
     stages = [status.getJobInfo(job).stageIds for job in status.getJobIdsForGroup("one scan")]
