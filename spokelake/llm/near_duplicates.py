@@ -3,8 +3,10 @@
 1. Texts with equal shingle sets are folded into one, with a MinHash label in each tree.
 2. Prefixes are shortened, tree by tree, until a pair at the threshold reaches the target recall.
 3. Texts that share a trie node of that depth are gathered into blocks of bounded size, and two
-   blocks that share a node make a tile. A crowd of near copies thus becomes many even tasks.
-4. A tile sorts its labels into tries. Each text starts at the leaves and shortens its prefix until
+   blocks that share a node make a tile. A full node thus becomes many even tasks.
+4. In a full node, the texts close to a pivot are proven to be linked with each other, and make no
+   tiles among themselves; see :mod:`spokelake.llm.crowds`.
+5. A tile sorts its labels into tries. Each text starts at the leaves and shortens its prefix until
    it has the target recall, and what it met is verified on the exact shingle sets.
 """
 
@@ -13,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spokelake.llm import tasks
+from spokelake.llm.crowds import block_count, block_pairs, with_cores
 from spokelake.llm.tables import keyed, text_key, whole_text
 from spokelake.llm.words import Words, mix, window_hashes
 from spokelake.operators.components import connected_components
@@ -28,8 +32,6 @@ from spokelake.operators.lookup import Lookup
 from spokelake.shipping import Batches, map_batches
 from spokelake.workspace import materialize
 
-BLOCK_SHINGLES = 2**20
-
 _DIGIT = np.dtype(">u2")
 _SKETCH_COLUMNS = "doc_id bigint, text_key binary, set_key binary, size bigint, labels binary"
 
@@ -181,7 +183,8 @@ class JaccardJoin:
             ids = tile["doc_id"]
             return pa.table({"a": ids.take(left), "b": ids.take(right), "jaccard": similarity})
 
-        found = self._tiles().applyInArrow(pairs_of_tile, "a bigint, b bigint, jaccard double")
+        tiles = _tiles(self._members.withColumn("core", F.lit(None).cast("long")))
+        found = tiles.applyInArrow(pairs_of_tile, "a bigint, b bigint, jaccard double")
         return found.selectExpr("least(a, b) AS left_id", "greatest(a, b) AS right_id", "jaccard")
 
     def classes(self) -> DataFrame:
@@ -222,9 +225,11 @@ class JaccardJoin:
             leaders = nodes[_leaders(len(tile), left, right)]
             return pa.table({"src": nodes, "dst": leaders, "links": links}).filter(links > 0)
 
+        members = with_cores(self._members, forest.threshold, forest.block_texts)
         folded = materialize(
-            self._tiles()
+            _tiles(members)
             .applyInArrow(fold_tile, "src bigint, dst bigint, links bigint")
+            .union(members.where("core_links > 0").select("node", "leader", "core_links"))
             .groupBy("src", "dst")
             .agg(F.sum("links").alias("links"))
         )
@@ -243,24 +248,7 @@ class JaccardJoin:
         kept = Lookup.of(linked.groupBy("component").agg(F.min("first").alias("kept")))
         return Lookup.of(kept.join(linked, "component").select("set_key", "kept", "n_links"))
 
-    def _tiles(self) -> GroupedData:
-        """The texts of each tile, grouped by its ``low`` and ``high`` block."""
-        members = self._members()
-        presence = members.select("block", F.explode("trie_nodes").alias("trie_node")).distinct()
-        low, high = (presence.withColumnRenamed("block", side) for side in ("low", "high"))
-        tiles = (
-            low.join(high, "trie_node")
-            .where("low <= high")
-            .groupBy("low", "high")
-            .agg(F.collect_set("trie_node").alias("shared_nodes"))
-        )
-        sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
-        needed = members.join(sides, "block").where(F.arrays_overlap("trie_nodes", "shared_nodes"))
-        # A tile is far more work than its bytes show, so small partitions must not be merged.
-        partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        dealt = needed.drop("trie_nodes", "shared_nodes").repartition(partitions, "low", "high")
-        return dealt.groupBy("low", "high")
-
+    @cached_property
     def _members(self) -> DataFrame:
         """The sets that share a trie node, with their shingles, those nodes, and their ``block``.
 
@@ -277,13 +265,12 @@ class JaccardJoin:
             F.max(F.struct("sets", "volume", "trie_node")).alias("home"),
             F.collect_list("trie_node").alias("trie_nodes"),
         )
-        fills = (F.col("home.sets") / forest.block_texts, F.col("home.volume") / BLOCK_SHINGLES)
-        part = F.pmod(F.xxhash64("set_key"), F.ceil(F.greatest(*fills)))
-        block = F.xxhash64("home.trie_node", part).alias("block")
+        part = F.pmod("draw", block_count("home", forest.block_texts))
         wanted = materialize(
-            homes.join(self._sets, "node").select(
-                "node", "first.doc_id", "first.text_key", "copies", "labels", "trie_nodes", block
-            )
+            homes.join(self._sets, "node")
+            .selectExpr("*", "first.doc_id", "first.text_key", "xxhash64(set_key) AS draw")
+            .withColumn("block", F.xxhash64("home.trie_node", part))
+            .drop("first", "set_key")
         )
 
         def shingle(batches: Batches) -> Batches:
@@ -298,6 +285,17 @@ class JaccardJoin:
         return materialize(wanted.drop("text_key").join(shingles.dropDuplicates(["node"]), "node"))
 
 
+def _tiles(members: DataFrame) -> GroupedData:
+    """The texts of each tile, grouped by its ``low`` and ``high`` block."""
+    block = F.explode(F.array_distinct(F.array("low", "high")))
+    sides = block_pairs(members).withColumn("block", block)
+    needed = members.join(sides, "block").where(F.arrays_overlap("trie_nodes", "shared_nodes"))
+    needed = needed.select("low", "high", "block", "node", "doc_id", "copies", "labels", "shingles")
+    # A tile is far more work than its bytes show, so small partitions must not be merged.
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return needed.repartition(partitions, "low", "high").groupBy("low", "high")
+
+
 def _trie_nodes(forest: Forest) -> Column:
     """For each tree, a hash that names the node of ``labels`` at the depth of the target recall."""
     width = _DIGIT.itemsize

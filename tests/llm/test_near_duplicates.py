@@ -1,10 +1,12 @@
 import math
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
+from spokelake.llm import crowds, near_duplicates
 from spokelake.llm.near_duplicates import Forest, JaccardJoin
 from spokelake.llm.words import mix
 from tests.llm.corpus import documents, odd_documents, prose
@@ -74,6 +76,49 @@ def test_one_row_of_each_class_survives_with_all_its_columns(spark, join):
     assert Counter(row.doc_id for row in kept.select("doc_id").collect()) == Counter(firsts)
 
 
+@pytest.fixture
+def tile_counts(monkeypatch):
+    counts = []
+
+    def counted(members):
+        pairs = crowds.block_pairs(members)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_duplicates, "block_pairs", counted)
+    return counts
+
+
+def test_a_tight_crowd_is_counted_without_a_single_tile(spark, tile_counts):
+    rows = [(n, edited(prose("tight", 150), n, 1)) for n in range(1500)]
+    classes = JaccardJoin(documents(spark, rows + rows[:10]), Forest(block_texts=16)).classes()
+    assert Counter(tuples(classes.drop("doc_id"))) == {(0, 1509): 1510}
+    assert tile_counts == [0]
+
+
+def test_links_between_two_cores_and_their_rims_are_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "BLOCKS_PER_SALT", 2)
+    first = prose("twin crowds", 200)
+    centres = [first, edited(first, "second", 4)]
+    texts = [edited(centres[n % 2], n, n % 5) + f" tail{n}" for n in range(400)]
+    rows = list(enumerate(texts + texts[:30]))
+    classes = JaccardJoin(documents(spark, rows), Forest(block_texts=16)).classes()
+    assert Counter(tuples(classes)) == Counter(brute_force(rows)[0])
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+def test_all_sets_of_a_core_reach_the_threshold_with_each_other(threshold):
+    chance, pivot, core = np.random.default_rng(0), np.arange(100), []
+    for lacking in range(30):
+        for extra in range(0, 60, 2):
+            own = 1000 * (len(core) + 1) + np.arange(extra)
+            shingles = np.union1d(chance.permutation(pivot)[lacking:], own)
+            if crowds.is_in_core(shingles, pivot, threshold):
+                core.append(set(shingles.tolist()))
+    least = min(len(a & b) / len(a | b) for a, b in combinations(core, 2))
+    assert threshold <= least < threshold + 0.02
+
+
 def test_an_empty_table_has_no_classes(spark):
     join = JaccardJoin(documents(spark, []))
     assert join.classes().count() == join.survivors().count() == 0
