@@ -4,7 +4,7 @@ Files are never altered. A writer puts new ones in a folder of its own, with a m
 then claims the next entry of a small log. Manifests and deletion vectors are Parquet tables too, so
 all work on them is Spark's.
 
-    <table>/definition                  columns, partition column, columns with ranges
+    <table>/definition                  the first columns, partition column, columns with ranges
     <table>/log/<number>                one version: which writes make up which partitions
     <table>/writers/<write>             the lease of a writer
     <table>/writes/<write>/data         rows, by zone and partition

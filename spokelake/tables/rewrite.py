@@ -29,7 +29,7 @@ def prepare_compaction(
 ) -> Transaction:
     """Merge the small files of each partition and purge the much deleted, or rewrite all files."""
 
-    def in_file_order(placed: DataFrame, files: int) -> DataFrame:
+    def in_file_order(_: Table, placed: DataFrame, files: int) -> DataFrame:
         keyed = placed.select("*", file_zone(), file_partition())
         return keyed.repartitionByRange(files, "zone", "partition", "file", "place").select("row.*")
 
@@ -40,8 +40,8 @@ def prepare_compaction(
 def prepare_clustering(table: Table, target_bytes: int = TARGET_BYTES) -> Transaction:
     """Rewrite a table with two ranged columns so that each file spans little of either."""
 
-    def clustered(placed: DataFrame, files: int) -> DataFrame:
-        return along_hilbert_curve(placed.select("row.*"), *table.ranged, files, table.partition)
+    def clustered(now: Table, placed: DataFrame, files: int) -> DataFrame:
+        return along_hilbert_curve(placed.select("row.*"), *now.ranged, files, now.partition)
 
     return _prepare(table, Snapshot.files_overlapping, clustered, target_bytes)
 
@@ -58,7 +58,7 @@ def _untidy_files(base: Snapshot, target_bytes: int) -> DataFrame:
 def _prepare(
     table: Table,
     choose: Callable[[Snapshot], DataFrame],
-    arrange: Callable[[DataFrame, int], DataFrame],
+    arrange: Callable[[Table, DataFrame, int], DataFrame],
     target_bytes: int,
 ) -> Transaction:
     transaction = Transaction(table, COMPACTION)
@@ -71,11 +71,11 @@ def _prepare(
     transaction.relies_on, transaction.replaces = touched.parts, touched.parts.__contains__
     placed = touched.scan(chosen)
     others = touched.files().join(chosen.select("file"), "file", "left_anti")
-    transaction.add_rows(arrange(placed, math.ceil(size / target_bytes)), beside=others)
+    transaction.add_rows(arrange(base.table, placed, math.ceil(size / target_bytes)), beside=others)
     if any(part.kind == DELETIONS for part in touched.parts):
         transaction.add_deletions(touched.deletions().join(others, "file", "left_semi"))
 
-    reader = table.spark.read.schema(table.schema).option("recursiveFileLookup", True)
+    reader = table.spark.read.schema(base.table.stored_schema).option("recursiveFileLookup", True)
     if reader.parquet(table.in_writes(transaction.write, DATA)).count() != placed.count():
         transaction.abort()
         raise RuntimeError("the rewritten files have lost or gained rows; nothing was committed")

@@ -8,6 +8,7 @@ after that work in proportion to those rows alone. Only good records can be chan
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import replace
 from itertools import pairwise
 from typing import Any
 
@@ -18,9 +19,10 @@ from pyspark.sql import types as T
 from spokelake.operators.frames import empty_frame, union_all
 from spokelake.operators.lookup import Lookup
 from spokelake.sinks.fan_out import key_of
-from spokelake.tables.log import AFTER, BEFORE, CHANGES, Part, Version
+from spokelake.tables.log import AFTER, BEFORE, CHANGES, Part
+from spokelake.tables.restore import rows_only_in
 from spokelake.tables.table import Snapshot, Table, file_partition
-from spokelake.tables.transaction import CHANGE, COMPACTION, Transaction
+from spokelake.tables.transaction import ALTER, CHANGE, COMPACTION, RESTORE, Transaction
 from spokelake.workspace import run_concurrently
 
 _PLACE = ("_file", "_place")
@@ -41,9 +43,11 @@ def prepare_update(
     table: Table, condition: Column, values: Mapping[str, Column], **ranges: tuple[Any, Any]
 ) -> Transaction:
     """Set columns in the rows that a delete would find, unless they have those values already."""
-    typed = {name: value.cast(table.schema[name].dataType) for name, value in values.items()}
+    transaction = Transaction(table, CHANGE)
+    schema = transaction.table.schema
+    typed = {name: value.cast(schema[name].dataType) for name, value in values.items()}
     is_same = F.struct(*typed).eqNullSafe(F.struct(*(x.alias(name) for name, x in typed.items())))
-    transaction, is_altered = Transaction(table, CHANGE), condition & ~is_same
+    is_altered = condition & ~is_same
     transaction.entries = (BEFORE, AFTER)
     hits = _find(transaction, transaction.base, ranges, lambda rows: rows.where(is_altered))
     return _exchange(transaction, hits, hits.withColumns(typed))
@@ -65,7 +69,7 @@ def prepare_replace(
     searched = transaction.base if partitions is None else transaction.base.only(partitions)
     scope = set(map(key_of, partitions or ()))
     transaction.excludes = lambda part: partitions is None or part.partition in scope
-    names, ranges = keys.rows.columns, _ranges_of(keys.rows, table)
+    names, ranges = keys.rows.columns, _ranges_of(keys.rows, transaction.table)
     hits = _find(transaction, searched, ranges, lambda rows: keys.join(rows, names, "left_semi"))
     return _exchange(transaction, hits, replacement(hits.drop(*_PLACE)))
 
@@ -120,19 +124,23 @@ def _exchange(transaction: Transaction, hits: DataFrame, added: DataFrame) -> Tr
     return transaction
 
 
-def changes(table: Table, since: int, until: int | None = None) -> DataFrame:
+def changes(
+    table: Table, since: int, until: int | None = None, columns_of: int | None = None
+) -> DataFrame:
     """Each ``row`` that came or went after version ``since``, with its ``version`` and ``entry``.
 
     An altered row gives one entry ``before`` and one ``after``. Other rows are ``inserted`` or
-    ``deleted``, also by loads and appends, and a compaction gives none. Replaying the entries on
-    version ``since`` gives version ``until``, by default the newest.
+    ``deleted``, also by loads, appends and restores. A compaction or a change of columns gives
+    none. Replaying the entries on version ``since`` gives version ``until``, by default the newest,
+    and all rows have the columns of that version, or those of the later version ``columns_of``.
     """
     until = table.log.latest().number if until is None else until
+    table, numbers = table.snapshot(max(until, columns_of or 0)).table, range(since, until + 1)
     columns = T.StructType().add("version", "long").add("entry", "string").add("row", table.schema)
     found = [empty_frame(table.spark, columns)]
-    for before, after in pairwise(map(table.snapshot, range(since, until + 1))):
-        if (version := after.version).operation != COMPACTION:
-            sides = _removed_by(version, before), _all_rows(after, after.parts - before.parts)
+    for before, after in pairwise(replace(table.snapshot(n), table=table) for n in numbers):
+        if (version := after.version).operation not in (COMPACTION, ALTER):
+            sides = _removed(before, after), _added(before, after)
             found += [
                 rows.select(F.lit(version.number), F.lit(entry), "row").toDF(*columns.names)
                 for entry, rows in zip(version.entries, sides)
@@ -140,12 +148,20 @@ def changes(table: Table, since: int, until: int | None = None) -> DataFrame:
     return union_all(found)
 
 
-def _removed_by(version: Version, before: Snapshot) -> DataFrame:
-    table = before.table
+def _removed(before: Snapshot, after: Snapshot) -> DataFrame:
+    table, version = after.table, after.version
+    if version.operation == RESTORE:
+        return rows_only_in(before, after)
     if version.operation != CHANGE:
-        return _all_rows(before, before.parts - set(version.parts))
-    logged = table.spark.read.schema(table.schema).parquet(table.in_writes(version.write, CHANGES))
-    return logged.select(F.struct("*").alias("row"))
+        return _all_rows(before, before.parts - after.parts)
+    reader = table.spark.read.schema(table.stored_schema)
+    return reader.parquet(table.in_writes(version.write, CHANGES)).select(table.stored_row())
+
+
+def _added(before: Snapshot, after: Snapshot) -> DataFrame:
+    if after.version.operation == RESTORE:
+        return rows_only_in(after, before)
+    return _all_rows(after, after.parts - before.parts)
 
 
 def _all_rows(snapshot: Snapshot, parts: Collection[Part]) -> DataFrame:

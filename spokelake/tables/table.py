@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokelake import storage
+from spokelake.functions.columns import column
 from spokelake.operators.frames import empty_frame
 from spokelake.operators.split import CANONICAL
 from spokelake.sinks.fan_out import key_of
@@ -41,7 +42,10 @@ def file_partition() -> Column:
 
 @dataclass(frozen=True)
 class Table:
-    """If ``schema`` has the marker of bad records, those lie apart, in the error zone."""
+    """A table, with the columns that it had when it was created or opened.
+
+    If ``schema`` has the marker of bad records, those lie apart, in the error zone.
+    """
 
     spark: SparkSession
     path: str
@@ -50,6 +54,8 @@ class Table:
     """A column with few values, such as months."""
     ranged: tuple[str, ...]
     """The columns of which each file's smallest and largest value is kept."""
+    stored_names: tuple[str, ...] | None = None
+    """What the files call each column, once columns have changed. A stored name never does."""
 
     @classmethod
     def create(
@@ -70,9 +76,39 @@ class Table:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
-        stored = json.loads(storage.read_claim(spark, f"{path}/definition"))
-        schema = T.StructType.fromJson(stored["schema"])
-        return cls(spark, path, schema, stored["partition"], tuple(stored["ranged"]))
+        """The table at ``path``, with its newest columns."""
+        return cls._defined(spark, path, None).snapshot().table
+
+    @classmethod
+    def _defined(cls, spark: SparkSession, path: str, definition: dict[str, Any] | None) -> Table:
+        found = definition or json.loads(storage.read_claim(spark, f"{path}/definition"))
+        schema, names = T.StructType.fromJson(found["schema"]), tuple(found.get("stored_names", ()))
+        return cls(spark, path, schema, found["partition"], tuple(found["ranged"]), names or None)
+
+    @property
+    def definition(self) -> dict[str, Any]:
+        """The columns, as the log keeps them."""
+        return {
+            "schema": self.schema.jsonValue(),
+            "partition": self.partition,
+            "ranged": [*self.ranged],
+            "stored_names": [*self.stored.values()],
+        }
+
+    @property
+    def stored(self) -> dict[str, str]:
+        """Each column's name in the files."""
+        return dict(zip(self.schema.names, self.stored_names or self.schema.names))
+
+    @property
+    def stored_schema(self) -> T.StructType:
+        """The schema under which the files of every version so far can be read."""
+        names = self.stored
+        return T.StructType([T.StructField(names[x.name], x.dataType) for x in self.schema])
+
+    def stored_row(self) -> Column:
+        """The columns of a file as a struct ``row``, under the table's names."""
+        return F.struct(*(column(x).alias(name) for name, x in self.stored.items())).alias("row")
 
     @property
     def log(self) -> CommitLog:
@@ -89,7 +125,9 @@ class Table:
         if version is not None and 0 < version <= self.log.expired():
             raise ExpiredVersionError(f"version {version} of {self.path} has expired")
         found = self.log.latest() if version is None else self.log.read(version)
-        return Snapshot(self, found, frozenset(found.parts))
+        is_unaltered = found.definition is None and self.stored_names is None
+        table = self if is_unaltered else self._defined(self.spark, self.path, found.definition)
+        return Snapshot(table, found, frozenset(found.parts))
 
     def read(self, zone: str = CANONICAL) -> DataFrame:
         return self.snapshot().read(zone)
@@ -97,7 +135,7 @@ class Table:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Some or all parts of one version."""
+    """Some or all parts of one version. ``table`` has the columns of that version."""
 
     table: Table
     version: Version
@@ -114,11 +152,12 @@ class Snapshot:
     def files(self) -> DataFrame:
         """Each data ``file`` with its ``zone``, ``partition``, ``rows``, ``bytes`` and ranges.
 
-        The ranges are a struct ``low`` and a struct ``high``, if the table keeps any.
+        If the table keeps ranges, they are the structs ``low`` and ``high``, by stored name.
         """
         columns = "file string, zone string, partition string, rows bigint, bytes bigint"
         if self.table.ranged:
-            bounds = T.StructType([self.table.schema[name] for name in self.table.ranged]).toDDL()
+            fields, stored = self.table.stored_schema, self.table.stored
+            bounds = T.StructType([fields[stored[name]] for name in self.table.ranged]).toDDL()
             columns += f", low struct<{bounds}>, high struct<{bounds}>"
         return self._listed(MANIFEST, columns)
 
@@ -132,8 +171,9 @@ class Snapshot:
 
     def files_overlapping(self, **ranges: tuple[Any, Any]) -> DataFrame:
         """The canonical files that may hold a row within each column's inclusive range."""
+        stored = self.table.stored
         overlaps = (
-            (F.col("low")[name] <= last) & (F.col("high")[name] >= first)
+            (F.col("low")[stored[name]] <= last) & (F.col("high")[stored[name]] >= first)
             for name, (first, last) in ranges.items()
             if name in self.table.ranged
         )
@@ -156,7 +196,7 @@ class Snapshot:
         have lost rows are joined with the bitmaps, at most 64 rows to a key.
         """
         if not any(part.kind == DELETIONS for part in self.parts):
-            return self._placed([row.file for row in files.select("file").collect()])
+            return self.scan_stored(files)
         deletions = self.deletions().drop("partition")
         holed = deletions.select("file", F.lit(True).alias("is_holed")).distinct()
         chosen = files.select("file").join(holed, "file", "left").collect()
@@ -169,14 +209,19 @@ class Snapshot:
         )
         return whole.union(remaining.select(whole.columns))
 
+    def scan_stored(self, files: DataFrame) -> DataFrame:
+        """Like :meth:`scan`, but with the deleted rows too."""
+        return self._placed([row.file for row in files.select("file").collect()])
+
     def _placed(self, files: list[str]) -> DataFrame:
         spark, schema = self.table.spark, self.table.schema
         if not files:
             placed = T.StructType().add("row", schema).add("file", "string").add("place", "long")
             return empty_frame(spark, placed)
-        rows = spark.read.schema(schema).parquet(*map(self.table.in_writes, files))
+        reader = spark.read.schema(self.table.stored_schema)
+        rows = reader.parquet(*map(self.table.in_writes, files))
         place = F.col("_metadata.row_index").alias("place")
-        return rows.select(F.struct("*").alias("row"), file_name(), place)
+        return rows.select(self.table.stored_row(), file_name(), place)
 
     def _listed(self, kind: str, columns: str) -> DataFrame:
         """The live rows of the writes' manifests or deletions."""
