@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from spokelake.bikeshare import open_lake
 from spokelake.functions.columns import constant
+from spokelake.sinks.lake import Lake
 from spokelake.sources.tables import TABLE_COLUMNS, read_table
+from spokelake.tables.restore import prepare_restore
 from spokelake.tables.row_changes import changes, prepare_delete, prepare_update
 from spokelake.tables.table import Table
 from spokelake.tables.transaction import Transaction, commit_once, prepare_overwrite
@@ -56,12 +58,38 @@ def correction_log(table: Table, since: int) -> DataFrame:
     return stamped.select("entry", "row.*")
 
 
+def publish_for_correction(lake: Lake, source: str, name: str) -> Table:
+    """A table of the trips as change 0. One that has been published before stays as it is."""
+    table = lake.table(name, f"change_no int, {TABLE_COLUMNS['trips']}", "load_period")
+    trips = read_table(lake.spark, source, "trips").withColumn("change_no", F.lit(0))
+    commit_once(table, "change_no", 0, partial(prepare_overwrite, table, trips))
+    return table
+
+
+def version_of_change(table: Table, change_no: int) -> int:
+    """The version that a numbered change made."""
+    for version in table.log.since(0):
+        if version.marks.get("change_no") == change_no:
+            return version.number
+    raise LookupError(f"{table.path} has had no change {change_no}")
+
+
 def trip_row_changes(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Blank impossible birth years and delete false starts; return the table and its change log."""
-    columns = f"change_no int, {TABLE_COLUMNS['trips']}"
-    table = open_lake(spark, root).table("corrected_trips", columns, "load_period")
-    trips = read_table(spark, source, "trips").withColumn("change_no", F.lit(0))
-    commit_once(table, "change_no", 0, partial(prepare_overwrite, table, trips))
+    table = publish_for_correction(open_lake(spark, root), source, "corrected_trips")
     apply_corrections(table, TRIP_CORRECTIONS)
     current = table.read().select(F.lit("current").alias("entry"), "*")
     return current.union(correction_log(table, since=1))
+
+
+def trip_correction_rollback(
+    spark: SparkSession, source: str, root: str | None = None
+) -> DataFrame:
+    """Take back all corrections but the first; return the table and the rows that came or went."""
+    table = publish_for_correction(open_lake(spark, root), source, "restored_trips")
+    apply_corrections(table, TRIP_CORRECTIONS)
+    rollback_no, wanted = len(TRIP_CORRECTIONS) + 1, version_of_change(table, 1)
+    commit_once(table, "change_no", rollback_no, partial(prepare_restore, table, wanted))
+    rollback = version_of_change(table, rollback_no)
+    current = table.read().select(F.lit("current").alias("entry"), "*")
+    return current.union(changes(table, rollback - 1, rollback).select("entry", "row.*"))
