@@ -78,3 +78,10 @@ def test_the_audited_beam_is_narrow_and_holds_for_other_queries():
     met = graph.candidates(queries, search.threshold, beam)
     assert len(graph.layers) == 3 and beam <= 64
     assert met.diagonal().mean() >= 0.95 and met.mean() < 0.05
+
+
+def test_stored_graphs_and_links_survive_lost_executors(spark, losses):
+    vectors, labels = planted(2)[:300], np.zeros(300, int)
+    rows = list(zip(range(300), vectors.tolist(), labels.tolist()))
+    links = links_of(spark, rows, shard_rows=128, first_beam=256)
+    assert sorted(tuples(links.components())) == brute_force(vectors, labels)

@@ -71,3 +71,8 @@ def test_words_are_counted_in_whole_texts(spark, rows):
 
 def test_no_words_give_no_rows(spark):
     assert grouped(spark, []) == []
+
+
+def test_the_walk_survives_lost_executors(spark, losses):
+    counts = {"house": 40, "horse": 9, "hose": 4, "hoses": 2, "mouse": 40, "tree": 3}
+    assert grouped(spark, list(counts.items())) == brute_force(counts)
