@@ -7,7 +7,6 @@ their places in the files, so equal rows are never confused and no row's values
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spokelake.tables.table import Snapshot, Table
 from spokelake.tables.transaction import RESTORE, Transaction
@@ -51,11 +50,5 @@ def rows_only_in(snapshot: Snapshot, other: Snapshot) -> DataFrame:
         .selectExpr("file", "word", "bits & ~coalesce(own_bits, 0L) AS bits")
         .where("bits != 0")
     )
-    singles = (
-        own.scan_stored(own_files.join(hidden_there, "file", "left_semi"))
-        .withColumn("word", F.shiftright("place", 6))
-        .join(hidden_there, ["file", "word"])
-        .where("getbit(bits, int(place & 63)) = 1")
-    )
     whole = own.scan(own_files.join(other_files, "file", "left_anti"))
-    return whole.select("row").union(singles.select("row"))
+    return whole.union(own.scan_marked(hidden_there)).select("row")

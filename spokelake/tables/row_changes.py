@@ -16,13 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spokelake.functions.columns import column
 from spokelake.operators.frames import empty_frame, union_all
 from spokelake.operators.lookup import Lookup
 from spokelake.sinks.fan_out import key_of
 from spokelake.tables.log import AFTER, BEFORE, CHANGES, Part
 from spokelake.tables.restore import rows_only_in
 from spokelake.tables.table import Snapshot, Table, file_partition
-from spokelake.tables.transaction import ALTER, CHANGE, COMPACTION, RESTORE, Transaction
+from spokelake.tables.transaction import ALTER, CHANGE, RESTORE, REWRITES, Transaction
 from spokelake.workspace import run_concurrently
 
 _PLACE = ("_file", "_place")
@@ -35,7 +36,18 @@ def prepare_delete(table: Table, condition: Column, **ranges: tuple[Any, Any]) -
     """
     transaction = Transaction(table, CHANGE)
     hits = _find(transaction, transaction.base, ranges, lambda rows: rows.where(condition))
-    transaction.add_deletions(_bitmaps(hits))
+    hide(transaction, hits)
+    return transaction
+
+
+def prepare_delete_from(
+    table: Table, files: Callable[[Snapshot], DataFrame], condition: Column
+) -> Transaction:
+    """:func:`prepare_delete`, for a caller who knows all ``files`` that may hold such rows."""
+    transaction = Transaction(table, CHANGE)
+    base = transaction.base
+    transaction.relies_on, transaction.chooses = base.parts, lambda rows: rows.where(condition)
+    hide(transaction, transaction.log_removed(chosen_among(transaction, base.scan(files(base)))))
     return transaction
 
 
@@ -103,22 +115,33 @@ def _find(
     choose: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """The chosen rows as logged, each with the ``_file`` and the ``_place`` that it has."""
-    transaction.relies_on = searched.parts
-    placed = searched.scan_within(**ranges)
-    rows = placed.selectExpr("row.*", "file AS _file", "place AS _place")
-    return transaction.log_removed(choose(rows))
+
+    def choose_within(rows: DataFrame) -> DataFrame:
+        for name, bounds in ranges.items():
+            rows = rows.where(column(name).between(*bounds))
+        return choose(rows)
+
+    transaction.relies_on, transaction.chooses = searched.parts, choose_within
+    placed = searched.scan(searched.files_overlapping(**ranges))
+    return transaction.log_removed(chosen_among(transaction, placed))
+
+
+def chosen_among(change: Transaction, placed: DataFrame) -> DataFrame:
+    """The rows of a scan that a change removes, each with its ``_file`` and its ``_place``."""
+    return change.chooses(placed.selectExpr("row.*", "file AS _file", "place AS _place"))
 
 
-def _bitmaps(hits: DataFrame) -> DataFrame:
+def hide(transaction: Transaction, hits: DataFrame) -> None:
+    """Set the bit of each ``_place`` in the deletion vector of its ``_file``."""
     words = hits.groupBy(F.col("_file").alias("file"), F.shiftright("_place", 6).alias("word"))
     bitmaps = words.agg(F.expr("bit_or(shiftleft(1L, int(_place & 63))) AS bits"))
-    return bitmaps.select("*", file_partition())
+    transaction.add_deletions(bitmaps.select("*", file_partition()))
 
 
 def _exchange(transaction: Transaction, hits: DataFrame, added: DataFrame) -> Transaction:
     run_concurrently(
         transaction.table.spark,
-        lambda: transaction.add_deletions(_bitmaps(hits)),
+        lambda: hide(transaction, hits),
         lambda: transaction.add_rows(added),
     )
     return transaction
@@ -139,7 +162,7 @@ def changes(
     columns = T.StructType().add("version", "long").add("entry", "string").add("row", table.schema)
     found = [empty_frame(table.spark, columns)]
     for before, after in pairwise(replace(table.snapshot(n), table=table) for n in numbers):
-        if (version := after.version).operation not in (COMPACTION, ALTER):
+        if (version := after.version).operation not in (*REWRITES, ALTER):
             sides = _removed(before, after), _added(before, after)
             found += [
                 rows.select(F.lit(version.number), F.lit(entry), "row").toDF(*columns.names)

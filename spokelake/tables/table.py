@@ -213,6 +213,16 @@ class Snapshot:
         """Like :meth:`scan`, but with the deleted rows too."""
         return self._placed([row.file for row in files.select("file").collect()])
 
+    def scan_marked(self, bitmaps: DataFrame) -> DataFrame:
+        """Like :meth:`scan`, for the places that are set in bitmaps like :meth:`deletions`."""
+        return (
+            self.scan_stored(self.files().join(bitmaps, "file", "left_semi"))
+            .withColumn("word", F.shiftright("place", 6))
+            .join(bitmaps, ["file", "word"])
+            .where("getbit(bits, int(place & 63)) = 1")
+            .select("row", "file", "place")
+        )
+
     def _placed(self, files: list[str]) -> DataFrame:
         spark, schema = self.table.spark, self.table.schema
         if not files:

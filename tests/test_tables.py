@@ -1,5 +1,7 @@
 """Logged tables: single-row changes, writers that overlap, and clean-ups."""
 
+import subprocess
+import sys
 import threading
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -27,6 +29,7 @@ from spokelake.tables.transaction import (
     prepare_load,
 )
 from spokelake.tables.vacuum import garbage, vacuum
+from tests import rival_writer
 from tests.support import data_files, frame, plan_of, tuples
 
 COLUMNS = f"n bigint, part string, {MARKER} string"
@@ -182,6 +185,21 @@ def test_keyed_state_writes_only_its_keys_and_is_tidied_in_time(spark, lake, mon
     assert len(list(Path(state.in_writes()).iterdir())) == 1
 
 
+def test_two_applications_lose_none_of_each_others_updates(spark, lake):
+    def meet_rival():
+        assert rival.stdout.readline() == "prepared\n"
+        print(file=rival.stdin, flush=True)
+
+    counter = lake.table("counter", "id bigint")
+    prepare_append(counter, spark.range(1)).commit()
+    command = [sys.executable, "-m", rival_writer.__name__, counter.path]
+    pipes = {"stdin": subprocess.PIPE, "stdout": subprocess.PIPE}
+    with subprocess.Popen(command, cwd=Path(__file__).parents[1], text=True, **pipes) as rival:
+        attempts = rival_writer.increment(counter, meet_rival) + int(rival.stdout.readline())
+    assert tuples(counter.read()) == [(2 * rival_writer.INCREMENTS,)]
+    assert attempts > 2 * rival_writer.INCREMENTS
+
+
 def commit_at_once(writers):
     start = threading.Barrier(len(writers))
 
