@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokelake import storage
 from spokelake.sources.listing import list_files
+from spokelake.tables.keyed_state import tidy_when_due
+from spokelake.tables.rebase import rebase
+from spokelake.tables.row_changes import prepare_delete
 from spokelake.tables.table import Table
 from spokelake.tables.transaction import OVERWRITE, Transaction
 from spokelake.tables.vacuum import vacuum
@@ -26,7 +30,7 @@ class FileCatalog:
 
         The catalogue is in order of path, so only the part with that ``prefix`` is read.
         """
-        return self.table.snapshot().lookup(path=(prefix, f"{prefix}\U0010ffff"))
+        return self.table.snapshot().lookup(path=_starting_with(prefix))
 
     def refresh(self) -> DataFrame:
         """List the lake, and replace the catalogue at once. Returns how the two listings differ.
@@ -47,6 +51,32 @@ class FileCatalog:
             vacuum(self.table, keep_versions=2)
         return report
 
+    def refresh_folder(self, folder: str) -> DataFrame:
+        """:meth:`refresh` for one folder under the root, at a cost that only its files decide.
+
+        Nothing else is listed, and none of the catalogue's files is rewritten. Refreshes of folders
+        that share no file may overlap in time, and all land.
+        """
+        names = folder.strip("/").split("/")
+        if not all(names) or any(map(storage.is_hidden, names)):
+            raise ValueError(f"{folder!r} is no visible folder under the root")
+        prefix = "/".join([*names, ""])
+        paths = _starting_with(prefix)
+        transaction = prepare_delete(self.table, F.lit(True), path=paths)
+        with scratch_scope(self.spark):
+            found = list_files(self.spark, f"{self.root}/{prefix}")
+            rooted = found.withColumn("path", F.concat(F.lit(prefix), "path"))
+            transaction.add_rows(rooted.repartitionByRange("path"))
+        old, new = transaction.base, transaction.base.of_parts(transaction.parts)
+        report = settle(self.spark, lambda: _compare(old.lookup(path=paths), new.read()))
+        transaction.commit(rebase)
+        tidy_when_due(self.table)
+        return report
+
+
+def _starting_with(prefix: str) -> tuple[str, str]:
+    return prefix, f"{prefix}\U0010ffff"
+
 
 def _compare(old: DataFrame, new: DataFrame) -> DataFrame:
     change = F.expr(

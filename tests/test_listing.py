@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokelake.bikeshare import open_lake
 from spokelake.plans.ingest.product import product_run
-from spokelake.sources import listing
+from spokelake.sources import file_catalog, listing
 from spokelake.sources.file_catalog import FileCatalog
 from spokelake.tables.row_changes import prepare_delete
 from spokelake.tables.transaction import prepare_overwrite
@@ -63,6 +63,27 @@ def test_the_catalogue_reports_each_change_once_and_never_itself(spark, tmp_path
     assert tuples(catalogue.files("a/").select("path")) == [("a/grown",), ("a/kept",)]
 
 
+def test_folders_are_refreshed_alone_and_at_the_same_time(spark, tmp_path, monkeypatch):
+    def list_and_be_overtaken(session, folder):
+        monkeypatch.undo()
+        assert tuples(catalogue.refresh_folder("b/")) == [("b/emptied", "resized", 3, 0)]
+        return listing.list_files(session, folder)
+
+    root = fill(tmp_path, {"a/grown": 0, "a/lost": 1, "ab/other": 1, "b/emptied": 3})
+    catalogue = FileCatalog(spark, root)
+    catalogue.refresh()
+    fill(tmp_path, {"a/grown": 5, "ab/other": 9, "b/emptied": 0})
+    (tmp_path / "a/lost").unlink()
+    monkeypatch.setattr(file_catalog, "list_files", list_and_be_overtaken)
+    found = tuples(catalogue.refresh_folder("a"))
+    assert found == [("a/grown", "resized", 0, 5), ("a/lost", "gone", 1, None)]
+    sizes = dict(tuples(catalogue.files().select("path", "bytes")))
+    assert sizes == {"a/grown": 5, "ab/other": 1, "b/emptied": 0}
+    for folder in ("", "a/../..", "_file_catalog"):
+        with pytest.raises(ValueError):
+            catalogue.refresh_folder(folder)
+
+
 def test_loads_and_tables_work_through_another_file_system(spark, awkward, view):
     totals = tuples(product_run(spark, awkward))
     assert all(tuples(product_run(spark, awkward, view)) == totals for _ in range(2))
