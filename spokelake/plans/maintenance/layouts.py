@@ -11,7 +11,7 @@ from spokelake.bikeshare import open_lake
 from spokelake.functions.columns import sum_or_zero
 from spokelake.functions.times import wall_clock
 from spokelake.operators.curves import along_hilbert_curve
-from spokelake.sinks.bucketed import BucketedTable, bucket_count
+from spokelake.sinks.bucketed import BucketedTable, SlicedPair, bucket_count
 from spokelake.sinks.lake import Lake
 from spokelake.sources.tables import read_table
 from spokelake.tables.skipping import overlaps
@@ -118,3 +118,20 @@ def join_ready_publish(
     counts = {"trip_table_rows": by_start.row_count(), "status_table_rows": by_station.row_count()}
     days = station_days(by_start.read(), by_station.read())
     return days.withColumns({name: F.lit(rows).cast("long") for name, rows in counts.items()})
+
+
+def hot_station_join_publish(
+    spark: SparkSession, source: str, root: str | None = None, database: str = "bike_data"
+) -> DataFrame:
+    """Publish trips and station profiles with busy stations cut into slices; join every trip."""
+    lake = open_lake(spark, root, database)
+    trips, status = (read_table(spark, source, name) for name in ("trips", "station_status"))
+    profiles = status.groupBy(F.col("stationid").alias("startstationid")).agg(
+        F.count("*").alias("feed_rows"),
+        F.count_if(F.col("free_bikes") == 0).alias("empty_rows"),
+        F.max("free_bikes").alias("most_bikes"),
+    )
+    tables = (BucketedTable(lake, f"{name}_by_slice") for name in ("trips", "profiles"))
+    pair = SlicedPair(*tables, "startstationid")
+    pair.publish(trips, profiles, bucket_count(trips.count()), ["starttime", "bikeid"])
+    return pair.joined("left").select(*trips.columns, *profiles.columns[1:])

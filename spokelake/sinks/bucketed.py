@@ -10,10 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokelake.functions.columns import column, quoted
+from spokelake.functions.columns import column, quoted, sum_or_zero
 from spokelake.sinks.lake import CANONICAL, Lake
+from spokelake.workspace import materialize_measuring, run_concurrently, scratch_scope
 
 ROWS_PER_BUCKET = 20_000_000
+# A key is cut into slices if it alone would fill more than one in so many parts of a bucket.
+SLICES_PER_BUCKET = 8
+SLICE = "key_slice"
 
 # The largest power of two that Spark accepts by default.
 _MOST_BUCKETS = 2**16
@@ -32,18 +36,21 @@ class BucketedTable:
     lake: Lake
     name: str
 
-    def publish(self, rows: DataFrame, key: str, buckets: int, order: Sequence[str] = ()) -> None:
+    def publish(
+        self, rows: DataFrame, key: str | Sequence[str], buckets: int, order: Sequence[str] = ()
+    ) -> None:
         """Replace the table, and store its size, its row count and the statistics of ``key``.
 
         Rows are gathered by bucket first, or every task would write a file to every bucket. A
         bucket with a hot key is still written by several tasks, though a join reads it in one.
         """
-        bucket = F.pmod(F.hash(column(key)), F.lit(buckets)).alias("bucket")
+        keys = [key] if isinstance(key, str) else list(key)
+        bucket = F.pmod(F.hash(*map(column, keys)), F.lit(buckets)).alias("bucket")
         gathered = rows.select(F.struct("*").alias("row"), bucket).hint("rebalance", "bucket")
-        writer = gathered.select("row.*").write.bucketBy(buckets, key).sortBy(key, *order)
+        writer = gathered.select("row.*").write.bucketBy(buckets, *keys).sortBy(*keys, *order)
         self.lake.save_table(writer, CANONICAL, self.name)
-        analysis = f"ANALYZE TABLE {self._table()} COMPUTE STATISTICS FOR COLUMNS {quoted(key)}"
-        self.lake.spark.sql(analysis)
+        names = ", ".join(map(quoted, keys))
+        self.lake.spark.sql(f"ANALYZE TABLE {self._table()} COMPUTE STATISTICS FOR COLUMNS {names}")
 
     def read(self) -> DataFrame:
         return self.lake.spark.table(self._table())
@@ -59,3 +66,63 @@ class BucketedTable:
 
     def _table(self) -> str:
         return self.lake.table_name(self.name)
+
+
+@dataclass(frozen=True)
+class SlicedPair:
+    """Facts and their dimension, which join without a shuffle and in even tasks despite hot keys.
+
+    The facts of a hot key, null included, are dealt out to slices, and its few dimension rows are
+    stored once for each. Both tables are bucketed by ``key`` and ``key_slice``, and must be joined
+    on both. They only fit if they were published together, so repeat a stopped :meth:`publish`.
+    """
+
+    facts: BucketedTable
+    dimension: BucketedTable
+    key: str
+
+    def publish(
+        self, facts: DataFrame, dimension: DataFrame, buckets: int, order: Sequence[str] = ()
+    ) -> None:
+        """Replace both tables. Facts are dealt by their input partition and ``order`` columns."""
+        if SLICE in (*facts.columns, *dimension.columns):
+            raise ValueError(f"the column name {SLICE} is taken")
+        if facts.schema[self.key].dataType != dimension.schema[self.key].dataType:
+            raise ValueError(f"{self.key} must have one type, or equal keys get different buckets")
+        spark, keys, count = facts.sparkSession, [self.key, SLICE], F.col("slices")
+        # The input partition parts exact copies, and unlike a random number it survives a retry.
+        one = F.pmod(F.xxhash64(F.spark_partition_id(), *(F.col("row")[x] for x in order)), count)
+        every = F.explode(F.sequence(F.lit(0), count - 1))
+        with scratch_scope(spark):
+            hot = self._hot_keys(facts, buckets)
+            dealt = self._with_slices(facts, hot).select("row.*", one.alias(SLICE))
+            copied = self._with_slices(dimension, hot).select("row.*", every.alias(SLICE))
+            run_concurrently(
+                spark,
+                lambda: self.facts.publish(dealt, keys, buckets, order),
+                lambda: self.dimension.publish(copied, keys, buckets),
+            )
+
+    def joined(self, how: str = "inner") -> DataFrame:
+        """The facts with their dimension: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a {how} join would show the dimension's copies")
+        dimension = self.dimension.read().hint("merge")
+        return self.facts.read().join(dimension, [self.key, SLICE], how).drop(SLICE)
+
+    def plain_dimension(self) -> DataFrame:
+        """The dimension as it was given, without the copies."""
+        return self.dimension.read().where(F.col(SLICE) == 0).drop(SLICE)
+
+    def _hot_keys(self, facts: DataFrame, buckets: int) -> DataFrame:
+        """Each ``key`` with several ``slices``. Fewer than SLICES_PER_BUCKET a bucket can be."""
+        counted = facts.groupBy(column(self.key).alias("key")).count()
+        counts, seen = materialize_measuring(counted, total=sum_or_zero("count"))
+        most = max(1, math.ceil(seen["total"] / (buckets * SLICES_PER_BUCKET)))
+        slices = F.ceil(F.col("count") / most).alias("slices")
+        return counts.where(F.col("count") > most).select("key", slices)
+
+    def _with_slices(self, rows: DataFrame, hot: DataFrame) -> DataFrame:
+        is_hot = F.col("row")[self.key].eqNullSafe(F.col("key"))
+        joined = rows.select(F.struct("*").alias("row")).join(F.broadcast(hot), is_hot, "left")
+        return joined.fillna({"slices": 1})

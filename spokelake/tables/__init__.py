@@ -6,6 +6,7 @@ all work on them is Spark's.
 
     <table>/definition                  the first columns, partition column, columns with ranges
     <table>/log/<number>                one version: which writes make up which partitions
+    <table>/indexes/<column>            a table of which files hold which values
     <table>/writers/<write>             the lease of a writer
     <table>/writes/<write>/data         rows, by zone and partition
     <table>/writes/<write>/manifest     one row per data file, with its ranges

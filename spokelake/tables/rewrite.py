@@ -10,14 +10,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokelake.functions.columns import sum_or_zero
 from spokelake.operators.curves import along_hilbert_curve
 from spokelake.tables.log import DATA, DELETIONS
 from spokelake.tables.table import Snapshot, Table, file_partition, file_zone
-from spokelake.tables.transaction import COMPACTION, Transaction
+from spokelake.tables.transaction import CLUSTERING, COMPACTION, Transaction
 
 TARGET_BYTES = 128 * 2**20
 # A file that has lost more than this share of its rows is rewritten without them.
@@ -34,16 +34,39 @@ def prepare_compaction(
         return keyed.repartitionByRange(files, "zone", "partition", "file", "place").select("row.*")
 
     choose = Snapshot.files if everything else lambda base: _untidy_files(base, target_bytes)
-    return _prepare(table, choose, in_file_order, target_bytes)
+    return _prepare(Transaction(table, COMPACTION), choose, in_file_order, target_bytes)
 
 
-def prepare_clustering(table: Table, target_bytes: int = TARGET_BYTES) -> Transaction:
-    """Rewrite a table with two ranged columns so that each file spans little of either."""
+def prepare_clustering(
+    table: Table, target_bytes: int = TARGET_BYTES, everything: bool = True
+) -> Transaction:
+    """Rewrite a table with two ranged columns so that each file spans little of either.
+
+    What one clustering writes for a partition is a run. Unless ``everything`` is asked for, only
+    the files outside any run are rewritten, with the runs that this at least doubles (Bentley and
+    Saxe, 1980). So after n loads a row has been rewritten about log n times, and not n times.
+    """
 
     def clustered(now: Table, placed: DataFrame, files: int) -> DataFrame:
         return along_hilbert_curve(placed.select("row.*"), *now.ranged, files, now.partition)
 
-    return _prepare(table, Snapshot.files_overlapping, clustered, target_bytes)
+    choose = Snapshot.files_overlapping if everything else _loose_files_and_small_runs
+    return _prepare(Transaction(table, CLUSTERING), choose, clustered, target_bytes)
+
+
+def _loose_files_and_small_runs(base: Snapshot) -> DataFrame:
+    write = F.substring_index("file", "/", 1)
+    run = F.when(write.startswith(CLUSTERING), write).otherwise("")
+    files = base.files_overlapping().withColumn("run", run)
+    runs = files.groupBy("partition", "run").agg(F.sum("rows").alias("rows"))
+    partition = Window.partitionBy("partition")
+    loose_then_growing = partition.orderBy(F.col("run") != "", "rows", "run")
+    smaller = F.sum("rows").over(loose_then_growing.rowsBetween(Window.unboundedPreceding, -1))
+    judged = runs.withColumn("is_due", (F.col("run") == "") | (F.col("rows") <= smaller))
+    # A run is only doubled if all smaller ones are merged with it.
+    onwards = loose_then_growing.rowsBetween(0, Window.unboundedFollowing)
+    taken = judged.withColumn("is_taken", F.bool_or("is_due").over(onwards)).where("is_taken")
+    return files.join(taken, ["partition", "run"], "left_semi")
 
 
 def _untidy_files(base: Snapshot, target_bytes: int) -> DataFrame:
@@ -56,13 +79,13 @@ def _untidy_files(base: Snapshot, target_bytes: int) -> DataFrame:
 
 
 def _prepare(
-    table: Table,
+    transaction: Transaction,
     choose: Callable[[Snapshot], DataFrame],
     arrange: Callable[[Table, DataFrame, int], DataFrame],
     target_bytes: int,
 ) -> Transaction:
-    transaction = Transaction(table, COMPACTION)
-    base, chosen = transaction.base, transaction.materialize(choose(transaction.base))
+    table, base = transaction.table, transaction.base
+    chosen = transaction.materialize(choose(base))
     partitions, size = chosen.agg(F.collect_set("partition"), sum_or_zero("bytes")).first()
     if not partitions:
         return transaction
