@@ -10,13 +10,13 @@ Neither texts nor postings are shuffled, so a term that every document holds cos
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spokelake.functions.columns import sum_or_zero
@@ -27,7 +27,9 @@ from spokelake.llm.tasks import binaries, keep_best, small_batches, value_bytes
 from spokelake.operators.frames import empty_frame, union_all
 from spokelake.operators.ranks import top_per_key
 from spokelake.shipping import Batches, map_batches
-from spokelake.workspace import materialize, materialize_measuring
+from spokelake.tables.table import Table
+from spokelake.tables.transaction import prepare_load
+from spokelake.workspace import materialize, materialize_measuring, settle
 
 # Anything but ASCII control characters, blanks and punctuation.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -82,6 +84,59 @@ def search(
     with a null id take no part. Repeated documents each count and each rank; items that share an
     id are one query. Columns other than the ids and ``text`` are ignored.
     """
+
+    def index_and_rank() -> DataFrame:
+        asked, size, batches = _asked_terms(items, sizes)
+        is_small = size <= sizes.vocabulary_bytes
+        vocabulary = asked.select("term").distinct().toArrow()["term"] if is_small else None
+        indexed = _index(documents, vocabulary, sizes.segment_bytes)
+        segments, corpus = materialize_measuring(indexed, **_statistics())
+        return _rank(segments, corpus, asked, batches, k, bm25)
+
+    return settle(documents.sparkSession, index_and_rank)
+
+
+class SearchIndex:
+    """A stored index of all terms, for a corpus that is searched often or arrives in parts.
+
+    Segments hold raw counts and no weights. So loading one part rewrites no other, and a search
+    still equals :func:`search` over exactly the documents that it covers.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, sizes: Sizes = Sizes()) -> None:
+        self.table = Table.create(spark, path, f"part string, {_SEGMENT_COLUMNS}", "part")
+        self._sizes = sizes
+
+    def load(self, part: str, documents: DataFrame) -> None:
+        """Make ``documents``, even none, all that a part holds. Searches see all of it or none."""
+        segments = _index(documents, None, self._sizes.segment_bytes)
+        prepare_load(self.table, segments.withColumn("part", F.lit(part)), part).commit()
+
+    def search(
+        self,
+        items: DataFrame,
+        k: int = 10,
+        bm25: Bm25 = Bm25(),
+        parts: Collection[str] | None = None,
+    ) -> DataFrame:
+        """:func:`search` in some ``parts``, by default all. No text is read."""
+        snapshot = self.table.snapshot()
+        segments = (snapshot if parts is None else snapshot.only(parts)).read()
+        corpus = segments.agg(*(total.alias(name) for name, total in _statistics().items())).first()
+
+        def rank() -> DataFrame:
+            asked, _, batches = _asked_terms(items, self._sizes)
+            return _rank(segments, corpus.asDict(), asked, batches, k, bm25)
+
+        return settle(self.table.spark, rank)
+
+
+def _statistics() -> dict[str, Column]:
+    return {"documents": sum_or_zero("documents"), "total_length": sum_or_zero("length")}
+
+
+def _asked_terms(items: DataFrame, sizes: Sizes) -> tuple[DataFrame, int, int]:
+    """Each ``item_id`` with each ``term`` of it; their bytes; and how many batches they fill."""
     terms = F.explode(F.regexp_extract_all(lower_ascii(whole_text()), F.lit(TERM), 0))
     asked, seen = materialize_measuring(
         items.select(F.col("item_id").cast("long"), terms.alias("term"))
@@ -91,22 +146,20 @@ def search(
         bytes=sum_or_zero(F.length("term") + 32),
         items=F.approx_count_distinct("item_id"),
     )
-    is_small = seen["bytes"] <= sizes.vocabulary_bytes
-    vocabulary = asked.select("term").distinct().toArrow()["term"] if is_small else None
-    segments, corpus = materialize_measuring(
-        _index(documents, vocabulary, sizes.segment_bytes),
-        documents=sum_or_zero("documents"),
-        total_length=sum_or_zero("length"),
-    )
     fills = seen["bytes"] / sizes.batch_bytes, seen["items"] / sizes.batch_items
-    batches = math.ceil(max(1, *fills))
+    return asked, seen["bytes"], math.ceil(max(1, *fills))
+
+
+def _rank(
+    segments: DataFrame, corpus: dict[str, int], asked: DataFrame, batches: int, k: int, bm25: Bm25
+) -> DataFrame:
     leaves = materialize(_shared_term_sets(asked, _weights(segments, corpus["documents"]), batches))
 
     def best(hits: DataFrame) -> DataFrame:
         ranked = top_per_key(hits, ["item_id"], [F.col("score").desc(), "doc_id"], k, "rank")
         return ranked.select("item_id", "rank", "doc_id", "score")
 
-    found = [best(empty_frame(documents.sparkSession, _HIT_COLUMNS))]
+    found = [best(empty_frame(segments.sparkSession, _HIT_COLUMNS))]
     for batch in range(batches):
         if own := leaves.where(F.col("batch") == batch).collect():
             queries = _QueryBatch.of(own, bm25, **corpus)

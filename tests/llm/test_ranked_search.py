@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from spokelake.llm.query_sharing import SharingDag
-from spokelake.llm.ranked_search import TERM, Sizes, search
+from spokelake.llm.ranked_search import TERM, SearchIndex, Sizes, search
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import tuples
 
@@ -67,6 +67,20 @@ def test_nothing_to_rank_gives_no_rows(spark, rows, items):
     assert searched(spark, rows, items, 5) == []
 
 
+def test_a_stored_index_stays_exact_as_parts_are_added_replaced_and_emptied(spark, tmp_path):
+    def found(**options):
+        return sorted(tuples(SearchIndex(spark, str(tmp_path)).search(asked, 5, **options)))
+
+    asked = spark.createDataFrame(ITEMS, "item_id bigint, text string")
+    index = SearchIndex(spark, str(tmp_path), Sizes(segment_bytes=9000))
+    loads = ("a", ROWS[50:]), ("b", ROWS[40:]), ("c", ROWS[60:]), ("a", ROWS[:40]), ("c", [])
+    for part, rows in loads:
+        index.load(part, documents(spark, rows))
+    assert found() == brute_force(ROWS, ITEMS, 5)
+    assert found(parts=["b"]) == brute_force(ROWS[40:], ITEMS, 5)
+    assert found(parts=["c"]) == []
+
+
 def test_the_dag_gives_plain_sums_with_far_fewer_additions():
     chance = random.Random(0)
     phrases = [chance.sample(range(60), 8) for _ in range(12)]
