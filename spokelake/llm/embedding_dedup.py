@@ -29,6 +29,7 @@ from spokelake.workspace import materialize, scratch_folder
 
 _SEARCH_COLUMNS = """
     beam bigint, recall double, forest array<struct<src: bigint, dst: bigint, links: bigint>>"""
+_IS_KEPT = "vec_id <=> coalesce(smallest, vec_id)"
 
 
 @dataclass(frozen=True)
@@ -160,15 +161,11 @@ class EmbeddingLinks:
             """label IS NOT NULL AND exists(vector, value -> value != 0)
             AND forall(vector, value -> abs(value) < double('inf'))"""
         )
-        rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector", "label")
-        self._rows = materialize(
-            rows.select(
-                "vec_id",
-                "vector",
-                F.when(is_usable, _digest("label", "vector")).alias("key"),
-                _digest("label", F.size("vector")).alias("group"),
-            )
-        )
+        self._given = embeddings.selectExpr(
+            "struct(*) AS row", "bigint(vec_id) AS vec_id", "embedding AS vector", "label"
+        ).withColumn("key", F.when(is_usable, _digest("label", "vector")))
+        group = _digest("label", F.size("vector")).alias("group")
+        self._rows = materialize(self._given.select("vec_id", "vector", "key", group))
         self._distinct = materialize(
             self._rows.where("key IS NOT NULL")
             .groupBy("key", "group", "vector")
@@ -185,6 +182,20 @@ class EmbeddingLinks:
 
         A component is what links connect. It is named by its smallest id, whose rows are kept.
         """
+        return self._linked.join(self._rows.select("vec_id", "key"), "key").selectExpr(
+            "vec_id",
+            "coalesce(n_links, 0) AS n_links",
+            "coalesce(smallest, vec_id) AS component_id",
+            f"{_IS_KEPT} AS kept",
+        )
+
+    def survivors(self) -> DataFrame:
+        """The given rows that :meth:`components` keeps, with all their columns as they were."""
+        return self._linked.join(self._given, "key").where(_IS_KEPT).select("row.*")
+
+    @cached_property
+    def _linked(self) -> Lookup:
+        """For each ``key`` with links, its ``n_links`` and the ``smallest`` id that it reaches."""
         forest = self._searches.select(F.inline("forest"))
         degrees = forest.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
         linked = materialize(
@@ -198,13 +209,7 @@ class EmbeddingLinks:
             .where("n_links > 0")
         )
         names = Lookup.of(linked.groupBy("component").agg(F.min("first_id").alias("smallest")))
-        named = Lookup.of(names.join(linked, "component").select("key", "smallest", "n_links"))
-        return named.join(self._rows.select("vec_id", "key"), "key").selectExpr(
-            "vec_id",
-            "coalesce(n_links, 0) AS n_links",
-            "coalesce(smallest, vec_id) AS component_id",
-            "vec_id <=> coalesce(smallest, vec_id) AS kept",
-        )
+        return Lookup.of(names.join(linked, "component").select("key", "smallest", "n_links"))
 
     @cached_property
     def _searches(self) -> DataFrame:

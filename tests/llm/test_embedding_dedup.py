@@ -65,6 +65,14 @@ def test_odd_rows_have_their_stated_results(spark, salted):
     assert tuples(links_of(spark, rows).components()) == in_order(alone + linked)
 
 
+def test_survivors_keep_their_columns_and_rows_that_share_an_id_are_judged_apart(spark):
+    kept = [(1, [1.0, 0.0], 1), (2, [0.0, 1.0], 1), (3, None, 1), (4, [1.0, 0.0], None)]
+    dropped = [(2, [1.0, 0.1], 1), (5, [1.0, 0.0], 1), (None, [0.0, 2.0], 1)]
+    survivors = links_of(spark, kept + dropped).survivors()
+    assert survivors.columns == ["vec_id", "embedding", "label", "key", "vector"]
+    assert tuples(survivors) == [(*row, "x", "x") for row in kept]
+
+
 def test_no_vectors_give_no_rows(spark):
     assert tuples(links_of(spark, []).components()) == []
 
