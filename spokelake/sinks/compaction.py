@@ -2,7 +2,7 @@
 
 Compaction works on files, never on whole partitions, so batches may be appended meanwhile:
 
-1. The small files are listed and packed into bins, and one job merges exactly those, elsewhere.
+1. The small files are listed and packed into bins, and a task for each merges its files, elsewhere.
 2. The merged files must hold the same rows, partition by partition, or nothing is touched.
 3. A journal names the merged files and those that they replace.
 4. The merged files are moved in, and the listed ones go.
@@ -23,7 +23,6 @@ from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -31,13 +30,21 @@ from spokelake import storage
 from spokelake.functions.columns import column
 from spokelake.sinks.partitioned import PartitionedTable
 from spokelake.sources.listing import list_files
-from spokelake.workspace import scratch_scope
+from spokelake.workspace import CONCURRENT_ACTIONS, map_concurrently, scratch_scope
 
 
 class CompactionError(RuntimeError):
     """Merged files don't hold exactly the rows of those that they were to replace."""
 
 
+class _Bin(NamedTuple):
+    """Some ``files`` of a partition's ``folder``, and how many ``pieces`` they are to become."""
+
+    folder: str
+    files: list[str]
+    pieces: int
+
+
 class _Swap(NamedTuple):
     """A partition's ``folder``, the files ``merged`` for it, and its ``spent`` files."""
 
@@ -100,48 +107,51 @@ class Compaction:
 
     def _prepare(self, paths: list[str], work: str) -> None:
         """Merge and validate the files, and write the journal."""
-        rows = self._read(*(f"{self.table.path}/{path}" for path in paths))
-        sources = _digests(rows)
-        bins, folders = self._pack(sources)
-        self._merge(rows, bins, len(folders)).write.partitionBy("_bin").parquet(f"{work}/merged")
-        merged = _digests(self._read(f"{work}/merged"))
+        spark = self.table.spark
+        sources = _digests(self._read(*(f"{self.table.path}/{path}" for path in paths)))
+        bins = self._pack(sources)
+
+        def write(number: int) -> None:
+            self._merge(bins[number]).write.parquet(f"{work}/merged/_bin={number}")
+
+        at_once = max(CONCURRENT_ACTIONS, spark.sparkContext.defaultParallelism)
+        map_concurrently(spark, write, range(len(bins)), at_once)
+        merged = _digests(self._read(f"{work}/merged")) if bins else []
 
         def home(file: Row) -> str:
-            return folders[int(_folder(file).removeprefix("_bin="))]
+            return bins[int(_folder(file).removeprefix("_bin="))].folder
 
         if _totals(merged, home) != _totals(sources, _folder):
-            storage.remove_own(self.table.spark, work)
+            storage.remove_own(spark, work)
             raise CompactionError("merged files differ from their sources; nothing was replaced")
         swaps = {}
         for folder, name in (path.split("/") for path in paths):
             swaps.setdefault(folder, _Swap(folder, [], [])).spent.append(name)
         for file in merged:
             swaps[home(file)].merged.append(_relative(file))
-        storage.commit_text(self.table.spark, f"{work}/swaps.json", json.dumps([*swaps.values()]))
+        storage.commit_text(spark, f"{work}/swaps.json", json.dumps([*swaps.values()]))
 
-    def _pack(self, sources: list[Row]) -> tuple[DataFrame, list[str]]:
-        """Each source ``file`` with the ``first`` of its ``bins``, and the folder of each bin."""
-        placed, folders = [], []
+    def _pack(self, sources: list[Row]) -> list[_Bin]:
+        """The sources in bins of up to ``target_bytes``. A larger file has a bin to itself."""
+        bins = []
         for folder, files in groupby(sorted(sources, key=_folder), _folder):
             room = 0
             for file in sorted(files, key=lambda file: -file.bytes):
-                bins = math.ceil(file.bytes / self.target_bytes)
                 if file.bytes > room:
-                    folders += [folder] * bins
+                    bins.append(_Bin(folder, [], math.ceil(file.bytes / self.target_bytes)))
                     room = self.target_bytes
                 room -= file.bytes
-                placed.append({"file": file.uri, "first": len(folders) - bins, "bins": bins})
-        schema = pa.schema({"file": pa.string(), "first": pa.int32(), "bins": pa.int32()})
-        return self.table.spark.createDataFrame(pa.Table.from_pylist(placed, schema)), folders
-
-    def _merge(self, rows: DataFrame, bins: DataFrame, count: int) -> DataFrame:
-        """``rows`` with their ``_bin``, a task for each. ``bins`` has a row per file of a pass."""
-        placed = rows.selectExpr(
-            "struct(*) AS row", "_metadata.file_path AS file", "_metadata.row_index AS place"
-        )
-        dealt = placed.join(F.broadcast(bins), "file")
-        binned = dealt.selectExpr("row.*", "int(first + place % bins) AS _bin")
-        return binned.repartitionById(max(1, count), "_bin")
+                bins[-1].files.append(f"{self.table.path}/{_relative(file)}")
+        return bins
+
+    def _merge(self, packed: _Bin) -> DataFrame:
+        """A bin's rows, with a task for each piece.
+
+        Rows take many times the room of their Parquet files. So they stream from the small files
+        into the merged one with no shuffle or sort, and only a file that is split is dealt out.
+        """
+        rows = self._read(*packed.files)
+        return rows.coalesce(1) if packed.pieces == 1 else rows.repartition(packed.pieces)
 
     def _finish(self, work: str) -> Iterator[tuple[str | None, bool]]:
         """Carry out what is left of a pass's journal, if it got as far as writing one."""
@@ -198,6 +208,6 @@ def _totals(files: list[Row], folder_of: Callable[[Row], str]) -> Counter:
 
 
 def _published_name(merged: str) -> str:
-    """A name that is unique even if one task has written several bins."""
+    """A name that tells the files of different bins apart."""
     folder, _, name = merged.partition("/")
     return name.replace("part-", f"part-{folder.removeprefix('_bin=')}-", 1)

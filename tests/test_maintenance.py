@@ -15,7 +15,7 @@ from spokelake.sinks.compaction import Compaction, CompactionError
 from spokelake.sinks.lake import CANONICAL, ERROR, STATE
 from spokelake.sinks.versioned import VersionedSplit
 from spokelake.sources.schemas import MARKER, parse_schema
-from tests.support import data_files, frame, records, tuples
+from tests.support import data_files, frame, plan_of, records, tuples
 
 COLUMNS = "value bigint, part string"
 BATCH = [(1, "a/b %+"), (1, "a/b %+"), (None, None)]
@@ -68,6 +68,26 @@ def test_a_faulty_merge_is_found_before_any_file_goes(compaction, monkeypatch):
     assert data_files(compaction.table.path) == files and not data_files(compaction.journal)
 
 
+def test_small_files_are_merged_without_a_shuffle_or_a_sort(compaction, monkeypatch):
+    plans, merge = [], Compaction._merge
+
+    def watched(*given):
+        plans.append(plan_of(rows := merge(*given)))
+        return rows
+
+    monkeypatch.setattr(Compaction, "_merge", watched)
+    assert compaction.run() == [None, "a/b %+"]
+    assert plans and not any("Exchange" in plan or "Sort" in plan for plan in plans)
+
+
+def test_small_files_without_rows_are_dropped(spark, lake):
+    table = lake.partitioned(CANONICAL, "rows", COLUMNS, "part")
+    for _ in range(2):
+        frame(spark, "value bigint", []).write.parquet(table.folder("a"), "append")
+    assert Compaction(table, lake.folder(STATE, "journal")).run() == ["a"]
+    assert not data_files(table.path)
+
+
 def test_replaced_files_are_deleted_only_if_the_application_made_them(spark, compaction):
     compaction.run()
     assert len(data_files(f"{compaction.journal}/replaced")) == 4
