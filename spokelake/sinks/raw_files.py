@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokelake import storage
 from spokelake.operators.frames import spread
+from spokelake.shipping import Batches, map_batches
 from spokelake.sources.feeds import Feed, Layout
 from spokelake.sources.files import RawFiles
 from spokelake.sources.tables import RawTables, of_period
@@ -30,12 +34,45 @@ def write_line_files(lines: DataFrame, folder: str) -> None:
 
 def write_document_files(documents: DataFrame, folder: str) -> None:
     """One file per ``body``. Creating a file costs far more than moving a row to an idle core."""
+    dealt, folder = spread(documents, "doc_id"), storage.qualified(documents.sparkSession, folder)
+    if folder.startswith("file:"):
+        _write_mounted_files(dealt, folder)
+        return
     # Without a partition column, the first task would leave an empty file if it got no document.
-    dealt = spread(documents, "doc_id").select(F.spark_partition_id().alias("task"), "body")
-    writer = dealt.write.mode("overwrite").partitionBy("task")
+    labelled = dealt.select(F.spark_partition_id().alias("task"), "body")
+    writer = labelled.write.mode("overwrite").partitionBy("task")
     writer.options(maxRecordsPerFile=1, partitionOverwriteMode="static", **_PLAIN_TEXT).text(folder)
 
 
+def _write_mounted_files(documents: DataFrame, folder: str) -> None:
+    """Let the tasks create the files themselves. What ``folder`` held is kept in ``_replaced``.
+
+    On mounted storage Hadoop adds a checksum file to each, and without its native library starts a
+    process for the permissions of both. Every attempt of a task has a hidden folder of its own, and
+    only those that Spark accepts are published, so a retry doubles nothing.
+    """
+    spark, parent = documents.sparkSession, folder.rpartition("/")[0]
+    staging = f"{parent}/{storage.unique_name('_landing')}"
+
+    def write(batches: Batches) -> Batches:
+        attempt = Path(staging.removeprefix("file:"), uuid.uuid4().hex)
+        attempt.mkdir(parents=True)
+        bodies = (body.as_py() or b"" for batch in batches for body in batch["body"])
+        for number, body in enumerate(bodies):
+            (attempt / f"part-{number}.txt").write_bytes(body + b"\n")
+        yield pa.record_batch({"attempt": [attempt.name]})
+
+    try:
+        storage.write_text(spark, f"{staging}/accepted/_SUCCESS", "")
+        contents = documents.select(F.col("body").cast("binary"))
+        for (attempt,) in map_batches(contents, write, "attempt string").collect():
+            storage.move(spark, f"{staging}/{attempt}", f"{staging}/accepted/{attempt}")
+        storage.set_aside(spark, folder, f"{parent}/_replaced")
+        storage.move(spark, f"{staging}/accepted", folder)
+    finally:
+        storage.remove_own(spark, staging)
+
+
 def land_schemas(tables: RawTables, files: RawFiles) -> None:
     """Write every schema file to the raw zone of a lake."""
     for name, text in tables.schema_texts().items():
