@@ -15,7 +15,7 @@ from spokelake.operators.frames import empty_frame, union_all
 from spokelake.operators.lookup import Lookup
 from spokelake.sinks.lake import RAW
 from spokelake.sources.feeds import Feed, Layout
-from spokelake.sources.files import RawFiles
+from spokelake.sources.files import RawFiles, in_fewer_tasks
 from spokelake.sources.tables import TABLE_COLUMNS
 from spokelake.workspace import materialize
 
@@ -63,7 +63,7 @@ def delivery_table(files: RawFiles, feed: Feed) -> DataFrame:
     def month(period: str) -> DataFrame:
         path = files.folder(feed, period)
         if feed.layout is Layout.JSON_DOCUMENTS:
-            rows = _read(spark, path, whole=True).select(*_file_columns(), "value")
+            rows = in_fewer_tasks(_read(spark, path, whole=True).select(*_file_columns(), "value"))
             rows = rows.withColumnsRenamed({"file_id": "doc_id", "value": "body"})
         else:
             rows = numbered_lines(spark, path)

@@ -19,6 +19,8 @@ from spokelake.sources.json_documents import parse_documents
 from spokelake.sources.json_lines import parse_json_lines
 from spokelake.sources.schemas import MARKER, SchemaError, TextFormats, parse_schema, struct_of
 
+DOCUMENT_SPLITS_PER_TASK = 64
+
 
 def read_schema(spark: SparkSession, path: str) -> T.StructType:
     """The struct in a schema file. Raises :class:`SchemaError` if there is none."""
@@ -28,6 +30,18 @@ def read_schema(spark: SparkSession, path: str) -> T.StructType:
     return parse_schema(files[0].value if files else "", path)
 
 
+def in_fewer_tasks(documents: DataFrame) -> DataFrame:
+    """A scan of whole files with many splits to a task, but still with tasks for every core.
+
+    Spark counts megabytes for opening a file, so a split holds only a few small documents. Starting
+    a task for each, and writing its output files, would cost far more than parsing them.
+    """
+    splits = documents.rdd.getNumPartitions()
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    tasks = max(2 * cores, splits // DOCUMENT_SPLITS_PER_TASK)
+    return documents.coalesce(tasks) if splits > tasks else documents
+
+
 def read_text(spark: SparkSession, path: str, layout: Layout, schema: T.StructType) -> DataFrame:
     """The ``body`` of each document under ``path``, or each ``line`` after any CSV header.
 
@@ -36,7 +50,7 @@ def read_text(spark: SparkSession, path: str, layout: Layout, schema: T.StructTy
     """
     reader = spark.read.option("recursiveFileLookup", True)
     if layout is Layout.JSON_DOCUMENTS:
-        return reader.text(path, wholetext=True).toDF("body")
+        return in_fewer_tasks(reader.text(path, wholetext=True).toDF("body"))
     if layout is Layout.CSV:
         # Only the CSV source knows which line of a split file is the header. With a separator that
         # no line can hold, it hands the others over whole, and logs any header but the expected.

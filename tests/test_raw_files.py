@@ -63,6 +63,14 @@ def test_json_lines_and_documents_are_read_from_files(spark, tmp_path):
     assert tuples(stations.select("id", "Corrupted")) == [("s11", None), ("s11", None), (None, "{")]
 
 
+def test_many_small_documents_share_few_tasks(spark, tmp_path, small_splits):
+    cores = spark.sparkContext.defaultParallelism
+    put(tmp_path, {f"{n}.json": document(station(free_bikes=n)) for n in range(10 * cores)})
+    stations = scan_documents(spark, str(tmp_path), STATION_SCHEMA, STATION_POLLS.formats)
+    assert cores <= stations.rdd.getNumPartitions() <= 2 * cores
+    assert sorted(row.free_bikes for row in stations.collect()) == list(range(10 * cores))
+
+
 def test_a_schema_file_must_exist_and_hold_a_struct(spark, tmp_path):
     put(tmp_path, {"trip.json": TRIP_SCHEMA.json(), "plain.json": '"string"', "empty.json": ""})
     assert read_schema(spark, f"{tmp_path}/trip.json") == TRIP_SCHEMA
