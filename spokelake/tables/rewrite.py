@@ -20,6 +20,8 @@ from spokelake.tables.table import Snapshot, Table, file_partition, file_zone
 from spokelake.tables.transaction import CLUSTERING, COMPACTION, Transaction
 
 TARGET_BYTES = 128 * 2**20
+# One task fetches and sorts the rows of a file, and compressed bytes say little of how many fit.
+MOST_ROWS_PER_FILE = 2_000_000
 # A file that has lost more than this share of its rows is rewritten without them.
 MOST_DELETED_SHARE = 0.2
 
@@ -71,7 +73,7 @@ def _loose_files_and_small_runs(base: Snapshot) -> DataFrame:
 
 def _untidy_files(base: Snapshot, target_bytes: int) -> DataFrame:
     lost = base.deletions().groupBy("file").agg(F.sum(F.bit_count("bits")).alias("lost"))
-    is_small = F.col("bytes") < target_bytes // 4
+    is_small = (F.col("bytes") < target_bytes // 4) & (F.col("rows") < MOST_ROWS_PER_FILE // 4)
     crowds = base.files().where(is_small).groupBy("zone", "partition").count()
     files = base.files().join(lost, "file", "left").join(crowds, ["zone", "partition"], "left")
     is_holed = F.col("lost") > MOST_DELETED_SHARE * F.col("rows")
@@ -86,7 +88,8 @@ def _prepare(
 ) -> Transaction:
     table, base = transaction.table, transaction.base
     chosen = transaction.materialize(choose(base))
-    partitions, size = chosen.agg(F.collect_set("partition"), sum_or_zero("bytes")).first()
+    totals = F.collect_set("partition"), sum_or_zero("bytes"), sum_or_zero("rows")
+    partitions, size, rows = chosen.agg(*totals).first()
     if not partitions:
         return transaction
     # The new manifest and deletions also take in the partitions' other files, which aren't touched.
@@ -94,7 +97,8 @@ def _prepare(
     transaction.relies_on, transaction.replaces = touched.parts, touched.parts.__contains__
     placed = touched.scan(chosen)
     others = touched.files().join(chosen.select("file"), "file", "left_anti")
-    transaction.add_rows(arrange(base.table, placed, math.ceil(size / target_bytes)), beside=others)
+    files = math.ceil(max(size / target_bytes, rows / MOST_ROWS_PER_FILE))
+    transaction.add_rows(arrange(base.table, placed, files), beside=others)
     if any(part.kind == DELETIONS for part in touched.parts):
         transaction.add_deletions(touched.deletions().join(others, "file", "left_semi"))
 
