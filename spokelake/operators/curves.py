@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ CURVE_BITS = 12
 # visited, and the orientation inside it.
 _VISITS = [[0, 1, 3, 2], [2, 1, 3, 0], [2, 3, 1, 0], [0, 3, 1, 2]]
 _TURNS = [[3, 0, 1, 0], [1, 1, 0, 2], [2, 3, 2, 1], [0, 2, 3, 3]]
+_LEVELS_PER_LOOKUP = 4
 
 
 def quantile_ranks(
@@ -30,9 +32,6 @@ def quantile_ranks(
 
     Ranks hold about equally many rows, whatever the outliers. Null has rank 0.
     """
-    shares = constant([step / 2**bits for step in range(1, 2**bits)], "array<double>")
-    sketches = (F.percentile_approx(column(name), shares, 2**bits) for name in names)
-    found = rows.agg(*(sketch.cast("array<string>") for sketch in sketches)).first()
 
     def rank_among(bounds: Column, value: Column) -> Column:
         def halve(rank: Column, step: Column) -> Column:
@@ -40,24 +39,65 @@ def quantile_ranks(
 
         return F.aggregate(_powers_of_two(bits), F.lit(0), halve)
 
-    kinds = (f"array<{rows.schema[name].dataType.simpleString()}>" for name in names)
     return [
-        partial(rank_among, constant(bounds or [], "array<string>").cast(kind))
-        for bounds, kind in zip(found, kinds)
+        partial(rank_among, _as_values_of(rows, name, bounds))
+        for name, bounds in zip(names, _quantiles(rows, names, bits))
     ]
 
 
-def hilbert_index(x: Column, y: Column, bits: int) -> Column:
-    """How far along the curve through a square of side ``2 ** bits`` a cell lies."""
-    # A walk is the index so far, followed by two bits for the orientation.
-    steps = [4 * visit + turn for pair in zip(_VISITS, _TURNS) for visit, turn in zip(*pair)]
+def with_quantile_ranks(rows: DataFrame, names: Sequence[str], bits: int) -> DataFrame:
+    """``rows`` with each named column replaced by its rank, as in :func:`quantile_ranks`.
+
+    Each halving is a projection of its own. Spark compiles those, but interprets a lambda.
+    """
+    quantiles = _quantiles(rows, names, bits)
+    ranks = [f"_rank{axis}" for axis in range(len(names))]
+    ranked = rows.withColumns(dict.fromkeys(ranks, F.lit(0)))
+    for step in (2**bit for bit in reversed(range(bits))):
+        halved = {}
+        for rank, name, bounds in zip(ranks, names, quantiles):
+            middle = F.get(_as_values_of(rows, name, bounds[step - 1 :: 2 * step]), rank)
+            halved[rank] = 2 * F.col(rank) + F.when(column(name) >= middle, 1).otherwise(0)
+        ranked = ranked.withColumns(halved)
+    return ranked.withColumns(dict(zip(names, map(F.col, ranks)))).drop(*ranks)
+
+
+def _quantiles(rows: DataFrame, names: Sequence[str], bits: int) -> list[list[str]]:
+    """For each column the bounds between its ranks, as text. A column of nulls has none."""
+    shares = constant([step / 2**bits for step in range(1, 2**bits)], "array<double>")
+    sketches = (F.percentile_approx(column(name), shares, 2**bits) for name in names)
+    found = rows.agg(*(sketch.cast("array<string>") for sketch in sketches)).first()
+    return [bounds or [] for bounds in found]
+
 
-    def descend(walk: Column, bit: Column) -> Column:
-        quadrant = 2 * (x.bitwiseAND(bit) > 0).cast("int") + (y.bitwiseAND(bit) > 0).cast("int")
-        step = F.get(constant(steps, "array<int>"), (walk % 4 * 4 + quadrant).cast("int"))
-        return 4 * (walk - walk % 4) + step
+def _as_values_of(rows: DataFrame, name: str, texts: list[str]) -> Column:
+    kind = rows.schema[name].dataType.simpleString()
+    return constant(texts, "array<string>").cast(f"array<{kind}>")
 
-    return F.shiftright(F.aggregate(_powers_of_two(bits), F.lit(0).cast("long"), descend), 2)
+
+def hilbert_index(x: Column, y: Column, bits: int) -> Column:
+    """How far along the curve through a square of side ``2 ** bits`` a cell lies."""
+    index, turn = F.lit(0).cast("long"), F.lit(0)
+    for left in range(bits, 0, -_LEVELS_PER_LOOKUP):
+        levels = min(left, _LEVELS_PER_LOOKUP)
+        side = 2**levels
+        across, up = (F.shiftright(axis, left - levels).bitwiseAND(side - 1) for axis in (x, y))
+        cell = ((turn * side + across) * side + up).cast("int")
+        walk = F.get(constant(_walks(levels), "array<int>"), cell)
+        index, turn = index * side**2 + F.shiftright(walk, 2), walk.bitwiseAND(3)
+    return index
+
+
+def _walks(levels: int) -> list[int]:
+    """By orientation, x and y in a small square: the index, and two bits for the orientation."""
+    walks = []
+    for turn, x, y in product(range(4), range(2**levels), range(2**levels)):
+        index = 0
+        for bit in reversed(range(levels)):
+            quadrant = 2 * (x >> bit & 1) + (y >> bit & 1)
+            index, turn = 4 * index + _VISITS[turn][quadrant], _TURNS[turn][quadrant]
+        walks.append(4 * index + turn)
+    return walks
 
 
 def along_hilbert_curve(
@@ -68,12 +108,12 @@ def along_hilbert_curve(
     A hot value gets as many stretches as it fills. With ``within``, each of that column's values
     has a curve of its own.
     """
-    x, y = quantile_ranks(rows, [first, second], CURVE_BITS)
     # The input partition parts exact copies, and unlike a random number it survives a retry.
     tie = F.xxhash64(F.spark_partition_id(), column(first), column(second))
     group = column(within) if within else F.lit(0)
-    ranked = rows.select(F.struct("*"), group, x(column(first)), y(column(second)), tie)
-    ranked = ranked.toDF("row", "group", "x", "y", "tie")
+    keyed = rows.select(F.struct("*"), group, column(first), column(second), tie)
+    keyed = keyed.toDF("row", "group", "x", "y", "tie")
+    ranked = with_quantile_ranks(keyed, ["x", "y"], CURVE_BITS)
     indexed = ranked.withColumn("index", hilbert_index(F.col("x"), F.col("y"), CURVE_BITS))
     order = ("group", "index", "tie")
     return indexed.repartitionByRange(parts, *order).sortWithinPartitions(*order).select("row.*")

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from spokelake import sql
 from spokelake.bikeshare import open_lake
-from spokelake.operators.curves import along_hilbert_curve, hilbert_index
+from spokelake.operators.curves import (
+    along_hilbert_curve,
+    hilbert_index,
+    quantile_ranks,
+    with_quantile_ranks,
+)
 from spokelake.plans.maintenance import layouts
 from spokelake.plans.maintenance.route_summary import RouteSummary, route_partials
 from spokelake.sinks.bucketed import BucketedTable
@@ -26,6 +31,22 @@ def test_the_curve_visits_every_cell_once_and_never_jumps(spark):
     assert {abs(a.x - b.x) + abs(a.y - b.y) for a, b in pairwise(walk)} == {1}
 
 
+def test_the_curve_never_jumps_between_the_squares_of_a_larger_grid(spark):
+    cells = spark.range(4096).selectExpr("id div 64 AS x", "id % 64 AS y")
+    walk = sorted(cells.select(hilbert_index(F.col("x"), F.col("y"), 6), "x", "y").collect())
+    assert [index for index, _, _ in walk] == list(range(4096))
+    assert {abs(a.x - b.x) + abs(a.y - b.y) for a, b in pairwise(walk)} == {1}
+
+
+def test_rows_are_placed_on_the_curve_by_their_ranks_without_interpreted_lambdas(spark):
+    x = "if(id % 9 = 0, NULL, id * id % 211) AS x"
+    values = spark.range(900, numPartitions=1).selectExpr("id", x, "date(NULL) AS y")
+    ranks = quantile_ranks(values, ["x", "y"], 5)
+    expected = values.select("id", *(rank(F.col(name)) for rank, name in zip(ranks, "xy")))
+    assert tuples(with_quantile_ranks(values, ["x", "y"], 5)) == tuples(expected)
+    assert "lambdafunction" not in plan_of(along_hilbert_curve(values, "x", "id", 4))
+
+
 def test_copies_of_one_row_fill_several_stretches(spark):
     values = spark.range(6000, numPartitions=12).selectExpr("if(id % 3 = 0, 7, id) AS x")
     dealt = along_hilbert_curve(values.selectExpr("x", "x * 37 % 101 AS y"), "x", "y", 12)
