@@ -5,7 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from spokelake.plans.ingest.inspection import lake_inventory
 from spokelake.sinks.raw_files import write_document_files
+from spokelake.sources.tables import read_table
 from tests.support import frame
 
 COLUMNS = "doc_id bigint, body string"
@@ -32,3 +34,12 @@ def test_a_landing_replaces_the_earlier_one_only_if_it_succeeds(spark, tmp_path)
     assert contents(tmp_path) == [b"old\n"]
     write_document_files(documents.limit(0), folder)
     assert contents(folder) == [] and contents(f"{tmp_path}/_replaced") == [b"old\n"]
+
+
+def test_the_inventory_accounts_for_all_that_landing_documents_stores(spark, awkward, tmp_path):
+    listed = lake_inventory(spark, awkward, str(tmp_path)).where("dataset = 'station_docs'")
+    bodies = [row.body for row in read_table(spark, awkward, "station_docs").collect()]
+    stored = contents(tmp_path / "bike-data/raw/station_docs")
+    assert stored == sorted(f"{body}\n".encode() for body in bodies)
+    totals = listed.agg(F.sum("file_count"), F.sum("total_bytes")).first()
+    assert tuple(totals) == (len(stored), sum(map(len, stored)))
