@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import uuid
-from collections.abc import Sequence
-from pathlib import Path
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokelake import storage
+from spokelake.functions.columns import constant
 from spokelake.operators.frames import spread
 from spokelake.shipping import Batches, map_batches
 from spokelake.sources.feeds import Feed, Layout
@@ -27,6 +29,9 @@ def write_line_files(lines: DataFrame, folder: str) -> None:
     A file has one writer, so this is the one place where a whole file meets in one task. Its lines
     stream through a sort that spills, and are never held in memory together.
     """
+    if _is_mounted(lines.sparkSession, folder):
+        _write_mounted_files(_line_texts(lines, F.lit(0)), [folder])
+        return
     ordered = lines.repartition("file_id").sortWithinPartitions("file_id", "line_no")
     writer = ordered.select("file_id", "line").write.mode("overwrite").partitionBy("file_id")
     writer.options(maxRecordsPerFile=0, partitionOverwriteMode="static", **_PLAIN_TEXT).text(folder)
@@ -34,45 +39,85 @@ def write_line_files(lines: DataFrame, folder: str) -> None:
 
 def write_document_files(documents: DataFrame, folder: str) -> None:
     """One file per ``body``. Creating a file costs far more than moving a row to an idle core."""
-    dealt, folder = spread(documents, "doc_id"), storage.qualified(documents.sparkSession, folder)
-    if folder.startswith("file:"):
-        _write_mounted_files(dealt, folder)
+    if _is_mounted(documents.sparkSession, folder):
+        _write_mounted_files(_document_texts(documents, F.lit(0)), [folder])
         return
     # Without a partition column, the first task would leave an empty file if it got no document.
-    labelled = dealt.select(F.spark_partition_id().alias("task"), "body")
+    labelled = spread(documents, "doc_id").select(F.spark_partition_id().alias("task"), "body")
     writer = labelled.write.mode("overwrite").partitionBy("task")
     writer.options(maxRecordsPerFile=1, partitionOverwriteMode="static", **_PLAIN_TEXT).text(folder)
 
 
-def _write_mounted_files(documents: DataFrame, folder: str) -> None:
-    """Let the tasks create the files themselves. What ``folder`` held is kept in ``_replaced``.
+def _is_mounted(spark: SparkSession, folder: str) -> bool:
+    return storage.qualified(spark, folder).startswith("file:")
+
+
+def _line_texts(lines: DataFrame, folder_no: Column) -> DataFrame:
+    file = "folder_no", "file_id"
+    placed = lines.select(folder_no.alias("folder_no"), "file_id", "line_no", "line")
+    ordered = placed.repartition(*file).sortWithinPartitions(*file, "line_no")
+    return ordered.select(*file, "line")
+
+
+def _document_texts(documents: DataFrame, folder_no: Column) -> DataFrame:
+    placed = documents.select(folder_no.alias("folder_no"), "doc_id", "body")
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    dealt = placed.repartition(max(cores, placed.rdd.getNumPartitions()), "doc_id")
+    return dealt.select("folder_no", F.monotonically_increasing_id(), "body")
+
+
+def _write_mounted_files(texts: DataFrame, folders: Sequence[str]) -> None:
+    """Let the tasks create the files themselves. What the folders held is kept in ``_replaced``.
+
+    The ``folders`` lie side by side. Each row of ``texts`` has a place among them, the number of a
+    file, and the next line of that file; all rows of a file are in one task.
 
     On mounted storage Hadoop adds a checksum file to each, and without its native library starts a
     process for the permissions of both. Every attempt of a task has a hidden folder of its own, and
     only those that Spark accepts are published, so a retry doubles nothing.
     """
-    spark, parent = documents.sparkSession, folder.rpartition("/")[0]
+    spark = texts.sparkSession
+    folders = [storage.qualified(spark, folder) for folder in folders]
+    parent = folders[0].rpartition("/")[0]
     staging = f"{parent}/{storage.unique_name('_landing')}"
 
     def write(batches: Batches) -> Batches:
-        attempt = Path(staging.removeprefix("file:"), uuid.uuid4().hex)
-        attempt.mkdir(parents=True)
-        bodies = (body.as_py() or b"" for batch in batches for body in batch["body"])
-        for number, body in enumerate(bodies):
-            (attempt / f"part-{number}.txt").write_bytes(body + b"\n")
-        yield pa.record_batch({"attempt": [attempt.name]})
-
+        attempt, made = uuid.uuid4().hex, {}
+        for path, text in _joined_lines(batches):
+            folder_no, _, name = path.partition("/")
+            if folder_no not in made:
+                made[folder_no] = f"{staging.removeprefix('file:')}/{folder_no}/{attempt}"
+                os.makedirs(made[folder_no])
+            with open(f"{made[folder_no]}/{name}", "ab") as file:
+                file.writelines((text, b"\n"))
+        if made:
+            yield pa.record_batch({"attempt": [f"{folder_no}/{attempt}" for folder_no in made]})
+
+    contents = texts.toDF("folder_no", "file_no", "text").selectExpr(
+        "concat(folder_no, '/part-', ifnull(string(file_no), 'null'), '.txt') AS path",
+        "ifnull(binary(text), x'') AS text",
+    )
     try:
-        storage.write_text(spark, f"{staging}/accepted/_SUCCESS", "")
-        contents = documents.select(F.col("body").cast("binary"))
+        for folder_no in range(len(folders)):
+            storage.write_text(spark, f"{staging}/accepted/{folder_no}/_SUCCESS", "")
         for (attempt,) in map_batches(contents, write, "attempt string").collect():
             storage.move(spark, f"{staging}/{attempt}", f"{staging}/accepted/{attempt}")
-        storage.set_aside(spark, folder, f"{parent}/_replaced")
-        storage.move(spark, f"{staging}/accepted", folder)
+        for folder_no, folder in enumerate(folders):
+            storage.set_aside(spark, folder, f"{parent}/_replaced")
+            storage.move(spark, f"{staging}/accepted/{folder_no}", folder)
     finally:
         storage.remove_own(spark, staging)
 
 
+def _joined_lines(batches: Batches) -> Iterator[tuple[str, pa.Buffer]]:
+    """Each run of one ``path`` within a batch, with line feeds between its rows' ``text``."""
+    for batch in batches:
+        runs, lines = pc.run_end_encode(batch["path"]), batch["text"]
+        grouped = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], lines)
+        joined = pc.binary_join(grouped, pa.scalar(b"\n", lines.type))
+        yield from zip(runs.values.to_pylist(), (text.as_buffer() for text in joined))
+
+
 def land_schemas(tables: RawTables, files: RawFiles) -> None:
     """Write every schema file to the raw zone of a lake."""
     for name, text in tables.schema_texts().items():
@@ -80,13 +125,28 @@ def land_schemas(tables: RawTables, files: RawFiles) -> None:
 
 
 def land_deliveries(tables: RawTables, files: RawFiles, feeds: Sequence[Feed]) -> None:
-    """Write every delivery of the feeds to its month's folder in the raw zone of a lake."""
+    """Write every delivery of the feeds to its month's folder in the raw zone of a lake.
+
+    On mounted storage all months of a feed land in one pass over its table.
+    """
+
+    def land_feed(feed: Feed) -> None:
+        if months := periods[feed.source]:
+            texts = _document_texts if feed.layout is Layout.JSON_DOCUMENTS else _line_texts
+            folders = [files.folder(feed, period) for period in months]
+            place = F.array_position(constant(months, "array<string>"), F.col("load_period")) - 1
+            _write_mounted_files(texts(tables.deliveries(feed), place), folders)
 
-    def land(load: tuple[Feed, str]) -> None:
+    def land_month(load: tuple[Feed, str]) -> None:
         feed, period = load
         write = write_document_files if feed.layout is Layout.JSON_DOCUMENTS else write_line_files
         write(of_period(tables.deliveries(feed), period), files.folder(feed, period))
 
-    periods = map_concurrently(tables.spark, tables.periods, feeds)
-    loads = [(feed, period) for feed, months in zip(feeds, periods) for period in months]
-    map_concurrently(tables.spark, land, loads)
+    spark = tables.spark
+    found = map_concurrently(spark, tables.periods, feeds)
+    periods = {feed.source: months for feed, months in zip(feeds, found)}
+    if _is_mounted(spark, files.lake.root):
+        map_concurrently(spark, land_feed, feeds)
+    else:
+        loads = [(feed, period) for feed in feeds for period in periods[feed.source]]
+        map_concurrently(spark, land_month, loads)
