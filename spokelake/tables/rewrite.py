@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokelake.functions.columns import sum_or_zero
 from spokelake.operators.curves import along_hilbert_curve
 from spokelake.tables.log import DATA, DELETIONS
-from spokelake.tables.table import Snapshot, Table, file_partition, file_zone
+from spokelake.tables.table import Snapshot, Table
 from spokelake.tables.transaction import CLUSTERING, COMPACTION, Transaction
 
 TARGET_BYTES = 128 * 2**20
@@ -30,13 +32,8 @@ def prepare_compaction(
     table: Table, target_bytes: int = TARGET_BYTES, everything: bool = False
 ) -> Transaction:
     """Merge the small files of each partition and purge the much deleted, or rewrite all files."""
-
-    def in_file_order(_: Table, placed: DataFrame, files: int) -> DataFrame:
-        keyed = placed.select("*", file_zone(), file_partition())
-        return keyed.repartitionByRange(files, "zone", "partition", "file", "place").select("row.*")
-
     choose = Snapshot.files if everything else lambda base: _untidy_files(base, target_bytes)
-    return _prepare(Transaction(table, COMPACTION), choose, in_file_order, target_bytes)
+    return _prepare(Transaction(table, COMPACTION), choose, _in_file_order, target_bytes)
 
 
 def prepare_clustering(
@@ -49,13 +46,27 @@ def prepare_clustering(
     Saxe, 1980). So after n loads a row has been rewritten about log n times, and not n times.
     """
 
-    def clustered(now: Table, placed: DataFrame, files: int) -> DataFrame:
+    def clustered(now: Table, _: DataFrame, placed: DataFrame, files: int) -> DataFrame:
         return along_hilbert_curve(placed.select("row.*"), *now.ranged, files, now.partition)
 
     choose = Snapshot.files_overlapping if everything else _loose_files_and_small_runs
     return _prepare(Transaction(table, CLUSTERING), choose, clustered, target_bytes)
 
 
+def _in_file_order(_: Table, chosen: DataFrame, placed: DataFrame, files: int) -> DataFrame:
+    """The chosen files laid end to end, and cut into stretches of equally many stored rows.
+
+    The manifest tells where each file starts, so no row is sampled, and no task gets more than its
+    share. Only the files' names and starts are gathered, and a scan needs the names anyway.
+    """
+    listed = sorted(chosen.select("zone", "partition", "file", "rows").collect())
+    *starts, total = accumulate((file.rows for file in listed), initial=0)
+    offsets = pa.table({"file": [file.file for file in listed], "start": starts})
+    located = placed.join(F.broadcast(placed.sparkSession.createDataFrame(offsets)), "file")
+    stretch = F.expr(f"int((start + place) div {math.ceil(total / files)}) AS stretch")
+    return located.select("row", stretch).repartitionById(files, "stretch").select("row.*")
+
+
 def _loose_files_and_small_runs(base: Snapshot) -> DataFrame:
     write = F.substring_index("file", "/", 1)
     run = F.when(write.startswith(CLUSTERING), write).otherwise("")
@@ -83,7 +94,7 @@ def _untidy_files(base: Snapshot, target_bytes: int) -> DataFrame:
 def _prepare(
     transaction: Transaction,
     choose: Callable[[Snapshot], DataFrame],
-    arrange: Callable[[Table, DataFrame, int], DataFrame],
+    arrange: Callable[[Table, DataFrame, DataFrame, int], DataFrame],
     target_bytes: int,
 ) -> Transaction:
     table, base = transaction.table, transaction.base
@@ -98,7 +109,7 @@ def _prepare(
     placed = touched.scan(chosen)
     others = touched.files().join(chosen.select("file"), "file", "left_anti")
     files = math.ceil(max(size / target_bytes, rows / MOST_ROWS_PER_FILE))
-    transaction.add_rows(arrange(base.table, placed, files), beside=others)
+    transaction.add_rows(arrange(base.table, chosen, placed, files), beside=others)
     if any(part.kind == DELETIONS for part in touched.parts):
         transaction.add_deletions(touched.deletions().join(others, "file", "left_semi"))
 

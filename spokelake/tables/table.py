@@ -9,18 +9,20 @@ from functools import reduce
 from operator import and_
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokelake import storage
 from spokelake.functions.columns import column
 from spokelake.operators.frames import empty_frame
+from spokelake.operators.lookup import fits_broadcast
 from spokelake.operators.split import CANONICAL
 from spokelake.sinks.fan_out import key_of
 from spokelake.tables.log import DELETIONS, MANIFEST, CommitLog, Lease, Part, Version
 
 _DELETION_COLUMNS = "file string, partition string, word bigint, bits bigint"
+_PAGE_OVERHEAD_BYTES, _WORD_BYTES = 128, 16
 
 
 class ExpiredVersionError(LookupError):
@@ -40,6 +42,16 @@ def file_partition() -> Column:
     return F.expr("substring_index(split_part(file, '/', 4), '=', -1) AS partition")
 
 
+def _page(word: Column | str) -> Column:
+    return F.shiftright(word, 6).alias("page")
+
+
+def _page_bytes(bitmaps: DataFrame) -> DataFrame:
+    """For each ``file``, the ``page_bytes`` that its bitmaps take in memory."""
+    pages = F.count_distinct(_page("word")) * (_PAGE_OVERHEAD_BYTES + F.octet_length("file"))
+    return bitmaps.groupBy("file").agg((pages + _WORD_BYTES * F.count("*")).alias("page_bytes"))
+
+
 @dataclass(frozen=True)
 class Table:
     """A table, with the columns that it had when it was created or opened.
@@ -193,21 +205,15 @@ class Snapshot:
         """Each live ``row`` of some of the files, with its ``file`` and its ``place`` there.
 
         Spark's file source needs the names of those files in the application. Only the files that
-        have lost rows are joined with the bitmaps, at most 64 rows to a key.
+        have lost rows are joined with the bitmaps.
         """
         if not any(part.kind == DELETIONS for part in self.parts):
             return self.scan_stored(files)
-        deletions = self.deletions().drop("partition")
-        holed = deletions.select("file", F.lit(True).alias("is_holed")).distinct()
-        chosen = files.select("file").join(holed, "file", "left").collect()
-        whole = self._placed([row.file for row in chosen if not row.is_holed])
-        remaining = (
-            self._placed([row.file for row in chosen if row.is_holed])
-            .withColumn("word", F.shiftright("place", 6))
-            .join(deletions, ["file", "word"], "left")
-            .where("getbit(coalesce(bits, 0L), int(place & 63)) = 0")
-        )
-        return whole.union(remaining.select(whole.columns))
+        deletions = self.deletions()
+        chosen = files.select("file").join(_page_bytes(deletions), "file", "left").collect()
+        whole = self._placed([row.file for row in chosen if not row.page_bytes])
+        remaining = self._marked([row for row in chosen if row.page_bytes], deletions, False)
+        return whole.union(remaining)
 
     def scan_stored(self, files: DataFrame) -> DataFrame:
         """Like :meth:`scan`, but with the deleted rows too."""
@@ -215,11 +221,28 @@ class Snapshot:
 
     def scan_marked(self, bitmaps: DataFrame) -> DataFrame:
         """Like :meth:`scan`, for the places that are set in bitmaps like :meth:`deletions`."""
+        holed = self.files().select("file").join(_page_bytes(bitmaps), "file").collect()
+        return self._marked(holed, bitmaps, True)
+
+    def _marked(self, holed: list[Row], bitmaps: DataFrame, is_set: bool) -> DataFrame:
+        """The rows of the files whose bit is set, or those whose bit isn't.
+
+        A page holds the words of 4,096 rows, in about a third of a byte for each row if it is full.
+        While the pages fit a broadcast no row is shuffled; beyond that a key has one page's rows.
+        """
+        names = [row.file for row in holed]
+        pages = (
+            bitmaps.where(F.col("file").isin(names))
+            .groupBy("file", _page("word"))
+            .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"))
+        )
+        is_small = fits_broadcast(pages, sum(row.page_bytes for row in holed))
+        bits = "coalesce(try_element_at(words, shiftright(place, 6)), 0L)"
         return (
-            self.scan_stored(self.files().join(bitmaps, "file", "left_semi"))
-            .withColumn("word", F.shiftright("place", 6))
-            .join(bitmaps, ["file", "word"])
-            .where("getbit(bits, int(place & 63)) = 1")
+            self._placed(names)
+            .select("*", _page(F.shiftright("place", 6)))
+            .join(F.broadcast(pages) if is_small else pages.hint("merge"), ["file", "page"], "left")
+            .where(f"getbit({bits}, int(place & 63)) = {int(is_set)}")
             .select("row", "file", "place")
         )
 
