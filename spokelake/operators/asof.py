@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokelake.functions.columns import all_present
+from spokelake.functions.columns import all_present, column, sum_or_zero
 from spokelake.functions.times import plus_seconds, time_slice
 from spokelake.operators.frames import union_all
-from spokelake.operators.lookup import Lookup
+from spokelake.operators.lookup import DEFAULT_SALT_ROWS, SALT_ROWS_SETTING, Lookup
 
 _TOLERANCES_PER_SLICE = 4
+_BINS = 2**12
 
 
 def join_as_of(
@@ -25,38 +26,78 @@ def join_as_of(
 ) -> DataFrame:
     """``events`` with the key's latest observation at most the tolerance before, or with nulls.
 
-    Observations are unique by key and time. Each distinct key and event time is answered once, by
-    sorting it in among the observations of its time slice; those near the end of a slice are copied
-    into the next. No event is paired with more than one observation at any point.
+    Observations are unique by key and time. An event is answered in one shuffle, by sorting it in
+    among the observations of its time slice; those near the end of a slice are copied into the
+    next. Events without a key, or in a slice that no observation reaches, aren't shuffled at all.
+    No event is paired with more than one observation at any point.
     """
     width = max(1, _TOLERANCES_PER_SLICE * tolerance_seconds)
-    fields = [name for name in observations.columns if name not in keys]
     expires = plus_seconds(observed_time, tolerance_seconds)
-    slices = F.array_distinct(F.array(time_slice(observed_time, width), time_slice(expires, width)))
-    answers = observations.select(
-        *keys,
-        F.explode(slices).alias("_slice"),
-        F.col(observed_time).alias(event_time),
-        F.struct(*fields).alias("_observation"),
+    spans = observations.withColumns(
+        {"_from": time_slice(observed_time, width), "_to": time_slice(expires, width)}
     )
-    questions = (
-        events.where(all_present(*keys, event_time))
-        .select(*keys, event_time)
-        .distinct()
-        .withColumn("_slice", time_slice(event_time, width))
+    each_slice = F.explode(F.sequence("_from", "_to")).alias("_slice")
+    fields = [name for name in observations.columns if name not in keys]
+    carried = {name: event_time if name == observed_time else f"_seen_{name}" for name in fields}
+    answers = spans.select(
+        *keys, each_slice, *(column(name).alias(alias) for name, alias in carried.items())
     )
+    observation = F.struct(*(column(alias).alias(name) for name, alias in carried.items()))
+
+    # One row per slice, however many keys and observations there are.
+    covered = Lookup.of(spans.select("_from", "_to").distinct().select(each_slice).distinct())
+    sliced = events.withColumn("_slice", F.when(all_present(*keys), time_slice(event_time, width)))
+    questions = covered.join(sliced, "_slice", "left_semi").withColumn("_asks", F.lit(True))
+    rows = union_all([answers.withColumn("_asks", F.lit(False)), questions])
+
+    answered = _answer(rows, keys, event_time, observation)
+    latest = F.col("_latest")
+    is_fresh = F.col(event_time) <= plus_seconds(latest[observed_time], tolerance_seconds)
+    fresh = answered.withColumn("_latest", F.when(is_fresh, latest))
+
+    # Among the observations, a key may have been widened to their type.
+    names = dict.fromkeys([*keys, event_time, *events.columns])
+    own = [column(name).cast(events.schema[name].dataType).alias(name) for name in names]
+    return union_all([fresh, covered.join(sliced, "_slice", "left_anti")]).select(*own, "_latest.*")
+
+
+def _answer(rows: DataFrame, keys: Sequence[str], time: str, observation: Column) -> DataFrame:
+    """Each row that ``_asks``, with the ``_latest`` observation among its key's in its slice.
 
-    is_question = F.col("_observation").isNull()
+    A key's slice is sorted by one task. Where that would be too many rows, only their distinct
+    times are sorted, and the answers are joined back.
+    """
+    is_question = F.col("_asks")
     so_far = (
         Window.partitionBy(*keys, "_slice")
-        .orderBy(event_time, is_question)
+        .orderBy(time, is_question)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    matches = (
-        union_all([answers, questions])
-        .withColumn("_latest", F.last("_observation", ignorenulls=True).over(so_far))
-        .where(is_question)
-        .select(*keys, event_time, "_latest.*")
-        .where(F.col(event_time) <= expires)
-    )
-    return Lookup.of(matches).join(events, [*keys, event_time])
+
+    def sort_in(mixed: DataFrame) -> DataFrame:
+        # Shuffling first sends plain columns, which take fewer bytes than the observation's struct.
+        latest = F.last(F.when(~is_question, observation), ignorenulls=True).over(so_far)
+        return mixed.repartition(*keys, "_slice").withColumn("_latest", latest).where(is_question)
+
+    binned = rows.withColumn("_bin", F.pmod(F.xxhash64(*keys, "_slice"), F.lit(_BINS)))
+    crowded = _crowded_bins(binned.where(is_question))
+    if crowded is None:
+        return sort_in(rows)
+
+    crowd = crowded.join(binned, "_bin", "left_semi")
+    times = crowd.where(is_question).select(*keys, "_slice", time, "_asks").distinct()
+    found = sort_in(union_all([crowd.where(~is_question), times])).select(*keys, time, "_latest")
+    matches = Lookup.of(found.where(all_present("_latest")))
+    others = sort_in(crowded.join(binned, "_bin", "left_anti"))
+    return union_all([others, matches.join(crowd.where(is_question), [*keys, time])])
+
+
+def _crowded_bins(rows: DataFrame) -> Lookup | None:
+    """Each ``_bin`` that has too many rows for one task; None if there is no such bin."""
+    counts = rows.groupBy("_bin").count()
+    loads = Lookup.of(counts, total=sum_or_zero("count"), largest=F.max("count"))
+    fewest = int(rows.sparkSession.conf.get(SALT_ROWS_SETTING, str(DEFAULT_SALT_ROWS)))
+    limit = max(fewest, 2 * loads.metrics["total"] // _BINS)
+    if (loads.metrics["largest"] or 0) <= limit:
+        return None
+    return loads.derive(lambda bins: bins.where(F.col("count") > limit).select("_bin"))

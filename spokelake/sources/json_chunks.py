@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,19 @@ _RISES[list(b"[{")], _RISES[list(b"]}")] = 1, -1
 _IS_STRUCTURAL = np.isin(np.arange(256), list(b'"[]{},'))
 
 _CHUNK_COLUMNS = """
-    file bigint, block bigint, step bigint, data binary, quotes bigint,
+    file bigint, block bigint, step bigint, data binary, bytes bigint, quotes bigint,
     rise_from_outside bigint, rise_from_inside bigint"""
 _CUT_COLUMNS = "chunk bigint, place bigint, opened bigint, text binary, cut binary"
+_IS_INNER = "place > 0 AND cut = binary(',')"
+
+
+class Parts(NamedTuple):
+    """The rows of files that were cut, in two frames with the same columns."""
+
+    seams: DataFrame
+    """The rows at the edge of a chunk or before a bracket. They are few, and stored apart."""
+    inner: DataFrame
+    """All others: whole items that end in a comma."""
 
 
 def read_fragments(spark: SparkSession, path: str) -> DataFrame:
@@ -44,13 +55,14 @@ def read_fragments(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def cut_values(fragments: DataFrame, chunk_bytes: int) -> DataFrame:
+def cut_values(fragments: DataFrame, chunk_bytes: int) -> Parts:
     """Each file's text, cut at the brackets and commas of the containers in its top-level value.
 
     A row has the ``text`` up to such a ``cut``, or up to the end of its ``chunk``, where the cut is
     empty. ``piece`` numbers the cuts of the ``file``, so the rows of a value that spans chunks
     share it; only rows ``at_edge`` can. ``container`` counts the opening cuts before the row. Every
-    fragment gets its comma back, so a file's last row ends in one.
+    fragment gets its comma back, so a file's last row ends in one. ``chunk_end`` counts the file's
+    bytes up to the end of the chunk.
     """
     in_file = Window.partitionBy("file").orderBy("block", "step")
 
@@ -72,22 +84,31 @@ def cut_values(fragments: DataFrame, chunk_bytes: int) -> DataFrame:
     chunks = materialize(summaries.withColumn("chunk", F.monotonically_increasing_id()))
     quoted = chunks.drop("data").withColumn("in_string", before("quotes") % 2 == 1)
     depth = before(F.expr("if(in_string, rise_from_inside, rise_from_outside)")).alias("depth")
-    starts = Lookup.of(quoted.select("chunk", "in_string", depth))
+    starts = Lookup.of(quoted.select("chunk", "file", "block", "step", "bytes", "in_string", depth))
     started = starts.join(chunks.select("chunk", "data"), "chunk", "inner")
-    pieces = materialize(map_batches(started, cut, _CUT_COLUMNS))
+    cuttable = started.select("chunk", "data", "in_string", "depth")
+    pieces = materialize(map_batches(cuttable, cut, _CUT_COLUMNS))
+    seams = materialize(pieces.where(f"NOT ({_IS_INNER})"))
 
-    totals = pieces.where("length(cut) = 0").join(chunks.drop("data"), "chunk")
+    totals = starts.join(seams.where("length(cut) = 0"), "chunk", "inner")
     offsets = totals.select(
         "chunk",
         "file",
         F.row_number().over(in_file).alias("chunk_no"),
         before("place").alias("first_piece"),
         before("opened").alias("first_container"),
+        (before("bytes") + F.col("bytes")).alias("chunk_end"),
     )
-    placed = Lookup.of(offsets).join(pieces, "chunk", "inner")
-    return placed.selectExpr(
+    located = Lookup.of(offsets)
+    return Parts(_in_file(seams, located), _in_file(pieces.where(_IS_INNER), located))
+
+
+def _in_file(pieces: DataFrame, offsets: Lookup) -> DataFrame:
+    """Rows that are numbered within their chunk, numbered within their file instead."""
+    return offsets.join(pieces, "chunk", "inner").selectExpr(
         "file",
         "chunk_no AS chunk",
+        "chunk_end",
         "first_piece + place AS piece",
         "first_container + opened AS container",
         "string(text) AS text",
@@ -125,6 +146,7 @@ def _summary(file: int, block: int, text: bytes, step: int) -> dict:
         "block": block,
         "step": step,
         "data": text,
+        "bytes": len(text),
         "quotes": int(is_flipped[-1:].sum()),
         "rise_from_outside": int(rises[~is_flipped].sum()),
         "rise_from_inside": int(rises[is_flipped].sum()),

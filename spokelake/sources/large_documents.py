@@ -46,18 +46,21 @@ def scan_large_documents(
     is what a lost quote or bracket looks like. The document's other fields are not read.
     """
     listing = listing_field(record_type(schema, formats))
-    parts = cut_values(read_fragments(spark, path), chunk_bytes)
+    seams, inner = cut_values(read_fragments(spark, path), chunk_bytes)
     stored = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     names = stored.selectExpr(FILE_ID, "_metadata.file_path AS uri", "length")
-    sizes = Lookup.of(_measure(parts, names, largest_value_bytes))
+    sizes = Lookup.of(_measure(seams, names, largest_value_bytes))
     fitting = sizes.derive(lambda files: files.where("fits").select("file"))
-    pieces = _stitch(fitting.join(parts, "file", "left_semi"))
-    files = Lookup.of(_judge(sizes.rows.join(_outlines(pieces), "file", "left"), listing.name))
+    stitched = _trim(_stitch(fitting.join(seams, "file", "left_semi")))
+    frame, items = stitched.where(f"NOT {_IS_ITEM}"), stitched.where(_IS_ITEM)
+    inner = _trim(inner.select(items.columns))
+    outlines = _outlines(frame, items.unionByName(fitting.join(inner, "file", "left_semi")))
+    files = Lookup.of(_judge(sizes.rows.join(outlines, "file", "left"), listing.name))
 
     element = read_json("text", listing.dataType.elementType, formats)
     listed = files.derive(lambda rows: rows.where("fault IS NULL").drop("fault"))
     elements = (
-        listed.join(pieces.where(f"{_IS_ITEM} AND text != ''"), ["file", "container"], "inner")
+        listed.join(items.union(inner).where("text != ''"), ["file", "container"], "inner")
         .select("*", F.explode(F.array(element)).alias("parsed"))
         .selectExpr(
             "uri",
@@ -70,16 +73,17 @@ def scan_large_documents(
     return union_all([elements, refused.selectExpr("uri", f"concat(uri, ': ', fault) AS {MARKER}")])
 
 
-def _measure(parts: DataFrame, names: DataFrame, largest: int) -> DataFrame:
+def _measure(seams: DataFrame, names: DataFrame, largest: int) -> DataFrame:
     """Each ``file`` with its ``uri``, and whether all that must be put together ``fits``."""
-    # Items that lie inside one chunk are small, and are only added up.
-    piece = F.expr("if(at_edge OR cut != ',', piece, NULL) AS piece")
-    pieces = parts.groupBy("file", piece).agg(
-        F.expr("sum(octet_length(text) + length(cut)) AS bytes"), F.max("cut").alias("cut")
+    # Items that lie inside one chunk are small, and only count towards the total.
+    pieces = seams.groupBy("file", "piece").agg(
+        F.expr("sum(octet_length(text) + length(cut)) AS bytes"),
+        F.max("cut").alias("cut"),
+        F.max("chunk_end").alias("chunk_end"),
     )
     files = pieces.groupBy("file").agg(
-        F.expr("sum(bytes) AS total"),
-        F.expr("max(bytes) FILTER (WHERE piece IS NOT NULL) AS longest"),
+        F.expr("max(chunk_end) AS total"),
+        F.expr("max(bytes) AS longest"),
         F.expr(f"sum(bytes + {_FILLING_BYTES}) FILTER (WHERE NOT {_IS_ITEM}) AS outline"),
     )
     return files.join(names, "file").selectExpr(
@@ -94,22 +98,26 @@ def _joined_by(order: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "")
 
 
-def _stitch(parts: DataFrame) -> DataFrame:
-    """One row per piece, without the spacing around it. Only two rows of a chunk are shuffled."""
-    edges = parts.where("at_edge").groupBy("file", "piece", "container")
+def _stitch(seams: DataFrame) -> DataFrame:
+    """One stored row per piece. Only two rows of a chunk are shuffled."""
+    edges = seams.where("at_edge").groupBy("file", "piece", "container")
     joined = edges.agg(_joined_by("chunk").alias("text"), F.max("cut").alias("cut"))
-    pieces = materialize(joined).union(parts.where("NOT at_edge").select(joined.columns))
+    return materialize(joined.union(seams.where("NOT at_edge").select(joined.columns)))
+
+
+def _trim(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("text", F.btrim("text", F.lit(_SPACING)))
 
 
-def _outlines(pieces: DataFrame) -> DataFrame:
+def _outlines(frame: DataFrame, items: DataFrame) -> DataFrame:
     """Each file's ``outline``, which is well formed exactly if the file is.
 
-    In it an array holds just its number and its opening piece, and an object nothing.
+    It is made of the ``frame`` around the containers of the ``items``. In it an array holds just
+    its number and its opening piece, and an object nothing.
     """
     as_value = read_object(F.concat(F.lit('{"item":'), "text", F.lit("}")))
     as_member = read_object(F.concat(F.lit("{"), "text", F.lit("}")))
-    items = pieces.where(_IS_ITEM).select("*", F.explode(F.array(as_value)).alias("as_value"))
+    items = items.select("*", F.explode(F.array(as_value)).alias("as_value"))
     items = items.withColumn("as_member", F.when(~F.expr(is_clean("as_value")), as_member))
     containers = items.groupBy("file", "container").agg(
         F.expr("min(piece) - 1 AS opening"),
@@ -122,7 +130,7 @@ def _outlines(pieces: DataFrame) -> DataFrame:
         WHEN closer = ']' AND (has_values OR is_empty) THEN concat(container, ',', opening, ']')
         WHEN closer = '}' AND (has_members OR is_empty) THEN '}'
         ELSE '?' END"""
-    frame = pieces.where(f"NOT {_IS_ITEM}").selectExpr("file", "piece", "concat(text, cut) AS text")
+    frame = frame.selectExpr("file", "piece", "concat(text, cut) AS text")
     filled = frame.union(containers.selectExpr("file", "opening + 1", filling))
     texts = filled.groupBy("file").agg(_joined_by("piece").alias("text"))
     return texts.selectExpr("file", "left(text, length(text) - 1) AS outline")

@@ -6,13 +6,14 @@ from collections import Counter
 
 import pytest
 
+from spokelake import workspace
 from spokelake.bikeshare import STATION_POLLS, STATION_SCHEMA
 from spokelake.sources.files import scan_documents
 from spokelake.sources.json_chunks import read_fragments
 from spokelake.sources.large_documents import scan_large_documents
 from spokelake.sources.schemas import MARKER
 from tests.awkward import STATION, station
-from tests.support import records, settings
+from tests.support import plan_of, records, settings
 
 NAMES = ['a,b"],[{', "\\", '\\",\\\\', "🚲,é", '"stations": [1, 2]', ",,,", "}]" * 150]
 ELEMENTS = [station(name=name, free_bikes=n) for n, name in enumerate(NAMES * 6)]
@@ -87,3 +88,35 @@ def test_a_lost_quote_is_reported_without_gathering_the_rest_of_the_file(scan):
     assert [row[MARKER].partition(": ")[2] for row in found["lost"]] == [
         "a value is too large, or never ends"
     ]
+
+
+def test_the_items_are_read_only_to_find_the_seams_to_be_checked_and_to_be_parsed(
+    spark, tmp_path, monkeypatch
+):
+    plans, sizes, store = [], {}, workspace._store
+
+    def recording(rows, path):
+        plans.append(plan_of(rows))
+        stored = store(rows, path)
+        sizes[path.rpartition("/")[2]] = stored.count()
+        return stored
+
+    monkeypatch.setattr(workspace, "_store", recording)
+    (tmp_path / "month").write_text(json.dumps({"stations": [STATION] * 2000}))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        found = scan_large_documents(spark, str(tmp_path), STATION_SCHEMA, chunk_bytes=50_000)
+        plans.append(plan_of(found))
+    assert found.count() == 2000
+    (items,) = [name for name, size in sizes.items() if size >= 2000]
+    assert "".join(plans).count(items) == 3
+
+
+def test_empty_files_null_items_and_copies_of_a_file_are_kept_apart(scan):
+    listing = json.dumps({"stations": [None, STATION, STATION, None] * 5})
+    found = scan({"empty": "", "blank": " ", "comma": ",", "first": listing, "copy": listing})
+    assert found["empty"] == []
+    assert [row["element_no"] for row in found["blank"] + found["comma"]] == [None, None]
+    assert found["first"] == found["copy"]
+    assert [(row["element_no"], row[MARKER]) for row in found["copy"]] == [
+        (number, None) for number in range(1, 21)
+    ]
